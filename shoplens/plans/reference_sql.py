@@ -1,0 +1,211 @@
+"""Reference SQL (DuckDB dialect) stating what the queries return.
+
+Each ``*_SQL`` constant is a complete query over the raw feeds registered as views
+under their own names (``customer_feed``, ``order_feed`` ...). The tests run them
+in DuckDB and compare with the Spark jobs. They restate the rules plainly, with
+global windows and recursive CTEs where that is the clearest statement; they are
+specifications, not the way the Spark jobs compute.
+
+The cleaning steps are shared CTE fragments, joined by ``_with``.
+"""
+
+from __future__ import annotations
+
+AS_OF_SQL = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+
+# Money: a double rounded half up to cents on its shortest decimal text.
+_MONEY = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))"
+
+
+def money(x: str) -> str:
+    return _MONEY.format(x=x)
+
+
+CLEAN_PRODUCTS = f"""
+clean_products AS (
+  SELECT product_id,
+         regexp_replace(coalesce(name, 'Product ' || product_id), '\\s+\\d+$', '') AS name,
+         coalesce(category, 'Uncategorized') AS category,
+         coalesce({money('price_usd')}, CAST(0 AS DECIMAL(18,2))) AS unit_price,
+         1000 AS stock_quantity
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY line_no) AS rn
+        FROM product_feed) WHERE rn = 1
+)"""
+
+CLEAN_CUSTOMERS = """
+clean_customers AS (
+  SELECT CAST(customer_id AS VARCHAR) AS customer_id,
+         'user_' || customer_id AS username,
+         coalesce(email, 'user' || customer_id || '@example.com') AS email,
+         coalesce(name, 'User ' || customer_id) AS display_name,
+         CASE WHEN country IS NULL OR country = '' THEN 'XX' ELSE substr(country, 1, 3) END AS country_code,
+         coalesce(lower(marketing_opt_in) = 'true', false) AS opt_in_status,
+         'customer' AS role
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY line_no) AS rn
+        FROM customer_feed) WHERE rn = 1
+)"""
+
+RESOLVED_CUSTOMERS = """
+resolved_customers AS (
+  SELECT *, false AS is_placeholder FROM clean_customers
+  UNION ALL
+  SELECT b.customer_id, 'user_' || b.customer_id, 'user' || b.customer_id || '@ecommerce.local',
+         'Customer ' || b.customer_id, 'XX', true, 'customer', true
+  FROM (SELECT DISTINCT CAST(customer_id AS VARCHAR) AS customer_id FROM order_feed) b
+  WHERE b.customer_id NOT IN (SELECT customer_id FROM clean_customers)
+)"""
+
+CLEAN_ORDERS = f"""
+clean_orders AS (
+  SELECT order_id, CAST(customer_id AS VARCHAR) AS customer_id,
+         CASE WHEN regexp_full_match(order_time,
+                   '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')
+              THEN CAST(TRY_CAST(replace(order_time, 'T', ' ') AS TIMESTAMP) AS TIMESTAMPTZ) END
+           AS order_date,
+         coalesce({money('total_usd')}, CAST(0 AS DECIMAL(18,2))) AS total_amount,
+         'confirmed' AS status
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id) AS rn FROM order_feed) WHERE rn = 1
+)"""
+
+CLEAN_ITEMS = """
+clean_items AS (
+  SELECT item_id, order_id, CAST(product_id AS VARCHAR) AS product_id,
+         CAST(coalesce(quantity, 1) AS INTEGER) AS quantity
+  FROM order_line_feed WHERE order_id IN (SELECT order_id FROM order_feed)
+)"""
+
+# Sequential replay of the load-time allocation, product by product (recursive CTE).
+ALLOCATION = """
+alloc_lines AS (
+  SELECT i.item_id, i.order_id, i.product_id, i.quantity, o.order_date,
+         p.stock_quantity AS stock,
+         row_number() OVER (PARTITION BY i.product_id
+                            ORDER BY o.order_date ASC NULLS LAST, i.order_id, i.item_id) AS seq
+  FROM clean_items i JOIN clean_orders o USING (order_id)
+  JOIN clean_products p ON p.product_id = i.product_id
+),
+alloc_walk AS (
+  WITH RECURSIVE walk(product_id, seq, item_id, remaining, accepted) AS (
+    SELECT product_id, CAST(0 AS BIGINT), CAST(NULL AS BIGINT), stock_quantity, CAST(NULL AS BOOLEAN)
+    FROM clean_products
+    UNION ALL
+    SELECT l.product_id, l.seq, l.item_id,
+           CASE WHEN l.quantity >= 1 AND l.quantity <= w.remaining
+                THEN w.remaining - l.quantity ELSE w.remaining END,
+           l.quantity >= 1 AND l.quantity <= w.remaining
+    FROM walk w JOIN alloc_lines l ON l.product_id = w.product_id AND l.seq = w.seq + 1
+  )
+  SELECT item_id, remaining AS stock_after, accepted FROM walk WHERE seq > 0
+),
+allocation AS (
+  SELECT i.item_id, i.order_id, i.product_id, i.quantity,
+         coalesce(a.accepted, false) AS accepted, a.stock_after
+  FROM clean_items i LEFT JOIN alloc_walk a USING (item_id)
+),
+sold AS (SELECT item_id, order_id, product_id, quantity FROM allocation WHERE accepted)"""
+
+CLEAN_EVENTS = f"""
+session_owner AS (
+  SELECT session_id, arg_min(customer_id, CAST(customer_id AS DECIMAL(38,0))) AS owner
+  FROM session_feed WHERE customer_id IS NOT NULL GROUP BY session_id
+),
+clean_events AS (
+  SELECT c.event_id AS event_seq, coalesce(s.owner, 'unknown') AS customer_id, c.session_id,
+         CASE WHEN lower(c.event_type) IN ('page_view', 'add_to_cart', 'checkout', 'purchase')
+              THEN lower(c.event_type) ELSE 'page_view' END AS action_type,
+         CAST(CAST(c.product_id AS DECIMAL(38,0)) AS VARCHAR) AS product_id,
+         coalesce(c.event_time, {AS_OF_SQL}) AS event_time
+  FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM click_feed) c
+  LEFT JOIN session_owner s USING (session_id)
+  WHERE c.rn = 1
+)"""
+
+
+def _with(*fragments: str) -> str:
+    return "WITH " + ",".join(fragments) + "\n"
+
+
+RFM_BASE = f"""
+rfm_base AS (
+  SELECT customer_id, max(order_date) AS last_date, count(*) AS frequency,
+         CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS monetary
+  FROM clean_orders GROUP BY customer_id
+),
+rfm AS (
+  SELECT customer_id,
+         CAST(coalesce(floor(date_diff('microsecond', last_date, {AS_OF_SQL}) / 86400000000.0), 0) AS INTEGER)
+           AS recency_days,
+         frequency, monetary, last_date IS NULL AS undated
+  FROM rfm_base
+),
+scored AS (
+  SELECT customer_id, recency_days, frequency, monetary,
+         CAST(ntile(4) OVER (ORDER BY undated DESC, recency_days DESC, customer_id) AS INTEGER) AS r_score,
+         CAST(ntile(4) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+         CAST(ntile(4) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score
+  FROM rfm
+),
+rfm_segments AS (
+  SELECT *, r_score + f_score + m_score AS total_score,
+         CASE WHEN r_score + f_score + m_score >= 10 THEN 'Champions'
+              WHEN r_score + f_score + m_score >= 8 THEN 'Loyal Customers'
+              WHEN r_score + f_score + m_score >= 6 THEN 'Potential Loyalists'
+              WHEN r_score + f_score + m_score >= 4 THEN 'At Risk'
+              ELSE 'Lost' END AS segment
+  FROM scored
+)"""
+
+RFM_SEGMENTS_SQL = _with(CLEAN_ORDERS, RFM_BASE) + "SELECT * FROM rfm_segments"
+
+SEGMENT_COUNTS_SQL = _with(CLEAN_ORDERS, RFM_BASE) + \
+    "SELECT segment, count(*) AS customers FROM rfm_segments GROUP BY segment"
+
+TOP_CUSTOMERS_SQL = _with(CLEAN_ORDERS, RFM_BASE) + \
+    "SELECT * FROM rfm_segments ORDER BY total_score DESC, customer_id LIMIT 15"
+
+NORMALIZE_CUSTOMERS_SQL = _with(CLEAN_CUSTOMERS) + "SELECT * FROM clean_customers"
+RESOLVE_CUSTOMERS_SQL = _with(CLEAN_CUSTOMERS, RESOLVED_CUSTOMERS) + "SELECT * FROM resolved_customers"
+NORMALIZE_PRODUCTS_SQL = _with(CLEAN_PRODUCTS) + "SELECT * FROM clean_products"
+NORMALIZE_ORDERS_SQL = _with(CLEAN_ORDERS) + "SELECT * FROM clean_orders"
+NORMALIZE_ORDER_ITEMS_SQL = _with(CLEAN_ITEMS) + "SELECT * FROM clean_items"
+HEAD_SAMPLE_SQL = "SELECT * FROM customer_feed ORDER BY line_no LIMIT 2000"
+
+ALLOCATE_LINES_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION) + \
+    "SELECT * FROM allocation"
+
+STOCK_BANDS_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION) + """
+SELECT p.product_id, CAST(p.stock_quantity - coalesce(t.taken, 0) AS INTEGER) AS stock_quantity,
+       CASE WHEN p.stock_quantity - coalesce(t.taken, 0) >= 100 THEN 'high'
+            WHEN p.stock_quantity - coalesce(t.taken, 0) >= 20 THEN 'medium' ELSE 'low' END AS band
+FROM clean_products p
+LEFT JOIN (SELECT product_id, sum(quantity) AS taken FROM sold GROUP BY product_id) t USING (product_id)"""
+
+MARKET_BASKET_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION) + """
+SELECT a.product_id AS product_a, pa.name AS name_a, b.product_id AS product_b, pb.name AS name_b,
+       count(*) AS pair_count
+FROM sold a JOIN sold b ON a.order_id = b.order_id AND a.product_id < b.product_id
+LEFT JOIN clean_products pa ON pa.product_id = a.product_id
+LEFT JOIN clean_products pb ON pb.product_id = b.product_id
+GROUP BY ALL ORDER BY pair_count DESC, product_a, product_b LIMIT 10"""
+
+TOP_PRODUCTS_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION) + """
+SELECT p.product_id, p.name, p.category, p.unit_price,
+       CAST(sum(s.quantity) AS BIGINT) AS total_sold,
+       CAST(sum(s.quantity * p.unit_price) AS DECIMAL(18,2)) AS total_revenue
+FROM sold s JOIN clean_products p USING (product_id)
+GROUP BY ALL ORDER BY total_sold DESC, product_id LIMIT 10"""
+
+SALES_BY_CATEGORY_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION) + """
+SELECT p.category, count(DISTINCT s.order_id) AS order_count,
+       CAST(sum(s.quantity) AS BIGINT) AS total_units,
+       CAST(sum(s.quantity * p.unit_price) AS DECIMAL(18,2)) AS total_revenue
+FROM sold s JOIN clean_products p USING (product_id) GROUP BY p.category"""
+
+ORDER_LINES_SQL = _with(CLEAN_PRODUCTS, CLEAN_CUSTOMERS, RESOLVED_CUSTOMERS, CLEAN_ORDERS,
+                        CLEAN_ITEMS, ALLOCATION) + """
+SELECT s.item_id, s.order_id, o.customer_id, c.country_code, s.product_id, p.category,
+       p.unit_price, s.quantity, o.total_amount, o.order_date
+FROM sold s JOIN clean_orders o USING (order_id)
+JOIN resolved_customers c ON c.customer_id = o.customer_id
+JOIN clean_products p ON p.product_id = s.product_id
+ORDER BY o.order_date DESC NULLS FIRST, s.order_id, s.item_id LIMIT 1000"""

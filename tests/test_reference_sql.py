@@ -1,0 +1,33 @@
+"""Each job against its reference SQL in DuckDB, on the small and the odd feeds."""
+
+import pytest
+
+from shoplens.plans import analytics, reference_sql as ref
+from shoplens.plans import shop
+from tests.compare import assert_same, duck
+
+CASES = {
+    "rfm_segments": (analytics.rfm_segments, ref.RFM_SEGMENTS_SQL),
+    "segment_counts": (analytics.segment_counts, ref.SEGMENT_COUNTS_SQL),
+    "top_customers": (analytics.top_customers, ref.TOP_CUSTOMERS_SQL),
+    "normalize_customers": (shop.normalize_customers, ref.NORMALIZE_CUSTOMERS_SQL),
+    "resolve_customers": (shop.resolve_customers, ref.RESOLVE_CUSTOMERS_SQL),
+    "normalize_products": (shop.normalize_products, ref.NORMALIZE_PRODUCTS_SQL),
+    "normalize_orders": (shop.normalize_orders, ref.NORMALIZE_ORDERS_SQL),
+    "normalize_order_items": (shop.normalize_order_items, ref.NORMALIZE_ORDER_ITEMS_SQL),
+    "head_sample": (shop.head_sample, ref.HEAD_SAMPLE_SQL),
+    "allocate_lines": (shop.allocate_lines, ref.ALLOCATE_LINES_SQL),
+    "stock_bands": (analytics.stock_bands, ref.STOCK_BANDS_SQL),
+    "market_basket": (analytics.market_basket, ref.MARKET_BASKET_SQL),
+    "top_products": (analytics.top_products, ref.TOP_PRODUCTS_SQL),
+    "sales_by_category": (analytics.sales_by_category, ref.SALES_BY_CATEGORY_SQL),
+    "order_lines": (analytics.order_lines, ref.ORDER_LINES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("feeds", ["feeds_small", "feeds_odd"])
+def test_matches_reference_sql(spark, request, feeds, name):
+    feeds_dir = request.getfixturevalue(feeds)
+    job, sql = CASES[name]
+    assert_same(job(spark, feeds_dir), duck(feeds_dir), sql, name)
