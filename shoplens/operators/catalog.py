@@ -51,11 +51,11 @@ def search_products(products: DataFrame, category: str | None = None,
     """
     out = products
     if category:
-        out = out.where(F.lower(F.col("category")).like(_contains_pattern(category)))
+        out = out.where(F.like(F.lower(F.col("category")), _contains_pattern(category)))
     if search:
         pattern = _contains_pattern(search)
-        out = out.where(F.lower(F.col("product_id")).like(pattern)
-                        | F.lower(F.col("name")).like(pattern))
+        out = out.where(F.like(F.lower(F.col("product_id")), pattern)
+                        | F.like(F.lower(F.col("name")), pattern))
     return out
 
 

@@ -41,21 +41,22 @@ def _with_owner(events: DataFrame, session_feed: DataFrame) -> DataFrame:
 
 
 def normalize_events(click_feed: DataFrame, session_feed: DataFrame,
-                     as_of: dt.datetime | str) -> DataFrame:
+                     as_of: dt.datetime | str, keep_arrival: bool = False) -> DataFrame:
     """Lenient cleaning: one row per event id, four action types, owner from sessions.
 
     The lower-cased type is kept when it is one of the four actions; anything else
     (remove_from_cart, other words, padded text, null) becomes page_view. A missing
-    event time is ``as_of``.
+    event time is ``as_of``. ``keep_arrival`` also keeps ``received_at``.
     """
     lowered = F.lower(F.col("event_type"))
     events = click_feed.dropDuplicates(["event_id"]).select(
         F.col("event_id").alias("event_seq"), "session_id",
         F.when(lowered.isin(ACTIONS), lowered).otherwise(F.lit("page_view")).alias("action_type"),
         id_text(F.col("product_id")).alias("product_id"),
-        F.coalesce(F.col("event_time"), utc(as_of)).alias("event_time"))
-    return _with_owner(events, session_feed).select(
-        "event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time")
+        F.coalesce(F.col("event_time"), utc(as_of)).alias("event_time"),
+        "received_at")
+    cols = ["event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time"]
+    return _with_owner(events, session_feed).select(*cols, *(["received_at"] if keep_arrival else []))
 
 
 def validate_events(click_feed: DataFrame) -> DataFrame:

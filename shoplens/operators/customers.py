@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import exact_tiles
 from shoplens.functions.values import MONEY, utc, whole_days_between
+from shoplens.session import ensure_checkpoint_dir
 
 USER_COLUMNS = ["customer_id", "username", "email", "display_name", "country_code",
                 "opt_in_status", "role"]
@@ -116,6 +117,7 @@ def rfm_segments(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
         .withColumn("_undated", F.col("_last").isNull()))
     # The per-customer table feeds a count, a sample and three rankings: write it
     # once to the shared checkpoint folder instead of re-aggregating the orders.
+    ensure_checkpoint_dir(orders.sparkSession)
     base = base.checkpoint(eager=True)
     cid = F.col("customer_id")
     # r: recency descending with undated customers first (worst).

@@ -209,3 +209,171 @@ FROM sold s JOIN clean_orders o USING (order_id)
 JOIN resolved_customers c ON c.customer_id = o.customer_id
 JOIN clean_products p ON p.product_id = s.product_id
 ORDER BY o.order_date DESC NULLS FIRST, s.order_id, s.item_id LIMIT 1000"""
+
+NORMALIZE_EVENTS_SQL = _with(CLEAN_EVENTS) + "SELECT * FROM clean_events"
+
+VALIDATE_EVENTS_SQL = """
+SELECT event_id AS event_seq,
+       CASE WHEN session_id IS NULL OR session_id = '' THEN 'sess-gen-' || event_id
+            ELSE session_id END AS session_id,
+       event_type AS action_type,
+       coalesce(event_type IN ('page_view', 'add_to_cart', 'checkout', 'purchase'), false) AS accepted,
+       CASE WHEN event_type IS NULL THEN 'missing_action'
+            WHEN event_type NOT IN ('page_view', 'add_to_cart', 'checkout', 'purchase')
+            THEN 'invalid_action' END AS reject_reason
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM click_feed) WHERE rn = 1"""
+
+LIVE_EVENTS = """
+session_owner AS (
+  SELECT session_id, arg_min(customer_id, CAST(customer_id AS DECIMAL(38,0))) AS owner
+  FROM session_feed WHERE customer_id IS NOT NULL GROUP BY session_id
+),
+live_events AS (
+  SELECT c.event_id AS event_seq, coalesce(s.owner, 'unknown') AS customer_id, c.session_id,
+         c.event_type AS action_type,
+         CAST(CAST(c.product_id AS DECIMAL(38,0)) AS VARCHAR) AS product_id,
+         coalesce(c.event_time, c.received_at) AS event_time, c.received_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM click_feed) c
+  LEFT JOIN session_owner s USING (session_id)
+  WHERE c.rn = 1 AND c.event_type IN ('page_view', 'add_to_cart', 'checkout', 'purchase')
+)"""
+
+LIVE_EVENTS_SQL = _with(LIVE_EVENTS) + "SELECT * FROM live_events"
+
+
+def session_stats_sql(events: str) -> str:
+    return f"""
+SELECT session_id, arg_min(customer_id, (event_time, event_seq)) AS customer_id,
+       count(*) AS total_events, min(event_time) AS first_event_time,
+       max(event_time) AS last_event_time,
+       map_from_entries(list_filter([
+         ('page_view', count(*) FILTER (WHERE action_type = 'page_view')),
+         ('add_to_cart', count(*) FILTER (WHERE action_type = 'add_to_cart')),
+         ('checkout', count(*) FILTER (WHERE action_type = 'checkout')),
+         ('purchase', count(*) FILTER (WHERE action_type = 'purchase'))], lambda x: x[2] > 0))
+         AS event_counts
+FROM {events} GROUP BY session_id"""
+
+
+SESSION_STATS_SQL = _with(CLEAN_EVENTS) + session_stats_sql("clean_events")
+
+LOOKUP_SESSION_STATS_SQL = _with(CLEAN_EVENTS) + \
+    f"SELECT * FROM ({session_stats_sql('clean_events')}) WHERE session_id = 'sess-bot-0001'"
+
+FUNNEL_SQL = _with(CLEAN_EVENTS) + """
+, stages AS (
+  SELECT count(DISTINCT session_id) FILTER (WHERE action_type = 'page_view') AS page_view,
+         count(DISTINCT session_id) FILTER (WHERE action_type = 'add_to_cart') AS add_to_cart,
+         count(DISTINCT session_id) FILTER (WHERE action_type = 'checkout') AS checkout,
+         count(DISTINCT session_id) FILTER (WHERE action_type = 'purchase') AS purchase
+  FROM clean_events
+)
+SELECT stage, n AS count,
+       CAST(round(CAST(n AS DECIMAL(20,0)) * 100 / CASE WHEN page_view = 0 THEN 1 ELSE page_view END, 2)
+            AS DOUBLE) AS conversion_rate
+FROM stages, LATERAL (VALUES ('page_view', stages.page_view), ('add_to_cart', stages.add_to_cart),
+                             ('checkout', stages.checkout), ('purchase', stages.purchase)) v(stage, n)"""
+
+CART_ABANDONMENT_SQL = _with(CLEAN_EVENTS) + """
+SELECT session_id, arg_min(customer_id, (event_time, event_seq)) AS customer_id,
+       count(*) AS event_count, max(event_time) AS last_activity
+FROM clean_events GROUP BY session_id
+HAVING bool_or(action_type = 'add_to_cart') AND NOT bool_or(action_type = 'checkout')
+ORDER BY last_activity DESC, session_id LIMIT 20"""
+
+SESSION_CART_PRODUCTS_SQL = _with(CLEAN_EVENTS) + """
+SELECT session_id, arg_min(customer_id, (event_time, event_seq)) AS customer_id,
+       list_sort(list(DISTINCT product_id) FILTER (WHERE action_type = 'add_to_cart'), 'ASC', 'NULLS FIRST')
+         AS products,
+       count(*) AS event_count
+FROM clean_events GROUP BY session_id HAVING bool_or(action_type = 'add_to_cart')
+ORDER BY event_count DESC, session_id LIMIT 1000"""
+
+VELOCITY_HITS = """
+velocity_hits AS (
+  SELECT e.event_seq, e.customer_id, e.session_id, e.event_time, count(*) AS event_count,
+         CAST(60 AS INTEGER) AS window_seconds,
+         'Rapid cart activity: ' || count(*) || ' events in 60s with no purchase.' AS reason
+  FROM clean_events e JOIN clean_events w
+    ON w.customer_id = e.customer_id AND w.session_id = e.session_id
+   AND w.event_time >= e.event_time - INTERVAL 60 SECOND
+   AND (w.event_time < e.event_time OR (w.event_time = e.event_time AND w.event_seq <= e.event_seq))
+  WHERE e.action_type = 'add_to_cart'
+  GROUP BY ALL
+  HAVING count(*) >= 10 AND NOT bool_or(w.action_type = 'purchase')
+)"""
+
+VELOCITY_HITS_SQL = _with(CLEAN_EVENTS, VELOCITY_HITS) + "SELECT * FROM velocity_hits"
+
+ALERT_RECORDS = """
+alert_records AS (
+  SELECT substr(sha256('fraud:' || event_seq), 1, 32) AS alert_id, event_seq, customer_id,
+         'Fraud Alert: ' || reason AS message, 'fraud' AS alert_type, event_time AS created_at,
+         false AS acknowledged
+  FROM velocity_hits
+)"""
+
+ALERT_RECORDS_SQL = _with(CLEAN_EVENTS, VELOCITY_HITS, ALERT_RECORDS) + "SELECT * FROM alert_records"
+
+RECENT_ALERTS_SQL = _with(CLEAN_EVENTS, VELOCITY_HITS, ALERT_RECORDS) + """
+SELECT event_seq, customer_id, message, alert_type, created_at, acknowledged
+FROM alert_records ORDER BY created_at DESC, event_seq LIMIT 20"""
+
+BUCKETS = """
+seeded AS (
+  SELECT DISTINCT coalesce(customer_id, 'unknown') AS customer_id, session_id FROM session_feed
+),
+nested AS (
+  SELECT customer_id, session_id,
+         list({'action_type': action_type, 'product_id': product_id, 'timestamp': event_time}
+              ORDER BY event_time, event_seq) AS events,
+         count(*) AS event_count, min(event_time) AS start_time, max(event_time) AS end_time
+  FROM clean_events GROUP BY customer_id, session_id
+),
+buckets AS (
+  SELECT *, false AS flagged FROM nested
+  UNION ALL
+  SELECT s.customer_id, s.session_id, [], 0, NULL, NULL, false FROM seeded s
+  WHERE NOT EXISTS (SELECT 1 FROM nested n
+                    WHERE n.customer_id = s.customer_id AND n.session_id = s.session_id)
+)"""
+
+BUCKET_SESSIONS_SQL = _with(CLEAN_EVENTS, BUCKETS) + "SELECT * FROM buckets"
+
+SEED_SESSIONS_SQL = """
+SELECT DISTINCT coalesce(customer_id, 'unknown') AS customer_id, session_id,
+       [] AS events, 0 AS event_count, NULL AS start_time, NULL AS end_time, false AS flagged
+FROM session_feed"""
+
+FLATTEN_SESSIONS_SQL = _with(CLEAN_EVENTS) + """
+SELECT customer_id, session_id,
+       CAST(row_number() OVER (PARTITION BY customer_id, session_id ORDER BY event_time, event_seq) - 1
+            AS INTEGER) AS pos,
+       action_type, product_id, event_time
+FROM clean_events"""
+
+EXPIRE_SESSIONS_SQL = _with(CLEAN_EVENTS, BUCKETS) + f"""
+SELECT * FROM buckets
+WHERE end_time IS NULL OR end_time >= {AS_OF_SQL} - INTERVAL 2592000 SECOND"""
+
+LOOKUP_SESSION_SQL = _with(CLEAN_EVENTS, BUCKETS) + """
+SELECT * FROM buckets WHERE customer_id = '23' AND session_id = 'sess-bot-0001'"""
+
+FLAG_SESSIONS_SQL = _with(CLEAN_EVENTS, BUCKETS, VELOCITY_HITS) + """
+SELECT b.customer_id, b.session_id, b.event_count,
+       b.flagged OR EXISTS (SELECT 1 FROM velocity_hits h
+                            WHERE h.customer_id = b.customer_id AND h.session_id = b.session_id)
+         AS flagged
+FROM buckets b"""
+
+CART_TOTALS_SQL = _with(CLEAN_EVENTS, CLEAN_PRODUCTS) + """
+, per_product AS (
+  SELECT e.session_id, e.product_id, least(count(*), max(p.stock_quantity)) AS qty,
+         max(p.unit_price) AS unit_price
+  FROM clean_events e JOIN clean_products p USING (product_id)
+  WHERE e.action_type = 'add_to_cart'
+  GROUP BY e.session_id, e.product_id
+)
+SELECT session_id, count(*) AS distinct_products, CAST(sum(qty) AS BIGINT) AS item_count,
+       CAST(sum(qty * unit_price) AS DECIMAL(18,2)) AS subtotal
+FROM per_product GROUP BY session_id"""

@@ -7,6 +7,7 @@ printing, since all time parsing is zone independent.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,27 @@ def build_session(master: str = "local[*]", app: str = "shoplens",
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name a shared folder and is only read here. A
+    local session (``local[...]`` master) without the setting gets a private temporary
+    folder, since there every task runs on this machine.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: shoplens needs a shared folder "
+                "for checkpoints and working tables")
+        configured = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables inside the cluster's checkpoint folder.
 
@@ -42,13 +64,5 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     can reach on a cluster, so jobs that must cut lineage or keep working state write
     there. The setting is read from the session and never invented here.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: shoplens needs a shared folder "
-                "for checkpoints and working tables")
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        root = spark.sparkContext.getCheckpointDir()
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

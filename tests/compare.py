@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 FEEDS = ["customer_feed", "product_feed", "order_feed", "order_line_feed", "session_feed",
          "click_feed", "outbox_feed", "order_updates", "signup_feed"]
@@ -38,6 +39,8 @@ def _norm(v):
         return f"{v:.6f}"
     if isinstance(v, bool):
         return str(v)
+    if isinstance(v, Row):
+        v = v.asDict(recursive=False)
     if isinstance(v, (list, tuple)):
         return repr([_norm(x) for x in v])
     if isinstance(v, dict):

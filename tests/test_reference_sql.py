@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.plans import analytics, reference_sql as ref
-from shoplens.plans import shop
+from shoplens.plans import clicks, shop
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -22,6 +22,24 @@ CASES = {
     "top_products": (analytics.top_products, ref.TOP_PRODUCTS_SQL),
     "sales_by_category": (analytics.sales_by_category, ref.SALES_BY_CATEGORY_SQL),
     "order_lines": (analytics.order_lines, ref.ORDER_LINES_SQL),
+    "normalize_events": (clicks.normalize_events, ref.NORMALIZE_EVENTS_SQL),
+    "validate_events": (clicks.validate_events, ref.VALIDATE_EVENTS_SQL),
+    "live_events": (clicks.live_events, ref.LIVE_EVENTS_SQL),
+    "session_stats": (clicks.session_stats, ref.SESSION_STATS_SQL),
+    "lookup_session_stats": (clicks.lookup_session_stats, ref.LOOKUP_SESSION_STATS_SQL),
+    "funnel": (clicks.funnel, ref.FUNNEL_SQL),
+    "cart_abandonment": (clicks.cart_abandonment, ref.CART_ABANDONMENT_SQL),
+    "session_cart_products": (clicks.session_cart_products, ref.SESSION_CART_PRODUCTS_SQL),
+    "velocity_hits": (clicks.velocity_hits, ref.VELOCITY_HITS_SQL),
+    "alert_records": (clicks.alert_records, ref.ALERT_RECORDS_SQL),
+    "recent_alerts": (clicks.recent_alerts, ref.RECENT_ALERTS_SQL),
+    "bucket_sessions": (clicks.bucket_sessions, ref.BUCKET_SESSIONS_SQL),
+    "seed_sessions": (clicks.seed_sessions, ref.SEED_SESSIONS_SQL),
+    "flatten_sessions": (clicks.flatten_sessions, ref.FLATTEN_SESSIONS_SQL),
+    "expire_sessions": (clicks.expire_sessions, ref.EXPIRE_SESSIONS_SQL),
+    "lookup_session": (clicks.lookup_session, ref.LOOKUP_SESSION_SQL),
+    "flag_sessions": (clicks.flag_sessions, ref.FLAG_SESSIONS_SQL),
+    "cart_totals": (clicks.cart_totals, ref.CART_TOTALS_SQL),
 }
 
 
