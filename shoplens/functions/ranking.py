@@ -92,3 +92,25 @@ def exact_tiles(df: DataFrame, order_by: list[Column], tiles: int, out: str,
     ranked = global_rank(df, order_by, out="_rank0", ranges=ranges, total_out="_total")
     return ranked.withColumn(out, tile_of(F.col("_rank0"), F.col("_total"), tiles)) \
         .drop("_rank0", "_total")
+
+
+def running_sums(df: DataFrame, partition: str, day: str, order_by: list[Column],
+                 values: list[str], suffix: str = "_through") -> DataFrame:
+    """Inclusive running sums of ``values`` per ``partition`` in ``(day, order_by)`` order.
+
+    A two-level prefix sum: totals per (partition, day) are carried across days with
+    a window over at most one row per partition and day, and rows are summed within
+    their (partition, day) in order. A partition key holding a large share of all
+    rows is thereby spread over its days instead of one task. ``day`` must be a
+    non-null column consistent with the order (earlier days sort first).
+    """
+    per_day = df.groupBy(partition, day).agg(*[F.sum(v).alias(f"_day_{v}") for v in values])
+    earlier = Window.partitionBy(partition).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(partition, day, *[
+        F.coalesce(F.sum(f"_day_{v}").over(earlier), F.lit(0)).alias(f"_carry_{v}") for v in values])
+    within = Window.partitionBy(partition, day).orderBy(*order_by) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df.join(carry, [partition, day])
+    for v in values:
+        out = out.withColumn(f"{v}{suffix}", F.col(f"_carry_{v}") + F.sum(v).over(within))
+    return out.drop(*[f"_carry_{v}" for v in values])

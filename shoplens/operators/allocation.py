@@ -28,6 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.ranking import running_sums
+from shoplens.session import ensure_checkpoint_dir
+
 # Line order: order_date ascending with null dates last, order_id, item_id.
 _NO_DATE_DAY = 2**62
 
@@ -88,18 +91,10 @@ def allocate_lines(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     marked = (lines.join(accepted_ids, "item_id", "left")
               .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
               .withColumn("_taken", F.when(F.col("accepted"), F.col("quantity")).otherwise(0)))
-    known = marked.where(F.col("_stock").isNotNull())
-    per_day = known.groupBy("product_id", "_day").agg(F.sum("_taken").alias("_day_taken"))
-    earlier_days = Window.partitionBy("product_id").orderBy("_day") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_day.select("product_id", "_day",
-                           F.coalesce(F.sum("_day_taken").over(earlier_days), F.lit(0))
-                           .alias("_carry"))
-    in_day = Window.partitionBy("product_id", "_day").orderBy(*_line_order()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_stock = (known.join(carry, ["product_id", "_day"])
-                  .withColumn("stock_after", (F.col("_stock") - F.col("_carry")
-                                              - F.sum("_taken").over(in_day)).cast("int")))
+    known = running_sums(marked.where(F.col("_stock").isNotNull()), "product_id", "_day",
+                         _line_order(), ["_taken"])
+    with_stock = known.withColumn("stock_after",
+                                  (F.col("_stock") - F.col("_taken_through")).cast("int"))
     unknown = marked.where(F.col("_stock").isNull()).withColumn("stock_after", F.lit(None).cast("int"))
     cols = ["item_id", "order_id", "product_id", "quantity", "accepted", "stock_after"]
     return with_stock.select(*cols).unionByName(unknown.select(*cols))
@@ -117,3 +112,79 @@ def stock_after_allocation(products: DataFrame, allocation: DataFrame) -> DataFr
             .withColumn("stock_quantity",
                         (F.col("stock_quantity") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int"))
             .drop("_taken"))
+
+
+def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
+                 max_rounds: int = 10_000) -> DataFrame:
+    """Batch order admission: orders compete for stock in sequence, all or nothing.
+
+    Orders are visited by order_date (null last), then order_id. An order that fails
+    ``validate_orders`` is rejected with that reason. A valid order is accepted when
+    each of its products' total quantity fits the stock left by the earlier accepted
+    orders; otherwise it is rejected for ``insufficient_stock`` and takes nothing.
+
+    Only products whose valid demand exceeds their stock can refuse an order, so
+    orders without such a product are accepted at once. The rest are settled in
+    rounds over the oversold products' lines: a pending order is accepted when every
+    line fits even if all earlier pending orders were accepted, and rejected when a
+    line fails even with the earlier accepted orders alone. The earliest pending order
+    always settles, so the rounds end with the sequential answer. Running totals per
+    product use the two-level (product, day) prefix sum, and each round is
+    checkpointed. Exceeding ``max_rounds`` raises instead of returning a partial result.
+    """
+    from shoplens.operators.orders import price_orders, validate_orders
+
+    ensure_checkpoint_dir(orders.sparkSession)
+    verdict = validate_orders(orders, items, products)
+    valid_ids = verdict.where("valid").select("order_id")
+    stock = products.select("product_id", F.col("stock_quantity").alias("_stock"))
+    demand = (items.join(valid_ids, "order_id", "left_semi")
+              .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_q"))
+              .join(stock, "product_id"))
+    oversold = (demand.groupBy("product_id").agg(F.sum("_q").alias("_demand"), F.max("_stock").alias("_s"))
+                .where(F.col("_demand") > F.col("_s")).select("product_id"))
+    contested = (demand.join(oversold, "product_id", "left_semi")
+                 .join(orders.select("order_id", "order_date"), "order_id")
+                 .withColumn("_date_us", F.unix_micros("order_date"))
+                 .withColumn("_day", F.coalesce(F.floor(F.col("_date_us") / 86_400_000_000),
+                                                F.lit(_NO_DATE_DAY)).cast("bigint"))
+                 .drop("order_date")).checkpoint()
+    order_key = [F.col("_date_us").asc_nulls_last(), F.col("order_id").asc()]
+
+    status = contested.select("order_id").distinct().withColumn("_st", F.lit("pending")).checkpoint()
+    for _ in range(max_rounds):
+        if status.where(F.col("_st") == "pending").isEmpty():
+            break
+        lines = (contested.join(status, "order_id")
+                 .withColumn("_live_q", F.when(F.col("_st") != "rejected", F.col("_q")).otherwise(0))
+                 .withColumn("_acc_q", F.when(F.col("_st") == "accepted", F.col("_q")).otherwise(0)))
+        sums = running_sums(lines, "product_id", "_day", order_key, ["_live_q", "_acc_q"])
+        per_order = (sums.where(F.col("_st") == "pending").groupBy("order_id").agg(
+            F.bool_and(F.col("_live_q_through") <= F.col("_stock")).alias("_fits"),
+            F.bool_or(F.col("_acc_q_through") + F.col("_q") > F.col("_stock")).alias("_fails")))
+        status = (status.join(per_order, "order_id", "left")
+                  .select("order_id",
+                          F.when(F.col("_st") != "pending", F.col("_st"))
+                           .when(F.col("_fits"), F.lit("accepted"))
+                           .when(F.col("_fails"), F.lit("rejected"))
+                           .otherwise(F.lit("pending")).alias("_st"))
+                  .checkpoint())
+    else:
+        raise RuntimeError(f"order admission did not settle within {max_rounds} rounds")
+
+    refused = status.where(F.col("_st") == "rejected").select("order_id", F.lit(True).alias("_refused"))
+    judged = (orders.select("order_id", "customer_id").join(verdict, "order_id")
+              .join(refused, "order_id", "left"))
+    reason = (F.when(~F.col("valid"), F.col("reason"))
+              .when(F.col("_refused").isNotNull(), F.lit("insufficient_stock")))
+    judged = judged.withColumn("reject_reason", reason)
+    accepted_lines = items.join(judged.where(F.col("reject_reason").isNull()).select("order_id"),
+                                "order_id", "left_semi")
+    priced = price_orders(accepted_lines, products).select("order_id", "total_amount")
+    return (judged.join(priced, "order_id", "left")
+            .select("order_id", "customer_id",
+                    F.col("reject_reason").isNull().alias("accepted"),
+                    F.when(F.col("reject_reason").isNull(), F.lit("confirmed"))
+                     .otherwise(F.lit("rejected")).alias("status"),
+                    "reject_reason",
+                    F.when(F.col("reject_reason").isNull(), F.col("total_amount")).alias("total_amount")))

@@ -377,3 +377,157 @@ CART_TOTALS_SQL = _with(CLEAN_EVENTS, CLEAN_PRODUCTS) + """
 SELECT session_id, count(*) AS distinct_products, CAST(sum(qty) AS BIGINT) AS item_count,
        CAST(sum(qty * unit_price) AS DECIMAL(18,2)) AS subtotal
 FROM per_product GROUP BY session_id"""
+
+
+def parse_time_sql(x: str) -> str:
+    """A ``YYYY-MM-DD[ T]HH:MM:SS[.f{1,6}]`` text as a UTC instant, else NULL."""
+    return (f"CASE WHEN regexp_full_match({x}, "
+            "'\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?') "
+            f"THEN CAST(TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) AS TIMESTAMPTZ) END")
+
+
+VALIDATE_ORDERS = """
+v_lines AS (
+  SELECT i.*, p.stock_quantity AS stock FROM clean_items i LEFT JOIN clean_products p USING (product_id)
+),
+v_request AS (
+  SELECT order_id,
+         arg_min(CASE WHEN stock IS NULL THEN 'unknown_product' ELSE 'insufficient_stock' END, item_id) AS r
+  FROM v_lines WHERE stock IS NULL OR quantity > stock GROUP BY order_id
+),
+v_store_candidates AS (
+  SELECT order_id, item_id AS i, 'bad_quantity' AS r FROM v_lines WHERE quantity < 1
+  UNION ALL
+  SELECT order_id, min(item_id), 'insufficient_stock' FROM v_lines WHERE stock IS NOT NULL
+  GROUP BY order_id, product_id HAVING sum(quantity) > max(stock)
+),
+v_store AS (SELECT order_id, arg_min(r, (i, r)) AS r FROM v_store_candidates GROUP BY order_id),
+validated AS (
+  SELECT o.order_id,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM clean_items x WHERE x.order_id = o.order_id) THEN 'empty'
+              ELSE coalesce(q.r, s.r) END AS reason
+  FROM clean_orders o LEFT JOIN v_request q USING (order_id) LEFT JOIN v_store s USING (order_id)
+)"""
+
+VALIDATE_ORDERS_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, VALIDATE_ORDERS) + \
+    "SELECT order_id, reason IS NULL AS valid, reason FROM validated"
+
+PRICE_ORDERS_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, VALIDATE_ORDERS) + """
+SELECT i.order_id, count(*) AS line_count, CAST(sum(i.quantity) AS BIGINT) AS total_units,
+       CAST(round(sum(p.unit_price * i.quantity), 2) AS DECIMAL(18,2)) AS total_amount
+FROM clean_items i JOIN clean_products p USING (product_id)
+WHERE i.order_id IN (SELECT order_id FROM validated WHERE reason IS NULL)
+GROUP BY i.order_id"""
+
+RECENT_ORDERS_SQL = _with(CLEAN_ORDERS) + """
+SELECT *, count(*) OVER () AS total_count FROM clean_orders
+ORDER BY order_date DESC NULLS FIRST, order_id LIMIT 20"""
+
+UPDATES = """
+upd AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY update_id) AS rn FROM order_updates)
+  WHERE rn = 1 AND order_id IN (SELECT order_id FROM clean_orders)
+)"""
+
+APPLY_ORDER_UPDATES_SQL = _with(CLEAN_ORDERS, UPDATES) + f"""
+, latest AS (
+  SELECT order_id,
+         arg_max(status, (updated_at, update_id)) FILTER (WHERE status IS NOT NULL) AS st,
+         arg_max({money('total_usd')}, (updated_at, update_id)) FILTER (WHERE total_usd IS NOT NULL) AS tot,
+         max(updated_at) AS last_updated_at
+  FROM upd GROUP BY order_id
+)
+SELECT o.order_id, o.customer_id, o.order_date, coalesce(l.tot, o.total_amount) AS total_amount,
+       coalesce(l.st, o.status) AS status, l.last_updated_at
+FROM clean_orders o LEFT JOIN latest l USING (order_id)"""
+
+AUDIT = f"""
+steps AS (
+  SELECT u.update_id, u.order_id, u.updated_at, u.status, {money('u.total_usd')} AS amt,
+         coalesce(last_value(u.status IGNORE NULLS) OVER w, o.status) AS old_status,
+         coalesce(last_value({money('u.total_usd')} IGNORE NULLS) OVER w, o.total_amount) AS old_total
+  FROM upd u JOIN clean_orders o USING (order_id)
+  WINDOW w AS (PARTITION BY u.order_id ORDER BY u.updated_at, u.update_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+changed AS (
+  SELECT *, coalesce(status, old_status) AS new_status, coalesce(amt, old_total) AS new_total FROM steps
+),
+audit AS (
+  SELECT update_id, order_id, 'status' AS field_name, old_status AS old_value, new_status AS new_value,
+         'system' AS changed_by, updated_at AS changed_at
+  FROM changed WHERE old_status IS DISTINCT FROM new_status
+  UNION ALL
+  SELECT update_id, order_id, 'total_amount', CAST(old_total AS VARCHAR), CAST(new_total AS VARCHAR),
+         'system', updated_at
+  FROM changed WHERE old_status IS DISTINCT FROM new_status AND old_total IS DISTINCT FROM new_total
+)"""
+
+AUDIT_ORDER_CHANGES_SQL = _with(CLEAN_ORDERS, UPDATES, AUDIT) + "SELECT * FROM audit"
+
+AUDIT_TRAIL_SQL = _with(CLEAN_ORDERS, UPDATES, AUDIT) + """
+SELECT update_id, field_name, old_value, new_value, changed_at FROM audit
+WHERE order_id = (SELECT order_id FROM audit GROUP BY order_id ORDER BY count(*) DESC, order_id LIMIT 1)
+ORDER BY changed_at, update_id, field_name"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH ev AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM outbox_feed)
+  WHERE rn = 1 AND event_type = 'order_created' AND payload IS NOT NULL
+    AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+facts AS (
+  SELECT json_extract_string(payload, '$.customer_id') AS customer_id,
+         coalesce(CAST(round(TRY_CAST(json_extract_string(payload, '$.total_amount') AS DECIMAL(38,10)), 2)
+                       AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS amount,
+         {parse_time_sql("json_extract_string(payload, '$.order_date')")} AS order_date,
+         created_at
+  FROM ev
+)
+SELECT customer_id, count(*) AS total_orders, CAST(sum(amount) AS DECIMAL(18,2)) AS total_spent,
+       max(order_date) AS last_order_date, max(created_at) AS last_updated
+FROM facts WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+CLAIM_OUTBOX_SQL = """
+SELECT event_id, aggregate_id, event_type, payload, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM outbox_feed)
+WHERE rn = 1 AND NOT processed ORDER BY created_at, event_id LIMIT 50"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'customer_feed' AS table_name, 'primary_key:customer_id' AS rule,
+       count(*) - count(DISTINCT customer_id) AS violations FROM customer_feed
+UNION ALL SELECT 'customer_feed', 'not_null:email', count(*) FILTER (WHERE email IS NULL) FROM customer_feed
+UNION ALL SELECT 'customer_feed', 'max_length_3:country', count(*) FILTER (WHERE length(country) > 3)
+  FROM customer_feed
+UNION ALL SELECT 'product_feed', 'primary_key:product_id', count(*) - count(DISTINCT product_id) FROM product_feed
+UNION ALL SELECT 'order_feed', 'primary_key:order_id', count(*) - count(DISTINCT order_id) FROM order_feed
+UNION ALL SELECT 'order_feed', 'not_null:order_time', count(*) FILTER (WHERE order_time IS NULL) FROM order_feed
+UNION ALL SELECT 'order_feed', 'foreign_key:customer_id', count(*) FROM order_feed
+  WHERE customer_id NOT IN (SELECT customer_id FROM customer_feed)
+UNION ALL SELECT 'order_line_feed', 'foreign_key:order_id', count(*) FROM order_line_feed
+  WHERE order_id NOT IN (SELECT order_id FROM order_feed)
+UNION ALL SELECT 'order_line_feed', 'foreign_key:product_id', count(*) FROM order_line_feed
+  WHERE product_id IS NOT NULL AND CAST(product_id AS VARCHAR) NOT IN (SELECT product_id FROM product_feed)
+UNION ALL SELECT 'order_line_feed', 'not_null:product_id', count(*) FILTER (WHERE product_id IS NULL)
+  FROM order_line_feed
+UNION ALL SELECT 'order_line_feed', 'not_null:quantity', count(*) FILTER (WHERE quantity IS NULL)
+  FROM order_line_feed
+UNION ALL SELECT 'order_line_feed', 'positive:quantity', count(*) FILTER (WHERE quantity <= 0)
+  FROM order_line_feed
+UNION ALL SELECT 'session_feed', 'unique:session_id+customer_id',
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT session_id, customer_id FROM session_feed)) FROM session_feed
+UNION ALL SELECT 'click_feed', 'primary_key:event_id', count(*) - count(DISTINCT event_id) FROM click_feed"""
+
+SEARCH_PRODUCTS_SQL = _with(CLEAN_PRODUCTS) + """
+SELECT * FROM clean_products
+WHERE lower(category) LIKE '%electronics%' AND (lower(product_id) LIKE '%smart%' OR lower(name) LIKE '%smart%')"""
+
+LOOKUP_PRODUCTS_SQL = _with(CLEAN_PRODUCTS) + \
+    "SELECT * FROM clean_products WHERE product_id IN ('7', '1', '99999')"
+
+PAGE_PRODUCTS_SQL = _with(CLEAN_PRODUCTS) + """
+SELECT *, count(*) OVER () AS total_count, CAST(ceil(count(*) OVER () / 20) AS BIGINT) AS total_pages
+FROM clean_products ORDER BY product_id LIMIT 20 OFFSET 20"""
+
+LIST_CATEGORIES_SQL = _with(CLEAN_PRODUCTS) + \
+    "SELECT DISTINCT category FROM clean_products ORDER BY category"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import allocation, catalog, customers, orders
+from shoplens.operators import accounts, allocation, catalog, changes, customers, orders, quality
 from shoplens.plans.tables import ShopTables
 from shoplens.sources.feeds import Feeds
 
@@ -170,3 +170,40 @@ def order_events(spark: SparkSession, feeds_dir: str, created_at=None) -> DataFr
                 .join(placed.select("order_id", "customer_id", "total_amount", "status"), "order_id"))
     events = orders.order_created_events(accepted, created_at or t.as_of)
     return events.select("aggregate_id", "event_type", "payload", "created_at", "processed")
+
+
+# Accounts --------------------------------------------------------------------
+def validate_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sign-up requests screened in submission order against the loaded users."""
+    t = ShopTables(spark, feeds_dir)
+    return accounts.validate_accounts(t.feeds.signup_feed, t.users)
+
+
+def register_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The loaded users plus the accepted sign-ups."""
+    t = ShopTables(spark, feeds_dir)
+    return accounts.register_accounts(t.users, accounts.validate_accounts(t.feeds.signup_feed, t.users))
+
+
+def promote_admin(spark: SparkSession, feeds_dir: str, username: str = "user_1") -> DataFrame:
+    """Every user, with ``username`` promoted to admin."""
+    return accounts.promote_admin(register_accounts(spark, feeds_dir), username)
+
+
+# Change feed -----------------------------------------------------------------
+def customer_order_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per-customer order totals folded from the order_created change events."""
+    return changes.customer_order_summary(Feeds(spark, feeds_dir).outbox_feed)
+
+
+def claim_outbox(spark: SparkSession, feeds_dir: str, batch_size: int = 50) -> DataFrame:
+    """The next batch of unprocessed change events."""
+    return changes.claim_outbox(Feeds(spark, feeds_dir).outbox_feed, batch_size)
+
+
+# Data quality ----------------------------------------------------------------
+def check_constraints(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Violations of the store's key, reference, null and value rules in the raw feeds."""
+    f = Feeds(spark, feeds_dir)
+    return quality.check_constraints(f.customer_feed, f.product_feed, f.order_feed,
+                                     f.order_line_feed, f.session_feed, f.click_feed)

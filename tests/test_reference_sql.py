@@ -40,6 +40,19 @@ CASES = {
     "lookup_session": (clicks.lookup_session, ref.LOOKUP_SESSION_SQL),
     "flag_sessions": (clicks.flag_sessions, ref.FLAG_SESSIONS_SQL),
     "cart_totals": (clicks.cart_totals, ref.CART_TOTALS_SQL),
+    "validate_orders": (shop.validate_orders, ref.VALIDATE_ORDERS_SQL),
+    "price_orders": (shop.price_orders, ref.PRICE_ORDERS_SQL),
+    "recent_orders": (shop.recent_orders, ref.RECENT_ORDERS_SQL),
+    "apply_order_updates": (shop.apply_order_updates, ref.APPLY_ORDER_UPDATES_SQL),
+    "audit_order_changes": (shop.audit_order_changes, ref.AUDIT_ORDER_CHANGES_SQL),
+    "audit_trail": (shop.audit_trail, ref.AUDIT_TRAIL_SQL),
+    "customer_order_summary": (shop.customer_order_summary, ref.CUSTOMER_ORDER_SUMMARY_SQL),
+    "claim_outbox": (shop.claim_outbox, ref.CLAIM_OUTBOX_SQL),
+    "check_constraints": (shop.check_constraints, ref.CHECK_CONSTRAINTS_SQL),
+    "search_products": (shop.search_products, ref.SEARCH_PRODUCTS_SQL),
+    "lookup_products": (shop.lookup_products, ref.LOOKUP_PRODUCTS_SQL),
+    "page_products": (shop.page_products, ref.PAGE_PRODUCTS_SQL),
+    "list_categories": (shop.list_categories, ref.LIST_CATEGORIES_SQL),
 }
 
 
