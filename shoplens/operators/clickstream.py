@@ -63,7 +63,8 @@ def validate_events(click_feed: DataFrame) -> DataFrame:
     """Strict screening as the live endpoint applies it, with a reason per rejection.
 
     Only the exact four action names pass (case-sensitive, untrimmed). A null or
-    empty session id is replaced by an id derived from the event id.
+    empty session id is replaced by an id derived from the event id. A streaming
+    input is expected to be deduplicated already (within its watermark).
     """
     typ = F.col("event_type")
     reason = (F.when(typ.isNull(), F.lit("missing_action"))
@@ -71,7 +72,8 @@ def validate_events(click_feed: DataFrame) -> DataFrame:
     session = F.when(F.col("session_id").isNull() | (F.col("session_id") == ""),
                      F.concat(F.lit("sess-gen-"), F.col("event_id").cast("string"))) \
         .otherwise(F.col("session_id"))
-    return click_feed.dropDuplicates(["event_id"]).select(
+    rows = click_feed if click_feed.isStreaming else click_feed.dropDuplicates(["event_id"])
+    return rows.select(
         F.col("event_id").alias("event_seq"), session.alias("session_id"),
         typ.alias("action_type"), reason.isNull().alias("accepted"),
         reason.alias("reject_reason"))

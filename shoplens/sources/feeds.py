@@ -140,3 +140,16 @@ class Feeds:
         if feed not in FEED_SCHEMAS:
             raise AttributeError(feed)
         return read_feed(self.spark, self.feeds_dir, feed, self.fmt)
+
+
+def stream_feed(spark: SparkSession, feeds_dir: str, feed: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A feed read as a stream: every Parquet file named ``<feed>*.parquet`` in the folder.
+
+    Files are taken in name order; new files dropped into the folder later are
+    picked up by the running query. ``max_files_per_trigger`` bounds a micro-batch.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{feeds_dir.rstrip('/')}/{feed}*.parquet")

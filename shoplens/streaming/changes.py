@@ -1,0 +1,49 @@
+"""Change-feed job: keep the per-customer order summary current from the outbox stream.
+
+The outbox is read as a stream of Parquet files. Redelivered events (identical rows,
+so the same ``created_at``) are dropped within a watermark on ``created_at``; the
+watermark is on the arrival stamp and not on the order date, so back-dated orders
+still count. The summary is a streaming aggregation in update mode whose rows are
+absolute totals, written per micro-batch, so a replayed batch changes nothing.
+A second query records the consumed event ids, which marks them processed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplens.operators import changes
+from shoplens.sources.feeds import stream_feed
+from shoplens.sources.store import STORE_SCHEMAS, ChangeLog
+from shoplens.streaming.clickstream import _changelog_sink, _start
+
+# Redeliveries arrive within this delay of the original event.
+REDELIVERY_WINDOW = "1 day"
+
+
+def outbox_stream(spark: SparkSession, feeds_dir: str, max_files_per_trigger: int | None = None,
+                  outbox: DataFrame | None = None) -> DataFrame:
+    outbox = outbox if outbox is not None else stream_feed(spark, feeds_dir, "outbox_feed",
+                                                           max_files_per_trigger)
+    return outbox.withWatermark("created_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def start_customer_summary(events: DataFrame, store_dir: str, checkpoint_root: str):
+    """Keep ``customer_order_summary`` current with absolute totals per customer."""
+    summary = changes.fold_summary(changes.order_created_facts(events, dedupe=False)) \
+        .select(*changes.SUMMARY_COLUMNS)
+    spark = events.sparkSession
+    return _start(summary, "customer_order_summary", store_dir, checkpoint_root,
+                  _changelog_sink(spark, store_dir, "customer_order_summary"))
+
+
+def start_mark_processed(events: DataFrame, store_dir: str, checkpoint_root: str):
+    """Record every consumed event id as processed."""
+    spark = events.sparkSession
+    return _start(events.select("event_id"), "outbox_processed", store_dir, checkpoint_root,
+                  _changelog_sink(spark, store_dir, "outbox_processed"), mode="append")
+
+
+def current_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    return ChangeLog(spark, store_dir, "customer_order_summary").latest(
+        ["customer_id"], STORE_SCHEMAS["customer_order_summary"])

@@ -1,0 +1,202 @@
+"""Live clickstream jobs: buckets, session statistics, velocity hits, alerts, quarantine.
+
+The click feed is read as a stream of Parquet files. Every job:
+
+- deduplicates redelivered rows with ``dropDuplicatesWithinWatermark`` (a redelivery
+  is an identical row, so it carries the same event time), which keeps the
+  deduplication state bounded by the watermark;
+- keeps its state in Spark's checkpointed state store, so a stop and restart at any
+  point resumes from the last committed micro-batch and counts no event twice;
+- writes absolute rows per key into a ``ChangeLog`` folder per micro-batch (a
+  replayed batch rewrites its own folder), from which the current table is read.
+
+Session buckets and statistics are streaming aggregations in update mode: the same
+DataFrame code as the batch operators, so stream and batch agree by construction.
+The velocity rule is an event-time stateful operator (``applyInPandasWithState``):
+each (customer, session) keeps only the events of its recent window, re-judges the
+cart adds whose window a new event touches, and drops its state once the watermark
+has passed its last event by a window length.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoplens.operators import clickstream, fraud
+from shoplens.sources.feeds import read_feed, stream_feed
+from shoplens.sources.store import STORE_SCHEMAS, ChangeLog
+
+# Events may arrive this long after their event time; later ones are ignored.
+LATENESS = "4 days"
+
+VERDICT_SCHEMA = ("event_seq bigint, customer_id string, session_id string, _us bigint, "
+                  "event_count bigint, is_hit boolean")
+_STATE_SCHEMA = "seqs array<bigint>, times array<bigint>, purchases array<boolean>, adds array<boolean>"
+VERDICTS = "velocity_verdicts"
+VERDICT_COLUMNS = ("event_seq bigint, customer_id string, session_id string, event_time timestamp, "
+                   "event_count bigint, is_hit boolean")
+QUARANTINE_SCHEMA = "event_seq bigint, session_id string, action_type string, accepted boolean, reject_reason string"
+
+
+def live_event_stream(spark: SparkSession, feeds_dir: str, max_files_per_trigger: int | None = None,
+                      clicks: DataFrame | None = None) -> DataFrame:
+    """Strictly validated live events, deduplicated within the lateness watermark."""
+    clicks = clicks if clicks is not None else stream_feed(spark, feeds_dir, "click_feed",
+                                                           max_files_per_trigger)
+    events = clickstream.live_events(clicks, read_feed(spark, feeds_dir, "session_feed"))
+    return events.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_seq"])
+
+
+def _start(df: DataFrame, name: str, store_dir: str, checkpoint_root: str, sink, mode: str = "update"):
+    return (df.writeStream.queryName(name).outputMode(mode)
+            .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
+            .foreachBatch(sink).trigger(availableNow=True).start())
+
+
+def _changelog_sink(spark: SparkSession, store_dir: str, table: str):
+    log = ChangeLog(spark, store_dir, table)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+    return sink
+
+
+def start_session_buckets(events: DataFrame, store_dir: str, checkpoint_root: str):
+    """Keep ``user_sessions`` current: each event appended in (time, seq) order."""
+    buckets = clickstream.bucket_sessions(events)
+    spark = events.sparkSession
+    return _start(buckets, "user_sessions", store_dir, checkpoint_root,
+                  _changelog_sink(spark, store_dir, "user_sessions"))
+
+
+def start_session_stats(events: DataFrame, store_dir: str, checkpoint_root: str):
+    """Keep ``session_stats`` current."""
+    stats = clickstream.session_stats(events)
+    spark = events.sparkSession
+    return _start(stats, "session_stats", store_dir, checkpoint_root,
+                  _changelog_sink(spark, store_dir, "session_stats"))
+
+
+def _velocity_updater(threshold: int, window_seconds: int):
+    w_us = window_seconds * 1_000_000
+    w_ms = window_seconds * 1000
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        customer_id, session_id = key
+        new = pd.concat(list(batches), ignore_index=True)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if wm_us > 0:
+            new = new[new["_us"] >= wm_us]
+        if state.exists:
+            seqs, times, purchases, adds = state.get
+            old = pd.DataFrame({"event_seq": seqs, "_us": times, "_purchase": purchases, "_add": adds})
+            known = set(seqs)
+            new = new[~new["event_seq"].isin(known)]
+        else:
+            old = pd.DataFrame({"event_seq": [], "_us": [], "_purchase": [], "_add": []})
+        if len(new):
+            fresh = pd.DataFrame({"event_seq": new["event_seq"].to_numpy(np.int64),
+                                  "_us": new["_us"].to_numpy(np.int64),
+                                  "_purchase": (new["action_type"] == "purchase").to_numpy(),
+                                  "_add": (new["action_type"] == "add_to_cart").to_numpy()})
+            allev = pd.concat([old, fresh], ignore_index=True)
+            allev = allev.astype({"event_seq": np.int64, "_us": np.int64, "_purchase": bool, "_add": bool})
+            allev = allev.drop_duplicates("event_seq").sort_values(["_us", "event_seq"], kind="mergesort")
+            times = allev["_us"].to_numpy()
+            purchase_prefix = np.concatenate([[0], np.cumsum(allev["_purchase"].to_numpy())])
+            lo_t, hi_t = int(fresh["_us"].min()), int(fresh["_us"].max()) + w_us
+            idx = np.nonzero(allev["_add"].to_numpy() & (times >= lo_t) & (times <= hi_t))[0]
+            if len(idx):
+                starts = np.searchsorted(times, times[idx] - w_us, side="left")
+                counts = idx - starts + 1
+                purchases_in = purchase_prefix[idx + 1] - purchase_prefix[starts]
+                yield pd.DataFrame({
+                    "event_seq": allev["event_seq"].to_numpy()[idx],
+                    "customer_id": customer_id, "session_id": session_id,
+                    "_us": times[idx], "event_count": counts.astype(np.int64),
+                    "is_hit": (counts >= threshold) & (purchases_in == 0)})
+        else:
+            allev = old
+        if len(allev):
+            keep = allev[allev["_us"] >= wm_us - w_us] if wm_us > 0 else allev
+            state.update((keep["event_seq"].astype(np.int64).tolist(), keep["_us"].astype(np.int64).tolist(),
+                          keep["_purchase"].astype(bool).tolist(), keep["_add"].astype(bool).tolist()))
+            last_ms = int(allev["_us"].max()) // 1000
+            state.setTimeoutTimestamp(max(last_ms + w_ms, state.getCurrentWatermarkMs()) + 1)
+
+    return update
+
+
+def velocity_verdicts(events: DataFrame, threshold: int = 10, window_seconds: int = 60) -> DataFrame:
+    """Per cart add, its current velocity verdict, re-emitted when late events change it."""
+    rows = events.select("customer_id", "session_id", "event_seq", "action_type",
+                         F.unix_micros("event_time").alias("_us"), "event_time")
+    judged = rows.groupBy("customer_id", "session_id").applyInPandasWithState(
+        _velocity_updater(threshold, window_seconds), VERDICT_SCHEMA, _STATE_SCHEMA,
+        "append", GroupStateTimeout.EventTimeTimeout)
+    return judged.select("event_seq", "customer_id", "session_id",
+                         F.timestamp_micros("_us").alias("event_time"), "event_count", "is_hit")
+
+
+def start_velocity(events: DataFrame, store_dir: str, checkpoint_root: str,
+                   threshold: int = 10, window_seconds: int = 60):
+    """Keep the per-add velocity verdicts current."""
+    spark = events.sparkSession
+    return _start(velocity_verdicts(events, threshold, window_seconds), VERDICTS, store_dir,
+                  checkpoint_root, _changelog_sink(spark, store_dir, VERDICTS), mode="append")
+
+
+def start_quarantine(spark: SparkSession, feeds_dir: str, store_dir: str, checkpoint_root: str,
+                     max_files_per_trigger: int | None = None, clicks: DataFrame | None = None):
+    """Write rejected rows with their reason to the quarantine table."""
+    clicks = clicks if clicks is not None else stream_feed(spark, feeds_dir, "click_feed",
+                                                           max_files_per_trigger)
+    deduped = clicks.withWatermark("received_at", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
+    rejected = clickstream.quarantine(clickstream.validate_events(deduped))
+    return _start(rejected, "quarantine", store_dir, checkpoint_root,
+                  _changelog_sink(spark, store_dir, "quarantine"), mode="append")
+
+
+def await_all(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+
+
+# Reading the current state of the sinks ------------------------------------------
+def current_buckets(spark: SparkSession, store_dir: str) -> DataFrame:
+    buckets = ChangeLog(spark, store_dir, "user_sessions").latest(
+        ["customer_id", "session_id"], STORE_SCHEMAS["user_sessions"])
+    verdicts = current_hits(spark, store_dir)
+    return fraud.flag_sessions(buckets, verdicts).select(*clickstream.BUCKET_COLUMNS)
+
+
+def current_stats(spark: SparkSession, store_dir: str) -> DataFrame:
+    return ChangeLog(spark, store_dir, "session_stats").latest(["session_id"], STORE_SCHEMAS["session_stats"])
+
+
+def current_hits(spark: SparkSession, store_dir: str, window_seconds: int = 60) -> DataFrame:
+    latest = ChangeLog(spark, store_dir, VERDICTS).latest(["event_seq"], VERDICT_COLUMNS)
+    return latest.where("is_hit").select(
+        "event_seq", "customer_id", "session_id", "event_time", "event_count",
+        F.lit(window_seconds).cast("int").alias("window_seconds"),
+        F.format_string("Rapid cart activity: %d events in %ds with no purchase.",
+                        F.col("event_count"), F.lit(window_seconds)).alias("reason"))
+
+
+def current_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
+    return fraud.alert_records(current_hits(spark, store_dir))
+
+
+def current_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    return ChangeLog(spark, store_dir, "quarantine").latest(["event_seq"], QUARANTINE_SCHEMA)
