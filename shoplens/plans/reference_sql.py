@@ -289,20 +289,25 @@ SELECT session_id, arg_min(customer_id, (event_time, event_seq)) AS customer_id,
 FROM clean_events GROUP BY session_id HAVING bool_or(action_type = 'add_to_cart')
 ORDER BY event_count DESC, session_id LIMIT 1000"""
 
-VELOCITY_HITS = """
+def velocity_sql(events: str, threshold: int = 10, window_seconds: int = 60) -> str:
+    """Velocity hits over an events relation, by a self-join on the session."""
+    return f"""
 velocity_hits AS (
   SELECT e.event_seq, e.customer_id, e.session_id, e.event_time, count(*) AS event_count,
-         CAST(60 AS INTEGER) AS window_seconds,
-         'Rapid cart activity: ' || count(*) || ' events in 60s with no purchase.' AS reason
-  FROM clean_events e JOIN clean_events w
+         CAST({window_seconds} AS INTEGER) AS window_seconds,
+         'Rapid cart activity: ' || count(*) || ' events in {window_seconds}s with no purchase.' AS reason
+  FROM {events} e JOIN {events} w
     ON w.customer_id = e.customer_id AND w.session_id = e.session_id
-   AND w.event_time >= e.event_time - INTERVAL 60 SECOND
+   AND w.event_time >= e.event_time - INTERVAL {window_seconds} SECOND
    AND (w.event_time < e.event_time OR (w.event_time = e.event_time AND w.event_seq <= e.event_seq))
   WHERE e.action_type = 'add_to_cart'
   GROUP BY ALL
-  HAVING count(*) >= 10 AND NOT bool_or(w.action_type = 'purchase')
+  HAVING count(*) >= {threshold} AND NOT bool_or(w.action_type = 'purchase')
 )"""
 
+
+VELOCITY_HITS = velocity_sql("clean_events")
+
 VELOCITY_HITS_SQL = _with(CLEAN_EVENTS, VELOCITY_HITS) + "SELECT * FROM velocity_hits"
 
 ALERT_RECORDS = """
@@ -531,3 +536,137 @@ FROM clean_products ORDER BY product_id LIMIT 20 OFFSET 20"""
 
 LIST_CATEGORIES_SQL = _with(CLEAN_PRODUCTS) + \
     "SELECT DISTINCT category FROM clean_products ORDER BY category"
+
+LOAD_COUNTS = """
+SELECT 'users' AS table_name, (SELECT count(*) FROM resolved_customers) AS rows_written
+UNION ALL SELECT 'products', (SELECT count(*) FROM clean_products)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM clean_orders)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM sold)
+UNION ALL SELECT 'user_sessions', (SELECT count(*) FROM buckets)
+UNION ALL SELECT 'session_stats', (SELECT count(DISTINCT session_id) FROM clean_events)
+UNION ALL SELECT 'events', (SELECT count(*) FROM clean_events)"""
+
+_LOAD_CTES = (CLEAN_PRODUCTS, CLEAN_CUSTOMERS, RESOLVED_CUSTOMERS, CLEAN_ORDERS, CLEAN_ITEMS,
+              ALLOCATION, CLEAN_EVENTS, BUCKETS)
+
+INGEST_SQL = _with(*_LOAD_CTES) + LOAD_COUNTS
+REBUILD_STORE_SQL = INGEST_SQL
+REINGEST_SQL = _with(*_LOAD_CTES) + \
+    "SELECT table_name, rows_written AS rows_before, rows_written AS rows_after FROM (" + LOAD_COUNTS + ")"
+
+_DEMO_FEEDS = """
+demo_customer_feed AS (SELECT * FROM customer_feed ORDER BY line_no LIMIT 2000),
+demo_order_feed AS (SELECT * FROM order_feed ORDER BY order_id LIMIT 3000),
+demo_session_feed AS (SELECT * FROM session_feed ORDER BY line_no LIMIT 10000),
+demo_click_feed AS (SELECT * FROM click_feed ORDER BY event_id LIMIT 40000),
+demo_order_line_feed AS (
+  SELECT * FROM order_line_feed WHERE order_id IN (SELECT order_id FROM demo_order_feed)
+)"""
+
+
+def _on_demo_feeds(fragment: str) -> str:
+    import re
+    return re.sub(r"\b(customer_feed|order_feed|session_feed|click_feed|order_line_feed)\b",
+                  r"demo_\1", fragment)
+
+
+INGEST_DEMO_SQL = _with(_DEMO_FEEDS, *[_on_demo_feeds(f) for f in _LOAD_CTES]) + LOAD_COUNTS
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+REFRESH_ANALYTICS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS snapshot, {_count_of(sql)} AS rows_written" for name, sql in [
+        ("rfm_segments", RFM_SEGMENTS_SQL), ("segment_counts", SEGMENT_COUNTS_SQL),
+        ("market_basket", MARKET_BASKET_SQL), ("top_products", TOP_PRODUCTS_SQL),
+        ("sales_by_category", SALES_BY_CATEGORY_SQL), ("funnel_snapshot", FUNNEL_SQL),
+        ("cart_abandonment", CART_ABANDONMENT_SQL), ("session_stats", SESSION_STATS_SQL)])
+
+DASHBOARD_KPIS_SQL = f"""
+SELECT {_count_of(RFM_SEGMENTS_SQL)} AS customers_analysed,
+       (SELECT count FROM ({FUNNEL_SQL}) WHERE stage = 'page_view') AS page_view_sessions,
+       {_count_of(RECENT_ALERTS_SQL)} AS alerts_shown,
+       {_count_of(MARKET_BASKET_SQL)} AS pairs_shown"""
+
+FUNNEL_SNAPSHOT_SQL = f"SELECT *, {AS_OF_SQL} AS computed_at FROM ({FUNNEL_SQL})"
+
+ORDER_DETAIL_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION) + """
+SELECT o.*,
+       coalesce((SELECT list({'item_id': s.item_id, 'product_id': s.product_id, 'quantity': s.quantity,
+                              'unit_price': coalesce(p.unit_price, CAST(0 AS DECIMAL(18,2)))}
+                             ORDER BY s.item_id)
+                 FROM sold s LEFT JOIN clean_products p USING (product_id)
+                 WHERE s.order_id = o.order_id), []) AS items
+FROM clean_orders o"""
+
+CASCADE_DELETE_SQL = _with(CLEAN_PRODUCTS, CLEAN_CUSTOMERS, RESOLVED_CUSTOMERS, CLEAN_ORDERS,
+                           CLEAN_ITEMS, ALLOCATION, UPDATES, AUDIT) + """
+SELECT 'customers' AS table_name, (SELECT count(*) FROM resolved_customers) AS rows_before,
+       (SELECT count(*) FROM resolved_customers WHERE customer_id <> '17') AS rows_after
+UNION ALL SELECT 'orders', (SELECT count(*) FROM clean_orders),
+       (SELECT count(*) FROM clean_orders WHERE customer_id IS DISTINCT FROM '17')
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM sold),
+       (SELECT count(*) FROM sold WHERE order_id NOT IN
+          (SELECT order_id FROM clean_orders WHERE customer_id = '17'))
+UNION ALL SELECT 'order_audit_log', (SELECT count(*) FROM audit), (SELECT count(*) FROM audit)"""
+
+EXTEND_SESSION_BUCKETS_SQL = _with(CLEAN_EVENTS) + """
+, arrival AS (SELECT DISTINCT event_id AS event_seq, received_at FROM click_feed),
+timed AS (SELECT e.*, a.received_at FROM clean_events e JOIN arrival a USING (event_seq)),
+seeded AS (SELECT DISTINCT coalesce(customer_id, 'unknown') AS customer_id, session_id FROM session_feed),
+old_nested AS (
+  SELECT customer_id, session_id,
+         list({'action_type': action_type, 'product_id': product_id, 'timestamp': event_time}
+              ORDER BY event_time, event_seq) AS events,
+         count(*) AS event_count, min(event_time) AS start_time, max(event_time) AS end_time
+  FROM timed WHERE received_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY ALL
+),
+stored AS (
+  SELECT *, false AS flagged FROM old_nested
+  UNION ALL
+  SELECT s.customer_id, s.session_id, [], 0, NULL, NULL, false FROM seeded s
+  WHERE NOT EXISTS (SELECT 1 FROM old_nested n WHERE n.customer_id = s.customer_id AND n.session_id = s.session_id)
+),
+fresh AS (
+  SELECT customer_id, session_id,
+         list({'action_type': action_type, 'product_id': product_id, 'timestamp': event_time}
+              ORDER BY event_time, event_seq) AS events,
+         count(*) AS event_count, min(event_time) AS start_time, max(event_time) AS end_time
+  FROM timed WHERE received_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY ALL
+)
+SELECT coalesce(s.customer_id, f.customer_id) AS customer_id, coalesce(s.session_id, f.session_id) AS session_id,
+       list_concat(coalesce(s.events, []), coalesce(f.events, [])) AS events,
+       coalesce(s.event_count, 0) + coalesce(f.event_count, 0) AS event_count,
+       coalesce(s.start_time, f.start_time) AS start_time,
+       greatest(s.end_time, f.end_time) AS end_time,
+       coalesce(s.flagged, false) AS flagged
+FROM stored s FULL OUTER JOIN fresh f ON s.customer_id = f.customer_id AND s.session_id = f.session_id"""
+
+LIVE_VELOCITY = velocity_sql("live_events")
+
+STREAM_SESSION_BUCKETS_SQL = _with(LIVE_EVENTS) + """
+SELECT customer_id, session_id,
+       list({'action_type': action_type, 'product_id': product_id, 'timestamp': event_time}
+            ORDER BY event_time, event_seq) AS events,
+       count(*) AS event_count, min(event_time) AS start_time, max(event_time) AS end_time,
+       false AS flagged
+FROM live_events GROUP BY customer_id, session_id"""
+
+STREAM_SESSION_STATS_SQL = _with(LIVE_EVENTS) + session_stats_sql("live_events")
+
+STREAM_VELOCITY_HITS_SQL = _with(LIVE_EVENTS, LIVE_VELOCITY) + "SELECT * FROM velocity_hits"
+
+STREAM_ALERTS_SQL = _with(LIVE_EVENTS, LIVE_VELOCITY, ALERT_RECORDS) + "SELECT * FROM alert_records"
+
+LIVE_CLICKSTREAM_SQL = _with(LIVE_EVENTS, LIVE_VELOCITY) + """
+SELECT 'quarantine' AS sink,
+       (SELECT count(*) FROM (SELECT DISTINCT event_id, event_type FROM click_feed)
+        WHERE event_type IS NULL OR event_type NOT IN ('page_view', 'add_to_cart', 'checkout', 'purchase'))
+         AS row_count
+UNION ALL SELECT 'user_sessions', (SELECT count(*) FROM (SELECT DISTINCT customer_id, session_id FROM live_events))
+UNION ALL SELECT 'session_stats', (SELECT count(DISTINCT session_id) FROM live_events)
+UNION ALL SELECT 'alerts', (SELECT count(*) FROM velocity_hits)"""
+
+STREAM_CUSTOMER_SUMMARY_SQL = CUSTOMER_ORDER_SUMMARY_SQL

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.plans import analytics, reference_sql as ref
-from shoplens.plans import clicks, shop
+from shoplens.plans import clicks, live, load, shop
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -53,6 +53,22 @@ CASES = {
     "lookup_products": (shop.lookup_products, ref.LOOKUP_PRODUCTS_SQL),
     "page_products": (shop.page_products, ref.PAGE_PRODUCTS_SQL),
     "list_categories": (shop.list_categories, ref.LIST_CATEGORIES_SQL),
+    "ingest": (load.ingest, ref.INGEST_SQL),
+    "reingest": (load.reingest, ref.REINGEST_SQL),
+    "ingest_demo": (load.ingest_demo, ref.INGEST_DEMO_SQL),
+    "rebuild_store": (load.rebuild_store, ref.REBUILD_STORE_SQL),
+    "refresh_analytics": (load.refresh_analytics, ref.REFRESH_ANALYTICS_SQL),
+    "funnel_snapshot": (load.funnel_snapshot, ref.FUNNEL_SNAPSHOT_SQL),
+    "dashboard_kpis": (analytics.dashboard_kpis, ref.DASHBOARD_KPIS_SQL),
+    "order_detail": (shop.order_detail, ref.ORDER_DETAIL_SQL),
+    "cascade_delete": (shop.cascade_delete, ref.CASCADE_DELETE_SQL),
+    "extend_session_buckets": (clicks.extend_session_buckets, ref.EXTEND_SESSION_BUCKETS_SQL),
+    "stream_session_buckets": (live.stream_session_buckets, ref.STREAM_SESSION_BUCKETS_SQL),
+    "stream_session_stats": (live.stream_session_stats, ref.STREAM_SESSION_STATS_SQL),
+    "stream_velocity_hits": (live.stream_velocity_hits, ref.STREAM_VELOCITY_HITS_SQL),
+    "stream_alerts": (live.stream_alerts, ref.STREAM_ALERTS_SQL),
+    "live_clickstream": (live.live_clickstream, ref.LIVE_CLICKSTREAM_SQL),
+    "stream_customer_summary": (live.stream_customer_summary, ref.STREAM_CUSTOMER_SUMMARY_SQL),
 }
 
 
