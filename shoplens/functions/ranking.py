@@ -31,46 +31,70 @@ def _range_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         .otherwise(_range_expr(key, bounds, mid + 1, hi))
 
 
-def global_rank(df: DataFrame, order_by: list[Column], out: str = "rank",
-                ranges: int | None = None, total_out: str | None = None) -> DataFrame:
-    """Add ``out``: the 0-based position of each row in the order of ``order_by``.
-
-    ``order_by`` holds ascending, non-null expressions whose combination is unique per
-    row. ``total_out``, when given, receives the row count of ``df``.
+def _bounds(sample_keys: list, key_type, ranges: int) -> list[Column]:
+    """Up to ``ranges - 1`` distinct boundaries, evenly spaced over sorted sample keys."""
+    keys = sorted(sample_keys, key=lambda row: tuple(row))
+    step = max(1, len(keys) // ranges)
+    picked = []
+    for i in range(step, len(keys), step):
+        if not picked or picked[-1] != keys[i]:
+            picked.append(keys[i])
+    return [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, key_type.fields)])
+            for row in picked]
+
+
+def global_ranks(df: DataFrame, orders: dict[str, list[Column]], ranges: int | None = None,
+                 total_out: str | None = None) -> DataFrame:
+    """Add one 0-based rank column per entry of ``orders`` (output name -> sort keys).
+
+    Each list of sort keys holds ascending, non-null expressions whose combination is
+    unique per row. One count and one sample serve every ranking; each ranking then
+    costs one shuffle by its own range id. ``total_out`` receives the row count.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = df.withColumn(_KEY, F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)]))
-
+    keyed = df
+    for out, order_by in orders.items():
+        keyed = keyed.withColumn(f"_key_{out}",
+                                 F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)]))
     n = keyed.count()
-    bounds: list[Column] = []
+    bounds: dict[str, list[Column]] = {out: [] for out in orders}
     if n > 0 and ranges > 1:
         fraction = min(1.0, ranges * _SAMPLE_PER_RANGE / n)
-        sample = (keyed.select(_KEY).sample(fraction=fraction, seed=17)
-                  .orderBy(_KEY).collect())
-        step = max(1, len(sample) // ranges)
-        picked = []
-        for i in range(step, len(sample), step):
-            value = sample[i][0]
-            if not picked or picked[-1] != value:
-                picked.append(value)
-        key_type = keyed.schema[_KEY].dataType
-        bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                             for v, f in zip(row, key_type.fields)]) for row in picked]
-
-    ranged = keyed.withColumn(_RANGE, _range_expr(F.col(_KEY), bounds, 0, len(bounds)))
-    sizes = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_size"))
-    everything = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _RANGE, F.coalesce(F.sum("_size").over(everything), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(_RANGE).orderBy(_KEY)
-    # ``offsets`` has one row per range (at most ``ranges`` rows), so it is broadcast.
-    ranked = (ranged.join(F.broadcast(offsets), _RANGE)
-              .withColumn(out, F.col("_offset") + F.row_number().over(within) - 1))
+        sample = keyed.select(*[f"_key_{out}" for out in orders]).sample(fraction=fraction, seed=17).collect()
+        for out in orders:
+            key_type = keyed.schema[f"_key_{out}"].dataType
+            bounds[out] = _bounds([row[f"_key_{out}"] for row in sample], key_type, ranges)
+    ranged = keyed
+    for out in orders:
+        ranged = ranged.withColumn(f"_range_{out}", _range_expr(F.col(f"_key_{out}"), bounds[out],
+                                                                0, len(bounds[out])))
+    # Sizes of every range of every ranking in one pass: at most len(orders) * ranges rows.
+    sizes = (ranged.select(F.explode(F.array(*[
+        F.struct(F.lit(out).alias("_which"), F.col(f"_range_{out}").alias("_range")) for out in orders]))
+        .alias("_r")).select("_r.*").groupBy("_which", "_range").agg(F.count(F.lit(1)).alias("_size")))
+    earlier = Window.partitionBy("_which").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_which", "_range",
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = ranged
+    for out in orders:
+        off = offsets.where(F.col("_which") == out).select(
+            F.col("_range").alias(f"_range_{out}"), F.col("_offset").alias(f"_offset_{out}"))
+        within = Window.partitionBy(f"_range_{out}").orderBy(f"_key_{out}")
+        # ``off`` has at most ``ranges`` rows, so it is broadcast.
+        ranked = (ranked.join(F.broadcast(off), f"_range_{out}")
+                  .withColumn(out, F.col(f"_offset_{out}") + F.row_number().over(within) - 1)
+                  .drop(f"_range_{out}", f"_key_{out}", f"_offset_{out}"))
     if total_out:
         ranked = ranked.withColumn(total_out, F.lit(n))
-    return ranked.drop(_RANGE, _KEY, "_offset")
+    return ranked
+
+
+def global_rank(df: DataFrame, order_by: list[Column], out: str = "rank",
+                ranges: int | None = None, total_out: str | None = None) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in the order of ``order_by``."""
+    return global_ranks(df, {out: order_by}, ranges, total_out)
 
 
 def tile_of(rank0: Column, total: Column, tiles: int) -> Column:
@@ -86,12 +110,15 @@ def tile_of(rank0: Column, total: Column, tiles: int) -> Column:
         .otherwise(r + F.floor((rank0 - big) / F.greatest(q, F.lit(1))) + 1).cast("int")
 
 
-def exact_tiles(df: DataFrame, order_by: list[Column], tiles: int, out: str,
+def exact_tiles(df: DataFrame, orders: dict[str, list[Column]], tiles: int,
                 ranges: int | None = None) -> DataFrame:
-    """Add ``out``, the equal-count tile (1..tiles) of each row in ``order_by`` order."""
-    ranked = global_rank(df, order_by, out="_rank0", ranges=ranges, total_out="_total")
-    return ranked.withColumn(out, tile_of(F.col("_rank0"), F.col("_total"), tiles)) \
-        .drop("_rank0", "_total")
+    """Add one equal-count tile column (1..tiles) per entry of ``orders``."""
+    ranked = global_ranks(df, {f"_rank0_{out}": keys for out, keys in orders.items()},
+                          ranges, total_out="_total")
+    for out in orders:
+        ranked = ranked.withColumn(out, tile_of(F.col(f"_rank0_{out}"), F.col("_total"), tiles)) \
+            .drop(f"_rank0_{out}")
+    return ranked.drop("_total")
 
 
 def running_sums(df: DataFrame, partition: str, day: str, order_by: list[Column],

@@ -67,26 +67,37 @@ def allocate_lines(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     Returns item_id, order_id, product_id, quantity, accepted and stock_after (the
     product's remaining stock once the line is visited; null for unknown products).
     """
+    ensure_checkpoint_dir(items.sparkSession)
+    # The joined lines feed both the fold and the running sums: write them once.
     lines = (items.select("item_id", "order_id", "product_id", "quantity")
              .join(orders.select("order_id", "order_date"), "order_id", "left")
              .join(products.select("product_id", F.col("stock_quantity").alias("_stock")),
                    "product_id", "left")
              .withColumn("_date_us", F.unix_micros("order_date"))
              .withColumn("_day", F.coalesce(F.floor(F.col("_date_us") / 86_400_000_000),
-                                            F.lit(_NO_DATE_DAY)).cast("bigint")))
-    valid = (F.col("_stock").isNotNull() & (F.col("quantity") >= 1)
-             & (F.col("quantity") <= F.col("_stock")))
-
+                                            F.lit(_NO_DATE_DAY)).cast("bigint"))
+             .drop("order_date")).checkpoint()
+    valid_lines = lines.where(F.col("_stock").isNotNull() & (F.col("quantity") >= 1)
+                              & (F.col("quantity") <= F.col("_stock")))
+
+    # Products whose valid demand fits their stock accept every valid line; only
+    # the oversold ones need the ordered replay.
+    demand = valid_lines.groupBy("product_id").agg(F.sum("quantity").alias("_demand"),
+                                                   F.max("_stock").alias("_s"))
+    oversold = demand.where(F.col("_demand") > F.col("_s")).select("product_id")
     max_stock = products.agg(F.max("stock_quantity")).first()[0] or 0
     per_qty = Window.partitionBy("product_id", "quantity").orderBy(*_line_order())
-    candidates = (lines.where(valid)
+    candidates = (valid_lines.join(oversold, "product_id", "left_semi")
                   .withColumn("_rn", F.row_number().over(per_qty))
                   .where(F.col("_rn") <= F.lit(int(max_stock)))
                   .where(F.col("_rn") * F.col("quantity") <= F.col("_stock"))
                   .select("product_id", "item_id", "order_id", "quantity", "_stock",
                           "_day", "_date_us"))
     folded = candidates.groupBy("product_id").applyInPandas(_fold_product, _FOLD_SCHEMA)
-    accepted_ids = folded.where("_accepted").select("item_id", F.lit(True).alias("accepted"))
+    fits = valid_lines.join(oversold, "product_id", "left_anti").select("item_id")
+    # At most ``stock`` accepted lines per product: a small table, written once.
+    accepted_ids = (folded.where("_accepted").select("item_id").unionByName(fits)
+                    .withColumn("accepted", F.lit(True)).checkpoint())
 
     marked = (lines.join(accepted_ids, "item_id", "left")
               .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))

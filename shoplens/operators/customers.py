@@ -120,11 +120,12 @@ def rfm_segments(orders: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     ensure_checkpoint_dir(orders.sparkSession)
     base = base.checkpoint(eager=True)
     cid = F.col("customer_id")
-    # r: recency descending with undated customers first (worst).
-    scored = exact_tiles(base, [F.when(F.col("_undated"), 0).otherwise(1),
-                                -F.col("recency_days"), cid], 4, "r_score")
-    scored = exact_tiles(scored, [F.col("frequency"), cid], 4, "f_score")
-    scored = exact_tiles(scored, [F.col("monetary"), cid], 4, "m_score")
+    scored = exact_tiles(base, {
+        # recency descending, with undated customers first (worst)
+        "r_score": [F.when(F.col("_undated"), 0).otherwise(1), -F.col("recency_days"), cid],
+        "f_score": [F.col("frequency"), cid],
+        "m_score": [F.col("monetary"), cid],
+    }, 4)
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return scored.select(
         "customer_id", F.col("recency_days").cast("int"), "frequency", "monetary",
