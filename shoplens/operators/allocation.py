@@ -23,6 +23,7 @@ running sum, so it is computed in three distributed steps:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,8 +126,44 @@ def stock_after_allocation(products: DataFrame, allocation: DataFrame) -> DataFr
             .drop("_taken"))
 
 
+_REPLAY_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("_ok", T.BooleanType()),
+])
+
+
+def _replay_orders(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Admit pending orders one by one; each line starts from the stock left by the
+    orders accepted earlier in the rounds (``_taken_before``)."""
+    pdf = pdf.sort_values(["_day", "_date_us", "order_id"], kind="mergesort")
+    order_ids = pdf["order_id"].to_numpy()
+    products = pdf["product_id"].to_numpy()
+    free = (pdf["_stock"].to_numpy(np.int64) - pdf["_taken_before"].to_numpy(np.int64))
+    qty = pdf["_q"].to_numpy(np.int64)
+    starts = np.flatnonzero(np.r_[True, order_ids[1:] != order_ids[:-1]])
+    ends = np.r_[starts[1:], len(order_ids)]
+    taken: dict = {}
+    oks = np.zeros(len(starts), dtype=bool)
+    for k in range(len(starts)):
+        lo, hi = starts[k], ends[k]
+        ok = True
+        for i in range(lo, hi):
+            if free[i] - taken.get(products[i], 0) < qty[i]:
+                ok = False
+                break
+        if ok:
+            for i in range(lo, hi):
+                taken[products[i]] = taken.get(products[i], 0) + qty[i]
+        oks[k] = ok
+    return pd.DataFrame({"order_id": order_ids[starts], "_ok": oks})
+
+
+# Largest undecided remainder (order-product lines) settled by one ordered replay.
+LOCAL_REPLAY_LIMIT = 200_000
+
+
 def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
-                 max_rounds: int = 10_000) -> DataFrame:
+                 max_rounds: int = 10_000, local_limit: int = LOCAL_REPLAY_LIMIT) -> DataFrame:
     """Batch order admission: orders compete for stock in sequence, all or nothing.
 
     Orders are visited by order_date (null last), then order_id. An order that fails
@@ -141,12 +178,15 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
     line fails even with the earlier accepted orders alone. The earliest pending order
     always settles, so the rounds end with the sequential answer. Running totals per
     product use the two-level (product, day) prefix sum, and each round is
-    checkpointed. Exceeding ``max_rounds`` raises instead of returning a partial result.
+    checkpointed. Once at most ``local_limit`` undecided lines remain, they are
+    replayed in order in a single task, each line starting from the stock that the
+    orders accepted so far leave before it; the bound keeps that task small.
+    Exceeding ``max_rounds`` raises instead of returning a partial result.
     """
     from shoplens.operators.orders import price_orders, validate_orders
 
     ensure_checkpoint_dir(orders.sparkSession)
-    verdict = validate_orders(orders, items, products)
+    verdict = validate_orders(orders, items, products).checkpoint()
     valid_ids = verdict.where("valid").select("order_id")
     stock = products.select("product_id", F.col("stock_quantity").alias("_stock"))
     demand = (items.join(valid_ids, "order_id", "left_semi")
@@ -163,16 +203,38 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
     order_key = [F.col("_date_us").asc_nulls_last(), F.col("order_id").asc()]
 
     status = contested.select("order_id").distinct().withColumn("_st", F.lit("pending")).checkpoint()
+    if contested.count() <= local_limit:
+        # Nothing is accepted yet on the oversold products: replay them all in order.
+        replayed = (contested.select("order_id", "product_id", "_q", "_stock", "_day", "_date_us",
+                                     F.lit(0).cast("bigint").alias("_taken_before"))
+                    .groupBy(F.lit(0).alias("_all")).applyInPandas(_replay_orders, _REPLAY_SCHEMA))
+        status = replayed.select("order_id", F.when(F.col("_ok"), F.lit("accepted"))
+                                 .otherwise(F.lit("rejected")).alias("_st")).checkpoint()
     for _ in range(max_rounds):
-        if status.where(F.col("_st") == "pending").isEmpty():
-            break
         lines = (contested.join(status, "order_id")
                  .withColumn("_live_q", F.when(F.col("_st") != "rejected", F.col("_q")).otherwise(0))
                  .withColumn("_acc_q", F.when(F.col("_st") == "accepted", F.col("_q")).otherwise(0)))
         sums = running_sums(lines, "product_id", "_day", order_key, ["_live_q", "_acc_q"])
-        per_order = (sums.where(F.col("_st") == "pending").groupBy("order_id").agg(
+        pending = sums.where(F.col("_st") == "pending")
+        remaining = pending.count()
+        if remaining == 0:
+            break
+        if remaining <= local_limit:
+            # A bounded remainder: replay it in order in one task, starting from the
+            # stock the already accepted orders leave before each line.
+            replayed = (pending.select("order_id", "product_id", "_q", "_stock", "_day", "_date_us",
+                                       F.col("_acc_q_through").alias("_taken_before"))
+                        .groupBy(F.lit(0).alias("_all"))
+                        .applyInPandas(_replay_orders, _REPLAY_SCHEMA))
+            status = (status.join(replayed, "order_id", "left")
+                      .select("order_id", F.when(F.col("_st") != "pending", F.col("_st"))
+                              .when(F.col("_ok"), F.lit("accepted"))
+                              .otherwise(F.lit("rejected")).alias("_st"))
+                      .checkpoint())
+            break
+        per_order = pending.groupBy("order_id").agg(
             F.bool_and(F.col("_live_q_through") <= F.col("_stock")).alias("_fits"),
-            F.bool_or(F.col("_acc_q_through") + F.col("_q") > F.col("_stock")).alias("_fails")))
+            F.bool_or(F.col("_acc_q_through") + F.col("_q") > F.col("_stock")).alias("_fails"))
         status = (status.join(per_order, "order_id", "left")
                   .select("order_id",
                           F.when(F.col("_st") != "pending", F.col("_st"))
