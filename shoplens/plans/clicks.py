@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.values import utc
 from shoplens.operators import clickstream, fraud
+from shoplens.plans import maintain
 from shoplens.plans.tables import AS_OF, ShopTables
+from shoplens.sources.store import Store
 
 # Arrival cut-off splitting stored buckets from newly arrived events.
 EXTEND_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -52,8 +54,12 @@ def flatten_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def extend_session_buckets(spark: SparkSession, feeds_dir: str,
-                           cutoff: dt.datetime = EXTEND_CUTOFF) -> DataFrame:
-    """Buckets stored from events that arrived before ``cutoff``, extended with the rest."""
+                           cutoff: dt.datetime = EXTEND_CUTOFF, store_dir: str | None = None) -> DataFrame:
+    """Buckets stored from events that arrived before ``cutoff``, extended with the rest.
+
+    With ``store_dir``, the stored buckets (created from the early events when
+    absent) are merged with the later events; merged events are never added twice.
+    """
     t = ShopTables(spark, feeds_dir)
     events = clickstream.normalize_events(t.feeds.click_feed, t.feeds.session_feed, t.as_of,
                                           keep_arrival=True)
@@ -61,18 +67,33 @@ def extend_session_buckets(spark: SparkSession, feeds_dir: str,
     old = events.where(early).drop("received_at")
     new = events.where(~early).drop("received_at")
     stored = clickstream.bucket_sessions(old, t.seeded_sessions)
+    if store_dir:
+        store = Store(spark, store_dir)
+        if not store.exists("user_sessions"):
+            store.overwrite("user_sessions", stored)
+            store.append("bucket_events", old.select("event_seq"))
+        maintain.extend_stored_buckets(store, new)
+        return store.read("user_sessions")
     return clickstream.extend_session_buckets(stored, new, applied=old.select("event_seq"))
 
 
 def expire_sessions(spark: SparkSession, feeds_dir: str, as_of: dt.datetime = AS_OF,
-                    ttl_seconds: int = 2_592_000) -> DataFrame:
-    """Buckets still within the retention period at ``as_of``."""
+                    ttl_seconds: int = 2_592_000, store_dir: str | None = None) -> DataFrame:
+    """Buckets still within the retention period at ``as_of`` (the stored ones too)."""
+    if store_dir:
+        maintain.expire_stored_sessions(Store(spark, store_dir), as_of, ttl_seconds)
     return clickstream.expire_sessions(ShopTables(spark, feeds_dir).buckets, as_of, ttl_seconds)
 
 
-def session_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Per-session owner, totals, time range and per-action counts."""
-    return clickstream.session_stats(ShopTables(spark, feeds_dir).events)
+def session_stats(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Per-session owner, totals, time range and per-action counts.
+
+    With ``store_dir``, the stored statistics are replaced (kept when empty).
+    """
+    stats = clickstream.session_stats(ShopTables(spark, feeds_dir).events)
+    if store_dir:
+        maintain.replace_session_stats(Store(spark, store_dir), stats)
+    return stats
 
 
 def funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -125,16 +146,21 @@ def velocity_hits(spark: SparkSession, feeds_dir: str, threshold: int = 10,
     return fraud.velocity_hits(ShopTables(spark, feeds_dir).events, threshold, window_seconds)
 
 
-def flag_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Session buckets with the velocity-hit flag set."""
+def flag_sessions(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Session buckets with the velocity-hit flag set (on the stored ones too)."""
     t = ShopTables(spark, feeds_dir)
+    if store_dir:
+        maintain.flag_stored_sessions(Store(spark, store_dir), fraud.velocity_hits(t.events))
     flagged = fraud.flag_sessions(t.buckets, fraud.velocity_hits(t.events))
     return flagged.select("customer_id", "session_id", "event_count", "flagged")
 
 
-def alert_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """One fraud alert per velocity hit."""
-    return fraud.alert_records(velocity_hits(spark, feeds_dir))
+def alert_records(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One fraud alert per velocity hit (appended once to the stored alerts, if given)."""
+    hits = velocity_hits(spark, feeds_dir)
+    if store_dir:
+        maintain.record_alerts(Store(spark, store_dir), hits)
+    return fraud.alert_records(hits)
 
 
 def recent_alerts(spark: SparkSession, feeds_dir: str, limit: int = 20) -> DataFrame:

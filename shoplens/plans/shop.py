@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import accounts, allocation, catalog, changes, customers, orders, quality
+from shoplens.plans import maintain
 from shoplens.plans.tables import ShopTables
 from shoplens.sources.feeds import Feeds
+from shoplens.sources.store import Store
 
 
 # Customers -------------------------------------------------------------------
@@ -25,9 +27,15 @@ def normalize_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return ShopTables(spark, feeds_dir).customers
 
 
-def resolve_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Exported customers plus a placeholder for each unknown order buyer."""
-    return ShopTables(spark, feeds_dir).users
+def resolve_customers(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Exported customers plus a placeholder for each unknown order buyer.
+
+    With ``store_dir``, the placeholders are appended to the stored users.
+    """
+    t = ShopTables(spark, feeds_dir)
+    if store_dir:
+        maintain.append_placeholders(Store(spark, store_dir), t.customers, t.feeds.order_feed)
+    return t.users
 
 
 # Catalogue -------------------------------------------------------------------
@@ -100,9 +108,14 @@ def recent_orders(spark: SparkSession, feeds_dir: str, page: int = 1, limit: int
     return orders.recent_orders(ShopTables(spark, feeds_dir).orders, page, limit)
 
 
-def apply_order_updates(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Orders after merging the update feed (latest non-null value per field)."""
+def apply_order_updates(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Orders after merging the update feed (latest non-null value per field).
+
+    With ``store_dir``, the stored orders are updated and the audit log appended.
+    """
     t = ShopTables(spark, feeds_dir)
+    if store_dir:
+        maintain.upsert_stored_orders(Store(spark, store_dir), t.feeds.order_updates)
     return orders.apply_order_updates(t.orders, t.feeds.order_updates)
 
 
@@ -128,9 +141,14 @@ def audit_trail(spark: SparkSession, feeds_dir: str, order_id: str | None = None
 
 
 def cascade_delete(spark: SparkSession, feeds_dir: str,
-                   customer_ids: tuple[str, ...] = ("17",)) -> DataFrame:
-    """Erase customers with their orders and lines; report rows before and after."""
+                   customer_ids: tuple[str, ...] = ("17",), store_dir: str | None = None) -> DataFrame:
+    """Erase customers with their orders and lines; report rows before and after.
+
+    With ``store_dir``, the stored users, orders and order items are rewritten.
+    """
     t = ShopTables(spark, feeds_dir)
+    if store_dir:
+        maintain.erase_customers(Store(spark, store_dir), list(customer_ids))
     audit = orders.audit_order_changes(t.orders, t.feeds.order_updates)
     kept = orders.cascade_delete(t.users, t.orders, t.sold, list(customer_ids))
     before = {"customers": t.users, "orders": t.orders, "order_items": t.sold,
@@ -156,9 +174,18 @@ def deduct_inventory(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return orders.deduct_inventory(t.catalog, accepted_lines)
 
 
-def place_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Batch order admission: all-or-nothing, in order sequence, priced when accepted."""
+def place_orders(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Batch order admission: all-or-nothing, in order sequence, priced when accepted.
+
+    With ``store_dir``, orders are admitted against the stored stock (the catalogue
+    when none is stored): placeholders, orders, lines, stock and outbox are written.
+    """
     t = ShopTables(spark, feeds_dir)
+    if store_dir:
+        store = Store(spark, store_dir)
+        if not store.exists("products"):
+            store.overwrite("products", t.catalog)
+        return maintain.admit_orders(store, t.orders, t.order_items, t.customers, t.as_of)
     return allocation.place_orders(t.orders, t.order_items, t.catalog)
 
 
@@ -179,14 +206,19 @@ def validate_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return accounts.validate_accounts(t.feeds.signup_feed, t.users)
 
 
-def register_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The loaded users plus the accepted sign-ups."""
+def register_accounts(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The loaded users plus the accepted sign-ups (appended to the store, if given)."""
     t = ShopTables(spark, feeds_dir)
+    if store_dir:
+        maintain.register_stored_accounts(Store(spark, store_dir), t.feeds.signup_feed)
     return accounts.register_accounts(t.users, accounts.validate_accounts(t.feeds.signup_feed, t.users))
 
 
-def promote_admin(spark: SparkSession, feeds_dir: str, username: str = "user_1") -> DataFrame:
-    """Every user, with ``username`` promoted to admin."""
+def promote_admin(spark: SparkSession, feeds_dir: str, username: str = "user_1",
+                  store_dir: str | None = None) -> DataFrame:
+    """Every user, with ``username`` promoted to admin (in the store too, if given)."""
+    if store_dir:
+        maintain.promote_stored_admin(Store(spark, store_dir), username)
     return accounts.promote_admin(register_accounts(spark, feeds_dir), username)
 
 
@@ -196,9 +228,19 @@ def customer_order_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return changes.customer_order_summary(Feeds(spark, feeds_dir).outbox_feed)
 
 
-def claim_outbox(spark: SparkSession, feeds_dir: str, batch_size: int = 50) -> DataFrame:
-    """The next batch of unprocessed change events."""
-    return changes.claim_outbox(Feeds(spark, feeds_dir).outbox_feed, batch_size)
+def claim_outbox(spark: SparkSession, feeds_dir: str, batch_size: int = 50,
+                 store_dir: str | None = None) -> DataFrame:
+    """The next batch of unprocessed change events.
+
+    With ``store_dir``, the feed's events are added to the stored outbox, the batch
+    is claimed from it and marked processed, so the next call returns the next batch.
+    """
+    outbox = Feeds(spark, feeds_dir).outbox_feed
+    if store_dir:
+        store = Store(spark, store_dir)
+        maintain.seed_outbox(store, outbox)
+        return maintain.claim_outbox(store, batch_size)
+    return changes.claim_outbox(outbox, batch_size)
 
 
 # Data quality ----------------------------------------------------------------

@@ -44,6 +44,9 @@ STORE_SCHEMAS: dict[str, str] = {
     "customer_order_summary": "customer_id string, total_orders bigint, total_spent decimal(18,2), "
                               "last_order_date timestamp, last_updated timestamp",
     "funnel_metrics": "stage string, count bigint, conversion_rate double, computed_at timestamp",
+    # Event ids of the outbox claimed by a poller, and of events merged into buckets.
+    "outbox_claims": "event_id bigint",
+    "bucket_events": "event_seq bigint",
 }
 
 # Keys of the tables that the load appends to.
@@ -57,6 +60,9 @@ STORE_KEYS: dict[str, list[str]] = {
     "events": ["event_seq"],
     "outbox": ["event_id"],
     "alerts": ["event_seq"],
+    "order_audit_log": ["update_id", "field_name"],
+    "outbox_claims": ["event_id"],
+    "bucket_events": ["event_seq"],
 }
 
 _GEN = re.compile(r"^g(\d+)$")
