@@ -26,7 +26,7 @@ def order_created_facts(outbox: DataFrame, dedupe: bool = True) -> DataFrame:
     Other event types, null or malformed payloads and payloads without a customer
     are dropped. A missing amount counts 0; amounts round half up to cents.
     """
-    events = outbox.dropDuplicates(["event_id"]) if dedupe else outbox
+    events = outbox.distinct() if dedupe else outbox
     parsed = (events.where(F.col("event_type") == "order_created")
               .select("event_id", "created_at",
                       F.from_json("payload", ORDER_CREATED_PAYLOAD, {"mode": "PERMISSIVE"}).alias("p")))
@@ -59,7 +59,7 @@ def customer_order_summary(outbox: DataFrame) -> DataFrame:
 
 def claim_outbox(outbox: DataFrame, batch_size: int = 50) -> DataFrame:
     """The oldest unprocessed events (by created_at, event_id), whatever their type."""
-    pending = outbox.dropDuplicates(["event_id"]).where(~F.col("processed"))
+    pending = outbox.where(~F.col("processed")).distinct()
     return (pending.orderBy("created_at", "event_id").limit(batch_size)
             .select("event_id", "aggregate_id", "event_type", "payload", "created_at"))
 

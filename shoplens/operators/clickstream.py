@@ -49,12 +49,14 @@ def normalize_events(click_feed: DataFrame, session_feed: DataFrame,
     event time is ``as_of``. ``keep_arrival`` also keeps ``received_at``.
     """
     lowered = F.lower(F.col("event_type"))
-    events = click_feed.dropDuplicates(["event_id"]).select(
+    # Rows sharing an event id are identical copies, so ``distinct`` removes
+    # redeliveries with a hash aggregation that filters on any column pass through.
+    events = click_feed.select(
         F.col("event_id").alias("event_seq"), "session_id",
         F.when(lowered.isin(ACTIONS), lowered).otherwise(F.lit("page_view")).alias("action_type"),
         id_text(F.col("product_id")).alias("product_id"),
         F.coalesce(F.col("event_time"), utc(as_of)).alias("event_time"),
-        "received_at")
+        *(["received_at"] if keep_arrival else [])).distinct()
     cols = ["event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time"]
     return _with_owner(events, session_feed).select(*cols, *(["received_at"] if keep_arrival else []))
 
@@ -72,11 +74,11 @@ def validate_events(click_feed: DataFrame) -> DataFrame:
     session = F.when(F.col("session_id").isNull() | (F.col("session_id") == ""),
                      F.concat(F.lit("sess-gen-"), F.col("event_id").cast("string"))) \
         .otherwise(F.col("session_id"))
-    rows = click_feed if click_feed.isStreaming else click_feed.dropDuplicates(["event_id"])
-    return rows.select(
+    judged = click_feed.select(
         F.col("event_id").alias("event_seq"), session.alias("session_id"),
         typ.alias("action_type"), reason.isNull().alias("accepted"),
         reason.alias("reject_reason"))
+    return judged if click_feed.isStreaming else judged.distinct()
 
 
 def quarantine(validated: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def live_events(click_feed: DataFrame, session_feed: DataFrame) -> DataFrame:
         F.coalesce(F.col("event_time"), F.col("received_at")).alias("event_time"),
         "received_at")
     if not click_feed.isStreaming:
-        accepted = accepted.dropDuplicates(["event_seq"])
+        accepted = accepted.distinct()
     return _with_owner(accepted, session_feed).select(
         "event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time",
         "received_at")

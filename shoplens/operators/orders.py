@@ -22,8 +22,8 @@ def normalize_orders(order_feed: DataFrame, status: str = "confirmed") -> DataFr
     that does not parse is null and the order is kept; a null total is 0 and the
     total is never recomputed from lines.
     """
-    first = order_feed.dropDuplicates(["order_id"])
-    return first.select(
+    # Rows sharing an order id are identical copies: ``distinct`` removes them.
+    return order_feed.distinct().select(
         "order_id",
         F.col("customer_id").cast("string").alias("customer_id"),
         parse_utc_time(F.col("order_time")).alias("order_date"),
@@ -163,7 +163,7 @@ def order_created_events(accepted_orders: DataFrame, created_at: dt.datetime | s
 
 def _applicable_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per update id, for orders that exist."""
-    return updates.dropDuplicates(["update_id"]).join(orders.select("order_id"), "order_id",
+    return updates.distinct().join(orders.select("order_id"), "order_id",
                                                       "left_semi")
 
 

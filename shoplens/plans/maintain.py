@@ -22,7 +22,7 @@ CLAIMS = "outbox_claims"
 
 def seed_outbox(store: Store, outbox_feed: DataFrame) -> None:
     """Add the feed's change events (one per event id) to the stored outbox."""
-    store.append_new("outbox", outbox_feed.dropDuplicates(["event_id"]))
+    store.append_new("outbox", outbox_feed.distinct())
 
 
 def current_outbox(store: Store) -> DataFrame:
