@@ -121,23 +121,36 @@ def exact_tiles(df: DataFrame, orders: dict[str, list[Column]], tiles: int,
     return ranked.drop("_total")
 
 
-def running_sums(df: DataFrame, partition: str, day: str, order_by: list[Column],
-                 values: list[str], suffix: str = "_through") -> DataFrame:
-    """Inclusive running sums of ``values`` per ``partition`` in ``(day, order_by)`` order.
-
-    A two-level prefix sum: totals per (partition, day) are carried across days with
-    a window over at most one row per partition and day, and rows are summed within
-    their (partition, day) in order. A partition key holding a large share of all
-    rows is thereby spread over its days instead of one task. ``day`` must be a
-    non-null column consistent with the order (earlier days sort first).
+def running_sums(df: DataFrame, partition: str | list[str], day: str, order_by: list[Column],
+                 values: list[str], suffix: str = "_through", how: str = "sum",
+                 inclusive: bool = True) -> DataFrame:
+    """Running aggregates of ``values`` per ``partition`` in ``(day, order_by)`` order.
+
+    ``how`` is ``sum`` or ``max`` (any associative aggregate works the same way);
+    ``inclusive`` includes the row itself, otherwise only earlier rows count (null
+    when there are none). A two-level prefix: totals per (partition, day) are carried
+    across days with a window over at most one row per partition and day, and rows
+    are aggregated within their (partition, day) in order. A partition key holding a
+    large share of all rows is thereby spread over its days instead of one task.
+    ``day`` must be a non-null column consistent with the order.
     """
-    per_day = df.groupBy(partition, day).agg(*[F.sum(v).alias(f"_day_{v}") for v in values])
-    earlier = Window.partitionBy(partition).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_day.select(partition, day, *[
-        F.coalesce(F.sum(f"_day_{v}").over(earlier), F.lit(0)).alias(f"_carry_{v}") for v in values])
-    within = Window.partitionBy(partition, day).orderBy(*order_by) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df.join(carry, [partition, day])
+    keys = [partition] if isinstance(partition, str) else list(partition)
+    agg = {"sum": F.sum, "max": F.max}[how]
+    combine = (lambda a, b: a + b) if how == "sum" else (lambda a, b: F.greatest(a, b))
+    per_day = df.groupBy(*keys, day).agg(*[agg(v).alias(f"_day_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(*keys, day, *[agg(f"_day_{v}").over(earlier).alias(f"_carry_{v}")
+                                          for v in values])
+    last = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(*keys, day).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
+    out = df.join(carry, [*keys, day])
     for v in values:
-        out = out.withColumn(f"{v}{suffix}", F.col(f"_carry_{v}") + F.sum(v).over(within))
+        here = agg(v).over(within)
+        if how == "sum":
+            total = F.coalesce(F.col(f"_carry_{v}"), F.lit(0)) + F.coalesce(here, F.lit(0))
+            if not inclusive:
+                total = F.when(F.col(f"_carry_{v}").isNull() & here.isNull(), F.lit(None)).otherwise(total)
+        else:
+            total = F.coalesce(combine(F.col(f"_carry_{v}"), here), F.col(f"_carry_{v}"), here)
+        out = out.withColumn(f"{v}{suffix}", total)
     return out.drop(*[f"_carry_{v}" for v in values])

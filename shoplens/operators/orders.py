@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.ranking import running_sums
 from shoplens.functions.values import MONEY, money, money_text, parse_utc_time, utc
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status"]
@@ -193,19 +194,25 @@ def audit_order_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Audit rows for applied updates: status changes, and amounts changed with them.
 
     Each update is compared with the order as it stood just before it: the latest
-    earlier non-null value per field, else the order's own value.
+    earlier non-null value per field, else the order's own value. "Latest earlier"
+    is a running maximum of (updated_at, update_id, value) over (order, day), so a
+    heavily updated order is spread over its days rather than one task.
     """
     upd = _applicable_updates(orders, updates).join(
         orders.select("order_id", F.col("status").alias("_status0"),
                       F.col("total_amount").alias("_total0")), "order_id")
-    earlier = Window.partitionBy("order_id").orderBy("updated_at", "update_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    stamp = [F.col("updated_at").alias("t"), F.col("update_id").alias("u")]
     amount = money(F.col("total_usd"))
     steps = (upd.withColumn("_amount", amount)
-             .withColumn("_old_status", F.coalesce(
-                 F.last("status", ignorenulls=True).over(earlier), F.col("_status0")))
-             .withColumn("_old_total", F.coalesce(
-                 F.last("_amount", ignorenulls=True).over(earlier), F.col("_total0")))
+             .withColumn("_day", F.floor(F.unix_micros("updated_at") / 86_400_000_000).cast("bigint"))
+             .withColumn("_st", F.when(F.col("status").isNotNull(),
+                                       F.struct(*stamp, F.col("status").alias("v"))))
+             .withColumn("_am", F.when(F.col("_amount").isNotNull(),
+                                       F.struct(*stamp, F.col("_amount").alias("v")))))
+    steps = running_sums(steps, "order_id", "_day", [F.col("updated_at"), F.col("update_id")],
+                         ["_st", "_am"], suffix="_before", how="max", inclusive=False)
+    steps = (steps.withColumn("_old_status", F.coalesce(F.col("_st_before.v"), F.col("_status0")))
+             .withColumn("_old_total", F.coalesce(F.col("_am_before.v"), F.col("_total0")))
              .withColumn("_new_status", F.coalesce(F.col("status"), F.col("_old_status")))
              .withColumn("_new_total", F.coalesce(F.col("_amount"), F.col("_old_total"))))
     status_changed = ~F.col("_old_status").eqNullSafe(F.col("_new_status"))

@@ -50,3 +50,19 @@ def test_running_sums_match_python(spark):
         acc[part] = acc.get(part, 0) + v
         want[seq] = acc[part]
     assert got == want
+
+
+def test_running_max_before_each_row(spark):
+    rnd = random.Random(9)
+    rows = [("k" + str(rnd.randrange(2)), rnd.randrange(4), i, rnd.choice([None, rnd.randrange(100)]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "part string, day long, seq long, v long")
+    got = {r["seq"]: r["v_before"] for r in
+           running_sums(df, "part", "day", [F.col("seq")], ["v"], suffix="_before",
+                        how="max", inclusive=False).collect()}
+    want, best = {}, {}
+    for part, day, seq, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        want[seq] = best.get(part)
+        if v is not None:
+            best[part] = v if best.get(part) is None else max(best[part], v)
+    assert got == want
