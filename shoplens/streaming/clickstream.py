@@ -13,9 +13,11 @@ The click feed is read as a stream of Parquet files. Every job:
 Session buckets and statistics are streaming aggregations in update mode: the same
 DataFrame code as the batch operators, so stream and batch agree by construction.
 The velocity rule is an event-time stateful operator (``applyInPandasWithState``):
-each (customer, session) keeps only the events of its recent window, re-judges the
-cart adds whose window a new event touches, and drops its state once the watermark
-has passed its last event by a window length.
+state keeps only the events that a future window can still reach (the watermark
+minus one window), the cart adds whose window a new event touches are re-judged, and
+idle state is dropped once the watermark has passed it by a window length. Pairs
+are hashed into a fixed number of state keys so that one Python call judges many
+sessions with array operations instead of one call per session.
 """
 
 from __future__ import annotations
@@ -37,7 +39,11 @@ LATENESS = "4 days"
 
 VERDICT_SCHEMA = ("event_seq bigint, customer_id string, session_id string, _us bigint, "
                   "event_count bigint, is_hit boolean")
-_STATE_SCHEMA = "seqs array<bigint>, times array<bigint>, purchases array<boolean>, adds array<boolean>"
+_STATE_SCHEMA = ("customers array<string>, sessions array<string>, seqs array<bigint>, "
+                 "times array<bigint>, purchases array<boolean>, adds array<boolean>")
+# (customer, session) pairs are hashed into this many state keys; each Python call
+# judges all the pairs of one key with array operations.
+STATE_BUCKETS = 256
 VERDICTS = "velocity_verdicts"
 VERDICT_COLUMNS = ("event_seq bigint, customer_id string, session_id string, event_time timestamp, "
                    "event_count bigint, is_hit boolean")
@@ -83,6 +89,24 @@ def start_session_stats(events: DataFrame, store_dir: str, checkpoint_root: str)
                   _changelog_sink(spark, store_dir, "session_stats"))
 
 
+def _judge(codes: np.ndarray, us: np.ndarray, seq: np.ndarray, purchase: np.ndarray,
+           add: np.ndarray, touched: np.ndarray, w_us: int):
+    """Window counts of the touched cart adds; rows sorted by (pair code, time, seq)."""
+    idx = np.flatnonzero(add & touched)
+    if not len(idx):
+        return idx, idx, idx
+    # Pair-relative times keep one sorted key across pairs without overflow.
+    first_of = np.r_[0, np.flatnonzero(codes[1:] != codes[:-1]) + 1]
+    base = np.repeat(us[first_of], np.diff(np.r_[first_of, len(us)]))
+    rel = us - base
+    span = int(rel.max()) + w_us + 1
+    key = codes.astype(np.int64) * span + rel
+    starts = np.searchsorted(key, key[idx] - w_us, side="left")
+    counts = idx - starts + 1
+    prefix = np.r_[0, np.cumsum(purchase)]
+    return idx, counts, prefix[idx + 1] - prefix[starts]
+
+
 def _velocity_updater(threshold: int, window_seconds: int):
     w_us = window_seconds * 1_000_000
     w_ms = window_seconds * 1000
@@ -91,47 +115,58 @@ def _velocity_updater(threshold: int, window_seconds: int):
         if state.hasTimedOut:
             state.remove()
             return
-        customer_id, session_id = key
         new = pd.concat(list(batches), ignore_index=True)
-        wm_us = state.getCurrentWatermarkMs() * 1000
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
         if wm_us > 0:
-            new = new[new["_us"] >= wm_us]
+            new = new[new["_us"].to_numpy(np.int64) >= wm_us]
+        cust = new["customer_id"].to_numpy(object)
+        sess = new["session_id"].to_numpy(object)
+        seq = new["event_seq"].to_numpy(np.int64)
+        us = new["_us"].to_numpy(np.int64)
+        act = new["action_type"].to_numpy(object)
+        purchase, add = act == "purchase", act == "add_to_cart"
+        touched_new = np.ones(len(seq), dtype=bool)
         if state.exists:
-            seqs, times, purchases, adds = state.get
-            old = pd.DataFrame({"event_seq": seqs, "_us": times, "_purchase": purchases, "_add": adds})
-            known = set(seqs)
-            new = new[~new["event_seq"].isin(known)]
-        else:
-            old = pd.DataFrame({"event_seq": [], "_us": [], "_purchase": [], "_add": []})
-        if len(new):
-            fresh = pd.DataFrame({"event_seq": new["event_seq"].to_numpy(np.int64),
-                                  "_us": new["_us"].to_numpy(np.int64),
-                                  "_purchase": (new["action_type"] == "purchase").to_numpy(),
-                                  "_add": (new["action_type"] == "add_to_cart").to_numpy()})
-            allev = pd.concat([old, fresh], ignore_index=True)
-            allev = allev.astype({"event_seq": np.int64, "_us": np.int64, "_purchase": bool, "_add": bool})
-            allev = allev.drop_duplicates("event_seq").sort_values(["_us", "event_seq"], kind="mergesort")
-            times = allev["_us"].to_numpy()
-            purchase_prefix = np.concatenate([[0], np.cumsum(allev["_purchase"].to_numpy())])
-            lo_t, hi_t = int(fresh["_us"].min()), int(fresh["_us"].max()) + w_us
-            idx = np.nonzero(allev["_add"].to_numpy() & (times >= lo_t) & (times <= hi_t))[0]
-            if len(idx):
-                starts = np.searchsorted(times, times[idx] - w_us, side="left")
-                counts = idx - starts + 1
-                purchases_in = purchase_prefix[idx + 1] - purchase_prefix[starts]
-                yield pd.DataFrame({
-                    "event_seq": allev["event_seq"].to_numpy()[idx],
-                    "customer_id": customer_id, "session_id": session_id,
-                    "_us": times[idx], "event_count": counts.astype(np.int64),
-                    "is_hit": (counts >= threshold) & (purchases_in == 0)})
-        else:
-            allev = old
-        if len(allev):
-            keep = allev[allev["_us"] >= wm_us - w_us] if wm_us > 0 else allev
-            state.update((keep["event_seq"].astype(np.int64).tolist(), keep["_us"].astype(np.int64).tolist(),
-                          keep["_purchase"].astype(bool).tolist(), keep["_add"].astype(bool).tolist()))
-            last_ms = int(allev["_us"].max()) // 1000
-            state.setTimeoutTimestamp(max(last_ms + w_ms, state.getCurrentWatermarkMs()) + 1)
+            old = state.get
+            old_seq = np.asarray(old[2], dtype=np.int64)
+            fresh = ~np.isin(seq, old_seq)
+            cust, sess, seq, us = cust[fresh], sess[fresh], seq[fresh], us[fresh]
+            purchase, add, touched_new = purchase[fresh], add[fresh], touched_new[fresh]
+            cust = np.concatenate([np.asarray(old[0], dtype=object), cust])
+            sess = np.concatenate([np.asarray(old[1], dtype=object), sess])
+            seq = np.concatenate([old_seq, seq])
+            us = np.concatenate([np.asarray(old[3], dtype=np.int64), us])
+            purchase = np.concatenate([np.asarray(old[4], dtype=bool), purchase])
+            add = np.concatenate([np.asarray(old[5], dtype=bool), add])
+            touched_new = np.concatenate([np.zeros(len(old_seq), dtype=bool), touched_new])
+        if not len(seq):
+            return
+        seq, first = np.unique(seq, return_index=True)
+        cust, sess, us = cust[first], sess[first], us[first]
+        purchase, add, touched_new = purchase[first], add[first], touched_new[first]
+        pair = pd.Series(cust, dtype=object) + "\u0001" + pd.Series(sess, dtype=object)
+        codes = pd.factorize(pair, sort=True)[0]
+        order = np.lexsort((seq, us, codes))
+        cust, sess, seq, us, codes = cust[order], sess[order], seq[order], us[order], codes[order]
+        purchase, add, touched_new = purchase[order], add[order], touched_new[order]
+        # An arriving event can change the verdict of adds up to one window after it.
+        n_pairs = int(codes.max()) + 1
+        lo = np.full(n_pairs, np.iinfo(np.int64).max)
+        hi = np.full(n_pairs, np.iinfo(np.int64).min)
+        np.minimum.at(lo, codes[touched_new], us[touched_new])
+        np.maximum.at(hi, codes[touched_new], us[touched_new] + w_us)
+        touched = (us >= lo[codes]) & (us <= hi[codes])
+        idx, counts, bought = _judge(codes, us, seq, purchase, add, touched, w_us)
+        if len(idx):
+            yield pd.DataFrame({
+                "event_seq": seq[idx], "customer_id": cust[idx], "session_id": sess[idx],
+                "_us": us[idx], "event_count": counts.astype(np.int64),
+                "is_hit": (counts >= threshold) & (bought == 0)})
+        keep = us >= wm_us - w_us if wm_us > 0 else np.ones(len(us), dtype=bool)
+        state.update((cust[keep].tolist(), sess[keep].tolist(), seq[keep].tolist(),
+                      us[keep].tolist(), purchase[keep].tolist(), add[keep].tolist()))
+        state.setTimeoutTimestamp(max(int(us.max()) // 1000 + w_ms, wm_ms) + 1)
 
     return update
 
@@ -139,8 +174,10 @@ def _velocity_updater(threshold: int, window_seconds: int):
 def velocity_verdicts(events: DataFrame, threshold: int = 10, window_seconds: int = 60) -> DataFrame:
     """Per cart add, its current velocity verdict, re-emitted when late events change it."""
     rows = events.select("customer_id", "session_id", "event_seq", "action_type",
-                         F.unix_micros("event_time").alias("_us"), "event_time")
-    judged = rows.groupBy("customer_id", "session_id").applyInPandasWithState(
+                         F.unix_micros("event_time").alias("_us"), "event_time",
+                         F.pmod(F.xxhash64("customer_id", "session_id"), F.lit(STATE_BUCKETS))
+                         .alias("_bucket"))
+    judged = rows.groupBy("_bucket").applyInPandasWithState(
         _velocity_updater(threshold, window_seconds), VERDICT_SCHEMA, _STATE_SCHEMA,
         "append", GroupStateTimeout.EventTimeTimeout)
     return judged.select("event_seq", "customer_id", "session_id",
