@@ -144,6 +144,9 @@ class Store:
 
     def append_new(self, table: str, incoming: DataFrame, keys: list[str] | None = None) -> None:
         """Append only rows whose key is not stored yet; a stored row always wins."""
+        if not self.exists(table):
+            self.overwrite(table, incoming)
+            return
         keys = keys or STORE_KEYS[table]
         fresh = incoming.join(self.read(table).select(*keys), keys, "left_anti")
         self.append(table, fresh)
