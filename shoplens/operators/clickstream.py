@@ -34,8 +34,9 @@ def session_owners(session_feed: DataFrame) -> DataFrame:
                  .alias("_owner")))
 
 
-def _with_owner(events: DataFrame, session_feed: DataFrame) -> DataFrame:
-    return (events.join(session_owners(session_feed), "session_id", "left")
+def _with_owner(events: DataFrame, session_feed: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    owners = owners if owners is not None else session_owners(session_feed)
+    return (events.join(owners, "session_id", "left")
             .withColumn("customer_id", F.coalesce(F.col("_owner"), F.lit(UNKNOWN_CUSTOMER)))
             .drop("_owner"))
 
@@ -86,11 +87,12 @@ def quarantine(validated: DataFrame) -> DataFrame:
     return validated.where(~F.col("accepted"))
 
 
-def live_events(click_feed: DataFrame, session_feed: DataFrame) -> DataFrame:
+def live_events(click_feed: DataFrame, session_feed: DataFrame,
+                owners: DataFrame | None = None) -> DataFrame:
     """Accepted live events with owner, product and time (arrival time when missing).
 
     Works on a batch or a streaming ``click_feed``; the session owners are a static
-    lookup either way.
+    lookup either way (``owners``, when given, is a precomputed ``session_owners``).
     """
     accepted = click_feed.where(F.col("event_type").isin(ACTIONS)).select(
         F.col("event_id").alias("event_seq"), "session_id",
@@ -100,7 +102,7 @@ def live_events(click_feed: DataFrame, session_feed: DataFrame) -> DataFrame:
         "received_at")
     if not click_feed.isStreaming:
         accepted = accepted.distinct()
-    return _with_owner(accepted, session_feed).select(
+    return _with_owner(accepted, session_feed, owners).select(
         "event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time",
         "received_at")
 

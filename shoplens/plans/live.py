@@ -27,6 +27,7 @@ def stream_session_buckets(spark: SparkSession, feeds_dir: str, store_dir: str |
     root, ckpt = _dirs(spark, store_dir)
     events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
     live.await_all([live.start_session_buckets(events, root, ckpt)])
+    live.compact(spark, root, ["user_sessions"])
     return live.current_buckets(spark, root)
 
 
@@ -36,6 +37,7 @@ def stream_session_stats(spark: SparkSession, feeds_dir: str, store_dir: str | N
     root, ckpt = _dirs(spark, store_dir)
     events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
     live.await_all([live.start_session_stats(events, root, ckpt)])
+    live.compact(spark, root, ["session_stats"])
     return live.current_stats(spark, root)
 
 
@@ -46,6 +48,7 @@ def stream_velocity_hits(spark: SparkSession, feeds_dir: str, store_dir: str | N
     root, ckpt = _dirs(spark, store_dir)
     events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
     live.await_all([live.start_velocity(events, root, ckpt, threshold, window_seconds)])
+    live.compact(spark, root, [live.VERDICTS])
     return live.current_hits(spark, root, window_seconds)
 
 
@@ -56,6 +59,7 @@ def stream_alerts(spark: SparkSession, feeds_dir: str, store_dir: str | None = N
     events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
     live.await_all([live.start_velocity(events, root, ckpt),
                     live.start_session_buckets(events, root, ckpt)])
+    live.compact(spark, root, [live.VERDICTS, "user_sessions"])
     return live.current_alerts(spark, root)
 
 
@@ -70,6 +74,7 @@ def live_clickstream(spark: SparkSession, feeds_dir: str, store_dir: str | None
         live.start_session_stats(events, root, ckpt),
         live.start_velocity(events, root, ckpt),
     ])
+    live.compact(spark, root, ["quarantine", "user_sessions", "session_stats", live.VERDICTS])
     rows = [("quarantine", live.current_quarantine(spark, root).count()),
             ("user_sessions", live.current_buckets(spark, root).count()),
             ("session_stats", live.current_stats(spark, root).count()),
@@ -84,4 +89,5 @@ def stream_customer_summary(spark: SparkSession, feeds_dir: str, store_dir: str
     events = live_changes.outbox_stream(spark, feeds_dir, max_files_per_trigger)
     live.await_all([live_changes.start_customer_summary(events, root, ckpt),
                     live_changes.start_mark_processed(events, root, ckpt)])
+    live.compact(spark, root, ["customer_order_summary"])
     return live_changes.current_summary(spark, root)

@@ -183,26 +183,72 @@ class ChangeLog:
 
     ``write`` replaces the folder of its batch id, so a micro-batch replayed after a
     restart writes the same folder again. ``latest`` resolves the newest row per key
-    with one aggregation (``max_by`` over the batch id), combined map-side.
+    with one aggregation (``max_by`` over the batch id), combined map-side. Over a
+    long-running stream ``compact`` folds everything up to a batch into a snapshot;
+    later reads take the newest complete snapshot plus the batches after it, which
+    partition pruning on the batch number keeps cheap.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{table}/changes"
+        self.snapshots = f"{root.rstrip('/')}/{table}/snapshots"
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+    def _batches(self) -> list[int]:
+        p = self._Path(self.path)
+        if not self._fs.exists(p):
+            return []
+        found = []
+        for status in self._fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and self._fs.exists(self._Path(f"{self.path}/{name}/_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
+
+    def _snapshot(self) -> int | None:
+        p = self._Path(self.snapshots)
+        if not self._fs.exists(p):
+            return None
+        done = []
+        for status in self._fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and self._fs.exists(self._Path(f"{self.snapshots}/{name}/_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
     def latest(self, keys: list[str], schema: str) -> DataFrame:
         from pyspark.sql import functions as F
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(self.path)
         names = [f.strip().split(" ")[0] for f in _split_fields(schema)]
+        upto = self._snapshot()
+        parts = []
+        if upto is not None:
+            parts.append(self.spark.read.schema(schema).parquet(f"{self.snapshots}/upto={upto}")
+                         .select(*names, F.lit(upto).cast("bigint").alias("batch")))
+        if self._batches():
+            rows = self.spark.read.parquet(self.path)
+            if upto is not None:
+                rows = rows.where(F.col("batch") > upto)
+            parts.append(rows.select(*names, F.col("batch").cast("bigint")))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         others = [c for c in names if c not in keys]
-        latest = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*others), F.col("batch")).alias("_row"))
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch")).alias("_row"))
         return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*names)
+
+    def compact(self, keys: list[str], schema: str) -> int | None:
+        """Write the latest rows up to the newest batch as a snapshot; returns that batch."""
+        batches = self._batches()
+        if not batches:
+            return None
+        upto = batches[-1]
+        if self._snapshot() == upto:
+            return upto
+        self.latest(keys, schema).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        return upto

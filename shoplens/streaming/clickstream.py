@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.operators import clickstream, fraud
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.feeds import read_feed, stream_feed
 from shoplens.sources.store import STORE_SCHEMAS, ChangeLog
 
@@ -55,7 +56,11 @@ def live_event_stream(spark: SparkSession, feeds_dir: str, max_files_per_trigger
     """Strictly validated live events, deduplicated within the lateness watermark."""
     clicks = clicks if clicks is not None else stream_feed(spark, feeds_dir, "click_feed",
                                                            max_files_per_trigger)
-    events = clickstream.live_events(clicks, read_feed(spark, feeds_dir, "session_feed"))
+    # The owner lookup aggregates the whole sessions feed: compute it once per start
+    # and cut its lineage, instead of re-aggregating it in every micro-batch.
+    ensure_checkpoint_dir(spark)
+    owners = clickstream.session_owners(read_feed(spark, feeds_dir, "session_feed")).checkpoint()
+    events = clickstream.live_events(clicks, None, owners)
     return events.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_seq"])
 
 
@@ -210,6 +215,23 @@ def await_all(queries) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
+# Change logs of the live jobs: (keys, schema) per table.
+CHANGE_LOGS = {
+    "user_sessions": (["customer_id", "session_id"], STORE_SCHEMAS["user_sessions"]),
+    "session_stats": (["session_id"], STORE_SCHEMAS["session_stats"]),
+    VERDICTS: (["event_seq"], VERDICT_COLUMNS),
+    "quarantine": (["event_seq"], QUARANTINE_SCHEMA),
+    "customer_order_summary": (["customer_id"], STORE_SCHEMAS["customer_order_summary"]),
+}
+
+
+def compact(spark: SparkSession, store_dir: str, tables: list[str]) -> None:
+    """Fold each change log into a snapshot so later reads skip the older batches."""
+    for table in tables:
+        keys, schema = CHANGE_LOGS[table]
+        ChangeLog(spark, store_dir, table).compact(keys, schema)
+
+
 # Reading the current state of the sinks ------------------------------------------
 def current_buckets(spark: SparkSession, store_dir: str) -> DataFrame:
     buckets = ChangeLog(spark, store_dir, "user_sessions").latest(
