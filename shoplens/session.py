@@ -62,11 +62,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables inside the cluster's checkpoint folder.
+    """A fresh folder for working tables inside the session's checkpoint folder.
 
     The checkpoint folder (``spark.checkpoint.dir``) is the one place every executor
-    can reach on a cluster, so jobs that must cut lineage or keep working state write
-    there. The setting is read from the session and never invented here.
+    can reach on a cluster, so jobs that keep working state write there (see
+    ``ensure_checkpoint_dir`` for how the folder is found).
     """
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
