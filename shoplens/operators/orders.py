@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import running_sums
 from shoplens.functions.values import MONEY, money, money_text, parse_utc_time, utc
+from shoplens.session import ensure_checkpoint_dir
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status"]
 
@@ -120,16 +121,29 @@ def recent_orders(orders: DataFrame, page: int = 1, limit: int = 20) -> DataFram
 
 def order_lines(stored_items: DataFrame, orders: DataFrame, customers: DataFrame,
                 products: DataFrame, limit: int = 1000) -> DataFrame:
-    """Newest sold lines joined with order, buyer country and product (inner joins)."""
-    joined = (stored_items.select("item_id", "order_id", "product_id", "quantity")
-              .join(orders.select("order_id", "customer_id", "total_amount", "order_date"), "order_id")
-              .join(customers.select("customer_id", "country_code"), "customer_id")
-              .join(products.select("product_id", "category", "unit_price"), "product_id"))
-    return (joined.orderBy(F.col("order_date").desc_nulls_first(), F.col("order_id").asc(),
-                           F.col("item_id").asc())
-            .limit(limit)
-            .select("item_id", "order_id", "customer_id", "country_code", "product_id",
-                    "category", "unit_price", "quantity", "total_amount", "order_date"))
+    """Newest sold lines joined with order, buyer country and product (inner joins).
+
+    The newest ``limit`` lines are picked right after the order join (which gives
+    the sort key), and only those are joined with buyers and products. If every one
+    of them finds both partners, they are the answer; otherwise the full join runs.
+    """
+    newest = [F.col("order_date").desc_nulls_first(), F.col("order_id").asc(), F.col("item_id").asc()]
+    cols = ["item_id", "order_id", "customer_id", "country_code", "product_id",
+            "category", "unit_price", "quantity", "total_amount", "order_date"]
+    dated = (stored_items.select("item_id", "order_id", "product_id", "quantity")
+             .join(orders.select("order_id", "customer_id", "total_amount", "order_date"), "order_id"))
+
+    def partners(df: DataFrame) -> DataFrame:
+        return (df.join(customers.select("customer_id", "country_code"), "customer_id")
+                .join(products.select("product_id", "category", "unit_price"), "product_id"))
+
+    top = dated.orderBy(*newest).limit(limit)
+    ensure_checkpoint_dir(stored_items.sparkSession)
+    top = top.checkpoint()
+    found = partners(top).checkpoint()
+    if found.count() == top.count():
+        return found.orderBy(*newest).select(*cols)
+    return partners(dated).orderBy(*newest).limit(limit).select(*cols)
 
 
 def deduct_inventory(products: DataFrame, accepted_items: DataFrame) -> DataFrame:
