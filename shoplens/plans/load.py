@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import clickstream, customers, sales
+from shoplens.operators import clickstream, customers, orders, sales
 from shoplens.plans.tables import AS_OF, ShopTables
 from shoplens.session import ensure_checkpoint_dir, shared_folder
 from shoplens.sources.feeds import FEED_SCHEMAS, Feeds
@@ -48,33 +48,30 @@ class FeedSet:
         return frames[feed]
 
 
-def load_frames(t: ShopTables) -> dict[str, DataFrame]:
-    """The seven stored tables as DataFrames of one set of feeds."""
-    ensure_checkpoint_dir(t.spark)
-    # The allocation feeds two tables and the events three: compute each once.
-    t.__dict__["allocation"] = t.allocation.checkpoint()
-    t.__dict__["events"] = t.events.checkpoint()
-    return {
-        "users": t.users,
-        "products": t.products,
-        "orders": t.orders,
-        "order_items": t.sold,
-        "user_sessions": t.buckets,
-        "session_stats": clickstream.session_stats(t.events),
-        "events": t.events,
-    }
-
-
 def _report(spark: SparkSession, store: Store, tables: list[str]) -> DataFrame:
     rows = [(name, store.count(name)) for name in tables]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
 def load(spark: SparkSession, t: ShopTables, store: Store) -> DataFrame:
-    """Append the feeds' tables to ``store`` (new keys only) and report row counts."""
-    frames = load_frames(t)
-    for name in LOAD_TABLES:
-        store.append_new(name, frames[name])
+    """Append the feeds' tables to ``store`` (new keys only) and report row counts.
+
+    The largest intermediates are not written twice: the cleaned events are stored
+    first and the session buckets and statistics are built from the stored events;
+    the accepted order lines are stored and the products' remaining stock is derived
+    from them. A rerun, or a run resumed after a stop, recomputes from the stored
+    rows and adds nothing that is already there.
+    """
+    store.append_new("users", t.users)
+    store.append_new("orders", t.orders)
+    store.append_new("order_items", t.sold)
+    remaining = orders.deduct_inventory(t.catalog, store.read("order_items"))
+    store.append_new("products", t.catalog.drop("stock_quantity").join(remaining, "product_id")
+                     .select(*t.catalog.columns))
+    store.append_new("events", t.events)
+    events = store.read("events")
+    store.append_new("user_sessions", clickstream.bucket_sessions(events, t.seeded_sessions))
+    store.append_new("session_stats", clickstream.session_stats(events))
     return _report(spark, store, LOAD_TABLES)
 
 
