@@ -101,12 +101,6 @@ def funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return clickstream.funnel(ShopTables(spark, feeds_dir).events)
 
 
-def funnel_snapshot(spark: SparkSession, feeds_dir: str,
-                    computed_at: dt.datetime = AS_OF) -> DataFrame:
-    """The funnel stamped with ``computed_at``, as the stored snapshot holds it."""
-    return clickstream.funnel_snapshot(funnel(spark, feeds_dir), computed_at)
-
-
 def approx_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The funnel with approximate distinct session counts."""
     return clickstream.approx_funnel(ShopTables(spark, feeds_dir).events)
