@@ -94,3 +94,40 @@ def test_approximate_funnel_is_within_five_percent(spark, feeds_mid):
         assert abs(approx[stage]["count"] - n) <= 0.05 * n
         assert (n == 0) == (approx[stage]["count"] == 0)
     assert approx["page_view"]["conversion_rate"] == 100.0
+
+
+order_rows = st.lists(st.tuples(st.integers(0, 4), st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                                                                      st.integers(0, 3)),
+                                                            min_size=0, max_size=3)),
+                      min_size=1, max_size=14)
+
+
+@SLOW
+@given(order_rows, st.integers(1, 4), st.sampled_from([0, 3, 1000]))
+def test_admission_equals_brute_force(spark, rows, stock, local_limit):
+    from pyspark.sql import functions as F
+    items = [(i * 10 + j, f"o{i:02d}", pid, q) for i, (_, lines) in enumerate(rows)
+             for j, (pid, q) in enumerate(lines)]
+    orders_df = spark.createDataFrame([(f"o{i:02d}", "c", T0 + dt.timedelta(days=day))
+                                       for i, (day, _) in enumerate(rows)],
+                                      "order_id string, customer_id string, order_date timestamp")
+    items_df = spark.createDataFrame(items, "item_id long, order_id string, product_id string, quantity int")
+    products = spark.createDataFrame([("a", stock, 1.0), ("b", stock, 2.0)],
+                                     "product_id string, stock_quantity int, unit_price double") \
+        .withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)"))
+    got = {r["order_id"]: r["accepted"] for r in
+           allocation.place_orders(orders_df, items_df, products, local_limit=local_limit).collect()}
+    left = {"a": stock, "b": stock}
+    want = {}
+    for i in sorted(range(len(rows)), key=lambda i: (rows[i][0], i)):
+        lines = rows[i][1]
+        need = {}
+        for pid, q in lines:
+            need[pid] = need.get(pid, 0) + q
+        ok = bool(lines) and all(p in left and q <= left[p] for p, q in need.items()) \
+            and all(q >= 1 for _, q in lines) and all(q <= stock for _, q in lines)
+        if ok:
+            for p, q in need.items():
+                left[p] -= q
+        want[f"o{i:02d}"] = ok
+    assert got == want

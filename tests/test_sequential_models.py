@@ -43,16 +43,22 @@ def replay_orders(order_rows, item_rows, verdicts, stock):
     return out, left
 
 
-@pytest.mark.parametrize("feeds", ["feeds_small", "feeds_odd", "feeds_mid"])
-def test_place_orders_matches_replay(spark, request, feeds):
+@pytest.mark.parametrize("feeds, local_limit", [
+    ("feeds_small", allocation.LOCAL_REPLAY_LIMIT), ("feeds_odd", allocation.LOCAL_REPLAY_LIMIT),
+    ("feeds_mid", allocation.LOCAL_REPLAY_LIMIT), ("feeds_small", 0), ("feeds_odd", 0),
+    ("feeds_mid", 0), ("feeds_mid", 300)])
+def test_place_orders_matches_replay(spark, request, feeds, local_limit):
     t = ShopTables(spark, request.getfixturevalue(feeds))
     placed = {r["order_id"]: (r["accepted"], r["reject_reason"])
-              for r in allocation.place_orders(t.orders, t.order_items, t.catalog).collect()}
+              for r in allocation.place_orders(t.orders, t.order_items, t.catalog,
+                                               local_limit=local_limit).collect()}
     verdicts = {r["order_id"]: r for r in
                 orders.validate_orders(t.orders, t.order_items, t.catalog).collect()}
     stock = {r["product_id"]: r["stock_quantity"] for r in t.catalog.collect()}
     expected, left = replay_orders(t.orders.collect(), t.order_items.collect(), verdicts, stock)
     assert placed == expected
+    if local_limit != allocation.LOCAL_REPLAY_LIMIT:
+        return
     deducted = {r["product_id"]: r["stock_quantity"]
                 for r in shop.deduct_inventory(spark, t.feeds_dir).collect()}
     assert deducted == left
