@@ -131,3 +131,21 @@ def test_admission_equals_brute_force(spark, rows, stock, local_limit):
                 left[p] -= q
         want[f"o{i:02d}"] = ok
     assert got == want
+
+
+boundary_rows = st.lists(st.tuples(
+    st.sampled_from(["s1", "s2"]),
+    st.sampled_from(["page_view", "add_to_cart", "add_to_cart", "purchase"]),
+    st.builds(lambda h, off: h * 3600 + off, st.integers(1, 3), st.integers(-70, 70))),
+    min_size=0, max_size=40)
+
+
+@SLOW
+@given(boundary_rows, st.integers(1, 5))
+def test_velocity_across_split_boundaries_equals_brute_force(spark, rows, threshold):
+    df = spark.createDataFrame(
+        [(q, "c", sess, act, None, T0 + dt.timedelta(seconds=sec)) for q, (sess, act, sec) in enumerate(rows)],
+        "event_seq long, customer_id string, session_id string, action_type string, "
+        "product_id string, event_time timestamp")
+    got = {r["event_seq"]: r["event_count"] for r in fraud.velocity_hits(df, threshold, 60).collect()}
+    assert got == brute_velocity(rows, threshold, 60)
