@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""Expected results in SQL (DuckDB dialect): what each query returns.
 
 Each ``*_SQL`` constant is a complete query over the raw feeds registered as views
 under their own names (``customer_feed``, ``order_feed`` ...). The tests run them

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark DataFrame with DuckDB reference SQL."""
+"""Order-insensitive comparison of a Spark DataFrame with the rows of DuckDB SQL."""
 
 from __future__ import annotations
 

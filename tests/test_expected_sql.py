@@ -1,8 +1,8 @@
-"""Each job against its reference SQL in DuckDB, on the small and the odd feeds."""
+"""Each job against its expected-result SQL in DuckDB, on the small and the odd feeds."""
 
 import pytest
 
-from shoplens.plans import analytics, reference_sql as ref
+from shoplens.plans import analytics, expected_sql as ref
 from shoplens.plans import clicks, live, load, shop
 from tests.compare import assert_same, duck
 
@@ -74,7 +74,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("feeds", ["feeds_small", "feeds_odd"])
-def test_matches_reference_sql(spark, request, feeds, name):
+def test_matches_expected_sql(spark, request, feeds, name):
     feeds_dir = request.getfixturevalue(feeds)
     job, sql = CASES[name]
     assert_same(job(spark, feeds_dir), duck(feeds_dir), sql, name)
