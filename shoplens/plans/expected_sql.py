@@ -670,3 +670,64 @@ UNION ALL SELECT 'session_stats', (SELECT count(DISTINCT session_id) FROM live_e
 UNION ALL SELECT 'alerts', (SELECT count(*) FROM velocity_hits)"""
 
 STREAM_CUSTOMER_SUMMARY_SQL = CUSTOMER_ORDER_SUMMARY_SQL
+
+# Batch admission replayed order by order: the stock of every product is carried
+# as a list through a recursive walk over the valid orders in sequence.
+ADMISSION = """
+prod_idx AS (
+  SELECT product_id, stock_quantity, CAST(row_number() OVER (ORDER BY product_id) AS INTEGER) AS idx
+  FROM clean_products
+),
+need AS (
+  SELECT d.order_id, list({'i': p.idx, 'q': d.q}) AS need
+  FROM (SELECT order_id, product_id, CAST(sum(quantity) AS BIGINT) AS q FROM clean_items GROUP BY ALL) d
+  JOIN prod_idx p USING (product_id)
+  WHERE d.order_id IN (SELECT order_id FROM validated WHERE reason IS NULL)
+  GROUP BY d.order_id
+),
+admit_seq AS (
+  SELECT n.order_id, n.need,
+         row_number() OVER (ORDER BY o.order_date ASC NULLS LAST, o.order_id) AS step
+  FROM need n JOIN clean_orders o USING (order_id)
+),
+admit_walk AS (
+  WITH RECURSIVE w(step, stock, order_id, ok) AS (
+    SELECT CAST(0 AS BIGINT), (SELECT list(CAST(stock_quantity AS BIGINT) ORDER BY idx) FROM prod_idx),
+           CAST(NULL AS VARCHAR), CAST(NULL AS BOOLEAN)
+    UNION ALL
+    SELECT s.step,
+           CASE WHEN list_bool_and(list_transform(s.need, lambda x: w.stock[x.i] >= x.q))
+                THEN list_transform(w.stock, lambda v, j: v - coalesce(list_sum(
+                       list_transform(list_filter(s.need, lambda x: x.i = j), lambda x: x.q)), 0))
+                ELSE w.stock END,
+           s.order_id,
+           list_bool_and(list_transform(s.need, lambda x: w.stock[x.i] >= x.q))
+    FROM w JOIN admit_seq s ON s.step = w.step + 1
+  )
+  SELECT step, stock, order_id, ok FROM w
+),
+admission AS (
+  SELECT o.order_id, o.customer_id,
+         v.reason IS NULL AND coalesce(a.ok, false) AS accepted,
+         CASE WHEN v.reason IS NOT NULL THEN v.reason
+              WHEN NOT coalesce(a.ok, false) THEN 'insufficient_stock' END AS reject_reason
+  FROM clean_orders o JOIN validated v USING (order_id) LEFT JOIN admit_walk a USING (order_id)
+)"""
+
+_ADMISSION_CTES = (CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, VALIDATE_ORDERS, ADMISSION)
+
+PLACE_ORDERS_SQL = _with(*_ADMISSION_CTES) + """
+, priced AS (
+  SELECT i.order_id, CAST(round(sum(p.unit_price * i.quantity), 2) AS DECIMAL(18,2)) AS total
+  FROM clean_items i JOIN clean_products p USING (product_id) GROUP BY i.order_id
+)
+SELECT a.order_id, a.customer_id, a.accepted,
+       CASE WHEN a.accepted THEN 'confirmed' ELSE 'rejected' END AS status,
+       a.reject_reason, CASE WHEN a.accepted THEN p.total END AS total_amount
+FROM admission a LEFT JOIN priced p USING (order_id)"""
+
+DEDUCT_INVENTORY_SQL = _with(*_ADMISSION_CTES) + """
+SELECT p.product_id,
+       CAST(coalesce((SELECT stock FROM admit_walk ORDER BY step DESC LIMIT 1)[p.idx], p.stock_quantity)
+            AS INTEGER) AS stock_quantity
+FROM prod_idx p"""

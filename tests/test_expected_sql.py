@@ -69,6 +69,8 @@ CASES = {
     "stream_alerts": (live.stream_alerts, ref.STREAM_ALERTS_SQL),
     "live_clickstream": (live.live_clickstream, ref.LIVE_CLICKSTREAM_SQL),
     "stream_customer_summary": (live.stream_customer_summary, ref.STREAM_CUSTOMER_SUMMARY_SQL),
+    "place_orders": (shop.place_orders, ref.PLACE_ORDERS_SQL),
+    "deduct_inventory": (shop.deduct_inventory, ref.DEDUCT_INVENTORY_SQL),
 }
 
 
