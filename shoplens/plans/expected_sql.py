@@ -731,3 +731,46 @@ SELECT p.product_id,
        CAST(coalesce((SELECT stock FROM admit_walk ORDER BY step DESC LIMIT 1)[p.idx], p.stock_quantity)
             AS INTEGER) AS stock_quantity
 FROM prod_idx p"""
+
+# Sign-up screening replayed request by request, carrying the taken usernames and
+# emails as lists.
+SCREENING = """
+req AS (SELECT *, row_number() OVER (ORDER BY submitted_at, signup_id) AS step FROM signup_feed),
+screen_walk AS (
+  WITH RECURSIVE w(step, names, mails, signup_id, reason) AS (
+    SELECT CAST(0 AS BIGINT), (SELECT list(DISTINCT username) FROM resolved_customers),
+           (SELECT list(DISTINCT email) FROM resolved_customers), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR)
+    UNION ALL
+    SELECT r.step,
+           CASE WHEN x.reason IS NULL THEN list_append(w.names, r.username) ELSE w.names END,
+           CASE WHEN x.reason IS NULL THEN list_append(w.mails, r.email) ELSE w.mails END,
+           r.signup_id, x.reason
+    FROM w JOIN req r ON r.step = w.step + 1,
+    LATERAL (SELECT CASE
+        WHEN length(r.username) < 3 THEN 'username_too_short'
+        WHEN NOT contains(r.email, '@') OR NOT contains(string_split(r.email, '@')[-1], '.') THEN 'invalid_email'
+        WHEN list_contains(w.names, r.username) THEN 'username_taken'
+        WHEN list_contains(w.mails, r.email) THEN 'email_taken' END AS reason) x
+  )
+  SELECT signup_id, reason FROM w WHERE step > 0
+),
+screened AS (
+  SELECT r.signup_id, r.username, r.email, coalesce(r.display_name, r.username) AS display_name,
+         s.reason IS NULL AS accepted, s.reason AS reject_reason
+  FROM req r JOIN screen_walk s USING (signup_id)
+),
+registered AS (
+  SELECT username, email, display_name, role,
+         CASE WHEN is_placeholder THEN 'placeholder' ELSE 'export' END AS source
+  FROM resolved_customers
+  UNION ALL
+  SELECT username, email, display_name, 'customer', 'signup' FROM screened WHERE accepted
+)"""
+
+_SCREENING_CTES = (CLEAN_CUSTOMERS, RESOLVED_CUSTOMERS, SCREENING)
+
+VALIDATE_ACCOUNTS_SQL = _with(*_SCREENING_CTES) + "SELECT * FROM screened"
+REGISTER_ACCOUNTS_SQL = _with(*_SCREENING_CTES) + "SELECT * FROM registered"
+PROMOTE_ADMIN_SQL = _with(*_SCREENING_CTES) + """
+SELECT username, email, display_name, CASE WHEN username = 'user_1' THEN 'admin' ELSE role END AS role
+FROM registered"""

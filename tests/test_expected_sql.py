@@ -71,6 +71,9 @@ CASES = {
     "stream_customer_summary": (live.stream_customer_summary, ref.STREAM_CUSTOMER_SUMMARY_SQL),
     "place_orders": (shop.place_orders, ref.PLACE_ORDERS_SQL),
     "deduct_inventory": (shop.deduct_inventory, ref.DEDUCT_INVENTORY_SQL),
+    "validate_accounts": (shop.validate_accounts, ref.VALIDATE_ACCOUNTS_SQL),
+    "register_accounts": (shop.register_accounts, ref.REGISTER_ACCOUNTS_SQL),
+    "promote_admin": (shop.promote_admin, ref.PROMOTE_ADMIN_SQL),
 }
 
 
