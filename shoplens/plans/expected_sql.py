@@ -774,3 +774,17 @@ REGISTER_ACCOUNTS_SQL = _with(*_SCREENING_CTES) + "SELECT * FROM registered"
 PROMOTE_ADMIN_SQL = _with(*_SCREENING_CTES) + """
 SELECT username, email, display_name, CASE WHEN username = 'user_1' THEN 'admin' ELSE role END AS role
 FROM registered"""
+
+ORDER_EVENTS_SQL = _with(*_ADMISSION_CTES) + f"""
+, priced AS (
+  SELECT i.order_id, CAST(round(sum(p.unit_price * i.quantity), 2) AS DECIMAL(18,2)) AS total
+  FROM clean_items i JOIN clean_products p USING (product_id) GROUP BY i.order_id
+)
+SELECT a.order_id AS aggregate_id, 'order_created' AS event_type,
+       '{{"order_id":' || to_json(a.order_id) || ',"customer_id":' || to_json(a.customer_id)
+         || ',"total_amount":' || CAST(p.total AS VARCHAR)
+         || ',"order_date":' || coalesce('"' || strftime(o.order_date, '%Y-%m-%dT%H:%M:%S.%f') || '"', 'null')
+         || ',"status":"confirmed"}}' AS payload,
+       {AS_OF_SQL} AS created_at, false AS processed
+FROM admission a JOIN priced p USING (order_id) JOIN clean_orders o USING (order_id)
+WHERE a.accepted"""

@@ -74,6 +74,7 @@ CASES = {
     "validate_accounts": (shop.validate_accounts, ref.VALIDATE_ACCOUNTS_SQL),
     "register_accounts": (shop.register_accounts, ref.REGISTER_ACCOUNTS_SQL),
     "promote_admin": (shop.promote_admin, ref.PROMOTE_ADMIN_SQL),
+    "order_events": (shop.order_events, ref.ORDER_EVENTS_SQL),
 }
 
 
