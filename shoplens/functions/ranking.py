@@ -20,6 +20,9 @@ _KEY = "_rank_key"
 
 # Sample rows taken per range when choosing boundaries.
 _SAMPLE_PER_RANGE = 64
+# Most ranges per ranking: the boundaries become a binary-search expression of this
+# many literals, which must stay small enough for generated code.
+MAX_RANGES = 1024
 
 
 def _range_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
@@ -54,6 +57,7 @@ def global_ranks(df: DataFrame, orders: dict[str, list[Column]], ranges: int | N
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = min(ranges, MAX_RANGES)
     keyed = df
     for out, order_by in orders.items():
         keyed = keyed.withColumn(f"_key_{out}",

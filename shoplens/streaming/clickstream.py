@@ -176,11 +176,16 @@ def _velocity_updater(threshold: int, window_seconds: int):
     return update
 
 
-def velocity_verdicts(events: DataFrame, threshold: int = 10, window_seconds: int = 60) -> DataFrame:
-    """Per cart add, its current velocity verdict, re-emitted when late events change it."""
+def velocity_verdicts(events: DataFrame, threshold: int = 10, window_seconds: int = 60,
+                      state_buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Per cart add, its current velocity verdict, re-emitted when late events change it.
+
+    ``state_buckets`` fixes how many state keys the pairs are hashed into (the
+    operator's parallelism); it must stay the same across restarts of one query.
+    """
     rows = events.select("customer_id", "session_id", "event_seq", "action_type",
                          F.unix_micros("event_time").alias("_us"), "event_time",
-                         F.pmod(F.xxhash64("customer_id", "session_id"), F.lit(STATE_BUCKETS))
+                         F.pmod(F.xxhash64("customer_id", "session_id"), F.lit(state_buckets))
                          .alias("_bucket"))
     judged = rows.groupBy("_bucket").applyInPandasWithState(
         _velocity_updater(threshold, window_seconds), VERDICT_SCHEMA, _STATE_SCHEMA,
@@ -190,10 +195,10 @@ def velocity_verdicts(events: DataFrame, threshold: int = 10, window_seconds: in
 
 
 def start_velocity(events: DataFrame, store_dir: str, checkpoint_root: str,
-                   threshold: int = 10, window_seconds: int = 60):
+                   threshold: int = 10, window_seconds: int = 60, state_buckets: int = STATE_BUCKETS):
     """Keep the per-add velocity verdicts current."""
     spark = events.sparkSession
-    return _start(velocity_verdicts(events, threshold, window_seconds), VERDICTS, store_dir,
+    return _start(velocity_verdicts(events, threshold, window_seconds, state_buckets), VERDICTS, store_dir,
                   checkpoint_root, _changelog_sink(spark, store_dir, VERDICTS), mode="append")
 
 
