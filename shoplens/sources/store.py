@@ -242,13 +242,18 @@ class ChangeLog:
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch")).alias("_row"))
         return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*names)
 
-    def compact(self, keys: list[str], schema: str) -> int | None:
-        """Write the latest rows up to the newest batch as a snapshot; returns that batch."""
+    def compact(self, keys: list[str], schema: str, min_batches: int = 1) -> int | None:
+        """Write the latest rows up to the newest batch as a snapshot; returns that batch.
+
+        Nothing is written unless at least ``min_batches`` batches follow the newest
+        snapshot.
+        """
         batches = self._batches()
         if not batches:
             return None
         upto = batches[-1]
-        if self._snapshot() == upto:
-            return upto
+        previous = self._snapshot()
+        if len([b for b in batches if previous is None or b > previous]) < min_batches:
+            return previous
         self.latest(keys, schema).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
         return upto

@@ -230,11 +230,16 @@ CHANGE_LOGS = {
 }
 
 
-def compact(spark: SparkSession, store_dir: str, tables: list[str]) -> None:
+# Batches a change log accumulates before it is folded into a new snapshot.
+COMPACT_AFTER = 10
+
+
+def compact(spark: SparkSession, store_dir: str, tables: list[str],
+            min_batches: int = COMPACT_AFTER) -> None:
     """Fold each change log into a snapshot so later reads skip the older batches."""
     for table in tables:
         keys, schema = CHANGE_LOGS[table]
-        ChangeLog(spark, store_dir, table).compact(keys, schema)
+        ChangeLog(spark, store_dir, table).compact(keys, schema, min_batches)
 
 
 # Reading the current state of the sinks ------------------------------------------

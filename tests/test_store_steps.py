@@ -134,3 +134,18 @@ def test_jobs_with_a_store_match_their_results(spark, feeds_small, scratch_dir):
     assert rows_of_spark(extended) == rows_of_spark(again) == rows_of_spark(pure)
     placed = shop.place_orders(spark, feeds_small, store_dir=store_dir)
     assert rows_of_spark(placed) == rows_of_spark(shop.place_orders(spark, feeds_small))
+
+
+def test_change_log_compaction(spark, scratch_dir):
+    from shoplens.sources.store import ChangeLog
+    log = ChangeLog(spark, scratch_dir, "t")
+    schema = "k string, v bigint"
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
+        log.write(spark.createDataFrame(rows, schema), batch)
+    assert log.compact(["k"], schema, min_batches=5) is None
+    assert log.compact(["k"], schema) == 2
+    log.write(spark.createDataFrame([("b", 4)], schema), 3)
+    log.write(spark.createDataFrame([("a", 5)], schema), 2)
+    got = {r["k"]: r["v"] for r in log.latest(["k"], schema).collect()}
+    # Batch 2 was folded into the snapshot before it was rewritten; batch 3 is newer.
+    assert got == {"a": 2, "b": 4, "c": 3}
