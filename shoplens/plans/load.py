@@ -10,6 +10,7 @@ the tables exactly as one uninterrupted run would.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,19 +63,32 @@ def load(spark: SparkSession, t: ShopTables, store: Store) -> DataFrame:
     from them. A rerun, or a run resumed after a stop, recomputes from the stored
     rows and adds nothing that is already there.
     """
-    store.append_new("users", t.users)
-    store.append_new("orders", t.orders)
-    store.append_new("order_items", t.sold)
+    # Independent tables are written by concurrent Spark jobs; the second group is
+    # built from tables the first group stored.
+    _in_parallel([
+        lambda: store.append_new("users", t.users),
+        lambda: store.append_new("orders", t.orders),
+        lambda: store.append_new("order_items", t.sold),
+        lambda: store.append_new("events", t.events),
+    ])
     remaining = orders.deduct_inventory(t.catalog, store.read("order_items"))
-    store.append_new("products", t.catalog.drop("stock_quantity").join(remaining, "product_id")
-                     .select(*t.catalog.columns))
-    store.append_new("events", t.events)
     events = store.read("events")
-    store.append_new("user_sessions", clickstream.bucket_sessions(events, t.seeded_sessions))
-    store.append_new("session_stats", clickstream.session_stats(events))
+    _in_parallel([
+        lambda: store.append_new("products", t.catalog.drop("stock_quantity")
+                                 .join(remaining, "product_id").select(*t.catalog.columns)),
+        lambda: store.append_new("user_sessions", clickstream.bucket_sessions(events, t.seeded_sessions)),
+        lambda: store.append_new("session_stats", clickstream.session_stats(events)),
+    ])
     return _report(spark, store, LOAD_TABLES)
 
 
+def _in_parallel(steps: list) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first error."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def ingest(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
            as_of: dt.datetime = AS_OF, fmt: str = "parquet") -> DataFrame:
     """Full load of ``feeds_dir`` into the store at ``store_dir`` (default: a new folder
