@@ -167,14 +167,17 @@ def refresh_analytics(spark: SparkSession, feeds_dir: str, store_dir: str | None
     ensure_checkpoint_dir(spark)
     t.__dict__["events"] = t.events.checkpoint()
     t.__dict__["allocation"] = t.allocation.checkpoint()
-    rows = []
-    for name, frame in snapshot_frames(t).items():
+    frames = snapshot_frames(t)
+
+    def refresh(name: str) -> None:
         table = f"snapshot_{name}"
-        if name == "session_stats" and frame.isEmpty() and store.exists(table):
-            rows.append((name, store.count(table)))
-            continue
-        store.overwrite(table, frame)
-        rows.append((name, store.count(table)))
+        if name == "session_stats" and frames[name].isEmpty() and store.exists(table):
+            return
+        store.overwrite(table, frames[name])
+
+    # The snapshots are independent: replace them with concurrent Spark jobs.
+    _in_parallel([lambda name=name: refresh(name) for name in frames])
+    rows = [(name, store.count(f"snapshot_{name}")) for name in frames]
     return spark.createDataFrame(rows, "snapshot string, rows_written bigint")
 
 
