@@ -95,56 +95,76 @@ def recurring_anchors(docs: DataFrame, window: int) -> np.ndarray:
     return out.ravel()
 
 
-def _windows(batches, window: int, recurring, out: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _runs(batches, window: int, recurring, out: pa.Schema) -> Iterator[pa.RecordBatch]:
     for ids, texts in text_slices(batches):
-        owners, starts, hashes = [], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        owners, starts, anchor, sizes, hashes = [], [], [], [], []
         for doc, words in zip(ids, map(bytes.split, texts)):
             if len(words) >= window:
                 words = word_hashes(words)
-                bit = mixed(anchors(words, window)[0]) >> np.uint64(64 - FILTER_BITS)
-                known = recurring.value[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1
-                at = np.flatnonzero(known)
-                owners += [doc] * len(at)
-                starts.append(at)
-                hashes.append(run_hashes(words, window)[at])
-        yield pa.record_batch([pa.array(owners, out.field(0).type), pa.array(np.concatenate(starts), pa.int32()),
-                               pa.array(np.concatenate(hashes).view(np.int64))], schema=out)
+                low, moved = anchors(words, window)
+                low = mixed(low)
+                bit = low >> np.uint64(64 - FILTER_BITS)
+                known = (recurring.value[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+                first = np.flatnonzero(moved)
+                kept = known[first]
+                owners += [doc] * int(kept.sum())
+                starts.append(first[kept])
+                anchor.append(low[first[kept]])
+                sizes.append(np.diff(first, append=len(low))[kept])
+                hashes.append(run_hashes(words, window)[known])
+        if owners:
+            offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+            runs = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(hashes).view(np.int64)))
+            yield pa.record_batch([pa.array(owners, out.field(0).type), pa.array(np.concatenate(starts), pa.int32()),
+                                   pa.array(np.concatenate(anchor).view(np.int64)), runs.cast(out.field(3).type)], schema=out)
 
 
 def repeated_windows(docs: DataFrame, window: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id and ``starts``: the word positions of a text's windows that start elsewhere too."""
+    """Id and ``factors``: runs of windows in a text that start elsewhere too.
+
+    A factor has the word position ``start`` of its first window and the number ``n`` of
+    windows. Neighbouring windows with the same anchor travel as one run. Where all runs of
+    an anchor are equal, as in plain copies, they are factors as they stand; only where they
+    differ are single windows looked up.
+    """
     if window < ANCHOR_WORDS:
         raise ValueError(f"window must be at least {ANCHOR_WORDS} words")
     picked = docs.select(id_col, text_col)
     recurring = docs.sparkSession.sparkContext.broadcast(recurring_anchors(picked, window))
-    schema = picked.select(id_col, F.lit(0).alias("start"), F.lit(0).cast("long").alias("hash")).schema
-    looked_up = picked.mapInArrow(partial(_windows, window=window, recurring=recurring, out=arrow_schema(schema)), schema)
-    looked_up = saved(looked_up)
-    repeated = looked_up.groupBy("hash").count().where("count > 1").select("hash")
-    return (looked_up.join(repeated, "hash", "left_semi")
-            .groupBy(id_col).agg(F.collect_list("start").alias("starts")))
-
-
-def parsed(text: Column, starts: Column, window: int) -> Column:
+    long = F.lit(0).cast("long")
+    schema = picked.select(id_col, F.lit(0).alias("start"), long.alias("anchor"), F.array(long).alias("hashes")).schema
+    runs = picked.mapInArrow(partial(_runs, window=window, recurring=recurring, out=arrow_schema(schema)), schema)
+    kinds = (runs.groupBy("anchor", F.xxhash64("hashes").alias("run")).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")).where("n > 1"))
+    runs = saved(runs.join(kinds.select("anchor", "kinds"), "anchor")
+                 .select(id_col, "start", F.size("hashes").alias("n"), F.when(F.col("kinds") > 1, F.col("hashes")).alias("hashes")))
+    single = runs.where("hashes is not null").select(id_col, "start", F.posexplode("hashes").alias("at", "hash"))
+    repeated = single.groupBy("hash").count().where("count > 1").select("hash")
+    found = (single.join(repeated, "hash", "left_semi").select(id_col, (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"))
+             .union(runs.where("hashes is null").select(id_col, "start", "n")))
+    return found.groupBy(id_col).agg(F.collect_list(F.struct("start", "n")).alias("factors"))
+
+
+def parsed(text: Column, factors: Column, window: int) -> Column:
     """``n_words``, ``n_removed`` and ``kept``, the words outside factors joined by one space."""
     @F.arrow_udf("n_words long, n_removed long, kept string")
-    def parse(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def parse(texts: pa.Array, factors: pa.Array) -> pa.Array:
         out = []
-        for text, at in zip(texts.cast("binary"), starts):
+        for text, found in zip(texts.cast("binary"), factors):
             words = (text.as_py() or b"").split()
             size = len(words)
-            if at.is_valid:
-                edges = np.zeros(len(words) + 1, np.int32)
-                first = np.unique(at.values.to_numpy())
-                edges[first] += 1
-                edges[first + window] -= 1
+            if found.is_valid:
+                first, n = (found.values.field(i).to_numpy() for i in (0, 1))
+                edges = np.zeros(size + 1, np.int64)
+                np.add.at(edges, first, 1)
+                np.add.at(edges, first + n - 1 + window, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
             out.append((size, size - len(words), b" ".join(words).decode()))
         sizes, removed, kept = zip(*out) if out else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                                            pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
-    return parse(text, starts)
+    return parse(text, factors)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,8 +174,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     repeated window goes, the first included. Null texts have no words; ids must identify
     texts, and texts without an id are kept whole.
     """
-    starts = repeated_windows(docs, window, id_col, text_col)
-    found = starts.select(F.col(id_col).alias("_repeats_id"), F.col("starts").alias("_repeats"))
+    factors = repeated_windows(docs, window, id_col, text_col)
+    found = factors.select(F.col(id_col).alias("_repeats_id"), F.col("factors").alias("_repeats"))
     return (docs.join(found, docs[id_col] == found["_repeats_id"], "left")
             .withColumn("parsed", parsed(F.col(text_col), F.col("_repeats"), window))
             .drop("_repeats_id", "_repeats"))
