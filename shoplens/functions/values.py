@@ -17,7 +17,7 @@ MONEY = T.DecimalType(18, 2)
 
 # Order export time text: date, ' ' or 'T', time, then an optional '.' with 1 to 6
 # fractional digits.
-ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
+ORDER_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
 
 
 def money(col: Column) -> Column:

@@ -25,12 +25,12 @@ MIN_USERNAME = 3
 _PENDING, _ACCEPTED, _REFUSED = "pending", "accepted", "refused"
 
 
-def _greedy_accept(eligible: DataFrame, max_rounds: int) -> DataFrame:
+def _greedy_accept(eligible: DataFrame) -> DataFrame:
     """Accepted signup ids among requests that pass every check but conflicts."""
     ensure_checkpoint_dir(eligible.sparkSession)
     state = eligible.select("signup_id", "username", "email", "_ord",
                             F.lit(_PENDING).alias("_st")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # the earliest pending request settles in every round
         if state.where(F.col("_st") == _PENDING).isEmpty():
             return state.where(F.col("_st") == _ACCEPTED).select("signup_id")
         live = state.where(F.col("_st") != _REFUSED)
@@ -48,10 +48,9 @@ def _greedy_accept(eligible: DataFrame, max_rounds: int) -> DataFrame:
              .when(taken, F.lit(_REFUSED))
              .when(leads, F.lit(_ACCEPTED))
              .otherwise(F.lit(_PENDING)).alias("_st")).checkpoint()
-    raise RuntimeError(f"account screening did not settle within {max_rounds} rounds")
 
 
-def validate_accounts(signups: DataFrame, users: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def validate_accounts(signups: DataFrame, users: DataFrame) -> DataFrame:
     """Screen sign-up requests in (submitted_at, signup_id) order; first failure wins.
 
     Checks: username shorter than 3 code points; email without '@' or without '.'
@@ -69,7 +68,7 @@ def validate_accounts(signups: DataFrame, users: DataFrame, max_rounds: int = 10
     req = req.withColumn("_static", static)
     candidates = req.where(F.col("_static").isNull())
     eligible = candidates.where(F.col("_user_mail").isNull())
-    accepted = _greedy_accept(eligible, max_rounds).withColumn("_ok", F.lit(True))
+    accepted = _greedy_accept(eligible).withColumn("_ok", F.lit(True))
     winners = candidates.join(accepted, "signup_id").select(
         F.col("username").alias("_wu"), F.col("email").alias("_we"), F.col("_ord").alias("_word"))
     by_name = winners.groupBy(F.col("_wu").alias("username")).agg(F.min("_word").alias("_name_ord"))

@@ -23,7 +23,6 @@ running sum, so it is computed in three distributed steps:
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,14 +59,8 @@ def _line_order() -> list:
     return [F.col("_date_us").asc_nulls_last(), F.col("order_id").asc(), F.col("item_id").asc()]
 
 
-def allocate_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Accept or skip every order line against the products' stock, in order sequence.
-
-    ``items``: item_id, order_id, product_id, quantity. ``orders``: order_id,
-    order_date. ``products``: product_id, stock_quantity (the starting stock).
-    Returns item_id, order_id, product_id, quantity, accepted and stock_after (the
-    product's remaining stock once the line is visited; null for unknown products).
-    """
+def _decide_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All lines with their product's stock and order time, and the ids of the accepted ones."""
     ensure_checkpoint_dir(items.sparkSession)
     # The joined lines feed both the fold and the running sums: write them once.
     lines = (items.select("item_id", "order_id", "product_id", "quantity")
@@ -99,7 +92,28 @@ def allocate_lines(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     # At most ``stock`` accepted lines per product: a small table, written once.
     accepted_ids = (folded.where("_accepted").select("item_id").unionByName(fits)
                     .withColumn("accepted", F.lit(True)).checkpoint())
+    return lines, accepted_ids
+
+
+def sold_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines that ``allocate_lines`` accepts: the stored order items.
+
+    Remaining stock after each line isn't needed here, so no running sums are computed.
+    """
+    lines, accepted_ids = _decide_lines(items, orders, products)
+    return (lines.join(accepted_ids, "item_id", "left_semi")
+            .select("item_id", "order_id", "product_id", "quantity"))
+
+
+def allocate_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Accept or skip every order line against the products' stock, in order sequence.
 
+    ``items``: item_id, order_id, product_id, quantity. ``orders``: order_id,
+    order_date. ``products``: product_id, stock_quantity (the starting stock).
+    Returns item_id, order_id, product_id, quantity, accepted and stock_after (the
+    product's remaining stock once the line is visited; null for unknown products).
+    """
+    lines, accepted_ids = _decide_lines(items, orders, products)
     marked = (lines.join(accepted_ids, "item_id", "left")
               .withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
               .withColumn("_taken", F.when(F.col("accepted"), F.col("quantity")).otherwise(0)))
@@ -112,58 +126,16 @@ def allocate_lines(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     return with_stock.select(*cols).unionByName(unknown.select(*cols))
 
 
-def sold_lines(allocation: DataFrame) -> DataFrame:
-    """The accepted lines of an allocation: the stored order items."""
-    return allocation.where("accepted").select("item_id", "order_id", "product_id", "quantity")
-
-
-def stock_after_allocation(products: DataFrame, allocation: DataFrame) -> DataFrame:
+def stock_after_allocation(products: DataFrame, sold: DataFrame) -> DataFrame:
     """Products with their starting stock minus the accepted quantities."""
-    taken = sold_lines(allocation).groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
+    taken = sold.groupBy("product_id").agg(F.sum("quantity").alias("_taken"))
     return (products.join(taken, "product_id", "left")
             .withColumn("stock_quantity",
                         (F.col("stock_quantity") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int"))
             .drop("_taken"))
 
 
-_REPLAY_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("_ok", T.BooleanType()),
-])
-
-
-def _replay_orders(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Admit pending orders one by one; each line starts from the stock left by the
-    orders accepted earlier in the rounds (``_taken_before``)."""
-    pdf = pdf.sort_values(["_day", "_date_us", "order_id"], kind="mergesort")
-    order_ids = pdf["order_id"].to_numpy()
-    products = pdf["product_id"].to_numpy()
-    free = (pdf["_stock"].to_numpy(np.int64) - pdf["_taken_before"].to_numpy(np.int64))
-    qty = pdf["_q"].to_numpy(np.int64)
-    starts = np.flatnonzero(np.r_[True, order_ids[1:] != order_ids[:-1]])
-    ends = np.r_[starts[1:], len(order_ids)]
-    taken: dict = {}
-    oks = np.zeros(len(starts), dtype=bool)
-    for k in range(len(starts)):
-        lo, hi = starts[k], ends[k]
-        ok = True
-        for i in range(lo, hi):
-            if free[i] - taken.get(products[i], 0) < qty[i]:
-                ok = False
-                break
-        if ok:
-            for i in range(lo, hi):
-                taken[products[i]] = taken.get(products[i], 0) + qty[i]
-        oks[k] = ok
-    return pd.DataFrame({"order_id": order_ids[starts], "_ok": oks})
-
-
-# Largest undecided remainder (order-product lines) settled by one ordered replay.
-LOCAL_REPLAY_LIMIT = 200_000
-
-
-def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
-                 max_rounds: int = 10_000, local_limit: int = LOCAL_REPLAY_LIMIT) -> DataFrame:
+def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Batch order admission: orders compete for stock in sequence, all or nothing.
 
     Orders are visited by order_date (null last), then order_id. An order that fails
@@ -178,10 +150,7 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
     line fails even with the earlier accepted orders alone. The earliest pending order
     always settles, so the rounds end with the sequential answer. Running totals per
     product use the two-level (product, day) prefix sum, and each round is
-    checkpointed. Once at most ``local_limit`` undecided lines remain, they are
-    replayed in order in a single task, each line starting from the stock that the
-    orders accepted so far leave before it; the bound keeps that task small.
-    Exceeding ``max_rounds`` raises instead of returning a partial result.
+    checkpointed.
     """
     from shoplens.operators.orders import price_orders, validate_orders
 
@@ -203,35 +172,19 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
     order_key = [F.col("_date_us").asc_nulls_last(), F.col("order_id").asc()]
 
     status = contested.select("order_id").distinct().withColumn("_st", F.lit("pending")).checkpoint()
-    if contested.count() <= local_limit:
-        # Nothing is accepted yet on the oversold products: replay them all in order.
-        replayed = (contested.select("order_id", "product_id", "_q", "_stock", "_day", "_date_us",
-                                     F.lit(0).cast("bigint").alias("_taken_before"))
-                    .groupBy(F.lit(0).alias("_all")).applyInPandas(_replay_orders, _REPLAY_SCHEMA))
-        status = replayed.select("order_id", F.when(F.col("_ok"), F.lit("accepted"))
-                                 .otherwise(F.lit("rejected")).alias("_st")).checkpoint()
-    for _ in range(max_rounds):
+    before = None
+    while True:
         lines = (contested.join(status, "order_id")
                  .withColumn("_live_q", F.when(F.col("_st") != "rejected", F.col("_q")).otherwise(0))
                  .withColumn("_acc_q", F.when(F.col("_st") == "accepted", F.col("_q")).otherwise(0)))
         sums = running_sums(lines, "product_id", "_day", order_key, ["_live_q", "_acc_q"])
         pending = sums.where(F.col("_st") == "pending")
-        remaining = pending.count()
+        remaining = status.where(F.col("_st") == "pending").count()
         if remaining == 0:
             break
-        if remaining <= local_limit:
-            # A bounded remainder: replay it in order in one task, starting from the
-            # stock the already accepted orders leave before each line.
-            replayed = (pending.select("order_id", "product_id", "_q", "_stock", "_day", "_date_us",
-                                       F.col("_acc_q_through").alias("_taken_before"))
-                        .groupBy(F.lit(0).alias("_all"))
-                        .applyInPandas(_replay_orders, _REPLAY_SCHEMA))
-            status = (status.join(replayed, "order_id", "left")
-                      .select("order_id", F.when(F.col("_st") != "pending", F.col("_st"))
-                              .when(F.col("_ok"), F.lit("accepted"))
-                              .otherwise(F.lit("rejected")).alias("_st"))
-                      .checkpoint())
-            break
+        if remaining == before:
+            raise RuntimeError(f"order admission stopped with {remaining} orders pending")
+        before = remaining
         per_order = pending.groupBy("order_id").agg(
             F.bool_and(F.col("_live_q_through") <= F.col("_stock")).alias("_fits"),
             F.bool_or(F.col("_acc_q_through") + F.col("_q") > F.col("_stock")).alias("_fails"))
@@ -242,8 +195,6 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame,
                            .when(F.col("_fails"), F.lit("rejected"))
                            .otherwise(F.lit("pending")).alias("_st"))
                   .checkpoint())
-    else:
-        raise RuntimeError(f"order admission did not settle within {max_rounds} rounds")
 
     refused = status.where(F.col("_st") == "rejected").select("order_id", F.lit(True).alias("_refused"))
     judged = (orders.select("order_id", "customer_id").join(verdict, "order_id")

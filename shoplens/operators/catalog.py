@@ -34,13 +34,18 @@ def normalize_products(product_feed: DataFrame, stock: int = DEFAULT_STOCK) -> D
     )
 
 
+def _lower(text: F.Column) -> F.Column:
+    """Lower case character by character, whatever stands around a character."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))  # capital sigma, dotted capital I
+
+
 def _contains_pattern(value: str) -> F.Column:
     """LIKE pattern for "contains value, ignoring case" where % and _ stay wildcards.
 
     Backslash is LIKE's escape character, so a literal backslash is doubled.
     """
     escaped = value.replace("\\", "\\\\")
-    return F.concat(F.lit("%"), F.lower(F.lit(escaped)), F.lit("%"))
+    return F.concat(F.lit("%"), _lower(F.lit(escaped)), F.lit("%"))
 
 
 def search_products(products: DataFrame, category: str | None = None,
@@ -51,11 +56,11 @@ def search_products(products: DataFrame, category: str | None = None,
     """
     out = products
     if category:
-        out = out.where(F.like(F.lower(F.col("category")), _contains_pattern(category)))
+        out = out.where(F.like(_lower(F.col("category")), _contains_pattern(category)))
     if search:
         pattern = _contains_pattern(search)
-        out = out.where(F.like(F.lower(F.col("product_id")), pattern)
-                        | F.like(F.lower(F.col("name")), pattern))
+        out = out.where(F.like(_lower(F.col("product_id")), pattern)
+                        | F.like(_lower(F.col("name")), pattern))
     return out
 
 

@@ -27,7 +27,8 @@ def order_created_facts(outbox: DataFrame, dedupe: bool = True) -> DataFrame:
     are dropped. A missing amount counts 0; amounts round half up to cents.
     """
     events = outbox.distinct() if dedupe else outbox
-    parsed = (events.where(F.col("event_type") == "order_created")
+    one_object = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*\z")  # the parser would accept text after it
+    parsed = (events.where((F.col("event_type") == "order_created") & one_object)
               .select("event_id", "created_at",
                       F.from_json("payload", ORDER_CREATED_PAYLOAD, {"mode": "PERMISSIVE"}).alias("p")))
     return parsed.where(F.col("p.customer_id").isNotNull()).select(

@@ -166,7 +166,7 @@ def refresh_analytics(spark: SparkSession, feeds_dir: str, store_dir: str | None
     t = ShopTables(spark, feeds_dir, as_of)
     ensure_checkpoint_dir(spark)
     t.__dict__["events"] = t.events.checkpoint()
-    t.__dict__["allocation"] = t.allocation.checkpoint()
+    t.__dict__["sold"] = t.sold.checkpoint()
     frames = snapshot_frames(t)
 
     def refresh(name: str) -> None:

@@ -59,12 +59,12 @@ class ShopTables:
     @cached_property
     def sold(self) -> DataFrame:
         """The accepted lines of the load-time allocation (stored order items)."""
-        return allocation.sold_lines(self.allocation)
+        return allocation.sold_lines(self.order_items, self.orders, self.catalog)
 
     @cached_property
     def products(self) -> DataFrame:
         """The catalogue after the load's allocation took its stock."""
-        return allocation.stock_after_allocation(self.catalog, self.allocation)
+        return allocation.stock_after_allocation(self.catalog, self.sold)
 
     # Clickstream -------------------------------------------------------------
     @cached_property

@@ -100,12 +100,11 @@ def _judge(codes: np.ndarray, us: np.ndarray, seq: np.ndarray, purchase: np.ndar
     idx = np.flatnonzero(add & touched)
     if not len(idx):
         return idx, idx, idx
-    # Pair-relative times keep one sorted key across pairs without overflow.
-    first_of = np.r_[0, np.flatnonzero(codes[1:] != codes[:-1]) + 1]
-    base = np.repeat(us[first_of], np.diff(np.r_[first_of, len(us)]))
-    rel = us - base
-    span = int(rel.max()) + w_us + 1
-    key = codes.astype(np.int64) * span + rel
+    # One ascending time line for all pairs: gaps longer than a window, and those between
+    # pairs, shrink to just over a window, so it grows with the rows and not with the dates.
+    gaps = np.minimum(np.diff(us), w_us + 1)
+    gaps[codes[1:] != codes[:-1]] = w_us + 1
+    key = np.r_[0, np.cumsum(gaps)]
     starts = np.searchsorted(key, key[idx] - w_us, side="left")
     counts = idx - starts + 1
     prefix = np.r_[0, np.cumsum(purchase)]

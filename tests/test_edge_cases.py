@@ -2,10 +2,14 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from shoplens.functions import values
 from shoplens.operators import (allocation, catalog, changes, clickstream, customers, fraud,
                                 orders, sales)
+from shoplens.sources.feeds import FEED_SCHEMAS
+from shoplens.streaming.clickstream import _judge
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 EVENTS = "event_seq long, customer_id string, session_id string, action_type string, " \
@@ -111,10 +115,8 @@ def test_admission_is_all_or_nothing(spark):
     prods = spark.createDataFrame([("A", 1, 1.0), ("B", 1, 1.0)],
                                   "product_id string, stock_quantity int, unit_price double") \
         .withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)"))
-    for limit in (0, 100):
-        got = {r["order_id"]: r["accepted"] for r in
-               allocation.place_orders(ords, items, prods, local_limit=limit).collect()}
-        assert got == {"o1": True, "o2": False, "o3": True}
+    got = {r["order_id"]: r["accepted"] for r in allocation.place_orders(ords, items, prods).collect()}
+    assert got == {"o1": True, "o2": False, "o3": True}
 
 
 def test_validation_sums_repeated_lines(spark):
@@ -225,3 +227,27 @@ def test_search_treats_percent_and_underscore_as_wildcards(spark):
     assert {r["product_id"] for r in catalog.search_products(prods, None, "s_art").collect()} == {"1", "2"}
     assert {r["product_id"] for r in catalog.search_products(prods, "ELEC", "%watch").collect()} == {"2"}
     assert {r["product_id"] for r in catalog.search_products(prods, None, "k\\s").collect()} == {"3"}
+
+
+def test_order_times_and_payloads_with_text_after_them_are_rejected(spark):
+    """Made-up rows: each holds a valid value followed by something else."""
+    times = spark.createDataFrame([("2025-01-01 00:00:00",), ("2025-01-01 00:00:00\n",)], "t string")
+    assert [r[0] is None for r in times.select(values.parse_utc_time(F.col("t"))).collect()] == [False, True]
+    event = '{"order_id":"1","customer_id":"7","total_amount":1.0,"status":"pending"}'
+    outbox = spark.createDataFrame([(i, "1", "order_created", p, at(0), False) for i, p in enumerate([event, event + " junk"])],
+                                   FEED_SCHEMAS["outbox_feed"])
+    assert [r["total_orders"] for r in changes.customer_order_summary(outbox).collect()] == [1]
+
+
+def test_search_lowers_each_character_on_its_own(spark):
+    products = spark.createDataFrame([("1", "ΟΔΟΣΑ", "c")], "product_id string, name string, category string")
+    assert catalog.search_products(products, search="ΟΔΟΣ").count() == 1
+
+
+def test_velocity_windows_with_many_sessions_and_one_very_long_one():
+    sessions, w = 250_000, 60_000_000
+    codes = np.r_[np.arange(sessions), np.full(12, sessions)]
+    us = np.r_[np.full(sessions, 1_700_000_000_000_000), 1_700_000_000_000_000 + np.arange(12) * 4_000_000_000_000]
+    yes = np.ones(len(us), bool)
+    _, counts, _ = _judge(codes, us, np.arange(len(us)), ~yes, yes, yes, w)
+    assert set(counts.tolist()) == {1}

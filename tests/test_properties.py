@@ -103,8 +103,8 @@ order_rows = st.lists(st.tuples(st.integers(0, 4), st.lists(st.tuples(st.sampled
 
 
 @SLOW
-@given(order_rows, st.integers(1, 4), st.sampled_from([0, 3, 1000]))
-def test_admission_equals_brute_force(spark, rows, stock, local_limit):
+@given(order_rows, st.integers(1, 4))
+def test_admission_equals_brute_force(spark, rows, stock):
     from pyspark.sql import functions as F
     items = [(i * 10 + j, f"o{i:02d}", pid, q) for i, (_, lines) in enumerate(rows)
              for j, (pid, q) in enumerate(lines)]
@@ -116,7 +116,7 @@ def test_admission_equals_brute_force(spark, rows, stock, local_limit):
                                      "product_id string, stock_quantity int, unit_price double") \
         .withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)"))
     got = {r["order_id"]: r["accepted"] for r in
-           allocation.place_orders(orders_df, items_df, products, local_limit=local_limit).collect()}
+           allocation.place_orders(orders_df, items_df, products).collect()}
     left = {"a": stock, "b": stock}
     want = {}
     for i in sorted(range(len(rows)), key=lambda i: (rows[i][0], i)):
