@@ -36,8 +36,8 @@ SHINGLE_SEED = 42
 
 def fingerprint_values(texts: list[bytes], shingle_words: int) -> np.ndarray:
     """The 64-bit fingerprint of each text; a text without words has fingerprint 0."""
-    hashes, counts = [], []
-    for text in texts:
+    majority = np.zeros((len(texts), BITS), bool)
+    for i, text in enumerate(texts):
         words = text.lower().split()
         if len(words) > shingle_words:
             line = b" ".join(words)
@@ -46,18 +46,9 @@ def fingerprint_values(texts: list[bytes], shingle_words: int) -> np.ndarray:
             found = [xxh64_intdigest(line[a:b - 1], SHINGLE_SEED) for a, b in zip(starts, ends[shingle_words - 1:].tolist())]
         else:
             found = [xxh64_intdigest(b" ".join(words), SHINGLE_SEED)] if words else []
-        hashes += found
-        counts.append(len(found))
-    counts = np.array(counts)
-    out = np.zeros(len(texts), "<u8")
-    if hashes:
-        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        filled = counts > 0
-        starts = (np.cumsum(counts) - counts)[filled]
-        set_bits = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
-        majority = 2 * set_bits > counts[filled, None]
-        out[filled] = np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
-    return out
+        bits = np.unpackbits(np.array(found, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        majority[i] = 2 * bits.sum(axis=0, dtype=np.int64) > len(found)
+    return np.packbits(majority, axis=1, bitorder="little").view("<u8").ravel()
 
 
 def _fingerprints(batches, shingle_words: int, out: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -141,8 +141,8 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, id_col: str =
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
-    @F.pandas_udf("double")
-    def score(texts):
-        return texts.map(lambda t: model.score((t or "").encode()))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(text.as_py() or b"") for text in texts.cast("binary")], pa.float64())
 
     return docs.where(score(text_col) < threshold)
