@@ -75,7 +75,10 @@ class Transducer:
                 self.text_of[i] = piece.replace(SPACE, " ").encode()
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that go on after a space are not supported")
-        self.longest = max(map(len, self.ids))
+        # The longest piece that begins with these two characters.
+        self.longest = {}
+        for piece in sorted(self.ids, key=len):
+            self.longest[piece[:2]] = len(piece)
         self.joined = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.borders = Remembered(self._border_cost)
         self.runs = Remembered(self._shortest_path)
@@ -99,21 +102,25 @@ class Transducer:
 
     def _shortest_path(self, run: str) -> bytes:
         """The ids on the cheapest path that reads ``run``, as 32-bit little-endian bytes."""
-        # For each position, the last piece of the cheapest path that ends there.
-        last: list[str | None] = [None] * (len(run) + 1)
-        for stop in range(1, len(run) + 1):
-            for start in range(max(0, stop - self.longest), stop):
-                piece = run[start:stop]
-                if (piece in self.ids or len(piece) == 1) and (
-                        not start or last[start] and not self.borders[last[start], piece]):
-                    last[stop] = piece
+        # Free arcs are followed depth first, longest piece first. Only one free path leads to a
+        # position, so a position without a way on is never tried twice.
+        path, at, limit, dead = [], 0, len(run), set()
+        while at < len(run):
+            longest = self.longest.get(run[at:at + 2], 1)
+            for stop in range(min(at + longest, limit), at, -1):
+                piece = run[at:stop]
+                if (piece in self.ids or len(piece) == 1) and stop not in dead and (
+                        not path or not self.borders[path[-1], piece]):
+                    path.append(piece)
+                    at, limit = stop, len(run)
                     break
-        ids, stop = [], len(run)
-        while stop:
-            piece = last[stop]
-            own = [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-            ids[:0] = own
-            stop -= len(piece)
+            else:
+                dead.add(at)
+                limit = at - 1
+                at -= len(path.pop())
+        ids = []
+        for piece in path:
+            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
         return np.array(ids, "<i4").tobytes()
 
     def _word(self, word: str) -> bytes:
