@@ -31,7 +31,7 @@ from shoplens.llm.tokens import arrow_schema
 
 SPACE = "▁"
 # Runs and piece borders that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def model_file(name: str, folder: str | None = None) -> str:
@@ -124,6 +124,8 @@ class Transducer:
         return np.array(ids, "<i4").tobytes()
 
     def _word(self, word: str) -> bytes:
+        """The ids of a word, given without the space marker before it."""
+        word = SPACE + word
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
         return b"".join(self.runs[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)]))
 
@@ -131,8 +133,11 @@ class Transducer:
         """The ids of ``text``; an empty text has none."""
         if not text:
             return np.empty(0, "<i4")
-        normal = SPACE + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, self.split.findall(normal))), "<i4")
+        if text[0] == " " or "  " in text or SPACE in text:  # pieces may hold several markers
+            words = [word[1:] for word in self.split.findall(SPACE + text.replace(" ", SPACE))]
+        else:
+            words = text.split(" ")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4")
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space put before it."""
@@ -168,6 +173,6 @@ def decode(encoded: DataFrame, model: str, pieces_col: str = "pieces") -> DataFr
     @F.arrow_udf("string")
     def text_of(pieces: pa.Array) -> pa.Array:
         compiled = transducer(model)
-        return pa.array([None if ids is None else compiled.decode(ids) for ids in pieces.to_pylist()], pa.string())
+        return pa.array([compiled.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in pieces], pa.string())
 
     return encoded.withColumn("decoded", text_of(pieces_col))
