@@ -87,14 +87,15 @@ class Transducer:
 
     def _merged(self, text: str) -> list[str]:
         """The pieces that the model's merges make of ``text``, best score first."""
-        parts = list(text)
-        while True:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores, default=-np.inf)
-            if best == -np.inf:
-                return parts
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -np.inf:
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            for i in range(max(0, at - 1), min(at + 1, len(scores))):
+                scores[i] = score(parts[i] + parts[i + 1], -np.inf)
+        return parts
 
     def _border_cost(self, pair: tuple[str, str]) -> float:
         """0 if the model leaves these neighbours side by side, else infinity."""
@@ -127,6 +128,8 @@ class Transducer:
         """The ids of a word, given without the space marker before it."""
         word = SPACE + word
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
+        if not cuts:
+            return self.runs[word]
         return b"".join(self.runs[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)]))
 
     def encode(self, text: str) -> np.ndarray:
