@@ -117,7 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.getActiveSession()
     if spark is None:
         conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
-        spark = build_session(args.master or "local[*]", f"shoplens-{args.job}", conf=conf)
+        spark = build_session(args.master, f"shoplens-{args.job}", conf=conf)
     result = JOBS[args.job](spark, args.feeds_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

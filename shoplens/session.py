@@ -26,17 +26,28 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "shoplens",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "shoplens",
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    Without ``master`` the one given to ``spark-submit`` is used, or else this machine.
+    ``shuffle_partitions`` defaults to the cluster's own setting, and to 8 on one machine.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    context = spark.sparkContext
+    if context.master.startswith("local") and not (
+            "spark.sql.shuffle.partitions" in settings or context.getConf().contains("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    context.setLogLevel("ERROR")
     return spark
 
 
