@@ -292,6 +292,17 @@ def test_sentencepiece_matches_the_library_and_decodes(documents):
         assert found[i]["decoded"] == (text or "")
 
 
+@pytest.mark.parametrize("text", ["", " ", "  ", " a", "a ", "a  b ", "one two", "a\n\n b\tc", "=" * 40, "aaaaaaaaaaaaaaaaaaaaa",
+                                  "日本語 テスト", "😀 é", "▁x ▁ y", "▁▁ ▁", "thanedrere onndster,"])
+def test_transducer_reads_spaces_and_new_words_like_the_library(text):
+    library = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    compiled = sentencepiece_fst.transducer(sentencepiece_fst.model_file("piece_bpe_32k.model"))
+    ids = compiled.encode(text).tolist()
+    assert ids == library.encode(text)
+    assert compiled.decode(ids) == text.replace(sentencepiece_fst.SPACE, " ")
+
+
 def kneser_ney(training, texts):
     """The model's probabilities, pair by pair."""
     def pairs(text):
