@@ -90,6 +90,7 @@ JOBS = {
     "stream_alerts": live.stream_alerts,
     "live_clickstream": live.live_clickstream,
     "stream_customer_summary": live.stream_customer_summary,
+    "stream_audit_log": live.stream_audit_log,
 }
 
 

@@ -20,13 +20,13 @@ ORDER_CREATED_PAYLOAD = T.StructType([
 SUMMARY_COLUMNS = ["customer_id", "total_orders", "total_spent", "last_order_date", "last_updated"]
 
 
-def order_created_facts(outbox: DataFrame, dedupe: bool = True) -> DataFrame:
+def order_created_facts(outbox: DataFrame) -> DataFrame:
     """Usable order_created events as (event_id, customer_id, amount, order_date, created_at).
 
     Other event types, null or malformed payloads and payloads without a customer
     are dropped. A missing amount counts 0; amounts round half up to cents.
     """
-    events = outbox.distinct() if dedupe else outbox
+    events = outbox.distinct()
     one_object = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*\z")  # the parser would accept text after it
     parsed = (events.where((F.col("event_type") == "order_created") & one_object)
               .select("event_id", "created_at",
@@ -58,6 +58,15 @@ def customer_order_summary(outbox: DataFrame) -> DataFrame:
     return fold_summary(order_created_facts(outbox)).select(*SUMMARY_COLUMNS)
 
 
+def add_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One summary per customer over two sets of events that have none in common."""
+    return old.unionByName(new).groupBy("customer_id").agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_spent").cast(MONEY).alias("total_spent"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.max("last_updated").alias("last_updated"))
+
+
 def claim_outbox(outbox: DataFrame, batch_size: int = 50) -> DataFrame:
     """The oldest unprocessed events (by created_at, event_id), whatever their type."""
     pending = outbox.where(~F.col("processed")).distinct()

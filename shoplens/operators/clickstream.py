@@ -168,13 +168,15 @@ def extend_session_buckets(stored: DataFrame, new_events: DataFrame,
     if applied is not None:
         new_events = new_events.join(applied.select("event_seq"), "event_seq", "left_anti")
     fresh = _nest(new_events).select(
-        "customer_id", "session_id", F.col("events").alias("_new"),
+        F.col("customer_id").alias("_customer"), F.col("session_id").alias("_session"), F.col("events").alias("_new"),
         F.col("event_count").alias("_new_count"), F.col("start_time").alias("_new_start"),
         F.col("end_time").alias("_new_end"))
-    merged = stored.join(fresh, ["customer_id", "session_id"], "full_outer")
+    merged = stored.join(fresh, F.col("customer_id").eqNullSafe(F.col("_customer"))
+                         & F.col("session_id").eqNullSafe(F.col("_session")), "full_outer")
     empty = F.array().cast(EVENTS_ARRAY)
     return merged.select(
-        "customer_id", "session_id",
+        F.coalesce("customer_id", "_customer").alias("customer_id"),
+        F.coalesce("session_id", "_session").alias("session_id"),
         F.concat(F.coalesce("events", empty), F.coalesce("_new", empty)).alias("events"),
         (F.coalesce("event_count", F.lit(0)) + F.coalesce("_new_count", F.lit(0)))
         .cast("bigint").alias("event_count"),

@@ -69,10 +69,11 @@ def extend_session_buckets(spark: SparkSession, feeds_dir: str,
     stored = clickstream.bucket_sessions(old, t.seeded_sessions)
     if store_dir:
         store = Store(spark, store_dir)
-        if not store.exists("user_sessions"):
-            store.overwrite("user_sessions", stored)
-            store.append("bucket_events", old.select("event_seq"))
-        maintain.extend_stored_buckets(store, new)
+        with store.step():
+            if not store.exists("user_sessions"):
+                store.overwrite("user_sessions", stored)
+                store.append_new("events", old)
+            maintain.extend_stored_buckets(store, new)
         return store.read("user_sessions")
     return clickstream.extend_session_buckets(stored, new, applied=old.select("event_seq"))
 

@@ -670,6 +670,7 @@ UNION ALL SELECT 'session_stats', (SELECT count(DISTINCT session_id) FROM live_e
 UNION ALL SELECT 'alerts', (SELECT count(*) FROM velocity_hits)"""
 
 STREAM_CUSTOMER_SUMMARY_SQL = CUSTOMER_ORDER_SUMMARY_SQL
+STREAM_AUDIT_LOG_SQL = AUDIT_ORDER_CHANGES_SQL.replace("FROM order_updates", "FROM live_order_updates")
 
 # Batch admission replayed order by order: the stock of every product is carried
 # as a list through a recursive walk over the valid orders in sequence.

@@ -1,93 +1,87 @@
 """Streaming jobs run over a feed folder until every file present has been consumed.
 
-Each job is a function of ``(spark, feeds_dir)``: it starts the streaming queries
-with an ``availableNow`` trigger, writes its sinks and checkpoints to ``store_dir``
-(default: a new folder in the cluster's checkpoint folder), waits for them to
-finish and returns the resulting table. Started again with the same ``store_dir``
-it resumes from its checkpoints and picks up only new files.
+Each job is a function of ``(spark, feeds_dir)``: it brings the store at ``store_dir``
+(default: a new folder in the cluster's checkpoint folder) up to date and returns the
+resulting table. Started again with the same ``store_dir`` it picks up only new files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import clickstream
+from shoplens.plans.tables import ShopTables
 from shoplens.session import shared_folder
-from shoplens.streaming import changes as live_changes
-from shoplens.streaming import clickstream as live
+from shoplens.sources.store import Store
+from shoplens.streaming import jobs
 
+# Cart adds after at least 10 events of their session within 60 seconds are suspicious.
+RULE = (10, 60)
 
-def _dirs(spark: SparkSession, store_dir: str | None) -> tuple[str, str]:
-    root = store_dir or shared_folder(spark, "live-store")
-    return root, f"{root.rstrip('/')}/_checkpoints"
+
+def _store(spark: SparkSession, store_dir: str | None) -> Store:
+    return Store(spark, store_dir or shared_folder(spark, "live-store"))
 
 
 def stream_session_buckets(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Session buckets kept current from the live click stream."""
-    root, ckpt = _dirs(spark, store_dir)
-    events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
-    live.await_all([live.start_session_buckets(events, root, ckpt)])
-    live.compact(spark, root, ["user_sessions"])
-    return live.current_buckets(spark, root)
+    store = _store(spark, store_dir)
+    jobs.finish(jobs.start_tracking(store, feeds_dir, max_files_per_trigger))
+    return store.read("user_sessions").select(*clickstream.BUCKET_COLUMNS)
 
 
 def stream_session_stats(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-session statistics kept current from the live click stream."""
-    root, ckpt = _dirs(spark, store_dir)
-    events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
-    live.await_all([live.start_session_stats(events, root, ckpt)])
-    live.compact(spark, root, ["session_stats"])
-    return live.current_stats(spark, root)
+    store = _store(spark, store_dir)
+    jobs.finish(jobs.start_tracking(store, feeds_dir, max_files_per_trigger))
+    return store.read("session_stats")
 
 
 def stream_velocity_hits(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, threshold: int = 10,
-                         window_seconds: int = 60) -> DataFrame:
+                         max_files_per_trigger: int | None = None, threshold: int = RULE[0],
+                         window_seconds: int = RULE[1]) -> DataFrame:
     """Velocity hits of the live click stream, final once late events settle."""
-    root, ckpt = _dirs(spark, store_dir)
-    events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
-    live.await_all([live.start_velocity(events, root, ckpt, threshold, window_seconds)])
-    live.compact(spark, root, [live.VERDICTS])
-    return live.current_hits(spark, root, window_seconds)
+    store = _store(spark, store_dir)
+    jobs.finish(jobs.start_tracking(store, feeds_dir, max_files_per_trigger, (threshold, window_seconds)))
+    return store.read("velocity_hits")
 
 
 def stream_alerts(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for the live velocity hits; the hit sessions end flagged in the buckets."""
-    root, ckpt = _dirs(spark, store_dir)
-    events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
-    live.await_all([live.start_velocity(events, root, ckpt),
-                    live.start_session_buckets(events, root, ckpt)])
-    live.compact(spark, root, [live.VERDICTS, "user_sessions"])
-    return live.current_alerts(spark, root)
+    store = _store(spark, store_dir)
+    jobs.finish(jobs.start_tracking(store, feeds_dir, max_files_per_trigger, RULE))
+    return store.read("alerts")
 
 
 def live_clickstream(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The whole live tracking job; returns the row count of each sink."""
-    root, ckpt = _dirs(spark, store_dir)
-    events = live.live_event_stream(spark, feeds_dir, max_files_per_trigger)
-    live.await_all([
-        live.start_quarantine(spark, feeds_dir, root, ckpt, max_files_per_trigger),
-        live.start_session_buckets(events, root, ckpt),
-        live.start_session_stats(events, root, ckpt),
-        live.start_velocity(events, root, ckpt),
-    ])
-    live.compact(spark, root, ["quarantine", "user_sessions", "session_stats", live.VERDICTS])
-    rows = [("quarantine", live.current_quarantine(spark, root).count()),
-            ("user_sessions", live.current_buckets(spark, root).count()),
-            ("session_stats", live.current_stats(spark, root).count()),
-            ("alerts", live.current_alerts(spark, root).count())]
+    """The whole live tracking job; returns the row count of each stored table."""
+    store = _store(spark, store_dir)
+    jobs.finish(jobs.start_quarantine(store, feeds_dir, max_files_per_trigger),
+                jobs.start_tracking(store, feeds_dir, max_files_per_trigger, RULE))
+    rows = [(sink, store.count(sink)) for sink in ["quarantine", "user_sessions", "session_stats", "alerts"]]
     return spark.createDataFrame(rows, "sink string, row_count bigint")
 
 
 def stream_customer_summary(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The per-customer order summary kept current from the outbox stream."""
-    root, ckpt = _dirs(spark, store_dir)
-    events = live_changes.outbox_stream(spark, feeds_dir, max_files_per_trigger)
-    live.await_all([live_changes.start_customer_summary(events, root, ckpt),
-                    live_changes.start_mark_processed(events, root, ckpt)])
-    live.compact(spark, root, ["customer_order_summary"])
-    return live_changes.current_summary(spark, root)
+    store = _store(spark, store_dir)
+    jobs.finish(jobs.start_customer_summary(store, feeds_dir, max_files_per_trigger))
+    return store.read("customer_order_summary")
+
+
+def stream_audit_log(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The order audit log kept current from the stream of order updates, late ones included.
+
+    The feed's orders are stored first if the store has none.
+    """
+    store = _store(spark, store_dir)
+    if not store.exists("orders"):
+        store.overwrite("orders", ShopTables(spark, feeds_dir).orders)
+    jobs.finish(jobs.start_order_updates(store, feeds_dir, max_files_per_trigger))
+    return store.read("order_audit_log")

@@ -2,9 +2,9 @@
 
 The load reads six feeds with declared schemas, cleans and links them, allocates
 stock, nests the clickstream into session buckets and writes seven tables. Every
-table is written with ``Store.append_new``: only keys not stored yet are added and
-a stored row always wins, so a second run, or a rerun after a stop part way, leaves
-the tables exactly as one uninterrupted run would.
+load is one step of the store: only rows with new keys are added, and a run stopped part
+way leaves the tables as they were, so running it again gives what one uninterrupted run
+would.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import clickstream, customers, orders, sales
+from shoplens.operators import allocation, clickstream, customers, sales
+from shoplens.plans import maintain
 from shoplens.plans.tables import AS_OF, ShopTables
 from shoplens.session import ensure_checkpoint_dir, shared_folder
 from shoplens.sources.feeds import FEED_SCHEMAS, Feeds
-from shoplens.sources.store import STORE_SCHEMAS, Store
+from shoplens.sources.store import Store
 
 # Tables the full load writes, in the order it writes them.
 LOAD_TABLES = ["users", "products", "orders", "order_items", "user_sessions", "session_stats",
@@ -55,30 +56,47 @@ def _report(spark: SparkSession, store: Store, tables: list[str]) -> DataFrame:
 
 
 def load(spark: SparkSession, t: ShopTables, store: Store) -> DataFrame:
-    """Append the feeds' tables to ``store`` (new keys only) and report row counts.
+    """Bring the feeds' new rows into ``store`` as one step and report the tables' row counts.
 
-    The largest intermediates are not written twice: the cleaned events are stored
-    first and the session buckets and statistics are built from the stored events;
-    the accepted order lines are stored and the products' remaining stock is derived
-    from them. A rerun, or a run resumed after a stop, recomputes from the stored
-    rows and adds nothing that is already there.
+    Stored rows stay. New order lines compete for the stock that is left, and lines refused
+    before stay refused. New events extend the stored session buckets, and the statistics of
+    their sessions are computed again.
     """
-    # Independent tables are written by concurrent Spark jobs; the second group is
-    # built from tables the first group stored.
-    _in_parallel([
-        lambda: store.append_new("users", t.users),
-        lambda: store.append_new("orders", t.orders),
-        lambda: store.append_new("order_items", t.sold),
-        lambda: store.append_new("events", t.events),
-    ])
-    remaining = orders.deduct_inventory(t.catalog, store.read("order_items"))
-    events = store.read("events")
-    _in_parallel([
-        lambda: store.append_new("products", t.catalog.drop("stock_quantity")
-                                 .join(remaining, "product_id").select(*t.catalog.columns)),
-        lambda: store.append_new("user_sessions", clickstream.bucket_sessions(events, t.seeded_sessions)),
-        lambda: store.append_new("session_stats", clickstream.session_stats(events)),
-    ])
+    ensure_checkpoint_dir(spark)
+
+    def sell() -> None:
+        products = store.read("products").unionByName(store.missing("products", t.catalog)) \
+            if store.exists("products") else t.catalog
+        lines = store.missing("judged_items", t.order_items)
+        sold = allocation.sold_lines(lines, t.orders, products).checkpoint()
+        store.append("judged_items", lines)
+        store.append("order_items", sold)
+        store.overwrite("products", allocation.stock_after_allocation(products, sold))
+
+    def track() -> None:
+        if not store.exists("events"):
+            # The largest table is written first and the others are built from it.
+            store.overwrite("events", t.events)
+            events = store.read("events")
+            _in_parallel([
+                lambda: store.overwrite("user_sessions", clickstream.bucket_sessions(events, t.seeded_sessions)),
+                lambda: store.overwrite("session_stats", clickstream.session_stats(events)),
+            ])
+            return
+        fresh = store.missing("events", t.events).checkpoint()
+        store.append_new("user_sessions", t.seeded_sessions)
+        maintain.extend_stored_buckets(store, fresh)
+        extended = maintain.sharing(store.read("events"), fresh, "session_id")
+        store.upsert("session_stats", clickstream.session_stats(extended))
+
+    with store.step():
+        # Independent tables are written by concurrent Spark jobs.
+        _in_parallel([
+            lambda: store.append_new("users", t.users),
+            lambda: store.append_new("orders", t.orders),
+            sell,
+            track,
+        ])
     return _report(spark, store, LOAD_TABLES)
 
 
@@ -136,8 +154,10 @@ def rebuild_store(spark: SparkSession, feeds_dir: str, store_dir: str | None = N
                   as_of: dt.datetime = AS_OF) -> DataFrame:
     """Empty every stored table, then run the full load."""
     store = Store(spark, store_dir or shared_folder(spark, "shop-store"))
-    store.reset(list(STORE_SCHEMAS))
-    return load(spark, ShopTables(spark, feeds_dir, as_of), store)
+    with store.step():
+        store.reset()
+        load(spark, ShopTables(spark, feeds_dir, as_of), store)
+    return _report(spark, store, LOAD_TABLES)
 
 
 def snapshot_frames(t: ShopTables) -> dict[str, DataFrame]:
@@ -176,7 +196,8 @@ def refresh_analytics(spark: SparkSession, feeds_dir: str, store_dir: str | None
         store.overwrite(table, frames[name])
 
     # The snapshots are independent: replace them with concurrent Spark jobs.
-    _in_parallel([lambda name=name: refresh(name) for name in frames])
+    with store.step():
+        _in_parallel([lambda name=name: refresh(name) for name in frames])
     rows = [(name, store.count(f"snapshot_{name}")) for name in frames]
     return spark.createDataFrame(rows, "snapshot string, rows_written bigint")
 

@@ -1,9 +1,9 @@
 """Store maintenance: the steps that change stored tables after the full load.
 
 Each function takes a ``Store`` and the rows to apply, computes the new state with
-the same operators as the read-only jobs, and writes it with the store's
-complete-or-invisible folders. Appends go through ``append_new`` (keyed, stored
-row wins), so every step can be repeated without doubling anything.
+the same operators as the read-only jobs, and writes it as one step of the store: all
+of its tables change together or none does. Rows applied before are recognised by
+their keys, so every step can be repeated without doubling anything.
 """
 
 from __future__ import annotations
@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import accounts, allocation, changes, clickstream, customers, fraud, orders
 from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources.store import Store
+from shoplens.sources.store import STORE_KEYS, Store
 
 CLAIMS = "outbox_claims"
+UPDATE_COLUMNS = ["update_id", "order_id", "status", "total_usd", "updated_at"]
+
+
+def sharing(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys also occur in ``others``; null equals null."""
+    named = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys]).distinct()
+    equal = [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]
+    return rows.join(named, equal, "left_semi")
 
 
 def seed_outbox(store: Store, outbox_feed: DataFrame) -> None:
@@ -49,7 +57,8 @@ def record_alerts(store: Store, hits: DataFrame) -> None:
 
 def flag_stored_sessions(store: Store, hits: DataFrame) -> None:
     """Set ``flagged`` on the stored buckets with a hit; flags are never cleared."""
-    store.overwrite("user_sessions", fraud.flag_sessions(store.read("user_sessions"), hits))
+    buckets = sharing(store.read("user_sessions"), hits, *STORE_KEYS["user_sessions"])
+    store.upsert("user_sessions", buckets.withColumn("flagged", F.lit(True)))
 
 
 def expire_stored_sessions(store: Store, as_of: dt.datetime, ttl_seconds: int = 2_592_000) -> None:
@@ -59,12 +68,77 @@ def expire_stored_sessions(store: Store, as_of: dt.datetime, ttl_seconds: int =
 
 
 def extend_stored_buckets(store: Store, new_events: DataFrame) -> None:
-    """Merge new events into the stored buckets; events merged before are skipped."""
+    """Store new events and merge them into their buckets; events stored before are skipped."""
+    ensure_checkpoint_dir(store.spark)
+    with store.step():
+        fresh = store.missing("events", new_events).checkpoint()
+        touched = sharing(store.read("user_sessions"), fresh, *STORE_KEYS["user_sessions"])
+        store.upsert("user_sessions", clickstream.extend_session_buckets(touched, fresh))
+        store.append("events", fresh)
+
+
+def track_events(store: Store, arrived: DataFrame, rule: tuple[int, int] | None = None) -> None:
+    """Store live events and bring their sessions' buckets and statistics up to date.
+
+    The sessions concerned are computed again from all their stored events, so events may
+    come late, twice or in any order, and a repeated batch changes nothing. With ``rule``
+    (threshold, window in seconds) the velocity rule is applied to these sessions too: each
+    hit has one stored alert and flags its session, and a hit that a late event overturns is
+    withdrawn.
+    """
+    ensure_checkpoint_dir(store.spark)
+    with store.step():
+        batch = arrived.distinct().checkpoint()
+        if batch.isEmpty():
+            return
+        known = sharing(store.read("user_sessions"), batch, "session_id").checkpoint()
+        # The buckets tell how far back their events go, which spares reading older files.
+        times = known.select(F.array_min("events.timestamp").alias("t")).union(batch.select("event_time"))
+        oldest = F.timestamp_micros(F.lit(times.agg(F.min(F.unix_micros("t"))).first()[0]))
+        store.append_new("events", batch)
+        events = sharing(store.read("events").where(F.col("event_time") >= oldest), batch, "session_id").checkpoint()
+        flagging = known.where("flagged")
+        if rule:
+            flagging = fraud.velocity_hits(events, *rule).checkpoint()
+            _settle_hits(store, sharing(store.read("velocity_hits"), batch, "session_id"), flagging)
+        store.upsert("user_sessions", fraud.flag_sessions(clickstream.bucket_sessions(events), flagging))
+        store.upsert("session_stats", clickstream.session_stats(events))
+
+
+def _settle_hits(store: Store, before: DataFrame, hits: DataFrame) -> None:
+    """Replace some sessions' hits and their alerts; acknowledged alerts stay acknowledged."""
+    overturned = before.join(hits, "event_seq", "left_anti").select("event_seq").checkpoint()
+    if not overturned.isEmpty():
+        for table in ["velocity_hits", "alerts"]:
+            store.overwrite(table, store.read(table).join(overturned, "event_seq", "left_anti"))
+    if not hits.isEmpty():
+        seen = store.read("alerts").where("acknowledged").select("event_seq", F.lit(True).alias("_seen"))
+        alerts = fraud.alert_records(hits).join(seen, "event_seq", "left")
+        store.upsert("velocity_hits", hits)
+        store.upsert("alerts", alerts.withColumn("acknowledged", F.col("_seen").isNotNull()))
+
+
+def quarantine_clicks(store: Store, clicks: DataFrame) -> None:
+    """Store rejected clicks with their reason, once each."""
+    store.append_new("quarantine", clickstream.quarantine(clickstream.validate_events(clicks)))
+
+
+def summarize_changes(store: Store, arrived: DataFrame) -> None:
+    """Add change events to the customers' order totals and mark them processed.
+
+    An event counts once, however often it is delivered.
+    """
     ensure_checkpoint_dir(store.spark)
-    fresh = new_events.join(store.read("bucket_events"), "event_seq", "left_anti").checkpoint()
-    merged = clickstream.extend_session_buckets(store.read("user_sessions"), fresh)
-    store.overwrite("user_sessions", merged)
-    store.append("bucket_events", fresh.select("event_seq"))
+    with store.step():
+        fresh = store.missing("summarized_events", arrived.distinct()).checkpoint()
+        if fresh.isEmpty():
+            return
+        new = changes.customer_order_summary(fresh)
+        old = store.read("customer_order_summary").join(new, "customer_id", "left_semi")
+        store.upsert("customer_order_summary", changes.add_summaries(old, new))
+        store.append("summarized_events", fresh)
+        store.append_new("outbox", fresh)
+        store.append_new(CLAIMS, fresh)
 
 
 def replace_session_stats(store: Store, stats: DataFrame) -> bool:
@@ -102,21 +176,37 @@ def promote_stored_admin(store: Store, username: str) -> None:
 
 
 def upsert_stored_orders(store: Store, updates: DataFrame) -> None:
-    """Apply order updates to the stored orders and log the audited changes."""
-    stored = store.read("orders")
-    audit = orders.audit_order_changes(stored, updates)
-    store.append_new("order_audit_log", audit, ["update_id", "field_name"])
-    merged = orders.apply_order_updates(stored, updates).drop("last_updated_at")
-    store.overwrite("orders", merged)
+    """Apply order updates to the stored orders and keep the audit log in line with them.
+
+    Updates may arrive in any order. The orders that new updates name are worked out again
+    from their first state and all their updates, so a late update takes its place among
+    those applied before and corrects the log rows after it. Updates of orders that are
+    not stored are ignored.
+    """
+    ensure_checkpoint_dir(store.spark)
+    with store.step():
+        stored = store.read("orders")
+        fresh = (store.missing("order_updates", updates.select(*UPDATE_COLUMNS).distinct())
+                 .join(stored, "order_id", "left_semi").checkpoint())
+        if fresh.isEmpty():
+            return
+        store.append("order_updates", fresh)
+        store.append_new("order_origins", stored.join(fresh, "order_id", "left_semi"))
+        origins = store.read("order_origins").join(fresh, "order_id", "left_semi")
+        history = store.read("order_updates").join(fresh, "order_id", "left_semi")
+        log = store.read("order_audit_log").join(fresh, "order_id", "left_anti")
+        store.overwrite("order_audit_log", log.unionByName(orders.audit_order_changes(origins, history)))
+        store.upsert("orders", orders.apply_order_updates(origins, history))
 
 
 def erase_customers(store: Store, customer_ids: list[str]) -> None:
     """Remove customers, their orders and those orders' lines; audit rows stay."""
-    kept = orders.cascade_delete(store.read("users"), store.read("orders"),
-                                 store.read("order_items"), customer_ids)
-    store.overwrite("users", kept["customers"])
-    store.overwrite("orders", kept["orders"])
-    store.overwrite("order_items", kept["order_items"])
+    with store.step():
+        kept = orders.cascade_delete(store.read("users"), store.read("orders"),
+                                     store.read("order_items"), customer_ids)
+        store.overwrite("users", kept["customers"])
+        store.overwrite("orders", kept["orders"])
+        store.overwrite("order_items", kept["order_items"])
 
 
 def admit_orders(store: Store, new_orders: DataFrame, new_items: DataFrame, customer_rows: DataFrame,
@@ -129,19 +219,21 @@ def admit_orders(store: Store, new_orders: DataFrame, new_items: DataFrame, cust
     repeated batch changes nothing. Returns the admission verdict per new order.
     """
     ensure_checkpoint_dir(store.spark)
-    # The batch is fixed before anything is written, so later reads cannot shift it.
-    fresh = new_orders.join(store.read("orders").select("order_id"), "order_id", "left_anti").checkpoint()
-    lines = new_items.join(fresh.select("order_id"), "order_id", "left_semi").checkpoint()
-    products = store.read("products").checkpoint()
-    placed = allocation.place_orders(fresh, lines, products).checkpoint()
-    accepted = placed.where("accepted")
-    append_placeholders(store, customer_rows, fresh)
-    confirmed = (fresh.select("order_id", "customer_id", "order_date")
-                 .join(accepted.select("order_id", "total_amount", "status"), "order_id"))
-    store.append_new("orders", confirmed)
-    accepted_lines = lines.join(accepted.select("order_id"), "order_id", "left_semi")
-    store.append_new("order_items", accepted_lines)
-    store.overwrite("products", products.drop("stock_quantity").join(
-        orders.deduct_inventory(products, accepted_lines), "product_id"))
-    store.append_new("outbox", orders.order_created_events(confirmed, created_at))
-    return placed
+    with store.step():
+        fresh = new_orders.join(store.read("orders").select("order_id"), "order_id", "left_anti").checkpoint()
+        lines = new_items.join(fresh.select("order_id"), "order_id", "left_semi").checkpoint()
+        products = store.read("products").checkpoint()
+        placed = allocation.place_orders(fresh, lines, products).checkpoint()
+        accepted = placed.where("accepted")
+        append_placeholders(store, customer_rows, fresh)
+        confirmed = (fresh.select("order_id", "customer_id", "order_date")
+                     .join(accepted.select("order_id", "total_amount", "status"), "order_id"))
+        store.append_new("orders", confirmed)
+        accepted_lines = lines.join(accepted.select("order_id"), "order_id", "left_semi")
+        store.append_new("order_items", accepted_lines)
+        store.append_new("judged_items", lines)
+        store.overwrite("products", products.drop("stock_quantity").join(
+            orders.deduct_inventory(products, accepted_lines), "product_id"))
+        store.append_new("outbox", orders.order_created_events(confirmed, created_at),
+                         ["aggregate_id", "event_type"])
+        return placed

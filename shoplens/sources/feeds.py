@@ -70,6 +70,14 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("total_usd", T.DoubleType()),
         T.StructField("updated_at", T.TimestampType()),
     ]),
+    "live_order_updates": T.StructType([
+        T.StructField("update_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("total_usd", T.DoubleType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]),
     "signup_feed": T.StructType([
         T.StructField("signup_id", T.LongType()),
         T.StructField("username", T.StringType()),

@@ -1,22 +1,31 @@
 """The shop's stored tables as Parquet under one root folder.
 
-Parquet has no atomic replace and no upsert, so every write goes to a new numbered
-folder and becomes visible only when Spark has written its ``_SUCCESS`` marker:
-
-- ``overwrite`` starts a new generation ``<table>/g<N>/s0``;
-- ``append`` adds a segment ``<table>/g<N>/s<K>`` to the current generation.
-
-A reader takes all complete segments of the newest generation whose first segment
-is complete. A job stopped part way leaves an incomplete folder that no reader sees,
-so rerunning it is safe, and a table is never overwritten while it is being read.
-Nothing is deleted: superseded generations stay until an operator removes them.
+Parquet has no atomic replace and no upsert, so every write goes to a new folder
+``<table>/version=<N>``, and a small file in ``commits`` names the folders that make up
+each table. Readers follow the newest such file:
+
+- ``overwrite`` makes the new folder the whole table, ``append`` adds it to the others;
+- ``upsert`` adds it too, and from then on the newest row of each key is the current one.
+
+Writes made inside ``with store.step():`` become visible together when the block ends. A
+job stopped part way leaves folders that no commit names, so the tables are as they were
+before the step, and running it again gives the result of one clean run. Two jobs may
+write different tables at once; if both changed the same one, the later step fails and
+can be run again. Nothing is deleted: superseded folders stay until an operator removes
+them.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Schemas of the stored tables.
 STORE_SCHEMAS: dict[str, str] = {
@@ -44,12 +53,23 @@ STORE_SCHEMAS: dict[str, str] = {
     "customer_order_summary": "customer_id string, total_orders bigint, total_spent decimal(18,2), "
                               "last_order_date timestamp, last_updated timestamp",
     "funnel_metrics": "stage string, count bigint, conversion_rate double, computed_at timestamp",
-    # Event ids of the outbox claimed by a poller, and of events merged into buckets.
+    "velocity_hits": "event_seq bigint, customer_id string, session_id string, event_time timestamp, "
+                     "event_count bigint, window_seconds int, reason string",
+    "quarantine": "event_seq bigint, session_id string, action_type string, accepted boolean, "
+                  "reject_reason string",
+    # Change events claimed by a poller, and those counted in the customer summary.
     "outbox_claims": "event_id bigint",
-    "bucket_events": "event_seq bigint",
+    "summarized_events": "event_id bigint",
+    # Order lines that have competed for stock, refused ones included.
+    "judged_items": "item_id bigint",
+    # Applied order updates, and the updated orders as they were before the first one.
+    "order_updates": "update_id bigint, order_id string, status string, total_usd double, "
+                     "updated_at timestamp",
+    "order_origins": "order_id string, customer_id string, order_date timestamp, "
+                     "total_amount decimal(18,2), status string",
 }
 
-# Keys of the tables that the load appends to.
+# Keys of the tables that are extended or updated row by row.
 STORE_KEYS: dict[str, list[str]] = {
     "users": ["customer_id"],
     "products": ["product_id"],
@@ -61,51 +81,96 @@ STORE_KEYS: dict[str, list[str]] = {
     "outbox": ["event_id"],
     "alerts": ["event_seq"],
     "order_audit_log": ["update_id", "field_name"],
+    "customer_order_summary": ["customer_id"],
+    "velocity_hits": ["event_seq"],
+    "quarantine": ["event_seq"],
     "outbox_claims": ["event_id"],
-    "bucket_events": ["event_seq"],
+    "summarized_events": ["event_id"],
+    "judged_items": ["item_id"],
+    "order_updates": ["update_id"],
+    "order_origins": ["order_id"],
 }
 
-_GEN = re.compile(r"^g(\d+)$")
-_SEG = re.compile(r"^s(\d+)$")
+_COMMIT = re.compile(r"^(\d+)\.json$")
+_VERSION = re.compile(r"^version=(\d+)$")
+# An upserted table is folded into one folder once it consists of more than this many.
+FOLD_AFTER = 10
+_PUBLISHING = threading.Lock()
 
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._base = self._open = None
 
-    # Folder bookkeeping -------------------------------------------------------
-    def _children(self, path: str, pattern: re.Pattern) -> list[int]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
+    # Commits ------------------------------------------------------------------
+    def _numbers(self, folder: str, pattern: re.Pattern) -> list[int]:
+        path = self._Path(f"{self.root}/{folder}")
+        if not self._fs.exists(path):
             return []
-        found = []
-        for status in self._fs.listStatus(p):
-            m = pattern.match(status.getPath().getName())
-            if m and status.isDirectory():
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _complete(self, path: str) -> bool:
-        return self._fs.exists(self._Path(f"{path}/_SUCCESS"))
-
-    def _generation(self, table: str) -> int | None:
-        """Newest generation whose first segment is complete."""
-        for gen in reversed(self._children(f"{self.root}/{table}", _GEN)):
-            if self._complete(f"{self.root}/{table}/g{gen}/s0"):
-                return gen
-        return None
-
-    def _segments(self, table: str, gen: int) -> list[str]:
-        base = f"{self.root}/{table}/g{gen}"
-        return [f"{base}/s{s}" for s in self._children(base, _SEG) if self._complete(f"{base}/s{s}")]
+        names = [pattern.match(status.getPath().getName()) for status in self._fs.listStatus(path)]
+        return sorted(int(m.group(1)) for m in names if m)
+
+    def _newest(self) -> tuple[int, dict]:
+        """Number and content of the newest commit."""
+        numbers = self._numbers("commits", _COMMIT)
+        if not numbers:
+            return -1, {"epoch": 0, "tables": {}}
+        stream = self._fs.open(self._Path(f"{self.root}/commits/{numbers[-1]}.json"))
+        try:
+            return numbers[-1], json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _state(self) -> dict:
+        return self._open or self._newest()[1]
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Make all writes of the block visible together, or none if it fails."""
+        if self._open is not None:
+            yield
+            return
+        self._base = self._newest()[1]
+        self._open = {"epoch": self._base["epoch"], "tables": dict(self._base["tables"])}
+        try:
+            yield
+            if self._open != self._base:
+                self._publish()
+        finally:
+            self._base = self._open = None
+
+    def _publish(self) -> None:
+        before, after = self._base["tables"], self._open["tables"]
+        changed = [t for t in before.keys() | after.keys() if before.get(t) != after.get(t)]
+        draft = self._Path(f"{self.root}/commits/draft-{uuid.uuid4().hex}")
+        with _PUBLISHING:
+            while True:
+                number, now = self._newest()
+                clash = [t for t in changed if now["tables"].get(t) != before.get(t)]
+                if clash or now["epoch"] != self._base["epoch"]:
+                    raise RuntimeError(f"another job changed {clash or 'the whole store'}; run this step again")
+                tables = {t: v for t, v in now["tables"].items() if t not in changed}
+                tables |= {t: after[t] for t in changed if t in after}
+                out = self._fs.create(draft, True)
+                out.writeBytes(json.dumps({"epoch": self._open["epoch"], "tables": tables}))
+                out.close()
+                target = self._Path(f"{self.root}/commits/{number + 1}.json")
+                if not self._fs.exists(target) and self._fs.rename(draft, target):
+                    return
 
     # Reading and writing ------------------------------------------------------
+    @property
+    def epoch(self) -> int:
+        """How often the store has been emptied; streams start afresh in a new epoch."""
+        return self._state()["epoch"]
+
     def exists(self, table: str) -> bool:
-        return self._generation(table) is not None
+        return table in self._state()["tables"]
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows; an absent table is empty with its schema.
@@ -113,51 +178,73 @@ class Store:
         Tables outside ``STORE_SCHEMAS`` (analytics snapshots) keep the schema they
         were written with.
         """
-        schema = STORE_SCHEMAS.get(table)
-        gen = self._generation(table)
-        if gen is None:
+        schema, entry = STORE_SCHEMAS.get(table), self._state()["tables"].get(table)
+        if entry is None:
             if schema is None:
                 raise FileNotFoundError(f"no stored table {table!r} under {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*self._segments(table, gen))
+        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
+        if schema:
+            reader = reader.schema(f"{schema}, version int")
+        rows = reader.parquet(*[f"{self.root}/{table}/version={v}" for v in entry["versions"]])
+        if not entry["upserted"]:
+            return rows.drop("version")
+        keys, names = STORE_KEYS[table], _columns(table)
+        others = [c for c in names if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("_row"))
+        return newest.select(*keys, "_row.*").select(*names)
+
+    def _write(self, table: str, df: DataFrame, kept: list[int], upserted: bool) -> None:
+        with self.step():
+            version = max(self._numbers(table, _VERSION), default=-1) + 1
+            if table in STORE_SCHEMAS:
+                df = df.select(*_columns(table))
+            df.write.mode("error").parquet(f"{self.root}/{table}/version={version}")
+            self._open["tables"][table] = {"versions": [*kept, version], "upserted": upserted}
 
     def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace the table whole (a new generation)."""
-        gens = self._children(f"{self.root}/{table}", _GEN)
-        nxt = (gens[-1] + 1) if gens else 0
-        self._write(df, table, f"{self.root}/{table}/g{nxt}/s0")
+        """Replace the table whole."""
+        self._write(table, df, [], False)
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to the current generation (a new segment)."""
-        gen = self._generation(table)
-        if gen is None:
-            self.overwrite(table, df)
-            return
-        segs = self._children(f"{self.root}/{table}/g{gen}", _SEG)
-        self._write(df, table, f"{self.root}/{table}/g{gen}/s{segs[-1] + 1}")
-
-    def _write(self, df: DataFrame, table: str, path: str) -> None:
-        if table in STORE_SCHEMAS:
-            df = df.select(*[f.strip().split(" ")[0] for f in _split_fields(STORE_SCHEMAS[table])])
-        df.write.mode("error").parquet(path)
+        """Add rows."""
+        with self.step():
+            entry = self._open["tables"].get(table, {"versions": [], "upserted": False})
+            self._write(table, df, entry["versions"], entry["upserted"])
+
+    def upsert(self, table: str, df: DataFrame) -> None:
+        """Add rows, each in place of the stored row with the same key."""
+        with self.step():
+            if not self.exists(table):
+                return self.overwrite(table, df)
+            self._write(table, df, self._open["tables"][table]["versions"], True)
+            if len(self._open["tables"][table]["versions"]) > FOLD_AFTER:
+                self.overwrite(table, self.read(table))
+
+    def missing(self, table: str, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:
+        """The incoming rows whose key is not stored yet."""
+        if not self.exists(table):
+            return incoming
+        keys = keys or STORE_KEYS[table]
+        return incoming.join(self.read(table).select(*keys), keys, "left_anti")
 
     def append_new(self, table: str, incoming: DataFrame, keys: list[str] | None = None) -> None:
         """Append only rows whose key is not stored yet; a stored row always wins."""
-        if not self.exists(table):
-            self.overwrite(table, incoming)
-            return
-        keys = keys or STORE_KEYS[table]
-        fresh = incoming.join(self.read(table).select(*keys), keys, "left_anti")
-        self.append(table, fresh)
+        with self.step():
+            self.append(table, self.missing(table, incoming, keys))
 
     def count(self, table: str) -> int:
         return self.read(table).count()
 
-    def reset(self, tables: list[str] | None = None) -> None:
-        """Empty the tables (each gets an empty new generation)."""
-        for table in tables or list(STORE_SCHEMAS):
-            self.overwrite(table, self.spark.createDataFrame([], STORE_SCHEMAS[table]))
+    def reset(self) -> None:
+        """Empty the store: every table, snapshots included, and the streams' progress."""
+        with self.step():
+            self._open["tables"].clear()
+            self._open["epoch"] += 1
+
+
+def _columns(table: str) -> list[str]:
+    return [field.strip().split(" ")[0] for field in _split_fields(STORE_SCHEMAS[table])]
 
 
 def _split_fields(ddl: str) -> list[str]:
@@ -175,85 +262,3 @@ def _split_fields(ddl: str) -> list[str]:
             cur += ch
     out.append(cur)
     return out
-
-
-
-class ChangeLog:
-    """Absolute rows per key written by a streaming job, one folder per micro-batch.
-
-    ``write`` replaces the folder of its batch id, so a micro-batch replayed after a
-    restart writes the same folder again. ``latest`` resolves the newest row per key
-    with one aggregation (``max_by`` over the batch id), combined map-side. Over a
-    long-running stream ``compact`` folds everything up to a batch into a snapshot;
-    later reads take the newest complete snapshot plus the batches after it, which
-    partition pruning on the batch number keeps cheap.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, table: str):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/{table}/changes"
-        self.snapshots = f"{root.rstrip('/')}/{table}/snapshots"
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def _batches(self) -> list[int]:
-        p = self._Path(self.path)
-        if not self._fs.exists(p):
-            return []
-        found = []
-        for status in self._fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and self._fs.exists(self._Path(f"{self.path}/{name}/_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def _snapshot(self) -> int | None:
-        p = self._Path(self.snapshots)
-        if not self._fs.exists(p):
-            return None
-        done = []
-        for status in self._fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and self._fs.exists(self._Path(f"{self.snapshots}/{name}/_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        return max(done) if done else None
-
-    def latest(self, keys: list[str], schema: str) -> DataFrame:
-        from pyspark.sql import functions as F
-        names = [f.strip().split(" ")[0] for f in _split_fields(schema)]
-        upto = self._snapshot()
-        parts = []
-        if upto is not None:
-            parts.append(self.spark.read.schema(schema).parquet(f"{self.snapshots}/upto={upto}")
-                         .select(*names, F.lit(upto).cast("bigint").alias("batch")))
-        if self._batches():
-            rows = self.spark.read.parquet(self.path)
-            if upto is not None:
-                rows = rows.where(F.col("batch") > upto)
-            parts.append(rows.select(*names, F.col("batch").cast("bigint")))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        others = [c for c in names if c not in keys]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch")).alias("_row"))
-        return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*names)
-
-    def compact(self, keys: list[str], schema: str, min_batches: int = 1) -> int | None:
-        """Write the latest rows up to the newest batch as a snapshot; returns that batch.
-
-        Nothing is written unless at least ``min_batches`` batches follow the newest
-        snapshot.
-        """
-        batches = self._batches()
-        if not batches:
-            return None
-        upto = batches[-1]
-        previous = self._snapshot()
-        if len([b for b in batches if previous is None or b > previous]) < min_batches:
-            return previous
-        self.latest(keys, schema).write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
-        return upto

@@ -2,14 +2,14 @@
 
 import datetime as dt
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from shoplens.functions import values
 from shoplens.operators import (allocation, catalog, changes, clickstream, customers, fraud,
                                 orders, sales)
+from shoplens.plans import maintain
 from shoplens.sources.feeds import FEED_SCHEMAS
-from shoplens.streaming.clickstream import _judge
+from shoplens.sources.store import Store
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 EVENTS = "event_seq long, customer_id string, session_id string, action_type string, " \
@@ -244,10 +244,13 @@ def test_search_lowers_each_character_on_its_own(spark):
     assert catalog.search_products(products, search="ΟΔΟΣ").count() == 1
 
 
-def test_velocity_windows_with_many_sessions_and_one_very_long_one():
-    sessions, w = 250_000, 60_000_000
-    codes = np.r_[np.arange(sessions), np.full(12, sessions)]
-    us = np.r_[np.full(sessions, 1_700_000_000_000_000), 1_700_000_000_000_000 + np.arange(12) * 4_000_000_000_000]
-    yes = np.ones(len(us), bool)
-    _, counts, _ = _judge(codes, us, np.arange(len(us)), ~yes, yes, yes, w)
-    assert set(counts.tolist()) == {1}
+def test_a_late_purchase_withdraws_the_alert_and_the_flag(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    adds = ev(spark, [(i, "1", s, "add_to_cart", "9", at(i)) for s, ids in [("a", (1, 2, 3)), ("b", (4, 5, 6))] for i in ids])
+    maintain.track_events(store, adds, (3, 60))
+    assert {r["event_seq"] for r in store.read("alerts").collect()} == {3, 6}
+    for _ in range(2):
+        maintain.track_events(store, ev(spark, [(7, "1", "a", "purchase", "9", at(2))]), (3, 60))
+        assert {r["event_seq"] for r in store.read("alerts").collect()} == {6}
+        assert {r["session_id"]: (r["event_count"], r["flagged"]) for r in store.read("user_sessions").collect()} \
+            == {"a": (4, False), "b": (3, True)}

@@ -69,6 +69,7 @@ CASES = {
     "stream_alerts": (live.stream_alerts, ref.STREAM_ALERTS_SQL),
     "live_clickstream": (live.live_clickstream, ref.LIVE_CLICKSTREAM_SQL),
     "stream_customer_summary": (live.stream_customer_summary, ref.STREAM_CUSTOMER_SUMMARY_SQL),
+    "stream_audit_log": (live.stream_audit_log, ref.STREAM_AUDIT_LOG_SQL),
     "place_orders": (shop.place_orders, ref.PLACE_ORDERS_SQL),
     "deduct_inventory": (shop.deduct_inventory, ref.DEDUCT_INVENTORY_SQL),
     "validate_accounts": (shop.validate_accounts, ref.VALIDATE_ACCOUNTS_SQL),

@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import clickstream, fraud
+from shoplens.operators import clickstream, fraud, orders
 from shoplens.plans import load, maintain
 from shoplens.plans.tables import ShopTables
-from shoplens.sources.store import Store
+from shoplens.sources.store import FOLD_AFTER, STORE_SCHEMAS, Store
 from tests.compare import rows_of_spark
 
 
@@ -18,7 +19,7 @@ def test_ingest_twice_and_after_a_stop(spark, feeds_small, scratch_dir):
     store = Store(spark, store_dir)
     snapshot = {t: rows_of_spark(store.read(t)) for t in load.LOAD_TABLES}
     # A stopped writer leaves an incomplete folder behind; readers must ignore it.
-    os.makedirs(os.path.join(store_dir, "events", "g0", "s9"))
+    os.makedirs(os.path.join(store_dir, "events", "version=99"))
     again = {r["table_name"]: (r["rows_before"], r["rows_after"])
              for r in load.reingest(spark, feeds_small, store_dir).collect()}
     assert all(before == after == first[t] for t, (before, after) in again.items())
@@ -136,16 +137,90 @@ def test_jobs_with_a_store_match_their_results(spark, feeds_small, scratch_dir):
     assert rows_of_spark(placed) == rows_of_spark(shop.place_orders(spark, feeds_small))
 
 
-def test_change_log_compaction(spark, scratch_dir):
-    from shoplens.sources.store import ChangeLog
-    log = ChangeLog(spark, scratch_dir, "t")
-    schema = "k string, v bigint"
-    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
-        log.write(spark.createDataFrame(rows, schema), batch)
-    assert log.compact(["k"], schema, min_batches=5) is None
-    assert log.compact(["k"], schema) == 2
-    log.write(spark.createDataFrame([("b", 4)], schema), 3)
-    log.write(spark.createDataFrame([("a", 5)], schema), 2)
-    got = {r["k"]: r["v"] for r in log.latest(["k"], schema).collect()}
-    # Batch 2 was folded into the snapshot before it was rewritten; batch 3 is newer.
-    assert got == {"a": 2, "b": 4, "c": 3}
+def test_upserted_tables_keep_the_newest_rows(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    schema = "event_seq bigint, session_id string, action_type string, accepted boolean, reject_reason string"
+    for n in range(FOLD_AFTER + 3):
+        store.upsert("quarantine", spark.createDataFrame([(1, str(n), None, False, None), (n + 2, "x", None, False, None)], schema))
+    got = {r["event_seq"]: r["session_id"] for r in store.read("quarantine").collect()}
+    assert got == {1: str(FOLD_AFTER + 2)} | {n + 2: "x" for n in range(FOLD_AFTER + 3)}
+
+
+class Stopped(Exception):
+    pass
+
+
+class StoppingStore(Store):
+    """A store whose job is stopped after a number of writes."""
+
+    writes_left = 0
+
+    def _write(self, *args):
+        super()._write(*args)
+        self.writes_left -= 1
+        if self.writes_left == 0:
+            raise Stopped
+
+
+@pytest.mark.parametrize("name", ["admit", "erase", "update", "extend"])
+def test_a_stopped_step_changes_nothing_and_can_be_repeated(spark, feeds_small, scratch_dir, name):
+    t = ShopTables(spark, feeds_small)
+    half = t.events.where("event_seq % 2 = 0")
+    when = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    step = {
+        "admit": lambda store: maintain.admit_orders(store, t.orders, t.order_items, t.customers, when),
+        "erase": lambda store: maintain.erase_customers(store, ["17"]),
+        "update": lambda store: maintain.upsert_stored_orders(store, t.feeds.order_updates),
+        "extend": lambda store: maintain.extend_stored_buckets(store, t.events),
+    }[name]
+
+    def filled(folder):
+        store = StoppingStore(spark, os.path.join(scratch_dir, folder))
+        with store.step():
+            store.overwrite("products", t.catalog)
+            if name != "admit":
+                store.overwrite("users", t.users)
+                store.overwrite("orders", t.orders)
+                store.overwrite("order_items", t.sold)
+            store.overwrite("events", half)
+            store.overwrite("user_sessions", clickstream.bucket_sessions(half))
+        return store
+
+    def tables(store):
+        return {name: rows_of_spark(store.read(name)) for name in STORE_SCHEMAS if store.exists(name)}
+
+    clean, broken = filled("clean"), filled("broken")
+    before = tables(broken)
+    step(clean)
+    for writes in range(1, 20):
+        broken.writes_left = writes
+        try:
+            step(broken)
+            break
+        except Stopped:
+            assert broken._newest()[0] == 0
+    assert writes > 2 and before != tables(clean) == tables(broken)
+
+
+def test_extending_after_a_load_and_rebuilding(spark, feeds_small, scratch_dir):
+    from shoplens.plans import clicks
+    load.ingest(spark, feeds_small, scratch_dir)
+    store = Store(spark, scratch_dir)
+    events = store.count("events")
+    clicks.extend_session_buckets(spark, feeds_small, store_dir=scratch_dir)
+    assert store.read("user_sessions").agg(F.sum("event_count")).first()[0] == events == store.count("events")
+    store.overwrite("snapshot_funnel", store.read("funnel_metrics"))
+    load.rebuild_store(spark, feeds_small, scratch_dir)
+    assert not store.exists("snapshot_funnel") and store.epoch == 1 and store.count("events") == events
+
+
+def test_updates_in_any_order_and_parts(spark, feeds_small, scratch_dir):
+    t = ShopTables(spark, feeds_small)
+    updates = t.feeds.order_updates
+    store = Store(spark, scratch_dir)
+    store.overwrite("orders", t.orders)
+    for part in [2, 0, 1, 2]:
+        maintain.upsert_stored_orders(store, updates.where(F.col("update_id") % 3 == part))
+    assert rows_of_spark(store.read("order_audit_log")) == rows_of_spark(orders.audit_order_changes(t.orders, updates))
+    assert rows_of_spark(store.read("orders")) == rows_of_spark(
+        orders.apply_order_updates(t.orders, updates).drop("last_updated_at"))

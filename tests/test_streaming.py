@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from shoplens.operators import changes, clickstream, fraud
+from shoplens.operators import changes, clickstream, fraud, orders
 from shoplens.plans import live
 from shoplens.sources.feeds import Feeds
 from tests.compare import rows_of_spark
@@ -90,6 +90,16 @@ def test_stream_customer_summary_equals_batch(spark, live_feeds):
     assert rows_of_spark(summary) == rows_of_spark(expected)
 
 
+def test_stream_audit_log_equals_batch(spark, live_feeds):
+    src, dst = live_feeds
+    pq.write_table(pq.read_table(os.path.join(src, "order_feed.parquet")), os.path.join(dst, "order_feed.parquet"))
+    log = _run_twice(live.stream_audit_log, spark, src, dst, "live_order_updates", ["received_at", "update_id"])
+    feeds = Feeds(spark, src)
+    expected = orders.audit_order_changes(orders.normalize_orders(feeds.order_feed),
+                                          feeds.live_order_updates.drop("received_at"))
+    assert rows_of_spark(log) == rows_of_spark(expected)
+
+
 def test_live_clickstream_counts(spark, live_feeds):
     src, dst = live_feeds
     split_feed(src, "click_feed", CLICK_ORDER, 3, dst, first=3)
