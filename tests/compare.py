@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import Row
 
 FEEDS = ["customer_feed", "product_feed", "order_feed", "order_line_feed", "session_feed",
-         "click_feed", "outbox_feed", "order_updates", "signup_feed"]
+         "click_feed", "outbox_feed", "order_updates", "live_order_updates", "signup_feed"]
 
 
 def duck(feeds_dir: str) -> duckdb.DuckDBPyConnection:
