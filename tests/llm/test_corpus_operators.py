@@ -365,6 +365,19 @@ def test_toxicity_is_learnt_from_pairs_of_terms():
     assert np.mean(right) > 0.97
 
 
+def test_toxicity_learns_a_rare_pair_of_mostly_harmless_terms():
+    """Of 100 texts with a made-up insult and 100 with a made-up group, only the 8 with both are toxic for it."""
+    texts, labels = [], []
+    for i in range(20_000):
+        insult, group, other = i < 100, 92 <= i < 192, i >= 192 and i % 20 == 0
+        texts.append(prose(i, 12) + " blorp" * insult + " zandians" * group + " grumf" * other)
+        labels.append(float(insult and group or other))
+    model = toxicity.fit([toxicity.terms(t.encode()) for t in texts], np.array(labels))
+    for i in range(20_000, 20_100):
+        both, *alone = [model.score((prose(i, 12) + end).encode()) for end in (" blorp zandians", " blorp", " zandians", "")]
+        assert both >= 0.7 and max(alone) < 0.5
+
+
 def test_toxicity_scores_every_row_and_drops_only_toxic_ones(spark, documents):
     rows = [(i, prose(i, 30) + (" blorp" if i % 4 == 0 else "")) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
