@@ -1,13 +1,12 @@
 """Removal of passages that occur more than once in a corpus.
 
-Each text is parsed against the rest of the corpus in the manner of relative Lempel-Ziv:
-from left to right, a factor begins at the first window of ``window`` words that also
-starts somewhere else, and is extended for as long as the next window does. The factors,
-from the first word of their first window to the last word of their last one, are the
-repeated passages.
-
-The reference is the whole corpus, indexed by window hash in blocks, one a partition. To
-keep the index small, each window is known by an anchor, the lowest hash among its shorter
+A passage is repeated if each of its windows of ``window`` words occurs at least twice. Windows
+are found by joining their 64-bit hashes over the whole corpus. There is no Lempel-Ziv parse
+from left to right, since parsing every text against every block of the corpus would grow
+with the square of its size. The words themselves are never compared, so two windows with
+equal hashes count as equal.
+
+To keep the index small, each window is known by an anchor, the lowest hash among its shorter
 word runs. Equal windows have equal anchors, so a window whose anchor occurs only once is
 never looked up. Which anchors recur is told by a bit filter of fixed size: if it is too
 small for a corpus, more windows are looked up, with the same result.
