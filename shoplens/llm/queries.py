@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (embedding_dedup, exact_dedup, language_model, packing, sentencepiece_fst, sharding,
-                          simhash, substring_dedup, tokens, toxicity)
+from shoplens.llm import (embedding_dedup, exact_dedup, filter_audit, language_model, license_scan, packing,
+                          sentencepiece_fst, sharding, simhash, substring_dedup, tokens, toxicity, whitening)
 
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
@@ -19,6 +19,9 @@ CONTEXT_TOKENS = 1024
 REPEATED_WORDS = 35
 SIMILAR_COSINE = 0.93
 TOXIC_SCORE = 0.7
+WHITENED_COMPONENTS = 16
+# Phrases that state a licence outright, with its label.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +110,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal documents; the largest doc_id of a group is kept."""
     return exact_dedup.exact_groups(_table(spark, folder, "documents"), keep="max")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each of their orders, per language."""
+    judged = filter_audit.judged_documents(_table(spark, folder, "documents"))
+    survivors = filter_audit.subset_survivors(judged, _table(spark, folder, "labels"), ["quality", "toxic"])
+    return filter_audit.order_report(survivors, ["quality", "toxic"]).withColumnRenamed("quality_lost", "good_lost")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's first principal components, scaled to unit variance."""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"), WHITENED_COMPONENTS)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences each document states, with the places of the outright phrases."""
+    phrases = [license_scan.phrase(text, label) for text, label in LICENSE_PHRASES.items()]
+    scanned = license_scan.license_places(_table(spark, folder, "documents"), [*phrases, *license_scan.NOTICES])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    base = F.filter("places", lambda p: p["template"].isin(list(LICENSE_PHRASES)))
+    starts = F.transform(base, lambda p: p["start"])
+    return scanned.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                          F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                          F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
