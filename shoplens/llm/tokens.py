@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,8 @@ BYTE_LEVEL = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 WORD_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Characters on which every library agrees about letters, digits, spaces and lower case.
 COMMON_TEXT = re.compile("[\t\n\r -~¡-ȳ]*")
-COMMON_WORD = re.compile("[!-~¡-įı-ȳ]+")
-
-WORD_END = "</w>"
+# Words between the white space that every library agrees about.
+SPACED = re.compile("[^ \t-\r]+")
 # Stands for the word end inside a pre-token's bytes; common text has no such character.
 END_MARK = "\0"
 # Merged pre-tokens that a worker remembers.
@@ -149,53 +148,40 @@ def arrow_schema(schema) -> pa.Schema:
 class WordIds:
     """Token ids of texts for vocabularies with word ends, which drop white space.
 
-    No token spans white space, so a text's ids are those of its words in a row.
+    No token spans white space, so a text can be encoded in stretches of whole words.
+    Stretches with uncommon characters go through the library, the others are split here.
     """
 
     def __init__(self, content: str):
         self.library = library(content)
-        ranks = vocabulary(content)
-        self.merger = tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
+        self.merger = tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=vocabulary(content), special_tokens={})
         self.split = regex.compile(WORD_LEVEL)
         self.special = tuple(token["content"] for token in json.loads(content)["added_tokens"])
-        self.ends = np.zeros(max(ranks.values()) + 1, bool)
-        self.ends[[number for token, number in ranks.items() if token.endswith(END_MARK.encode())]] = True
-
-    def _of_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word, as unsigned 32-bit little-endian bytes."""
-        out, pieces = {}, {}
-        for word in words:
-            text = word.decode()
-            if COMMON_WORD.fullmatch(text) and not any(s in text for s in self.special):
-                pieces[word] = self.split.findall(text.lower())
-            else:
-                out[word] = np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        distinct = list(set(chain.from_iterable(pieces.values())))
-        if distinct:
-            merged = self.merger.encode_ordinary((END_MARK + " ").join(distinct) + END_MARK)
-            ids = np.array(merged, "<u4")
-            stops = (np.flatnonzero(self.ends[ids]) + 1) * 4
-            raw, first, known = ids.tobytes(), 0, {}
-            for piece, stop in zip(distinct, stops.tolist(), strict=True):
-                known[piece] = raw[first:stop]
-                first = stop
-            out.update((word, b"".join(map(known.__getitem__, parts))) for word, parts in pieces.items())
-        return out
-
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each UTF-8 text."""
-        words = [text.split() for text in texts]
-        table = self._of_words(set(chain.from_iterable(words)))
-        for each in words:
-            yield np.frombuffer(b"".join(map(table.__getitem__, each)), "<u4")
+
+    def _is_common(self, text: str) -> bool:
+        return COMMON_TEXT.fullmatch(text) is not None and not any(s in text for s in self.special)
+
+    def _common_ids(self, text: str) -> list[int]:
+        pieces = self.split.findall(text.lower())
+        return self.merger.encode_ordinary((END_MARK + " ").join(pieces) + END_MARK) if pieces else []
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``."""
+        if self._is_common(text):
+            return np.array(self._common_ids(text), "<u4")
+        ids = []
+        for common, words in groupby(SPACED.findall(text), self._is_common):
+            stretch = " ".join(words)
+            ids += self._common_ids(stretch) if common else self.library.encode(stretch, add_special_tokens=False).ids
+        return np.array(ids, "<u4")
 
 
 def _pieces(batches, content: str, length: int, end_id: int, out: pa.Schema) -> Iterator[pa.RecordBatch]:
     encoder = WordIds(content)
     for ids, texts in text_slices(batches):
         rows = []
-        for doc, tokens in zip(ids, encoder.encode(texts)):
-            tokens = np.append(tokens, np.array([end_id], "<u4"))
+        for doc, text in zip(ids, texts):
+            tokens = np.append(encoder.encode(text.decode()), np.array([end_id], "<u4"))
             rows += [(doc, n, start, min(length, len(tokens) - start), tokens[start:start + length].tobytes())
                      for n, start in enumerate(range(0, len(tokens), length))]
         yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), out)], schema=out)
