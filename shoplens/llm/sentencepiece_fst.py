@@ -21,6 +21,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,13 @@ from shoplens.llm.tokens import arrow_schema
 
 SPACE = "▁"
 # Runs and piece borders that a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+# Texts whose pieces are looked up at one time.
+DECODED_TOGETHER = 256
+# Key of the piece id in a state of the automaton; no character is empty.
+FINAL = ""
+# Stands for the arc that writes a character's bytes.
+NO_PIECE = -1
 
 
 def model_file(name: str, folder: str | None = None) -> str:
@@ -55,31 +62,36 @@ class Remembered(dict):
         return found
 
 
+def _byte_value(piece: str) -> int:
+    return int(piece[1:-1], 16)  # <0x0A>
+
+
 class Transducer:
-    """A compiled model; ``encode`` and ``decode`` are inverse to each other.
+    """A compiled model.
 
-    The exception is text that already holds the space marker: it decodes to a space.
+    A state of the piece automaton is a dictionary of arcs by character; the state after a
+    whole piece also has the piece's id under ``FINAL``.
     """
 
     def __init__(self, content: str):
         model = SentencePieceProcessor(model_proto=base64.b64decode(content))
-        self.text_of = [b""] * model.get_piece_size()
-        self.ids, self.scores, self.bytes = {}, {}, [0] * 256
-        for i in range(model.get_piece_size()):
+        size = model.get_piece_size()
+        self.pieces, self.scores, self.bytes = [""] * size, {}, [b""] * 256
+        self.start: dict = {}
+        for i in range(size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                value = int(piece[1:-1], 16)  # <0x0A>
-                self.bytes[value], self.text_of[i] = i, bytes([value])
+                self.bytes[_byte_value(piece)] = np.array([i], "<i4").tobytes()
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.ids[piece], self.scores[piece] = i, model.get_score(i)
-                self.text_of[i] = piece.replace(SPACE, " ").encode()
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+                self.pieces[i], self.scores[piece] = piece, model.get_score(i)
+                state = self.start
+                for character in piece:
+                    state = state.setdefault(character, {})
+                state[FINAL] = i
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
             raise ValueError("pieces that go on after a space are not supported")
-        # The longest piece that begins with these two characters.
-        self.longest = {}
-        for piece in sorted(self.ids, key=len):
-            self.longest[piece[:2]] = len(piece)
-        self.joined = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.id_bytes = [np.array([i], "<i4").tobytes() for i in range(size)]
+        self.joined = {piece[i:i + 2] for piece in self.scores for i in range(len(piece) - 1)}
         self.borders = Remembered(self._border_cost)
         self.runs = Remembered(self._shortest_path)
         self.words = Remembered(self._word)
@@ -97,40 +109,49 @@ class Transducer:
                 scores[i] = score(parts[i] + parts[i + 1], -np.inf)
         return parts
 
-    def _border_cost(self, pair: tuple[str, str]) -> float:
+    def _border_cost(self, pair: tuple[int, int]) -> float:
         """0 if the model leaves these neighbours side by side, else infinity."""
-        return 0.0 if self._merged(pair[0] + pair[1]) == list(pair) else np.inf
+        left, right = self.pieces[pair[0]], self.pieces[pair[1]]
+        return 0.0 if self._merged(left + right) == [left, right] else np.inf
+
+    def _arcs(self, run: str, at: int) -> list[tuple[int, int]]:
+        """(stop, id) of the pieces that read ``run`` from ``at``, the longest last."""
+        state, found = self.start, []
+        for stop in range(at, len(run)):
+            state = state.get(run[stop])
+            if state is None:
+                break
+            if FINAL in state:
+                found.append((stop + 1, state[FINAL]))
+        # A character without a piece is read by the arc to its bytes, which costs nothing.
+        return found or [(at + 1, NO_PIECE)]
 
     def _shortest_path(self, run: str) -> bytes:
         """The ids on the cheapest path that reads ``run``, as 32-bit little-endian bytes."""
         # Free arcs are followed depth first, longest piece first. Only one free path leads to a
         # position, so a position without a way on is never tried twice.
-        path, at, limit, dead = [], 0, len(run), set()
-        while at < len(run):
-            longest = self.longest.get(run[at:at + 2], 1)
-            for stop in range(min(at + longest, limit), at, -1):
-                piece = run[at:stop]
-                if (piece in self.ids or len(piece) == 1) and stop not in dead and (
-                        not path or not self.borders[path[-1], piece]):
-                    path.append(piece)
-                    at, limit = stop, len(run)
+        arcs, path, dead = [self._arcs(run, 0)], [(0, NO_PIECE)], set()
+        while path[-1][0] < len(run):
+            before = path[-1][1]
+            while arcs[-1]:
+                stop, piece = arcs[-1].pop()
+                if stop not in dead and (before == NO_PIECE or piece == NO_PIECE or not self.borders[before, piece]):
+                    path.append((stop, piece))
+                    arcs.append(self._arcs(run, stop) if stop < len(run) else [])
                     break
             else:
-                dead.add(at)
-                limit = at - 1
-                at -= len(path.pop())
-        ids = []
-        for piece in path:
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, "<i4").tobytes()
+                dead.add(path.pop()[0])
+                arcs.pop()
+        return b"".join([self.id_bytes[piece] if piece != NO_PIECE else b"".join(self.bytes[b] for b in run[stop - 1].encode())
+                         for stop, piece in path[1:]])
 
     def _word(self, word: str) -> bytes:
         """The ids of a word, given without the space marker before it."""
         word = SPACE + word
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
         if not cuts:
-            return self.runs[word]
-        return b"".join(self.runs[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)]))
+            return self._shortest_path(word)
+        return b"".join([self.runs[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``; an empty text has none."""
@@ -142,16 +163,43 @@ class Transducer:
             words = text.split(" ")
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4")
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space put before it."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
-
 
 @lru_cache(maxsize=2)
 def transducer(content: str) -> Transducer:
     return Transducer(content)
 
 
+@lru_cache(maxsize=2)
+def piece_texts(content: str) -> pa.Array:
+    """The UTF-8 text of each piece id, then once more without a space before it."""
+    model = SentencePieceProcessor(model_proto=base64.b64decode(content))
+    texts = []
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            texts.append(bytes([_byte_value(piece)]))
+        else:
+            silent = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+            texts.append(b"" if silent else piece.replace(SPACE, " ").encode())
+    return pa.array(texts + [text.removeprefix(b" ") for text in texts], pa.binary())
+
+
+def decoded_texts(lists: pa.ListArray, texts: pa.Array) -> pa.Array:
+    """The text of each list of ids, without the space put before it; null for null."""
+    lengths = pc.fill_null(pc.list_value_length(lists), 0)
+    offsets = np.concatenate([[0], np.cumsum(lengths.to_numpy())]).astype(np.int32)
+    # The first piece of a text is looked up among those without a space before them.
+    ids = np.append(lists.flatten().to_numpy(), np.int32(0))
+    ids[offsets[:-1][offsets[:-1] < offsets[1:]]] += len(texts) // 2
+    parts = pa.ListArray.from_arrays(pa.array(offsets), texts.take(pa.array(ids[:-1])))
+    joined = pc.binary_join(parts, pa.scalar(b"", pa.binary()))
+    try:
+        decoded = joined.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that stop inside a character
+        decoded = pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+    return pc.if_else(lists.is_valid(), decoded, pa.scalar(None, pa.string()))
+
+
 def _encoded(batches, content: str, out: pa.Schema) -> Iterator[pa.RecordBatch]:
     compiled = transducer(content)
     for ids, texts in text_slices(batches):
@@ -172,10 +220,14 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
 
 def decode(encoded: DataFrame, model: str, pieces_col: str = "pieces") -> DataFrame:
-    """``encoded`` with one more column, ``decoded``: the text of its pieces; null for null."""
+    """``encoded`` with one more column, ``decoded``: the text of its pieces; null for null.
+
+    This undoes ``encode``, but for texts that held the space marker: it becomes a space.
+    """
     @F.arrow_udf("string")
     def text_of(pieces: pa.Array) -> pa.Array:
-        compiled = transducer(model)
-        return pa.array([compiled.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in pieces], pa.string())
+        texts = piece_texts(model)
+        parts = [decoded_texts(pieces.slice(i, DECODED_TOGETHER), texts) for i in range(0, len(pieces), DECODED_TOGETHER)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn("decoded", text_of(pieces_col))

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -297,10 +298,13 @@ def test_sentencepiece_matches_the_library_and_decodes(documents):
 def test_transducer_reads_spaces_and_new_words_like_the_library(text):
     library = sentencepiece.SentencePieceProcessor(
         model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    compiled = sentencepiece_fst.transducer(sentencepiece_fst.model_file("piece_bpe_32k.model"))
+    model = sentencepiece_fst.model_file("piece_bpe_32k.model")
+    compiled = sentencepiece_fst.transducer(model)
     ids = compiled.encode(text).tolist()
     assert ids == library.encode(text)
-    assert compiled.decode(ids) == text.replace(sentencepiece_fst.SPACE, " ")
+    pieces = pa.array([ids, None, []], pa.list_(pa.int32()))
+    decoded = sentencepiece_fst.decoded_texts(pieces, sentencepiece_fst.piece_texts(model)).to_pylist()
+    assert decoded == [text.replace(sentencepiece_fst.SPACE, " "), None, ""]
 
 
 def kneser_ney(training, texts):
