@@ -147,10 +147,12 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
     orders without such a product are accepted at once. The rest are settled in
     rounds over the oversold products' lines: a pending order is accepted when every
     line fits even if all earlier pending orders were accepted, and rejected when a
-    line fails even with the earlier accepted orders alone. The earliest pending order
-    always settles, so the rounds end with the sequential answer. Running totals per
-    product use the two-level (product, day) prefix sum, and each round is
-    checkpointed.
+    line exceeds the stock that accepted orders left. Settled orders leave the rounds and
+    take their stock with them, so each round reads only the pending ones. An accepted
+    order left room for every earlier pending one, so it can't turn one of them away. The
+    earliest pending order always settles, so the rounds end with the sequential answer.
+    Running totals per product use the two-level (product, day) prefix sum, and each round
+    is checkpointed.
     """
     from shoplens.operators.orders import price_orders, validate_orders
 
@@ -171,32 +173,21 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
                  .drop("order_date")).checkpoint()
     order_key = [F.col("_date_us").asc_nulls_last(), F.col("order_id").asc()]
 
-    status = contested.select("order_id").distinct().withColumn("_st", F.lit("pending")).checkpoint()
-    before = None
+    refused, pending = contested.select("order_id").limit(0), contested
     while True:
-        lines = (contested.join(status, "order_id")
-                 .withColumn("_live_q", F.when(F.col("_st") != "rejected", F.col("_q")).otherwise(0))
-                 .withColumn("_acc_q", F.when(F.col("_st") == "accepted", F.col("_q")).otherwise(0)))
-        sums = running_sums(lines, "product_id", "_day", order_key, ["_live_q", "_acc_q"])
-        pending = sums.where(F.col("_st") == "pending")
-        remaining = status.where(F.col("_st") == "pending").count()
-        if remaining == 0:
+        per_order = running_sums(pending, "product_id", "_day", order_key, ["_q"]).groupBy("order_id").agg(
+            F.bool_and(F.col("_q_through") <= F.col("_stock")).alias("_fits"),
+            F.bool_or(F.col("_q") > F.col("_stock")).alias("_fails"))
+        judged = pending.join(per_order, "order_id").checkpoint()
+        refused = refused.union(judged.where("_fails").select("order_id"))
+        undecided = judged.where(~F.col("_fits") & ~F.col("_fails")).drop("_fits", "_fails")
+        if undecided.isEmpty():
             break
-        if remaining == before:
-            raise RuntimeError(f"order admission stopped with {remaining} orders pending")
-        before = remaining
-        per_order = pending.groupBy("order_id").agg(
-            F.bool_and(F.col("_live_q_through") <= F.col("_stock")).alias("_fits"),
-            F.bool_or(F.col("_acc_q_through") + F.col("_q") > F.col("_stock")).alias("_fails"))
-        status = (status.join(per_order, "order_id", "left")
-                  .select("order_id",
-                          F.when(F.col("_st") != "pending", F.col("_st"))
-                           .when(F.col("_fits"), F.lit("accepted"))
-                           .when(F.col("_fails"), F.lit("rejected"))
-                           .otherwise(F.lit("pending")).alias("_st"))
-                  .checkpoint())
-
-    refused = status.where(F.col("_st") == "rejected").select("order_id", F.lit(True).alias("_refused"))
+        taken = judged.where("_fits").groupBy("product_id").agg(F.sum("_q").alias("_taken"))
+        pending = (undecided.join(taken, "product_id", "left")
+                   .withColumn("_stock", F.col("_stock") - F.coalesce(F.col("_taken"), F.lit(0))).drop("_taken"))
+
+    refused = refused.distinct().withColumn("_refused", F.lit(True))
     judged = (orders.select("order_id", "customer_id").join(verdict, "order_id")
               .join(refused, "order_id", "left"))
     reason = (F.when(~F.col("valid"), F.col("reason"))

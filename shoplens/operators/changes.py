@@ -17,6 +17,8 @@ ORDER_CREATED_PAYLOAD = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+ENCLOSED_PAYLOAD = T.StructType([T.StructField("p", ORDER_CREATED_PAYLOAD), T.StructField("end", T.IntegerType())])
+
 SUMMARY_COLUMNS = ["customer_id", "total_orders", "total_spent", "last_order_date", "last_updated"]
 
 
@@ -27,10 +29,14 @@ def order_created_facts(outbox: DataFrame) -> DataFrame:
     are dropped. A missing amount counts 0; amounts round half up to cents.
     """
     events = outbox.distinct()
-    one_object = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*\z")  # the parser would accept text after it
-    parsed = (events.where((F.col("event_type") == "order_created") & one_object)
-              .select("event_id", "created_at",
-                      F.from_json("payload", ORDER_CREATED_PAYLOAD, {"mode": "PERMISSIVE"}).alias("p")))
+    payload = F.col("payload")
+    # The parser stops at the end of the first value. Inside an object and inside a list, text
+    # after it becomes an error, a missing end or a second element.
+    enclosed = F.from_json(F.concat(F.lit('{"p":'), payload, F.lit(',"end":1}')), ENCLOSED_PAYLOAD, {"mode": "PERMISSIVE"})
+    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>")) == 1
+    parsed = (events.where((F.col("event_type") == "order_created") & payload.rlike(r"^\s*\{") & alone)
+              .select("event_id", "created_at", enclosed.alias("e")).where("e.end = 1")
+              .select("event_id", "created_at", F.col("e.p").alias("p")))
     return parsed.where(F.col("p.customer_id").isNotNull()).select(
         "event_id",
         F.col("p.customer_id").alias("customer_id"),
@@ -40,9 +46,9 @@ def order_created_facts(outbox: DataFrame) -> DataFrame:
         "created_at")
 
 
-def fold_summary(facts: DataFrame) -> DataFrame:
+def fold_summary(facts: DataFrame, *also: str) -> DataFrame:
     """Absolute per-customer totals from order facts (one row per event id)."""
-    return facts.groupBy("customer_id").agg(
+    return facts.groupBy("customer_id", *also).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("amount").cast(MONEY).alias("total_spent"),
         F.max("order_date").alias("last_order_date"),
@@ -58,9 +64,9 @@ def customer_order_summary(outbox: DataFrame) -> DataFrame:
     return fold_summary(order_created_facts(outbox)).select(*SUMMARY_COLUMNS)
 
 
-def add_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One summary per customer over two sets of events that have none in common."""
-    return old.unionByName(new).groupBy("customer_id").agg(
+def join_summaries(rows: DataFrame) -> DataFrame:
+    """One summary per customer from summaries of different events, such as those of each period."""
+    return rows.groupBy("customer_id").agg(
         F.sum("total_orders").alias("total_orders"),
         F.sum("total_spent").cast(MONEY).alias("total_spent"),
         F.max("last_order_date").alias("last_order_date"),
@@ -70,13 +76,6 @@ def add_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
 def claim_outbox(outbox: DataFrame, batch_size: int = 50) -> DataFrame:
     """The oldest unprocessed events (by created_at, event_id), whatever their type."""
     pending = outbox.where(~F.col("processed")).distinct()
-    return (pending.orderBy("created_at", "event_id").limit(batch_size)
+    # Numeric ids come in numeric order, also where they are stored as text.
+    return (pending.orderBy("created_at", F.col("event_id").try_cast("bigint"), "event_id").limit(batch_size)
             .select("event_id", "aggregate_id", "event_type", "payload", "created_at"))
-
-
-def mark_processed(outbox: DataFrame, claimed: DataFrame) -> DataFrame:
-    """The outbox with the claimed events marked processed (others unchanged)."""
-    ids = claimed.select("event_id").distinct().withColumn("_claimed", F.lit(True))
-    return (outbox.join(ids, "event_id", "left")
-            .withColumn("processed", F.col("processed") | F.coalesce(F.col("_claimed"), F.lit(False)))
-            .drop("_claimed"))

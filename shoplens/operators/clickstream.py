@@ -23,6 +23,7 @@ EVENT_STRUCT = "struct<action_type:string,product_id:string,timestamp:timestamp>
 EVENTS_ARRAY = f"array<{EVENT_STRUCT}>"
 BUCKET_COLUMNS = ["customer_id", "session_id", "events", "event_count", "start_time",
                   "end_time", "flagged"]
+STATS_COLUMNS = ["session_id", "customer_id", "total_events", "first_event_time", "last_event_time", "event_counts"]
 UNKNOWN_CUSTOMER = "unknown"
 
 
@@ -120,9 +121,9 @@ def seed_sessions(session_feed: DataFrame) -> DataFrame:
         F.lit(False).alias("flagged"))
 
 
-def _nest(events: DataFrame) -> DataFrame:
+def _nest(events: DataFrame, *also: str) -> DataFrame:
     """Group flat events into (customer, session) lists ordered by (time, seq)."""
-    grouped = events.groupBy("customer_id", "session_id").agg(
+    grouped = events.groupBy("customer_id", "session_id", *also).agg(
         F.array_sort(F.collect_list(F.struct(
             F.col("event_time").alias("t"), F.col("event_seq").alias("s"),
             "action_type", "product_id"))).alias("_sorted"),
@@ -130,7 +131,7 @@ def _nest(events: DataFrame) -> DataFrame:
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"))
     return grouped.select(
-        "customer_id", "session_id",
+        "customer_id", "session_id", *also,
         F.transform("_sorted", lambda e: F.struct(
             e["action_type"].alias("action_type"), e["product_id"].alias("product_id"),
             e["t"].alias("timestamp"))).cast(EVENTS_ARRAY).alias("events"),
@@ -147,6 +148,25 @@ def bucket_sessions(events: DataFrame, seeded: DataFrame | None = None) -> DataF
     return nested.select(*BUCKET_COLUMNS).unionByName(only_seeded.select(*BUCKET_COLUMNS))
 
 
+def session_parts(events: DataFrame) -> DataFrame:
+    """Session buckets per period and load, over events with ``part`` (their period) and ``load``."""
+    return _nest(events, "part", "load").withColumn("flagged", F.lit(False))
+
+
+def join_session_parts(rows: DataFrame) -> DataFrame:
+    """Whole session buckets from those of each period.
+
+    Events that a later load brought follow those stored before, and don't move the start.
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("load", "part", "events")))
+    joined = rows.groupBy("customer_id", "session_id").agg(
+        F.flatten(F.transform(pieces, lambda piece: piece["events"])).alias("events"),
+        F.sum("event_count").alias("event_count"),
+        F.min(F.when(F.col("start_time").isNotNull(), F.struct("load", "start_time"))).alias("_start"),
+        F.max("end_time").alias("end_time"), F.bool_or("flagged").alias("flagged"))
+    return joined.withColumn("start_time", F.col("_start.start_time")).select(*BUCKET_COLUMNS)
+
+
 def flatten_sessions(buckets: DataFrame) -> DataFrame:
     """One row per recorded event of each bucket; empty buckets give no row."""
     return buckets.select("customer_id", "session_id", F.posexplode("events").alias("pos", "e")) \
@@ -207,16 +227,35 @@ def _earliest_customer() -> F.Column:
     return F.min_by("customer_id", F.struct("event_time", "event_seq"))
 
 
+def stats_parts(events: DataFrame) -> DataFrame:
+    """Session statistics per period, over events with ``part`` (their period)."""
+    return _stats(events, "part")
+
+
+def join_stats_parts(rows: DataFrame) -> DataFrame:
+    """Whole session statistics from those of each period."""
+    per = rows.groupBy("session_id").agg(
+        F.min_by("customer_id", F.struct("first_event_time", "first_event_seq")).alias("customer_id"),
+        F.sum("total_events").alias("total_events"),
+        F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"),
+        *[F.sum(F.coalesce(F.col("event_counts")[a], F.lit(0))).alias(f"_n_{a}") for a in ACTIONS])
+    return per.select(*STATS_COLUMNS[:-1], _counts_map().alias("event_counts"))
+
+
 def session_stats(events: DataFrame) -> DataFrame:
     """Per session: owner of its earliest event, totals, time range, per-action counts."""
-    per = events.groupBy("session_id").agg(
+    return _stats(events).select(*STATS_COLUMNS)
+
+
+def _stats(events: DataFrame, *also: str) -> DataFrame:
+    per = events.groupBy("session_id", *also).agg(
         _earliest_customer().alias("customer_id"),
         F.count(F.lit(1)).alias("total_events"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
+        F.min_by("event_seq", F.struct("event_time", "event_seq")).alias("first_event_seq"),
         *_action_counts())
-    return per.select("session_id", "customer_id", "total_events", "first_event_time",
-                      "last_event_time", _counts_map().alias("event_counts"))
+    return per.select(*also, *STATS_COLUMNS[:-1], _counts_map().alias("event_counts"), "first_event_seq")
 
 
 def _rate(count: F.Column, base: F.Column) -> F.Column:
@@ -265,9 +304,14 @@ def _session_summary(events: DataFrame) -> DataFrame:
         F.bool_or(F.col("action_type") == "checkout").alias("_checked_out"))
 
 
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Sessions with a cart add and no checkout (purchase alone counts)."""
+    return _session_summary(events).where(F.col("_added") & ~F.col("_checked_out")).drop("_added", "_checked_out")
+
+
 def cart_abandonment(events: DataFrame, limit: int = 20) -> DataFrame:
-    """Most recent sessions with a cart add and no checkout (purchase alone counts)."""
-    return (_session_summary(events).where(F.col("_added") & ~F.col("_checked_out"))
+    """The most recent abandoned carts."""
+    return (abandoned_carts(events)
             .orderBy(F.col("last_activity").desc(), F.col("session_id").asc())
             .limit(limit)
             .select("session_id", "customer_id", "event_count", "last_activity"))
@@ -294,6 +338,26 @@ def session_cart_products(events: DataFrame, limit: int = 1000) -> DataFrame:
                     F.concat(nulls, F.array_sort("_set")).alias("products"), "event_count"))
 
 
+def product_interest(events: DataFrame) -> DataFrame:
+    """Per product, the sessions that viewed it, carted it and bought it.
+
+    Sessions are reduced to one row per product first, so a product in a large share of all
+    events is counted in many tasks.
+    """
+    stages = {"page_view": "view_sessions", "add_to_cart": "cart_sessions", "purchase": "purchase_sessions"}
+    per = events.where("product_id is not null").groupBy("product_id", "session_id").agg(
+        *[F.bool_or(F.col("action_type") == action).alias(name) for action, name in stages.items()])
+    return per.groupBy("product_id").agg(*[F.count_if(name).alias(name) for name in stages.values()])
+
+
+def customer_activity(events: DataFrame) -> DataFrame:
+    """Per customer: sessions, cart adds and the time last seen."""
+    per = events.groupBy("customer_id", "session_id").agg(
+        F.count_if(F.col("action_type") == "add_to_cart").alias("_adds"), F.max("event_time").alias("_last"))
+    return per.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sessions"), F.sum("_adds").alias("cart_adds"),
+                                          F.max("_last").alias("last_seen"))
+
+
 def lookup_session(buckets: DataFrame, customer_id: str, session_id: str) -> DataFrame:
     """The bucket whose customer and session ids both match exactly."""
     return buckets.where((F.col("customer_id") == customer_id) & (F.col("session_id") == session_id))

@@ -141,3 +141,22 @@ def segment_counts(rfm: DataFrame) -> DataFrame:
 def top_customers(rfm: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` customers with the highest total score, ties by customer_id."""
     return rfm.orderBy(F.col("total_score").desc(), F.col("customer_id").asc()).limit(n)
+
+
+def customer_profile(users: DataFrame, segments: DataFrame, activity: DataFrame, carts: DataFrame, hits: DataFrame) -> DataFrame:
+    """One profile per customer: segment and spend, browsing, abandoned carts and fraud hits.
+
+    Every side is counted per customer before it is joined. Missing counts are 0.
+    """
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias(name))
+
+    spend = segments.select("customer_id", "segment", F.col("frequency").cast("bigint").alias("total_orders"),
+                            F.col("monetary").alias("total_spent"))
+    joined = users.select("customer_id", "country_code")
+    for side in [spend, activity, counted(carts, "abandoned_carts"), counted(hits, "fraud_hits")]:
+        joined = joined.join(side, "customer_id", "left")
+    counts = ["total_orders", "sessions", "cart_adds", "abandoned_carts", "fraud_hits"]
+    return joined.select("customer_id", "country_code", "segment", F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+                         F.coalesce(F.col("total_spent"), F.lit(0)).cast("decimal(18,2)").alias("total_spent"),
+                         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts[1:]], "last_seen")

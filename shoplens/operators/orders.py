@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.ranking import running_sums
@@ -54,7 +54,11 @@ def validate_orders(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     order, so Spark combines partial results before each shuffle.
     """
     stock = products.select("product_id", F.col("stock_quantity").alias("_stock"))
-    lines = items.join(stock, "product_id", "left")
+    return judge_lines(orders, items.join(stock, "product_id", "left"))
+
+
+def judge_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``validate_orders`` over lines that carry the stock they meet in ``_stock``."""
     item = F.col("item_id")
     request_reason = (F.when(F.col("_stock").isNull(), F.lit("unknown_product"))
                       .when(F.col("quantity") > F.col("_stock"), F.lit("insufficient_stock")))
@@ -155,7 +159,37 @@ def deduct_inventory(products: DataFrame, accepted_items: DataFrame) -> DataFram
         .alias("stock_quantity"))
 
 
-def order_created_events(accepted_orders: DataFrame, created_at: dt.datetime | str) -> DataFrame:
+def requested_lines(requests: DataFrame) -> DataFrame:
+    """The items of order requests as order lines; a null quantity is 0.
+
+    Line ids follow the list order. They are negative, so they never meet those of exported orders.
+    """
+    items = requests.select("request_id", "order_id", F.posexplode("items").alias("_at", "_item"))
+    return items.select((F.lit(-1_000_000) * F.col("request_id") - 1_000_000 + F.col("_at")).alias("item_id"), "order_id",
+                        F.col("_item.product_id").alias("product_id"),
+                        F.coalesce(F.col("_item.quantity"), F.lit(0)).alias("quantity"))
+
+
+def refusals_in_turn(orders: DataFrame, lines: DataFrame, products: DataFrame, accepted: DataFrame) -> DataFrame:
+    """order_id and reason of the refused orders, each judged against the stock it met.
+
+    ``accepted`` holds the ids of the accepted orders, whose lines took stock in
+    (order_date, order_id) order.
+    """
+    timed = (lines.join(orders.select("order_id", F.unix_micros("order_date").alias("_us")), "order_id")
+             .join(accepted.select("order_id", F.lit(True).alias("_sold")), "order_id", "left")
+             .join(products.select("product_id", F.col("stock_quantity").alias("_start")), "product_id", "left")
+             .withColumn("_day", F.floor(F.col("_us") / 86_400_000_000))
+             .withColumn("_taken", F.when(F.col("_sold"), F.col("quantity")).otherwise(0)))
+    known = running_sums(timed.where("_start is not null"), "product_id", "_day",
+                         [F.col("_us"), F.col("order_id"), F.col("item_id")], ["_taken"])
+    met = known.withColumn("_stock", F.col("_start") - F.col("_taken_through") + F.col("_taken")).drop("_taken_through")
+    unknown = timed.where("_start is null").withColumn("_stock", F.lit(None).cast("bigint"))
+    refused = orders.join(accepted, "order_id", "left_anti")
+    return judge_lines(refused, met.unionByName(unknown)).select("order_id", "reason")
+
+
+def order_created_events(accepted_orders: DataFrame, created_at: dt.datetime | str | Column) -> DataFrame:
     """One unprocessed ``order_created`` change event per accepted order.
 
     The payload is JSON with order_id, customer_id (text), total_amount (number with
@@ -167,11 +201,11 @@ def order_created_events(accepted_orders: DataFrame, created_at: dt.datetime | s
         F.struct("order_id", "customer_id", "total_amount", "order_date", "status"),
         {"ignoreNullFields": "false", "timestampFormat": PAYLOAD_TIME_FORMAT, "timeZone": "UTC"})
     return accepted_orders.select(
-        F.xxhash64(F.lit("order_created"), F.col("order_id")).alias("event_id"),
+        F.sha2(F.concat(F.lit("order_created:"), F.col("order_id")), 256).alias("event_id"),
         F.col("order_id").alias("aggregate_id"),
         F.lit("order_created").alias("event_type"),
         payload.alias("payload"),
-        utc(created_at).alias("created_at"),
+        (created_at if isinstance(created_at, Column) else utc(created_at)).alias("created_at"),
         F.lit(False).alias("processed"),
     )
 
@@ -256,10 +290,13 @@ def audit_trail(audit_log: DataFrame, order_id: str) -> DataFrame:
 
 def cascade_delete(customers: DataFrame, orders: DataFrame, order_items: DataFrame,
                    customer_ids: list[str]) -> dict[str, DataFrame]:
-    """Erase customers with their orders and those orders' lines (audit rows stay)."""
-    erased = F.col("customer_id").isin(list(customer_ids))
+    """Erase customers with their orders and those orders' lines (audit rows stay).
+
+    Rows without a customer id, such as new accounts, belong to nobody else and stay.
+    """
+    erased = F.coalesce(F.col("customer_id").isin(list(customer_ids)), F.lit(False))
     kept_customers = customers.where(~erased)
-    kept_orders = orders.where(~erased | F.col("customer_id").isNull())
+    kept_orders = orders.where(~erased)
     gone_orders = orders.where(erased).select("order_id")
     kept_items = order_items.join(gone_orders, "order_id", "left_anti")
     return {"customers": kept_customers, "orders": kept_orders, "order_items": kept_items}

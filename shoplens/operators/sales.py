@@ -54,3 +54,21 @@ def sales_by_category(sold: DataFrame, products: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").cast("bigint").alias("total_units"),
         F.sum(F.col("quantity") * F.col("unit_price")).cast(MONEY).alias("total_revenue"))
+
+
+def product_performance(products: DataFrame, judged_lines: DataFrame, interest: DataFrame) -> DataFrame:
+    """One row per product, from interest to sale: sessions, units sold and refused, revenue, stock left.
+
+    ``products`` have their starting stock, ``judged_lines`` come from ``allocate_lines`` and
+    ``interest`` from ``product_interest``.
+    """
+    quantity = F.col("quantity").cast("bigint")
+    lines = judged_lines.groupBy("product_id").agg(
+        F.sum(F.when(F.col("accepted"), quantity)).alias("units_sold"),
+        F.sum(F.when(~F.col("accepted") & (quantity >= 1), quantity)).alias("units_refused"))
+    counts = ["view_sessions", "cart_sessions", "purchase_sessions", "units_sold", "units_refused"]
+    joined = (products.join(interest, "product_id", "left").join(lines, "product_id", "left")
+              .withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in counts}))
+    return joined.select("product_id", "name", "category", *counts[:4],
+                         (F.col("units_sold") * F.col("unit_price")).cast(MONEY).alias("revenue"), "units_refused",
+                         (F.col("stock_quantity") - F.col("units_sold")).cast("int").alias("stock_quantity"))

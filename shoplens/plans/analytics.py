@@ -74,3 +74,16 @@ def dashboard_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return parts.agg(*[
         F.coalesce(F.sum(F.when(F.col("k") == k, F.col("v"))), F.lit(0)).cast("bigint").alias(k)
         for k in ["customers_analysed", "page_view_sessions", "alerts_shown", "pairs_shown"]])
+
+
+def product_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every product from interest to sale."""
+    t = ShopTables(spark, feeds_dir)
+    return sales.product_performance(t.catalog, t.allocation, clickstream.product_interest(t.events))
+
+
+def customer_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every customer's segment, spend, browsing, abandoned carts and fraud hits."""
+    t = ShopTables(spark, feeds_dir)
+    return customers.customer_profile(t.users, customers.rfm_segments(t.orders, t.as_of), clickstream.customer_activity(t.events),
+                                      clickstream.abandoned_carts(t.events), fraud.velocity_hits(t.events))

@@ -15,6 +15,7 @@ from shoplens.functions.values import utc
 from shoplens.operators import clickstream, fraud
 from shoplens.plans import maintain
 from shoplens.plans.tables import AS_OF, ShopTables
+from shoplens.session import shared_folder
 from shoplens.sources.store import Store
 
 # Arrival cut-off splitting stored buckets from newly arrived events.
@@ -28,9 +29,15 @@ def normalize_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return ShopTables(spark, feeds_dir).events
 
 
-def validate_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Strict screening of every clickstream row with a reason for each rejection."""
-    return clickstream.validate_events(ShopTables(spark, feeds_dir).feeds.click_feed)
+def validate_events(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Strict screening of every clickstream row with a reason for each rejection.
+
+    Rejected rows are written to the ``quarantine`` table at ``store_dir`` (default: a new
+    folder in the checkpoint folder).
+    """
+    clicks = ShopTables(spark, feeds_dir).feeds.click_feed
+    maintain.quarantine_clicks(Store(spark, store_dir or shared_folder(spark, "screened-clicks")), clicks)
+    return clickstream.validate_events(clicks)
 
 
 def live_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -69,11 +76,10 @@ def extend_session_buckets(spark: SparkSession, feeds_dir: str,
     stored = clickstream.bucket_sessions(old, t.seeded_sessions)
     if store_dir:
         store = Store(spark, store_dir)
-        with store.step():
-            if not store.exists("user_sessions"):
-                store.overwrite("user_sessions", stored)
-                store.append_new("events", old)
-            maintain.extend_stored_buckets(store, new)
+        if not store.exists("user_sessions"):
+            maintain.seed_stored_sessions(store, t.seeded_sessions)
+            maintain.extend_stored_buckets(store, old, load=0)
+        maintain.extend_stored_buckets(store, new)
         return store.read("user_sessions")
     return clickstream.extend_session_buckets(stored, new, applied=old.select("event_seq"))
 
@@ -86,15 +92,9 @@ def expire_sessions(spark: SparkSession, feeds_dir: str, as_of: dt.datetime = AS
     return clickstream.expire_sessions(ShopTables(spark, feeds_dir).buckets, as_of, ttl_seconds)
 
 
-def session_stats(spark: SparkSession, feeds_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Per-session owner, totals, time range and per-action counts.
-
-    With ``store_dir``, the stored statistics are replaced (kept when empty).
-    """
-    stats = clickstream.session_stats(ShopTables(spark, feeds_dir).events)
-    if store_dir:
-        maintain.replace_session_stats(Store(spark, store_dir), stats)
-    return stats
+def session_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per-session owner, totals, time range and per-action counts."""
+    return clickstream.session_stats(ShopTables(spark, feeds_dir).events)
 
 
 def funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:

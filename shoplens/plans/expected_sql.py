@@ -789,3 +789,36 @@ SELECT a.order_id AS aggregate_id, 'order_created' AS event_type,
        {AS_OF_SQL} AS created_at, false AS processed
 FROM admission a JOIN priced p USING (order_id) JOIN clean_orders o USING (order_id)
 WHERE a.accepted"""
+
+PRODUCT_PERFORMANCE_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION, CLEAN_EVENTS) + """
+SELECT p.product_id, p.name, p.category,
+       coalesce(view_sessions, 0) AS view_sessions, coalesce(cart_sessions, 0) AS cart_sessions,
+       coalesce(purchase_sessions, 0) AS purchase_sessions, coalesce(sold, 0)::BIGINT AS units_sold,
+       (coalesce(sold, 0) * p.unit_price)::DECIMAL(18,2) AS revenue, coalesce(refused, 0)::BIGINT AS units_refused,
+       (1000 - coalesce(sold, 0))::INT AS stock_quantity
+FROM clean_products p
+LEFT JOIN (SELECT product_id,
+                  count(DISTINCT session_id) FILTER (action_type = 'page_view') AS view_sessions,
+                  count(DISTINCT session_id) FILTER (action_type = 'add_to_cart') AS cart_sessions,
+                  count(DISTINCT session_id) FILTER (action_type = 'purchase') AS purchase_sessions
+           FROM clean_events GROUP BY product_id) e USING (product_id)
+LEFT JOIN (SELECT product_id, sum(quantity) FILTER (accepted) AS sold,
+                  sum(quantity) FILTER (NOT accepted AND quantity >= 1) AS refused
+           FROM allocation GROUP BY product_id) l USING (product_id)"""
+
+CUSTOMER_PROFILE_SQL = _with(CLEAN_CUSTOMERS, RESOLVED_CUSTOMERS, CLEAN_ORDERS, RFM_BASE, CLEAN_EVENTS, VELOCITY_HITS) + """
+SELECT u.customer_id, u.country_code, r.segment, coalesce(r.frequency, 0)::BIGINT AS total_orders,
+       coalesce(r.monetary, 0)::DECIMAL(18,2) AS total_spent, coalesce(e.sessions, 0) AS sessions,
+       coalesce(e.cart_adds, 0)::BIGINT AS cart_adds, coalesce(c.carts, 0) AS abandoned_carts,
+       coalesce(h.hits, 0) AS fraud_hits, e.last_seen
+FROM resolved_customers u
+LEFT JOIN rfm_segments r USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(DISTINCT session_id) AS sessions, max(event_time) AS last_seen,
+                  count(*) FILTER (action_type = 'add_to_cart') AS cart_adds
+           FROM clean_events GROUP BY customer_id) e USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS carts
+           FROM (SELECT session_id, arg_min(customer_id, (event_time, event_seq)) AS customer_id
+                 FROM clean_events GROUP BY session_id
+                 HAVING bool_or(action_type = 'add_to_cart') AND NOT bool_or(action_type = 'checkout'))
+           GROUP BY customer_id) c USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS hits FROM velocity_hits GROUP BY customer_id) h USING (customer_id)"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import clickstream
+from shoplens.plans import maintain
 from shoplens.plans.tables import ShopTables
 from shoplens.session import shared_folder
 from shoplens.sources.store import Store
@@ -82,6 +83,19 @@ def stream_audit_log(spark: SparkSession, feeds_dir: str, store_dir: str | None
     """
     store = _store(spark, store_dir)
     if not store.exists("orders"):
-        store.overwrite("orders", ShopTables(spark, feeds_dir).orders)
+        store.replace("orders", ShopTables(spark, feeds_dir).orders)
     jobs.finish(jobs.start_order_updates(store, feeds_dir, max_files_per_trigger))
     return store.read("order_audit_log")
+
+
+def stream_order_admission(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order requests admitted as they arrive against the live stock, all or nothing.
+
+    Accepted orders, their lines, new buyers, stock and change events are stored batch by
+    batch. The catalogue is stored first if the store has none. Returns the verdicts.
+    """
+    store, t = _store(spark, store_dir), ShopTables(spark, feeds_dir)
+    store.append_new("products", t.catalog)
+    jobs.finish(jobs.start_order_requests(store, feeds_dir, maintain.saved(t.customers), max_files_per_trigger))
+    return store.read("request_verdicts").drop("received_at")

@@ -1,10 +1,9 @@
 """Full load of the shop feeds into the stored tables, and the analytics refresh.
 
 The load reads six feeds with declared schemas, cleans and links them, allocates
-stock, nests the clickstream into session buckets and writes seven tables. Every
-load is one step of the store: only rows with new keys are added, and a run stopped part
-way leaves the tables as they were, so running it again gives what one uninterrupted run
-would.
+stock, nests the clickstream into session buckets and writes seven tables. Only rows with
+new keys are added, and only the periods they fall in are written. A run that was stopped
+part way can be run again and ends as one uninterrupted run would.
 """
 
 from __future__ import annotations
@@ -13,13 +12,18 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import allocation, clickstream, customers, sales
+from shoplens.functions.values import utc
+from shoplens.operators import allocation, clickstream, customers, orders, sales
 from shoplens.plans import maintain
 from shoplens.plans.tables import AS_OF, ShopTables
 from shoplens.session import ensure_checkpoint_dir, shared_folder
 from shoplens.sources.feeds import FEED_SCHEMAS, Feeds
-from shoplens.sources.store import Store
+from shoplens.sources.store import STORE_SCHEMAS, Store
+
+# Before this the first of two loads sees orders and clicks.
+INCREMENT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 # Tables the full load writes, in the order it writes them.
 LOAD_TABLES = ["users", "products", "orders", "order_items", "user_sessions", "session_stats",
@@ -55,48 +59,32 @@ def _report(spark: SparkSession, store: Store, tables: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
-def load(spark: SparkSession, t: ShopTables, store: Store) -> DataFrame:
-    """Bring the feeds' new rows into ``store`` as one step and report the tables' row counts.
+def load(spark: SparkSession, t: ShopTables, store: Store, number: int = 0) -> DataFrame:
+    """Bring the feeds' new rows into ``store`` and report the tables' row counts.
 
     Stored rows stay. New order lines compete for the stock that is left, and lines refused
-    before stay refused. New events extend the stored session buckets, and the statistics of
-    their sessions are computed again.
+    before stay refused. New events extend the stored session buckets: those of the load with
+    the higher ``number`` come after the others. Run a stopped load again with its own number.
     """
-    ensure_checkpoint_dir(spark)
-
     def sell() -> None:
-        products = store.read("products").unionByName(store.missing("products", t.catalog)) \
-            if store.exists("products") else t.catalog
-        lines = store.missing("judged_items", t.order_items)
-        sold = allocation.sold_lines(lines, t.orders, products).checkpoint()
-        store.append("judged_items", lines)
-        store.append("order_items", sold)
-        store.overwrite("products", allocation.stock_after_allocation(products, sold))
+        store.append_new("products", t.catalog)
+        lines = maintain.saved(store.missing("judged_items", maintain.with_order_part(t.order_items, t.orders)))
+        sold = allocation.sold_lines(lines, t.orders, maintain.saved(store.read("products")))
+        store.append_new("order_items", maintain.with_order_part(sold, t.orders))
+        store.append_new("judged_items", lines)
+        maintain.refresh_stock(store, maintain.stale_stock_parts(store))
 
     def track() -> None:
-        if not store.exists("events"):
-            # The largest table is written first and the others are built from it.
-            store.overwrite("events", t.events)
-            events = store.read("events")
-            _in_parallel([
-                lambda: store.overwrite("user_sessions", clickstream.bucket_sessions(events, t.seeded_sessions)),
-                lambda: store.overwrite("session_stats", clickstream.session_stats(events)),
-            ])
-            return
-        fresh = store.missing("events", t.events).checkpoint()
-        store.append_new("user_sessions", t.seeded_sessions)
-        maintain.extend_stored_buckets(store, fresh)
-        extended = maintain.sharing(store.read("events"), fresh, "session_id")
-        store.upsert("session_stats", clickstream.session_stats(extended))
-
-    with store.step():
-        # Independent tables are written by concurrent Spark jobs.
-        _in_parallel([
-            lambda: store.append_new("users", t.users),
-            lambda: store.append_new("orders", t.orders),
-            sell,
-            track,
-        ])
+        maintain.seed_stored_sessions(store, t.seeded_sessions)
+        maintain.extend_stored_buckets(store, t.events, number)
+
+    # Independent tables are written by concurrent Spark jobs.
+    _in_parallel([
+        lambda: store.append_new("users", t.users),
+        lambda: store.append_new("orders", t.orders),
+        sell,
+        track,
+    ])
     return _report(spark, store, LOAD_TABLES)
 
 
@@ -127,6 +115,45 @@ def reingest(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def feeds_before(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime) -> FeedSet:
+    """The feeds as they were at ``cutoff``: orders dated and clicks received before it."""
+    full = Feeds(spark, feeds_dir)
+    frames = {feed: getattr(full, feed) for feed in FEED_SCHEMAS}
+    dated = orders.normalize_orders(full.order_feed).where(F.col("order_date") < utc(cutoff))
+    frames["order_feed"] = full.order_feed.join(dated.select("order_id"), "order_id", "left_semi")
+    frames["click_feed"] = full.click_feed.where(F.col("received_at") < utc(cutoff))
+    return FeedSet(frames)
+
+
+# What identifies a row of each loaded table.
+REPORT_KEYS = {"users": ["customer_id"], "products": ["product_id"], "orders": ["order_id"], "order_items": ["item_id"],
+               "user_sessions": ["customer_id", "session_id"], "session_stats": ["session_id"], "events": ["event_seq"]}
+
+
+def ingest_increment(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
+                     cutoff: dt.datetime = INCREMENT_CUTOFF, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Load the feeds as they were at ``cutoff``, then the grown feeds; report what the second load did.
+
+    Returns table_name, rows_before, rows_added and rows_changed. Run again on the same
+    store, both loads find their rows stored and change nothing.
+    """
+    store = Store(spark, store_dir or shared_folder(spark, "shop-store"))
+
+    def contents(table: str) -> DataFrame:
+        rows, keys = store.read(table), REPORT_KEYS[table]
+        return rows.select(*keys, F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("row"))
+
+    load(spark, ShopTables(spark, feeds_dir, as_of, feeds=feeds_before(spark, feeds_dir, cutoff)), store)
+    before = {table: maintain.saved(contents(table)) for table in LOAD_TABLES}
+    load(spark, ShopTables(spark, feeds_dir, as_of), store, number=1)
+    report = []
+    for table in LOAD_TABLES:
+        after = contents(table).join(before[table].withColumnRenamed("row", "old"), REPORT_KEYS[table], "left")
+        added, changed = after.agg(F.count_if(F.col("old").isNull()), F.count_if(F.col("old") != F.col("row"))).first()
+        report.append((table, before[table].count(), added, changed))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_added bigint, rows_changed bigint")
+
+
 def demo_feeds(spark: SparkSession, feeds_dir: str, limits: dict[str, int] | None = None) -> FeedSet:
     """The feeds cut to their first rows; order lines only of the sampled orders."""
     limits = DEMO_LIMITS if limits is None else limits
@@ -152,12 +179,14 @@ def ingest_demo(spark: SparkSession, feeds_dir: str, store_dir: str | None = Non
 
 def rebuild_store(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
                   as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Empty every stored table, then run the full load."""
+    """Empty every stored table, then run the full load.
+
+    Tables that the load doesn't write exist afterwards and are empty.
+    """
     store = Store(spark, store_dir or shared_folder(spark, "shop-store"))
-    with store.step():
-        store.reset()
-        load(spark, ShopTables(spark, feeds_dir, as_of), store)
-    return _report(spark, store, LOAD_TABLES)
+    for table in [*STORE_SCHEMAS, *filter(store.exists, [f"snapshot_{name}" for name in SNAPSHOTS])]:
+        store.replace(table, store.rows(table).limit(0))
+    return load(spark, ShopTables(spark, feeds_dir, as_of), store)
 
 
 def snapshot_frames(t: ShopTables) -> dict[str, DataFrame]:
@@ -193,11 +222,10 @@ def refresh_analytics(spark: SparkSession, feeds_dir: str, store_dir: str | None
         table = f"snapshot_{name}"
         if name == "session_stats" and frames[name].isEmpty() and store.exists(table):
             return
-        store.overwrite(table, frames[name])
+        store.replace(table, frames[name])
 
     # The snapshots are independent: replace them with concurrent Spark jobs.
-    with store.step():
-        _in_parallel([lambda name=name: refresh(name) for name in frames])
+    _in_parallel([lambda name=name: refresh(name) for name in frames])
     rows = [(name, store.count(f"snapshot_{name}")) for name in frames]
     return spark.createDataFrame(rows, "snapshot string, rows_written bigint")
 
@@ -207,8 +235,8 @@ def funnel_snapshot(spark: SparkSession, feeds_dir: str, store_dir: str | None =
     """Compute the funnel, stamp it and replace the stored funnel table; return it."""
     store = Store(spark, store_dir or shared_folder(spark, "shop-store"))
     t = ShopTables(spark, feeds_dir)
-    store.overwrite("funnel_metrics",
-                    clickstream.funnel_snapshot(clickstream.funnel(t.events), computed_at))
+    store.replace("funnel_metrics",
+                  clickstream.funnel_snapshot(clickstream.funnel(t.events), computed_at))
     return store.read("funnel_metrics")
 
 

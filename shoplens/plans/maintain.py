@@ -1,239 +1,314 @@
 """Store maintenance: the steps that change stored tables after the full load.
 
-Each function takes a ``Store`` and the rows to apply, computes the new state with
-the same operators as the read-only jobs, and writes it as one step of the store: all
-of its tables change together or none does. Rows applied before are recognised by
-their keys, so every step can be repeated without doubling anything.
+Each function takes a ``Store`` and the rows to apply. Facts are stored first, once per key,
+and what follows from them is worked out again for the periods they touch. A step that was
+stopped can therefore be run again, and a repeated step changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators import accounts, allocation, changes, clickstream, customers, fraud, orders
+from shoplens.operators import accounts, allocation, catalog, changes, clickstream, customers, fraud, orders
 from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources.store import STORE_KEYS, Store
+from shoplens.sources.store import PART, STORE_KEYS, UNDATED, Store, period_before, period_of
 
-CLAIMS = "outbox_claims"
 UPDATE_COLUMNS = ["update_id", "order_id", "status", "total_usd", "updated_at"]
+SESSION_KEYS = ["customer_id", "session_id"]
 
 
-def sharing(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys also occur in ``others``; null equals null."""
-    named = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys]).distinct()
-    equal = [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]
-    return rows.join(named, equal, "left_semi")
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once, in the session's checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
+# Change events ---------------------------------------------------------------
 def seed_outbox(store: Store, outbox_feed: DataFrame) -> None:
     """Add the feed's change events (one per event id) to the stored outbox."""
-    store.append_new("outbox", outbox_feed.distinct())
+    store.append_new("outbox", _text_ids(outbox_feed).distinct())
 
 
-def current_outbox(store: Store) -> DataFrame:
-    """The stored outbox with claimed events marked processed."""
-    return changes.mark_processed(store.read("outbox"), store.read(CLAIMS))
+def _text_ids(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_id", F.col("event_id").cast("string"))
 
 
 def claim_outbox(store: Store, batch_size: int = 50) -> DataFrame:
-    """Claim the oldest unprocessed events and record them as processed.
+    """Claim the oldest unprocessed events and mark them processed.
 
-    The claimed rows are written to the checkpoint folder before the claim is
-    recorded, so the returned batch does not change once it is marked.
+    The claimed rows are saved before they are marked, so the returned batch does not change.
     """
-    ensure_checkpoint_dir(store.spark)
-    claimed = changes.claim_outbox(current_outbox(store), batch_size).checkpoint()
-    store.append(CLAIMS, claimed.select("event_id"))
+    claimed = saved(changes.claim_outbox(store.read("outbox"), batch_size))
+    store.upsert("outbox", claimed.withColumn("processed", F.lit(True)))
     return claimed
 
 
-def record_alerts(store: Store, hits: DataFrame) -> None:
-    """Append one alert per hit; hits already alerted add nothing."""
-    store.append_new("alerts", fraud.alert_records(hits))
+def summarize_changes(store: Store, arrived: DataFrame) -> None:
+    """Add change events to the customers' order totals and mark them processed.
 
+    An event counts once, however often it is delivered: totals are kept per period of
+    the events, and each period is summed up from its stored events.
+    """
+    batch = saved(_text_ids(arrived).distinct().withColumn("processed", F.lit(True)))
+    if batch.isEmpty():
+        return
+    store.upsert("outbox", batch)
+    parts = store.parts_of(store.placed("outbox", batch))
+    events = store.rows("outbox", parts)
+    facts = changes.order_created_facts(events.drop(PART)).withColumn(PART, period_of(F.col("created_at")))
+    store.replace_parts("customer_order_summary", changes.fold_summary(facts, PART), parts)
+
+
+# Clicks ----------------------------------------------------------------------
+def refresh_sessions(store: Store, parts: Iterable[str], rule: tuple[int, int] | None = None) -> None:
+    """Work out session buckets and statistics of these periods again from the stored events.
+
+    With ``rule`` (threshold, window in seconds) the velocity rule is applied too: each hit has
+    one stored alert and flags its session, and a hit that a late event overturns is
+    withdrawn. Flags set for other reasons stay.
+    """
+    parts = set(parts)
+    before = store.rows("user_sessions", parts).where("flagged").select(*SESSION_KEYS, "load", PART)
+    if rule:
+        old_hits = store.rows("velocity_hits", parts)
+        before = before.join(old_hits.select(*SESSION_KEYS, PART), [*SESSION_KEYS, PART], "left_anti")
+        hits = saved(_hits_of_parts(store, parts, *rule))
+        before = before.select(*SESSION_KEYS, PART).union(hits.select(*SESSION_KEYS, PART))
+    flags = saved(before.select(*SESSION_KEYS, PART).distinct()).withColumn("_flag", F.lit(True))
+    events = store.rows("events", parts)
+    buckets = clickstream.session_parts(events).join(flags, [*SESSION_KEYS, PART], "left")
+    store.replace_parts("user_sessions", buckets.withColumn("flagged", F.col("_flag").isNotNull()), parts)
+    store.replace_parts("session_stats", clickstream.stats_parts(events), parts)
+    if rule:
+        seen = store.rows("alerts", parts).where("acknowledged").select("event_seq", F.lit(True).alias("_seen"))
+        alerts = fraud.alert_records(hits).join(saved(seen), "event_seq", "left")
+        store.replace_parts("alerts", alerts.withColumn("acknowledged", F.col("_seen").isNotNull()), parts)
+        store.replace_parts("velocity_hits", hits, parts)
+
+
+def _hits_of_parts(store: Store, parts: set[str], threshold: int, window_seconds: int) -> DataFrame:
+    """The velocity hits of these periods, windows that reach into the period before included."""
+    reach = range(-(-window_seconds // 86_400) + 1)
+    events = store.rows("events", {period_before(store.spark, part, n) for part in parts for n in reach})
+    hits = fraud.velocity_hits(events, threshold, window_seconds)
+    return hits.withColumn(PART, period_of(F.col("event_time"))).where(F.col(PART).isin(list(parts)))
 
-def flag_stored_sessions(store: Store, hits: DataFrame) -> None:
-    """Set ``flagged`` on the stored buckets with a hit; flags are never cleared."""
-    buckets = sharing(store.read("user_sessions"), hits, *STORE_KEYS["user_sessions"])
-    store.upsert("user_sessions", buckets.withColumn("flagged", F.lit(True)))
 
+def track_events(store: Store, arrived: DataFrame, rule: tuple[int, int] | None = None) -> None:
+    """Store live events and bring their periods' sessions, statistics and alerts up to date.
 
-def expire_stored_sessions(store: Store, as_of: dt.datetime, ttl_seconds: int = 2_592_000) -> None:
-    """Rewrite the stored buckets without those idle for more than ``ttl_seconds``."""
-    store.overwrite("user_sessions", clickstream.expire_sessions(store.read("user_sessions"),
-                                                                 as_of, ttl_seconds))
+    Events may come late, twice or in any order. Only the periods they fall in are read, and with
+    ``rule`` those that their windows reach.
+    """
+    batch = saved(store.placed("events", arrived.distinct().withColumn("load", F.lit(0))))
+    parts = set(store.parts_of(batch))
+    if parts:
+        store.append_new("events", batch)
+        if rule:  # an event just before a period's end counts in windows after it
+            window_end = F.timestamp_micros(F.unix_micros("event_time") + rule[1] * 1_000_000)
+            parts |= set(store.parts_of(batch.select(period_of(window_end).alias(PART))))
+        refresh_sessions(store, parts, rule)
 
 
-def extend_stored_buckets(store: Store, new_events: DataFrame) -> None:
-    """Store new events and merge them into their buckets; events stored before are skipped."""
-    ensure_checkpoint_dir(store.spark)
-    with store.step():
-        fresh = store.missing("events", new_events).checkpoint()
-        touched = sharing(store.read("user_sessions"), fresh, *STORE_KEYS["user_sessions"])
-        store.upsert("user_sessions", clickstream.extend_session_buckets(touched, fresh))
-        store.append("events", fresh)
+def stale_session_parts(store: Store) -> list[str]:
+    """Periods whose buckets or statistics lack stored events, as after a stopped load."""
+    stored = store.rows("events").groupBy(PART).agg(F.count(F.lit(1)).alias("n"))
+    for table, count in [("user_sessions", "event_count"), ("session_stats", "total_events")]:
+        held = store.rows(table).groupBy(PART).agg(F.sum(count).alias(table))
+        stored = stored.join(held, PART, "left")
+    return [row[PART] for row in stored.collect() if not row["n"] == row["user_sessions"] == row["session_stats"]]
 
 
-def track_events(store: Store, arrived: DataFrame, rule: tuple[int, int] | None = None) -> None:
-    """Store live events and bring their sessions' buckets and statistics up to date.
+def extend_stored_buckets(store: Store, new_events: DataFrame, load: int = 1) -> None:
+    """Store new events and merge them into their buckets; events stored before are skipped.
 
-    The sessions concerned are computed again from all their stored events, so events may
-    come late, twice or in any order, and a repeated batch changes nothing. With ``rule``
-    (threshold, window in seconds) the velocity rule is applied to these sessions too: each
-    hit has one stored alert and flags its session, and a hit that a late event overturns is
-    withdrawn.
+    In each bucket the events of this ``load`` follow those of earlier ones.
     """
-    ensure_checkpoint_dir(store.spark)
-    with store.step():
-        batch = arrived.distinct().checkpoint()
-        if batch.isEmpty():
-            return
-        known = sharing(store.read("user_sessions"), batch, "session_id").checkpoint()
-        # The buckets tell how far back their events go, which spares reading older files.
-        times = known.select(F.array_min("events.timestamp").alias("t")).union(batch.select("event_time"))
-        oldest = F.timestamp_micros(F.lit(times.agg(F.min(F.unix_micros("t"))).first()[0]))
-        store.append_new("events", batch)
-        events = sharing(store.read("events").where(F.col("event_time") >= oldest), batch, "session_id").checkpoint()
-        flagging = known.where("flagged")
-        if rule:
-            flagging = fraud.velocity_hits(events, *rule).checkpoint()
-            _settle_hits(store, sharing(store.read("velocity_hits"), batch, "session_id"), flagging)
-        store.upsert("user_sessions", fraud.flag_sessions(clickstream.bucket_sessions(events), flagging))
-        store.upsert("session_stats", clickstream.session_stats(events))
-
-
-def _settle_hits(store: Store, before: DataFrame, hits: DataFrame) -> None:
-    """Replace some sessions' hits and their alerts; acknowledged alerts stay acknowledged."""
-    overturned = before.join(hits, "event_seq", "left_anti").select("event_seq").checkpoint()
-    if not overturned.isEmpty():
-        for table in ["velocity_hits", "alerts"]:
-            store.overwrite(table, store.read(table).join(overturned, "event_seq", "left_anti"))
-    if not hits.isEmpty():
-        seen = store.read("alerts").where("acknowledged").select("event_seq", F.lit(True).alias("_seen"))
-        alerts = fraud.alert_records(hits).join(seen, "event_seq", "left")
-        store.upsert("velocity_hits", hits)
-        store.upsert("alerts", alerts.withColumn("acknowledged", F.col("_seen").isNotNull()))
+    store.append_new("events", new_events.withColumn("load", F.lit(load)))
+    refresh_sessions(store, stale_session_parts(store))
 
 
-def quarantine_clicks(store: Store, clicks: DataFrame) -> None:
-    """Store rejected clicks with their reason, once each."""
-    store.append_new("quarantine", clickstream.quarantine(clickstream.validate_events(clicks)))
+def seed_stored_sessions(store: Store, seeded: DataFrame) -> None:
+    """Store an empty bucket per session; the periods of its events add to it."""
+    store.append_new("user_sessions", seeded.withColumn("load", F.lit(0)))
 
 
-def summarize_changes(store: Store, arrived: DataFrame) -> None:
-    """Add change events to the customers' order totals and mark them processed.
+def record_alerts(store: Store, hits: DataFrame) -> None:
+    """Append one alert per hit; hits already alerted add nothing."""
+    store.append_new("alerts", fraud.alert_records(hits))
 
-    An event counts once, however often it is delivered.
-    """
-    ensure_checkpoint_dir(store.spark)
-    with store.step():
-        fresh = store.missing("summarized_events", arrived.distinct()).checkpoint()
-        if fresh.isEmpty():
-            return
-        new = changes.customer_order_summary(fresh)
-        old = store.read("customer_order_summary").join(new, "customer_id", "left_semi")
-        store.upsert("customer_order_summary", changes.add_summaries(old, new))
-        store.append("summarized_events", fresh)
-        store.append_new("outbox", fresh)
-        store.append_new(CLAIMS, fresh)
-
-
-def replace_session_stats(store: Store, stats: DataFrame) -> bool:
-    """Replace the stored statistics; an empty result keeps the stored table."""
-    if stats.isEmpty() and store.exists("session_stats"):
-        return False
-    store.overwrite("session_stats", stats)
-    return True
+
+def flag_stored_sessions(store: Store, hits: DataFrame) -> None:
+    """Set ``flagged`` on the stored buckets with a hit; flags are never cleared."""
+    hits = saved(hits.select(*SESSION_KEYS, period_of(F.col("event_time")).alias(PART)).distinct())
+    flagged = store.rows("user_sessions", store.parts_of(hits)).join(hits, [*SESSION_KEYS, PART], "left_semi")
+    store.upsert("user_sessions", saved(flagged.withColumn("flagged", F.lit(True))))
+
+
+def expire_stored_sessions(store: Store, as_of: dt.datetime, ttl_seconds: int = 2_592_000) -> None:
+    """Remove the stored buckets idle for more than ``ttl_seconds``; only their periods are written."""
+    parts = store.rows("user_sessions")
+    ends = parts.groupBy(*SESSION_KEYS).agg(F.max("end_time").alias("end_time"))
+    kept = clickstream.expire_sessions(ends, as_of, ttl_seconds)
+    gone = saved(parts.select(*SESSION_KEYS, PART).join(kept, SESSION_KEYS, "left_anti"))
+    parts = store.parts_of(gone)
+    store.replace_parts("user_sessions", store.rows("user_sessions", parts).join(
+        gone.select(*SESSION_KEYS).distinct(), SESSION_KEYS, "left_anti"), parts)
+
+
+def quarantine_clicks(store: Store, clicks: DataFrame) -> None:
+    """Store rejected clicks with their reason, once each."""
+    store.append_new("quarantine", clickstream.quarantine(clickstream.validate_events(clicks).distinct()))
 
 
+# Users -----------------------------------------------------------------------
 def append_placeholders(store: Store, customer_rows: DataFrame, order_feed: DataFrame) -> None:
     """Add a placeholder user for every order buyer the stored users lack."""
-    resolved = customers.resolve_customers(customer_rows, order_feed)
-    store.append_new("users", resolved)
+    store.append_new("users", customers.resolve_customers(customer_rows, order_feed))
 
 
 def register_stored_accounts(store: Store, signups: DataFrame) -> DataFrame:
     """Screen sign-ups against the stored users and append the accepted ones."""
-    screened = accounts.validate_accounts(signups, store.read("users")).checkpoint()
+    screened = saved(accounts.validate_accounts(signups, store.read("users")))
     new_users = screened.where("accepted").select(
         F.lit(None).cast("string").alias("customer_id"), "username", "email", "display_name",
         F.lit(None).cast("string").alias("country_code"), F.lit(None).cast("boolean").alias("opt_in_status"),
         F.lit("customer").alias("role"), F.lit(False).alias("is_placeholder"))
-    store.append_new("users", new_users, ["username"])
+    store.append_new("users", new_users)
     return screened
 
 
 def promote_stored_admin(store: Store, username: str) -> None:
     """Give one stored user the admin role; an unknown username raises."""
-    users = store.read("users")
-    if users.where(F.col("username") == username).isEmpty():
+    user = store.read("users").where(F.col("username") == username)
+    if user.isEmpty():
         raise ValueError(f"unknown username: {username!r}")
-    store.overwrite("users", users.withColumn(
-        "role", F.when(F.col("username") == username, F.lit("admin")).otherwise(F.col("role"))))
+    store.upsert("users", saved(user.withColumn("role", F.lit("admin"))))
+
+
+def erase_customers(store: Store, customer_ids: list[str]) -> None:
+    """Remove customers, their orders and those orders' lines; audit rows stay.
+
+    Lines go first and customers last, so that a stopped run still finds what is left to remove.
+    """
+    gone = F.col("customer_id").isin(list(customer_ids))
+    gone_orders = saved(store.rows("orders").where(gone).select("order_id", PART))
+    parts = store.parts_of(gone_orders)
+    lines = store.rows("order_items", parts).join(gone_orders.select("order_id"), "order_id", "left_anti")
+    store.replace_parts("order_items", lines, parts)
+    store.replace_parts("orders", store.rows("orders", parts).where(~F.coalesce(gone, F.lit(False))), parts)
+    parts = store.parts_of(store.rows("users").where(gone))
+    store.replace_parts("users", store.rows("users", parts).where(~F.coalesce(gone, F.lit(False))), parts)
+
+
+# Orders and stock ------------------------------------------------------------
+def with_order_part(lines: DataFrame, order_rows: DataFrame) -> DataFrame:
+    """Rows that name an order, with the partition of its period."""
+    return lines.join(order_rows.select("order_id", period_of(F.col("order_date")).alias(PART)), "order_id")
 
 
 def upsert_stored_orders(store: Store, updates: DataFrame) -> None:
     """Apply order updates to the stored orders and keep the audit log in line with them.
 
-    Updates may arrive in any order. The orders that new updates name are worked out again
-    from their first state and all their updates, so a late update takes its place among
+    Updates may arrive in any order. The periods of the orders they name are worked out again
+    from the orders' first state and all their updates, so a late update takes its place among
     those applied before and corrects the log rows after it. Updates of orders that are
     not stored are ignored.
     """
-    ensure_checkpoint_dir(store.spark)
-    with store.step():
-        stored = store.read("orders")
-        fresh = (store.missing("order_updates", updates.select(*UPDATE_COLUMNS).distinct())
-                 .join(stored, "order_id", "left_semi").checkpoint())
-        if fresh.isEmpty():
-            return
-        store.append("order_updates", fresh)
-        store.append_new("order_origins", stored.join(fresh, "order_id", "left_semi"))
-        origins = store.read("order_origins").join(fresh, "order_id", "left_semi")
-        history = store.read("order_updates").join(fresh, "order_id", "left_semi")
-        log = store.read("order_audit_log").join(fresh, "order_id", "left_anti")
-        store.overwrite("order_audit_log", log.unionByName(orders.audit_order_changes(origins, history)))
-        store.upsert("orders", orders.apply_order_updates(origins, history))
-
-
-def erase_customers(store: Store, customer_ids: list[str]) -> None:
-    """Remove customers, their orders and those orders' lines; audit rows stay."""
-    with store.step():
-        kept = orders.cascade_delete(store.read("users"), store.read("orders"),
-                                     store.read("order_items"), customer_ids)
-        store.overwrite("users", kept["customers"])
-        store.overwrite("orders", kept["orders"])
-        store.overwrite("order_items", kept["order_items"])
+    named = saved(updates.select(*UPDATE_COLUMNS).distinct().join(
+        store.rows("orders").select("order_id", PART), "order_id"))
+    parts = store.parts_of(named)
+    if not parts:
+        return
+    stored = store.rows("orders", parts)
+    store.append_new("order_origins", stored.join(named.select("order_id"), "order_id", "left_semi"))
+    store.append_new("order_updates", named)
+    origins = store.rows("order_origins", parts)
+    history = store.rows("order_updates", parts).drop(PART)
+    places = origins.select("order_id", PART)
+    log = orders.audit_order_changes(origins, history).join(places, "order_id")
+    store.replace_parts("order_audit_log", log, parts)
+    updated = saved(orders.apply_order_updates(origins, history).join(places, "order_id"))
+    store.upsert("orders", updated)
+
+
+def stale_stock_parts(store: Store) -> list[str]:
+    """Periods whose sold units lack stored order lines, as after a stopped load."""
+    sold = store.rows("order_items").groupBy(PART).agg(F.sum("quantity").alias("sold"))
+    held = store.rows("sold_units").groupBy(PART).agg(F.sum("units").alias("held"))
+    parts = sold.join(held, PART, "full").where(~F.col("sold").eqNullSafe(F.col("held")))
+    return [row[PART] for row in parts.collect()]
+
+
+def refresh_stock(store: Store, parts: Iterable[str]) -> None:
+    """Bring the products' stock in line with the lines sold in these periods."""
+    parts = list(parts)
+    sold = store.rows("order_items", parts).groupBy("product_id", PART).agg(F.sum("quantity").alias("units"))
+    store.replace_parts("sold_units", sold.where("product_id is not null"), parts)
+    taken = store.read("sold_units").withColumnRenamed("units", "quantity")
+    full = store.read("products").withColumn("stock_quantity", F.lit(catalog.DEFAULT_STOCK))
+    store.replace_parts("products", allocation.stock_after_allocation(full, taken), [UNDATED])
 
 
 def admit_orders(store: Store, new_orders: DataFrame, new_items: DataFrame, customer_rows: DataFrame,
                  created_at: dt.datetime) -> DataFrame:
     """Admit a batch of new orders against the stored stock.
 
-    Adds placeholder users for unknown buyers, writes accepted orders and their
-    lines, deducts their quantities from stored stock once, and appends one
-    order_created event per accepted order. Orders already stored are skipped, so a
-    repeated batch changes nothing. Returns the admission verdict per new order.
+    Adds placeholder users for unknown buyers, writes accepted orders and their lines, deducts
+    their quantities from stored stock once, and appends one order_created event per accepted
+    order. Orders already stored are skipped, so a repeated batch changes nothing. Stock is
+    changed last: a stopped batch is judged again against the stock it first met. Returns
+    the admission verdict per new order.
+    """
+    parts = store.parts_of(store.placed("orders", new_orders))
+    fresh = saved(new_orders.join(store.rows("orders", parts).select("order_id"), "order_id", "left_anti"))
+    append_placeholders(store, customer_rows, fresh)
+    placed = _admit(store, fresh, saved(with_order_part(new_items, fresh)), created_at)
+    refresh_stock(store, parts)
+    return placed
+
+
+def _admit(store: Store, fresh: DataFrame, lines: DataFrame, created_at: dt.datetime | Column) -> DataFrame:
+    """Judge new orders and write what the accepted ones bring, except for the stock they take."""
+    placed = saved(allocation.place_orders(fresh, lines.drop(PART), saved(store.read("products"))))
+    accepted = placed.where("accepted")
+    confirmed = saved(fresh.select("order_id", "customer_id", "order_date")
+                      .join(accepted.select("order_id", "total_amount", "status"), "order_id"))
+    store.append_new("order_items", lines.join(accepted.select("order_id"), "order_id", "left_semi"))
+    store.append_new("judged_items", lines)
+    store.append_new("outbox", orders.order_created_events(confirmed, created_at))
+    store.append_new("orders", confirmed)
+    return placed
+
+
+def admit_requests(store: Store, arrived: DataFrame, customer_rows: DataFrame) -> None:
+    """Admit order requests in arrival order against the stock that earlier ones left.
+
+    Orders, lines, placeholder users, change events and verdicts are written first and the
+    stock last, so a stopped batch is judged again against the stock it first met. A
+    redelivered request is skipped.
     """
-    ensure_checkpoint_dir(store.spark)
-    with store.step():
-        fresh = new_orders.join(store.read("orders").select("order_id"), "order_id", "left_anti").checkpoint()
-        lines = new_items.join(fresh.select("order_id"), "order_id", "left_semi").checkpoint()
-        products = store.read("products").checkpoint()
-        placed = allocation.place_orders(fresh, lines, products).checkpoint()
+    # Padded ids sort like the numbers, which settles requests of the same moment.
+    named = store.placed("request_verdicts", arrived.distinct().select(
+        "request_id", F.concat(F.lit("request-"), F.lpad(F.col("request_id").cast("string"), 19, "0")).alias("order_id"),
+        F.col("customer_id").cast("string").alias("customer_id"), "items", "received_at",
+        F.col("received_at").alias("order_date")))
+    batch = saved(named)
+    parts = store.parts_of(batch)
+    fresh = saved(store.missing("request_verdicts", batch).drop(PART))
+    if not fresh.isEmpty():
+        lines = saved(with_order_part(orders.requested_lines(fresh), fresh))
+        products = saved(store.read("products"))
+        placed = _admit(store, fresh, lines, F.col("order_date"))
         accepted = placed.where("accepted")
-        append_placeholders(store, customer_rows, fresh)
-        confirmed = (fresh.select("order_id", "customer_id", "order_date")
-                     .join(accepted.select("order_id", "total_amount", "status"), "order_id"))
-        store.append_new("orders", confirmed)
-        accepted_lines = lines.join(accepted.select("order_id"), "order_id", "left_semi")
-        store.append_new("order_items", accepted_lines)
-        store.append_new("judged_items", lines)
-        store.overwrite("products", products.drop("stock_quantity").join(
-            orders.deduct_inventory(products, accepted_lines), "product_id"))
-        store.append_new("outbox", orders.order_created_events(confirmed, created_at),
-                         ["aggregate_id", "event_type"])
-        return placed
+        append_placeholders(store, customer_rows, accepted)
+        reasons = orders.refusals_in_turn(fresh, lines.drop(PART), products, accepted.select("order_id"))
+        store.append_new("request_verdicts", fresh.select("request_id", "order_id", "customer_id", "received_at")
+                         .join(placed.select("order_id", "accepted", "total_amount"), "order_id")
+                         .join(reasons.withColumnRenamed("reason", "reject_reason"), "order_id", "left"))
+    if parts:
+        refresh_stock(store, parts)

@@ -183,8 +183,7 @@ def place_orders(spark: SparkSession, feeds_dir: str, store_dir: str | None = No
     t = ShopTables(spark, feeds_dir)
     if store_dir:
         store = Store(spark, store_dir)
-        if not store.exists("products"):
-            store.overwrite("products", t.catalog)
+        store.append_new("products", t.catalog)
         return maintain.admit_orders(store, t.orders, t.order_items, t.customers, t.as_of)
     return allocation.place_orders(t.orders, t.order_items, t.catalog)
 

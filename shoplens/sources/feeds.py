@@ -78,6 +78,13 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("updated_at", T.TimestampType()),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    "order_requests": T.StructType([
+        T.StructField("request_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("items", T.ArrayType(T.StructType([T.StructField("product_id", T.StringType()),
+                                                         T.StructField("quantity", T.IntegerType())]))),
+        T.StructField("received_at", T.TimestampType()),
+    ]),
     "signup_feed": T.StructType([
         T.StructField("signup_id", T.LongType()),
         T.StructField("username", T.StringType()),

@@ -1,31 +1,32 @@
-"""The shop's stored tables as Parquet under one root folder.
+"""The shop's stored tables: Parquet folders under one root, partitioned by date or key.
 
-Parquet has no atomic replace and no upsert, so every write goes to a new folder
-``<table>/version=<N>``, and a small file in ``commits`` names the folders that make up
-each table. Readers follow the newest such file:
+Facts (events, orders, order lines, change events) are appended once per key. Everything
+that follows from them (session buckets and statistics, fraud hits, audit log, customer
+totals) is kept per period: it is worked out again for the periods that change, and Spark's
+dynamic partition overwrite replaces those and no others. A step that was stopped can therefore
+be run again, and its cost follows the periods it touches, not the history. Readers see whole
+sessions and customers, put together from their periods.
 
-- ``overwrite`` makes the new folder the whole table, ``append`` adds it to the others;
-- ``upsert`` adds it too, and from then on the newest row of each key is the current one.
-
-Writes made inside ``with store.step():`` become visible together when the block ends. A
-job stopped part way leaves folders that no commit names, so the tables are as they were
-before the step, and running it again gives the result of one clean run. Two jobs may
-write different tables at once; if both changed the same one, the later step fails and
-can be run again. Nothing is deleted: superseded folders stay until an operator removes
-them.
+A period is a month. Set ``spark.shoplens.period`` to ``day`` before the first load where a
+month of clicks is too much to write at once.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import threading
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shoplens.operators import changes, clickstream
+
+PART = "part"
+# The partition of rows without a date.
+UNDATED = "none"
+# Partitions of the tables that are split by key.
+KEY_PARTS = 16
 
 # Schemas of the stored tables.
 STORE_SCHEMAS: dict[str, str] = {
@@ -36,20 +37,23 @@ STORE_SCHEMAS: dict[str, str] = {
     "orders": "order_id string, customer_id string, order_date timestamp, "
               "total_amount decimal(18,2), status string",
     "order_items": "item_id bigint, order_id string, product_id string, quantity int",
-    "outbox": "event_id bigint, aggregate_id string, event_type string, payload string, "
+    "outbox": "event_id string, aggregate_id string, event_type string, payload string, "
               "created_at timestamp, processed boolean",
     "order_audit_log": "update_id bigint, order_id string, field_name string, old_value string, "
                        "new_value string, changed_by string, changed_at timestamp",
     "alerts": "alert_id string, event_seq bigint, customer_id string, message string, "
               "alert_type string, created_at timestamp, acknowledged boolean",
-    "user_sessions": "customer_id string, session_id string, "
+    # One row per session, period and load; ``load`` numbers the loads that brought the events.
+    "user_sessions": "customer_id string, session_id string, load int, "
                      "events array<struct<action_type:string,product_id:string,timestamp:timestamp>>, "
                      "event_count bigint, start_time timestamp, end_time timestamp, flagged boolean",
+    # One row per session and period.
     "session_stats": "session_id string, customer_id string, total_events bigint, "
                      "first_event_time timestamp, last_event_time timestamp, "
-                     "event_counts map<string,bigint>",
+                     "event_counts map<string,bigint>, first_event_seq bigint",
     "events": "event_seq bigint, customer_id string, session_id string, action_type string, "
-              "product_id string, event_time timestamp",
+              "product_id string, event_time timestamp, load int",
+    # One row per customer and period.
     "customer_order_summary": "customer_id string, total_orders bigint, total_spent decimal(18,2), "
                               "last_order_date timestamp, last_updated timestamp",
     "funnel_metrics": "stage string, count bigint, conversion_rate double, computed_at timestamp",
@@ -57,11 +61,13 @@ STORE_SCHEMAS: dict[str, str] = {
                      "event_count bigint, window_seconds int, reason string",
     "quarantine": "event_seq bigint, session_id string, action_type string, accepted boolean, "
                   "reject_reason string",
-    # Change events claimed by a poller, and those counted in the customer summary.
-    "outbox_claims": "event_id bigint",
-    "summarized_events": "event_id bigint",
     # Order lines that have competed for stock, refused ones included.
     "judged_items": "item_id bigint",
+    # Units taken from stock per product and period of the order.
+    "sold_units": "product_id string, units bigint",
+    # Order requests as they were judged when they arrived.
+    "request_verdicts": "request_id bigint, customer_id string, accepted boolean, reject_reason string, "
+                        "total_amount decimal(18,2), received_at timestamp",
     # Applied order updates, and the updated orders as they were before the first one.
     "order_updates": "update_id bigint, order_id string, status string, total_usd double, "
                      "updated_at timestamp",
@@ -69,196 +75,168 @@ STORE_SCHEMAS: dict[str, str] = {
                      "total_amount decimal(18,2), status string",
 }
 
-# Keys of the tables that are extended or updated row by row.
+# Keys of the tables; the first column of each is never null.
 STORE_KEYS: dict[str, list[str]] = {
-    "users": ["customer_id"],
+    "users": ["username"],
     "products": ["product_id"],
     "orders": ["order_id"],
     "order_items": ["item_id"],
-    "user_sessions": ["customer_id", "session_id"],
-    "session_stats": ["session_id"],
-    "events": ["event_seq"],
     "outbox": ["event_id"],
-    "alerts": ["event_seq"],
     "order_audit_log": ["update_id", "field_name"],
+    "alerts": ["event_seq"],
+    "user_sessions": ["session_id", "customer_id", "load"],
+    "session_stats": ["session_id"],
+    "events": ["event_seq"],
     "customer_order_summary": ["customer_id"],
+    "funnel_metrics": ["stage"],
     "velocity_hits": ["event_seq"],
     "quarantine": ["event_seq"],
-    "outbox_claims": ["event_id"],
-    "summarized_events": ["event_id"],
     "judged_items": ["item_id"],
+    "sold_units": ["product_id"],
+    "request_verdicts": ["request_id"],
     "order_updates": ["update_id"],
     "order_origins": ["order_id"],
 }
 
-_COMMIT = re.compile(r"^(\d+)\.json$")
-_VERSION = re.compile(r"^version=(\d+)$")
-# An upserted table is folded into one folder once it consists of more than this many.
-FOLD_AFTER = 10
-_PUBLISHING = threading.Lock()
+
+def period(spark: SparkSession) -> str:
+    """What the tables are partitioned by: ``month`` or ``day``."""
+    return spark.conf.get("spark.shoplens.period", "month")
+
+
+def period_before(spark: SparkSession, part: str, days: int) -> str:
+    """The partition of the date this many days before a partition begins."""
+    date = dt.date.fromisoformat(part) - dt.timedelta(days=days)
+    return (date.replace(day=1) if period(spark) == "month" else date).isoformat()
+
+
+def period_of(time: Column) -> Column:
+    """The partition of a row with this time."""
+    days = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+    start = F.trunc(days, "month") if period(SparkSession.active()) == "month" else days
+    return F.coalesce(start.cast("string"), F.lit(UNDATED))
+
+
+# The time that says in which period's partition a row lies. Tables about an order's lines and
+# updates follow the order's period, which the caller gives in the column ``part``.
+TIME_OF: dict[str, str] = {
+    "orders": "order_date",
+    "order_origins": "order_date",
+    "outbox": "created_at",
+    "alerts": "created_at",
+    "events": "event_time",
+    "velocity_hits": "event_time",
+    "user_sessions": "start_time",
+    "session_stats": "first_event_time",
+    "request_verdicts": "received_at",
+}
+
+
+def part_of(table: str) -> Column:
+    """The partition of a row of this table."""
+    if table in TIME_OF:
+        return period_of(F.col(TIME_OF[table]))
+    if table == "users":
+        return F.pmod(F.xxhash64("username"), F.lit(KEY_PARTS)).cast("string")
+    if table == "quarantine":  # ids grow with time
+        return F.floor(F.col("event_seq") / 10_000_000).cast("string")
+    return F.lit(UNDATED)
+
+
+# How the rows of several periods become one row per session or customer.
+_WHOLE = {
+    "user_sessions": clickstream.join_session_parts,
+    "session_stats": clickstream.join_stats_parts,
+    "customer_order_summary": changes.join_summaries,
+}
 
 
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._Path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._base = self._open = None
-
-    # Commits ------------------------------------------------------------------
-    def _numbers(self, folder: str, pattern: re.Pattern) -> list[int]:
-        path = self._Path(f"{self.root}/{folder}")
-        if not self._fs.exists(path):
-            return []
-        names = [pattern.match(status.getPath().getName()) for status in self._fs.listStatus(path)]
-        return sorted(int(m.group(1)) for m in names if m)
-
-    def _newest(self) -> tuple[int, dict]:
-        """Number and content of the newest commit."""
-        numbers = self._numbers("commits", _COMMIT)
-        if not numbers:
-            return -1, {"epoch": 0, "tables": {}}
-        stream = self._fs.open(self._Path(f"{self.root}/commits/{numbers[-1]}.json"))
-        try:
-            return numbers[-1], json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def _state(self) -> dict:
-        return self._open or self._newest()[1]
-
-    @contextmanager
-    def step(self) -> Iterator[None]:
-        """Make all writes of the block visible together, or none if it fails."""
-        if self._open is not None:
-            yield
-            return
-        self._base = self._newest()[1]
-        self._open = {"epoch": self._base["epoch"], "tables": dict(self._base["tables"])}
-        try:
-            yield
-            if self._open != self._base:
-                self._publish()
-        finally:
-            self._base = self._open = None
-
-    def _publish(self) -> None:
-        before, after = self._base["tables"], self._open["tables"]
-        changed = [t for t in before.keys() | after.keys() if before.get(t) != after.get(t)]
-        draft = self._Path(f"{self.root}/commits/draft-{uuid.uuid4().hex}")
-        with _PUBLISHING:
-            while True:
-                number, now = self._newest()
-                clash = [t for t in changed if now["tables"].get(t) != before.get(t)]
-                if clash or now["epoch"] != self._base["epoch"]:
-                    raise RuntimeError(f"another job changed {clash or 'the whole store'}; run this step again")
-                tables = {t: v for t, v in now["tables"].items() if t not in changed}
-                tables |= {t: after[t] for t in changed if t in after}
-                out = self._fs.create(draft, True)
-                out.writeBytes(json.dumps({"epoch": self._open["epoch"], "tables": tables}))
-                out.close()
-                target = self._Path(f"{self.root}/commits/{number + 1}.json")
-                if not self._fs.exists(target) and self._fs.rename(draft, target):
-                    return
-
-    # Reading and writing ------------------------------------------------------
-    @property
-    def epoch(self) -> int:
-        """How often the store has been emptied; streams start afresh in a new epoch."""
-        return self._state()["epoch"]
 
-    def exists(self, table: str) -> bool:
-        return table in self._state()["tables"]
+    def _path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows; an absent table is empty with its schema.
+    def exists(self, table: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path(table))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-        Tables outside ``STORE_SCHEMAS`` (analytics snapshots) keep the schema they
-        were written with.
-        """
-        schema, entry = STORE_SCHEMAS.get(table), self._state()["tables"].get(table)
-        if entry is None:
+    def rows(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows with their partition, of some partitions only if ``parts`` are given."""
+        schema = STORE_SCHEMAS.get(table)
+        if not self.exists(table):
             if schema is None:
                 raise FileNotFoundError(f"no stored table {table!r} under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
-        if schema:
-            reader = reader.schema(f"{schema}, version int")
-        rows = reader.parquet(*[f"{self.root}/{table}/version={v}" for v in entry["versions"]])
-        if not entry["upserted"]:
-            return rows.drop("version")
-        keys, names = STORE_KEYS[table], _columns(table)
-        others = [c for c in names if c not in keys]
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("_row"))
-        return newest.select(*keys, "_row.*").select(*names)
-
-    def _write(self, table: str, df: DataFrame, kept: list[int], upserted: bool) -> None:
-        with self.step():
-            version = max(self._numbers(table, _VERSION), default=-1) + 1
-            if table in STORE_SCHEMAS:
-                df = df.select(*_columns(table))
-            df.write.mode("error").parquet(f"{self.root}/{table}/version={version}")
-            self._open["tables"][table] = {"versions": [*kept, version], "upserted": upserted}
-
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace the table whole."""
-        self._write(table, df, [], False)
+            return self.spark.createDataFrame([], f"{schema}, {PART} string")
+        reader = self.spark.read
+        if schema is None:  # a snapshot keeps the schema it was written with
+            return reader.parquet(self._path(table)).drop(PART).dropna("all")
+        stored = reader.schema(f"{schema}, {PART} string").parquet(self._path(table))
+        if parts is not None:
+            stored = stored.where(F.col(PART).isin(list(parts)))
+        return stored.where(F.col(STORE_KEYS[table][0]).isNotNull())  # see ``replace_parts``
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows."""
-        with self.step():
-            entry = self._open["tables"].get(table, {"versions": [], "upserted": False})
-            self._write(table, df, entry["versions"], entry["upserted"])
+    def read(self, table: str) -> DataFrame:
+        """The table as its users know it; an absent table is empty with its schema."""
+        rows = self.rows(table)
+        return _WHOLE[table](rows) if table in _WHOLE else rows.drop(PART)
 
-    def upsert(self, table: str, df: DataFrame) -> None:
-        """Add rows, each in place of the stored row with the same key."""
-        with self.step():
-            if not self.exists(table):
-                return self.overwrite(table, df)
-            self._write(table, df, self._open["tables"][table]["versions"], True)
-            if len(self._open["tables"][table]["versions"]) > FOLD_AFTER:
-                self.overwrite(table, self.read(table))
+    def count(self, table: str) -> int:
+        return self.read(table).count()
+
+    def placed(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the partition of each row."""
+        return df if PART in df.columns else df.withColumn(PART, part_of(table))
+
+    def parts_of(self, placed: DataFrame) -> list[str]:
+        """The partitions that some rows fall into: as many as periods or key ranges."""
+        return [row[PART] for row in placed.select(PART).distinct().collect()]
+
+    def _write(self, table: str, placed: DataFrame, mode: str) -> None:
+        if table in STORE_SCHEMAS:
+            placed = placed.select(*_columns(table), PART)
+        # Small partitions are written by one task each, large ones by several.
+        (placed.hint("rebalance", PART).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(self._path(table)))
+
+    def replace_parts(self, table: str, df: DataFrame, parts: Iterable[str]) -> None:
+        """Make ``df`` the whole content of these partitions; others stay as they are.
+
+        Spark replaces the partitions that get rows, so one row of nulls goes to each. Readers
+        leave it out.
+        """
+        placed = self.placed(table, df)
+        if table in STORE_SCHEMAS:
+            placed = placed.select(*_columns(table), PART)
+        blank = self.spark.createDataFrame([(part,) for part in sorted(set(parts))], f"{PART} string")
+        self._write(table, placed.unionByName(blank, allowMissingColumns=True), "overwrite")
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace the table whole."""
+        known = table in STORE_SCHEMAS and self.exists(table)
+        self.replace_parts(table, df, self.parts_of(self.rows(table)) if known else [UNDATED])
 
     def missing(self, table: str, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:
-        """The incoming rows whose key is not stored yet."""
+        """The incoming rows whose key their partition doesn't hold yet."""
+        placed, keys = self.placed(table, incoming), keys or STORE_KEYS[table]
         if not self.exists(table):
-            return incoming
-        keys = keys or STORE_KEYS[table]
-        return incoming.join(self.read(table).select(*keys), keys, "left_anti")
+            return placed
+        stored = self.rows(table, self.parts_of(placed))
+        return placed.join(stored.select(*keys), keys, "left_anti")
 
     def append_new(self, table: str, incoming: DataFrame, keys: list[str] | None = None) -> None:
         """Append only rows whose key is not stored yet; a stored row always wins."""
-        with self.step():
-            self.append(table, self.missing(table, incoming, keys))
+        self._write(table, self.missing(table, incoming, keys), "append")
 
-    def count(self, table: str) -> int:
-        return self.read(table).count()
-
-    def reset(self) -> None:
-        """Empty the store: every table, snapshots included, and the streams' progress."""
-        with self.step():
-            self._open["tables"].clear()
-            self._open["epoch"] += 1
+    def upsert(self, table: str, df: DataFrame) -> None:
+        """Add rows, each in place of the stored row with the same key and partition."""
+        placed, keys = self.placed(table, df), STORE_KEYS[table]
+        parts = self.parts_of(placed)
+        kept = self.rows(table, parts).join(placed.select(*keys), keys, "left_anti")
+        self.replace_parts(table, kept.unionByName(placed.select(*kept.columns)), parts)
 
 
 def _columns(table: str) -> list[str]:
-    return [field.strip().split(" ")[0] for field in _split_fields(STORE_SCHEMAS[table])]
-
-
-def _split_fields(ddl: str) -> list[str]:
-    """Split a DDL field list on top-level commas."""
-    out, depth, cur = [], 0, ""
-    for ch in ddl:
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            out.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    out.append(cur)
-    return out
+    return StructType.fromDDL(STORE_SCHEMAS[table]).names

@@ -1,10 +1,10 @@
 """Live jobs: feeds read as streams that keep the stored tables current.
 
-Every job hands its micro-batches to a step of ``shoplens.plans.maintain``, which changes
-all tables concerned together and recognises rows applied before. The streams therefore
-keep no state of their own: late and repeated rows, batches of any size, and a restart at
-any point lead to the same tables, which batch jobs read and extend too. Progress through
-the files is kept in the store's ``_checkpoints`` folder.
+Every job hands its micro-batches to a step of ``shoplens.plans.maintain``, which stores new
+rows once and works out the periods they fall in again. A batch costs as much as its periods,
+whatever the history, and no state has to expire. Late and repeated rows, batches of any size, and a
+restart at any point lead to the same tables, which batch jobs read and extend too. Progress
+through the files is kept in the store's ``_checkpoints`` folder.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _start(rows: DataFrame, name: str, store: Store, apply: Callable[[Store, Dat
         apply(Store(batch.sparkSession, store.root), batch)
 
     return (rows.writeStream.queryName(name)
-            .option("checkpointLocation", f"{store.root}/_checkpoints/{store.epoch}/{name}")
+            .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
             .foreachBatch(sink).trigger(availableNow=True).start())
 
 
@@ -62,6 +62,12 @@ def start_order_updates(store: Store, feeds_dir: str, max_files: int | None = No
                   maintain.upsert_stored_orders)
 
 
+def start_order_requests(store: Store, feeds_dir: str, customer_rows: DataFrame, max_files: int | None = None) -> StreamingQuery:
+    """Admit order requests against the stored stock as they arrive."""
+    return _start(stream_feed(store.spark, feeds_dir, "order_requests", max_files), "order-requests", store,
+                  lambda target, batch: maintain.admit_requests(target, batch, customer_rows))
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the files present are consumed; a failed stream raises its error."""
     for query in queries:

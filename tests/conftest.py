@@ -6,7 +6,7 @@ import pytest
 from shoplens.session import build_session
 
 FEEDS = ["customer_feed", "product_feed", "order_feed", "order_line_feed", "session_feed",
-         "click_feed", "outbox_feed", "order_updates", "live_order_updates", "signup_feed"]
+         "click_feed", "outbox_feed", "order_updates", "live_order_updates", "signup_feed", "order_requests"]
 
 
 def data_root() -> str:

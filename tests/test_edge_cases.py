@@ -234,9 +234,11 @@ def test_order_times_and_payloads_with_text_after_them_are_rejected(spark):
     times = spark.createDataFrame([("2025-01-01 00:00:00",), ("2025-01-01 00:00:00\n",)], "t string")
     assert [r[0] is None for r in times.select(values.parse_utc_time(F.col("t"))).collect()] == [False, True]
     event = '{"order_id":"1","customer_id":"7","total_amount":1.0,"status":"pending"}'
-    outbox = spark.createDataFrame([(i, "1", "order_created", p, at(0), False) for i, p in enumerate([event, event + " junk"])],
+    texts = [event, f" {event}\n", event + " junk", event + " junk }", event + event, f"{event},{event}",
+             event + ',"end":1}', f"[{event}]", '"text"', "", "{"]
+    outbox = spark.createDataFrame([(i, "1", "order_created", p, at(0), False) for i, p in enumerate(texts)],
                                    FEED_SCHEMAS["outbox_feed"])
-    assert [r["total_orders"] for r in changes.customer_order_summary(outbox).collect()] == [1]
+    assert [r["total_orders"] for r in changes.customer_order_summary(outbox).collect()] == [2]
 
 
 def test_search_lowers_each_character_on_its_own(spark):

@@ -75,6 +75,8 @@ CASES = {
     "validate_accounts": (shop.validate_accounts, ref.VALIDATE_ACCOUNTS_SQL),
     "register_accounts": (shop.register_accounts, ref.REGISTER_ACCOUNTS_SQL),
     "promote_admin": (shop.promote_admin, ref.PROMOTE_ADMIN_SQL),
+    "product_performance": (analytics.product_performance, ref.PRODUCT_PERFORMANCE_SQL),
+    "customer_profile": (analytics.customer_profile, ref.CUSTOMER_PROFILE_SQL),
     "order_events": (shop.order_events, ref.ORDER_EVENTS_SQL),
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import clickstream, fraud, orders
 from shoplens.plans import load, maintain
 from shoplens.plans.tables import ShopTables
-from shoplens.sources.store import FOLD_AFTER, STORE_SCHEMAS, Store
+from shoplens.sources.store import STORE_SCHEMAS, Store
 from tests.compare import rows_of_spark
 
 
@@ -18,8 +18,6 @@ def test_ingest_twice_and_after_a_stop(spark, feeds_small, scratch_dir):
     first = {r["table_name"]: r["rows_written"] for r in load.ingest(spark, feeds_small, store_dir).collect()}
     store = Store(spark, store_dir)
     snapshot = {t: rows_of_spark(store.read(t)) for t in load.LOAD_TABLES}
-    # A stopped writer leaves an incomplete folder behind; readers must ignore it.
-    os.makedirs(os.path.join(store_dir, "events", "version=99"))
     again = {r["table_name"]: (r["rows_before"], r["rows_after"])
              for r in load.reingest(spark, feeds_small, store_dir).collect()}
     assert all(before == after == first[t] for t, (before, after) in again.items())
@@ -41,12 +39,12 @@ def test_claims_take_consecutive_batches(spark, feeds_small, scratch_dir):
     outbox = ShopTables(spark, feeds_small).feeds.outbox_feed
     maintain.seed_outbox(store, outbox)
     maintain.seed_outbox(store, outbox)
-    first = [r["event_id"] for r in maintain.claim_outbox(store, 5).collect()]
-    second = [r["event_id"] for r in maintain.claim_outbox(store, 5).collect()]
+    first = [int(r["event_id"]) for r in maintain.claim_outbox(store, 5).collect()]
+    second = [int(r["event_id"]) for r in maintain.claim_outbox(store, 5).collect()]
     pending = (outbox.dropDuplicates(["event_id"]).where(~F.col("processed"))
                .orderBy("created_at", "event_id").limit(10).collect())
     assert first + second == [r["event_id"] for r in pending]
-    processed = {r["event_id"] for r in maintain.current_outbox(store).where("processed").collect()}
+    processed = {int(r["event_id"]) for r in store.read("outbox").where("processed").collect()}
     assert set(first + second) <= processed
 
 
@@ -66,14 +64,12 @@ def test_alerts_flags_and_expiry(spark, feeds_small, scratch_dir):
     maintain.expire_stored_sessions(store, dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
     assert store.count("user_sessions") == clickstream.expire_sessions(
         t.buckets, dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)).count() < before
-    assert not maintain.replace_session_stats(store, t.events.limit(0).transform(clickstream.session_stats))
-    assert store.count("session_stats") > 0
 
 
 def test_extending_buckets_twice_adds_nothing(spark, feeds_small, scratch_dir):
     store = Store(spark, os.path.join(scratch_dir, "store"))
     t = ShopTables(spark, feeds_small)
-    store.overwrite("user_sessions", t.seeded_sessions)
+    maintain.seed_stored_sessions(store, t.seeded_sessions)
     maintain.extend_stored_buckets(store, t.events)
     maintain.extend_stored_buckets(store, t.events)
     got = store.read("user_sessions")
@@ -84,7 +80,7 @@ def test_extending_buckets_twice_adds_nothing(spark, feeds_small, scratch_dir):
 def test_admitting_the_same_orders_twice_takes_stock_once(spark, feeds_small, scratch_dir):
     store = Store(spark, os.path.join(scratch_dir, "store"))
     t = ShopTables(spark, feeds_small)
-    store.overwrite("products", t.catalog)
+    store.replace("products", t.catalog)
     when = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     placed = maintain.admit_orders(store, t.orders, t.order_items, t.customers, when)
     stock = rows_of_spark(store.read("products"))
@@ -112,8 +108,8 @@ def test_user_changes(spark, feeds_small, scratch_dir):
         raise AssertionError("an unknown user must be reported")
     except ValueError:
         pass
-    store.overwrite("orders", t.orders)
-    store.overwrite("order_items", t.sold)
+    store.replace("orders", t.orders)
+    store.replace("order_items", maintain.with_order_part(t.sold, t.orders))
     maintain.erase_customers(store, ["17"])
     assert store.read("orders").where("customer_id = '17'").count() == 0
     assert store.read("order_items").join(t.orders.where("customer_id = '17'"), "order_id").count() == 0
@@ -137,22 +133,12 @@ def test_jobs_with_a_store_match_their_results(spark, feeds_small, scratch_dir):
     assert rows_of_spark(placed) == rows_of_spark(shop.place_orders(spark, feeds_small))
 
 
-def test_upserted_tables_keep_the_newest_rows(spark, scratch_dir):
-    store = Store(spark, scratch_dir)
-    schema = "event_seq bigint, session_id string, action_type string, accepted boolean, reject_reason string"
-    for n in range(FOLD_AFTER + 3):
-        store.upsert("quarantine", spark.createDataFrame([(1, str(n), None, False, None), (n + 2, "x", None, False, None)], schema))
-    got = {r["event_seq"]: r["session_id"] for r in store.read("quarantine").collect()}
-    assert got == {1: str(FOLD_AFTER + 2)} | {n + 2: "x" for n in range(FOLD_AFTER + 3)}
-
-
 class Stopped(Exception):
     pass
 
 
 class StoppingStore(Store):
     """A store whose job is stopped after a number of writes."""
-
     writes_left = 0
 
     def _write(self, *args):
@@ -162,28 +148,32 @@ class StoppingStore(Store):
             raise Stopped
 
 
-@pytest.mark.parametrize("name", ["admit", "erase", "update", "extend"])
-def test_a_stopped_step_changes_nothing_and_can_be_repeated(spark, feeds_small, scratch_dir, name):
+WHEN = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
+@pytest.mark.parametrize("name", ["admit", "erase", "update", "extend", "track", "summarize", "load"])
+def test_a_stopped_step_can_be_repeated(spark, feeds_small, scratch_dir, name):
     t = ShopTables(spark, feeds_small)
     half = t.events.where("event_seq % 2 = 0")
-    when = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     step = {
-        "admit": lambda store: maintain.admit_orders(store, t.orders, t.order_items, t.customers, when),
+        "admit": lambda store: maintain.admit_orders(store, t.orders, t.order_items, t.customers, WHEN),
         "erase": lambda store: maintain.erase_customers(store, ["17"]),
         "update": lambda store: maintain.upsert_stored_orders(store, t.feeds.order_updates),
         "extend": lambda store: maintain.extend_stored_buckets(store, t.events),
+        "track": lambda store: maintain.track_events(store, t.events.where("event_seq % 3 > 0"), (3, 21600)),
+        "summarize": lambda store: maintain.summarize_changes(store, t.feeds.outbox_feed),
+        "load": lambda store: load.load(spark, t, store, 1),
     }[name]
 
     def filled(folder):
         store = StoppingStore(spark, os.path.join(scratch_dir, folder))
-        with store.step():
-            store.overwrite("products", t.catalog)
-            if name != "admit":
-                store.overwrite("users", t.users)
-                store.overwrite("orders", t.orders)
-                store.overwrite("order_items", t.sold)
-            store.overwrite("events", half)
-            store.overwrite("user_sessions", clickstream.bucket_sessions(half))
+        store.replace("products", t.catalog)
+        if name in ("erase", "update"):
+            store.replace("users", t.users)
+            store.replace("orders", t.orders)
+            store.replace("order_items", maintain.with_order_part(t.sold, t.orders))
+        if name in ("extend", "track", "load"):
+            maintain.extend_stored_buckets(store, half, 0)
         return store
 
     def tables(store):
@@ -198,10 +188,51 @@ def test_a_stopped_step_changes_nothing_and_can_be_repeated(spark, feeds_small,
             step(broken)
             break
         except Stopped:
-            assert broken._newest()[0] == 0
+            continue
     assert writes > 2 and before != tables(clean) == tables(broken)
 
 
+def test_a_step_writes_only_the_periods_it_touches(spark, feeds_small, scratch_dir):
+    t = ShopTables(spark, feeds_small)
+    store = Store(spark, scratch_dir)
+    old, new = (t.events.where(f"event_time {side} '2026-05-01'") for side in ("<", ">="))
+    maintain.track_events(store, old, (10, 60))
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(scratch_dir) for name in names if "part=" in folder}
+
+    before = files()
+    maintain.track_events(store, new, (10, 60))
+    assert {f for f in before - files() if "part=2026-04" not in f and "part=2026-05" not in f} == set()
+    assert rows_of_spark(store.read("session_stats")) == rows_of_spark(clickstream.session_stats(t.events))
+
+
+def test_erasing_a_customer_keeps_new_accounts(spark, feeds_small, scratch_dir):
+    t = ShopTables(spark, feeds_small)
+    store = Store(spark, scratch_dir)
+    store.replace("users", t.users)
+    store.replace("orders", t.orders)
+    accepted = maintain.register_stored_accounts(store, t.feeds.signup_feed).where("accepted").count()
+    maintain.erase_customers(store, ["17"])
+    assert accepted > 0 and store.read("users").where("customer_id is null").count() == accepted
+    assert store.read("users").where("customer_id = '17'").count() == 0
+    kept = orders.cascade_delete(store.read("users"), t.orders, t.sold, ["23"])
+    assert kept["customers"].where("customer_id is null").count() == accepted
+
+
+def test_a_flag_outlives_the_next_event_of_its_session(spark, feeds_small, scratch_dir):
+    t = ShopTables(spark, feeds_small)
+    store = Store(spark, scratch_dir)
+    first = t.events.where("event_seq % 2 = 0")
+    maintain.track_events(store, first, (10, 60))
+    flagged = fraud.velocity_hits(first, 2, 21600)  # a stricter rule, applied by hand
+    maintain.flag_stored_sessions(store, flagged)
+    maintain.track_events(store, t.events, (10, 60))
+    keys = {(r["customer_id"], r["session_id"]) for r in store.read("user_sessions").where("flagged").collect()}
+    expected = flagged.union(fraud.velocity_hits(t.events, 10, 60))
+    assert keys == {(r["customer_id"], r["session_id"]) for r in expected.collect()} and keys
+
+
 def test_extending_after_a_load_and_rebuilding(spark, feeds_small, scratch_dir):
     from shoplens.plans import clicks
     load.ingest(spark, feeds_small, scratch_dir)
@@ -209,18 +240,39 @@ def test_extending_after_a_load_and_rebuilding(spark, feeds_small, scratch_dir):
     events = store.count("events")
     clicks.extend_session_buckets(spark, feeds_small, store_dir=scratch_dir)
     assert store.read("user_sessions").agg(F.sum("event_count")).first()[0] == events == store.count("events")
-    store.overwrite("snapshot_funnel", store.read("funnel_metrics"))
+    store.replace("snapshot_rfm_segments", store.read("users").limit(3))
+    assert store.count("snapshot_rfm_segments") == 3
     load.rebuild_store(spark, feeds_small, scratch_dir)
-    assert not store.exists("snapshot_funnel") and store.epoch == 1 and store.count("events") == events
+    assert store.count("events") == events
+    for table in ["outbox", "order_audit_log", "alerts", "customer_order_summary", "funnel_metrics", "snapshot_rfm_segments"]:
+        assert store.exists(table) and store.count(table) == 0
 
 
 def test_updates_in_any_order_and_parts(spark, feeds_small, scratch_dir):
     t = ShopTables(spark, feeds_small)
     updates = t.feeds.order_updates
     store = Store(spark, scratch_dir)
-    store.overwrite("orders", t.orders)
+    store.replace("orders", t.orders)
     for part in [2, 0, 1, 2]:
         maintain.upsert_stored_orders(store, updates.where(F.col("update_id") % 3 == part))
     assert rows_of_spark(store.read("order_audit_log")) == rows_of_spark(orders.audit_order_changes(t.orders, updates))
     assert rows_of_spark(store.read("orders")) == rows_of_spark(
         orders.apply_order_updates(t.orders, updates).drop("last_updated_at"))
+
+
+def test_a_second_load_with_grown_feeds(spark, feeds_small, scratch_dir):
+    got = {r["table_name"]: tuple(r)[1:] for r in load.ingest_increment(spark, feeds_small, scratch_dir).collect()}
+    store = Store(spark, scratch_dir)
+    t = ShopTables(spark, feeds_small)
+    from shoplens.plans import clicks
+    assert rows_of_spark(store.read("user_sessions")) == rows_of_spark(clicks.extend_session_buckets(spark, feeds_small))
+    for table, whole in {"users": t.users, "orders": t.orders, "events": t.events,
+                         "session_stats": clickstream.session_stats(t.events)}.items():
+        stored = store.read(table)
+        assert rows_of_spark(stored.select(*[c for c in stored.columns if c != "load"])) == rows_of_spark(whole)
+        before, added, _ = got[table]
+        assert 0 < before < before + added == whole.count() or table == "users"
+    sold = {r["product_id"]: r["n"] for r in store.read("order_items").groupBy("product_id").agg(F.sum("quantity").alias("n")).collect()}
+    assert all(r["stock_quantity"] == 1000 - sold.get(r["product_id"], 0) >= 0 for r in store.read("products").collect())
+    again = load.ingest_increment(spark, feeds_small, scratch_dir).collect()
+    assert all(r["rows_added"] == r["rows_changed"] == 0 for r in again)
