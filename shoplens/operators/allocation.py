@@ -145,9 +145,9 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
 
     Only products whose valid demand exceeds their stock can refuse an order, so
     orders without such a product are accepted at once. The rest are settled in
-    rounds over the oversold products' lines: a pending order is accepted when every
-    line fits even if all earlier pending orders were accepted, and rejected when a
-    line exceeds the stock that accepted orders left. Settled orders leave the rounds and
+    rounds over the oversold products' lines: a pending order is rejected when a line
+    exceeds the stock that accepted orders left, and accepted when every line fits even
+    if all earlier pending orders were accepted. Settled orders leave the rounds and
     take their stock with them, so each round reads only the pending ones. An accepted
     order left room for every earlier pending one, so it can't turn one of them away. The
     earliest pending order always settles, so the rounds end with the sequential answer.
@@ -175,12 +175,13 @@ def place_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
 
     refused, pending = contested.select("order_id").limit(0), contested
     while True:
-        per_order = running_sums(pending, "product_id", "_day", order_key, ["_q"]).groupBy("order_id").agg(
-            F.bool_and(F.col("_q_through") <= F.col("_stock")).alias("_fits"),
-            F.bool_or(F.col("_q") > F.col("_stock")).alias("_fails"))
-        judged = pending.join(per_order, "order_id").checkpoint()
-        refused = refused.union(judged.where("_fails").select("order_id"))
-        undecided = judged.where(~F.col("_fits") & ~F.col("_fails")).drop("_fits", "_fails")
+        too_large = pending.where(F.col("_q") > F.col("_stock")).select("order_id")
+        refused = refused.union(too_large)
+        possible = pending.join(too_large, "order_id", "left_anti")
+        fits = running_sums(possible, "product_id", "_day", order_key, ["_q"]).groupBy("order_id").agg(
+            F.bool_and(F.col("_q_through") <= F.col("_stock")).alias("_fits"))
+        judged = possible.join(fits, "order_id").checkpoint()
+        undecided = judged.where(~F.col("_fits")).drop("_fits")
         if undecided.isEmpty():
             break
         taken = judged.where("_fits").groupBy("product_id").agg(F.sum("_q").alias("_taken"))
