@@ -48,15 +48,19 @@ def model_file(name: str, folder: str | None = None) -> str:
 
 
 class Remembered(dict):
-    """Results of ``find`` by argument; starts afresh when it has grown too large."""
+    """Results of ``find`` by argument. What was asked for lately survives when the rest is dropped."""
 
-    def __init__(self, find):
+    def __init__(self, find, limit: int = REMEMBERED):
         super().__init__()
-        self.find = find
+        self.find, self.limit = find, limit
+        self.earlier = {}
 
     def __missing__(self, key):
-        found = self.find(key)
-        if len(self) >= REMEMBERED:
+        found = self.earlier.get(key)
+        if found is None:
+            found = self.find(key)
+        if len(self) >= self.limit:
+            self.earlier = dict(self)
             self.clear()
         self[key] = found
         return found
@@ -92,7 +96,7 @@ class Transducer:
             raise ValueError("pieces that go on after a space are not supported")
         self.id_bytes = [np.array([i], "<i4").tobytes() for i in range(size)]
         self.joined = {piece[i:i + 2] for piece in self.scores for i in range(len(piece) - 1)}
-        self.borders = Remembered(self._border_cost)
+        self.borders = Remembered(self._border_cost, 2 * REMEMBERED)
         self.runs = Remembered(self._shortest_path)
         self.words = Remembered(self._word)
         self.split = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -109,39 +113,48 @@ class Transducer:
                 scores[i] = score(parts[i] + parts[i + 1], -np.inf)
         return parts
 
-    def _border_cost(self, pair: tuple[int, int]) -> float:
-        """0 if the model leaves these neighbours side by side, else infinity."""
-        left, right = self.pieces[pair[0]], self.pieces[pair[1]]
+    def _border_cost(self, pair: int) -> float:
+        """0 if the model leaves these neighbours side by side, else infinity.
+
+        ``pair`` is the left piece's id times the number of pieces, plus the right one's.
+        """
+        left, right = map(self.pieces.__getitem__, divmod(pair, len(self.pieces)))
         return 0.0 if self._merged(left + right) == [left, right] else np.inf
 
     def _arcs(self, run: str, at: int) -> list[tuple[int, int]]:
         """(stop, id) of the pieces that read ``run`` from ``at``, the longest last."""
-        state, found = self.start, []
-        for stop in range(at, len(run)):
-            state = state.get(run[stop])
+        state, found, first = self.start, [], at
+        for character in run[at:]:
+            state = state.get(character)
             if state is None:
                 break
-            if FINAL in state:
-                found.append((stop + 1, state[FINAL]))
+            at += 1
+            piece = state.get(FINAL)
+            if piece is not None:
+                found.append((at, piece))
         # A character without a piece is read by the arc to its bytes, which costs nothing.
-        return found or [(at + 1, NO_PIECE)]
+        return found or [(first + 1, NO_PIECE)]
 
     def _shortest_path(self, run: str) -> bytes:
         """The ids on the cheapest path that reads ``run``, as 32-bit little-endian bytes."""
         # Free arcs are followed depth first, longest piece first. Only one free path leads to a
         # position, so a position without a way on is never tried twice.
+        end, borders, size = len(run), self.borders, len(self.pieces)
         arcs, path, dead = [self._arcs(run, 0)], [(0, NO_PIECE)], set()
-        while path[-1][0] < len(run):
-            before = path[-1][1]
-            while arcs[-1]:
-                stop, piece = arcs[-1].pop()
-                if stop not in dead and (before == NO_PIECE or piece == NO_PIECE or not self.borders[before, piece]):
+        at, before = path[0]
+        while at < end:
+            here = arcs[-1]
+            while here:
+                stop, piece = here.pop()
+                if stop not in dead and (before == NO_PIECE or piece == NO_PIECE or not borders[before * size + piece]):
                     path.append((stop, piece))
-                    arcs.append(self._arcs(run, stop) if stop < len(run) else [])
+                    if stop < end:
+                        arcs.append(self._arcs(run, stop))
                     break
             else:
                 dead.add(path.pop()[0])
                 arcs.pop()
+            at, before = path[-1]
         return b"".join([self.id_bytes[piece] if piece != NO_PIECE else b"".join(self.bytes[b] for b in run[stop - 1].encode())
                          for stop, piece in path[1:]])
 
