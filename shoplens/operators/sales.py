@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.values import MONEY
 
 
+def pair_counts(sold: DataFrame) -> DataFrame:
+    """How often every two products were sold in the same order (see ``market_basket``)."""
+    per_order = (sold.where(F.col("product_id").isNotNull())
+                 .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n")))
+    a = per_order.select("order_id", F.col("product_id").alias("product_a"), F.col("n").alias("na"))
+    b = per_order.select("order_id", F.col("product_id").alias("product_b"), F.col("n").alias("nb"))
+    return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b")
+            .agg(F.sum(F.col("na") * F.col("nb")).cast("bigint").alias("pair_count")))
+
+
 def market_basket(sold: DataFrame, products: DataFrame, top_n: int = 10) -> DataFrame:
     """Product pairs most often bought in the same order.
 
@@ -19,14 +30,7 @@ def market_basket(sold: DataFrame, products: DataFrame, top_n: int = 10) -> Data
     """
     if not 1 <= top_n <= 50:
         raise ValueError("top_n must be between 1 and 50")
-    per_order = (sold.where(F.col("product_id").isNotNull())
-                 .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n")))
-    a = per_order.select("order_id", F.col("product_id").alias("product_a"), F.col("n").alias("na"))
-    b = per_order.select("order_id", F.col("product_id").alias("product_b"), F.col("n").alias("nb"))
-    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b")
-             .agg(F.sum(F.col("na") * F.col("nb")).cast("bigint").alias("pair_count")))
-    top = pairs.orderBy(F.col("pair_count").desc(), "product_a", "product_b").limit(top_n)
+    top = pair_counts(sold).orderBy(F.col("pair_count").desc(), "product_a", "product_b").limit(top_n)
     names = products.select("product_id", "name")
     return (top.join(names.select(F.col("product_id").alias("product_a"),
                                   F.col("name").alias("name_a")), "product_a", "left")
@@ -72,3 +76,28 @@ def product_performance(products: DataFrame, judged_lines: DataFrame, interest:
     return joined.select("product_id", "name", "category", *counts[:4],
                          (F.col("units_sold") * F.col("unit_price")).cast(MONEY).alias("revenue"), "units_refused",
                          (F.col("stock_quantity") - F.col("units_sold")).cast("int").alias("stock_quantity"))
+
+
+def recommend_products(sold: DataFrame, orders: DataFrame, products: DataFrame, top_n: int = 10) -> DataFrame:
+    """The products most often sold together with those a customer owns, best first.
+
+    A product's score adds up its pair counts with every owned product. Products that the customer
+    owns are never suggested. A product sells no more lines than its stock, so its partners, and
+    with them the rows per owned product, stay bounded however many orders there are.
+    """
+    if not 1 <= top_n <= 50:
+        raise ValueError("top_n must be between 1 and 50")
+    pairs = pair_counts(sold).select(F.explode(F.array(
+        F.struct(F.col("product_a").alias("owned"), F.col("product_b").alias("product_id"), "pair_count"),
+        F.struct(F.col("product_b").alias("owned"), F.col("product_a").alias("product_id"), "pair_count"))).alias("p")).select("p.*")
+    owned = sold.join(orders.select("order_id", "customer_id"), "order_id").select("customer_id", "product_id").distinct()
+    partners = owned.withColumnRenamed("product_id", "owned").join(pairs, "owned").select("customer_id", "product_id", "pair_count")
+    # An owned product joins its scores as a null, which marks the sum as not to be suggested.
+    scores = (partners.unionByName(owned.withColumn("pair_count", F.lit(None).cast("bigint")))
+              .groupBy("customer_id", "product_id")
+              .agg(F.sum("pair_count").alias("score"), F.bool_or(F.col("pair_count").isNull()).alias("_owned"))
+              .where(~F.col("_owned")))
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n)
+            .join(products.select("product_id", "name"), "product_id", "left")
+            .select("customer_id", "rank", "product_id", "name", "score"))

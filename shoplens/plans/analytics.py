@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import catalog, clickstream, customers, fraud, orders, sales
+from shoplens.operators import catalog, clickstream, customers, fraud, journeys, orders, sales
 from shoplens.plans.tables import AS_OF, ShopTables
 
 
@@ -87,3 +87,21 @@ def customer_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
     t = ShopTables(spark, feeds_dir)
     return customers.customer_profile(t.users, customers.rfm_segments(t.orders, t.as_of), clickstream.customer_activity(t.events),
                                       clickstream.abandoned_carts(t.events), fraud.velocity_hits(t.events))
+
+
+def recommend_products(spark: SparkSession, feeds_dir: str, top_n: int = 10) -> DataFrame:
+    """What is most often bought together with the products each customer owns."""
+    t = ShopTables(spark, feeds_dir)
+    return sales.recommend_products(t.sold, t.orders, t.catalog, top_n)
+
+
+def attribute_orders(spark: SparkSession, feeds_dir: str, lookback_seconds: int = 2_592_000) -> DataFrame:
+    """Every order with the browsing session that led to it."""
+    t = ShopTables(spark, feeds_dir)
+    return journeys.attribute_orders(t.orders, t.events, t.sold, lookback_seconds)
+
+
+def cart_reminders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One reminder per opted-in customer whose latest abandoned cart still holds something to buy."""
+    t = ShopTables(spark, feeds_dir)
+    return journeys.cart_reminders(t.users, t.products, t.orders, t.events, t.sold)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.values import utc
-from shoplens.operators import clickstream, fraud
+from shoplens.operators import clickstream, fraud, journeys
 from shoplens.plans import maintain
 from shoplens.plans.tables import AS_OF, ShopTables
 from shoplens.session import shared_folder
@@ -107,6 +107,20 @@ def approx_funnel(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return clickstream.approx_funnel(ShopTables(spark, feeds_dir).events)
 
 
+def funnel_trend(spark: SparkSession, feeds_dir: str, store_dir: str | None = None, since: dt.datetime | None = None,
+                 first_day: dt.date = dt.date(2025, 1, 1), last_day: dt.date = dt.date(2026, 6, 30), days: int = 30) -> DataFrame:
+    """Sessions and customers (estimates) reaching each funnel stage in the 30 days up to each day.
+
+    A sketch per day is stored at ``store_dir`` (default: a new folder in the checkpoint folder). With
+    ``since`` only clicks received from then on are read and merged into the stored days.
+    """
+    store = Store(spark, store_dir or shared_folder(spark, "funnel-days"))
+    t = ShopTables(spark, feeds_dir)
+    events = clickstream.normalize_events(t.feeds.click_feed, t.feeds.session_feed, t.as_of, keep_arrival=True)
+    maintain.add_funnel_days(store, events if since is None else events.where(F.col("received_at") >= utc(since)))
+    return journeys.funnel_trend(store.read("funnel_days"), first_day, last_day, days)
+
+
 def cart_abandonment(spark: SparkSession, feeds_dir: str, limit: int = 20) -> DataFrame:
     """Most recent sessions with a cart add and no checkout."""
     return clickstream.cart_abandonment(ShopTables(spark, feeds_dir).events, limit)

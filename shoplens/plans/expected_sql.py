@@ -822,3 +822,76 @@ LEFT JOIN (SELECT customer_id, count(*) AS carts
                  HAVING bool_or(action_type = 'add_to_cart') AND NOT bool_or(action_type = 'checkout'))
            GROUP BY customer_id) c USING (customer_id)
 LEFT JOIN (SELECT customer_id, count(*) AS hits FROM velocity_hits GROUP BY customer_id) h USING (customer_id)"""
+
+
+RECOMMEND_PRODUCTS_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION) + """
+, pairs AS (
+  SELECT a.product_id AS owned, b.product_id, count(*) AS n
+  FROM sold a JOIN sold b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
+),
+owned AS (SELECT DISTINCT customer_id, product_id FROM sold JOIN clean_orders USING (order_id)),
+scores AS (
+  SELECT o.customer_id, p.product_id, sum(n)::BIGINT AS score
+  FROM owned o JOIN pairs p ON p.owned = o.product_id GROUP BY ALL
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rank,
+       product_id, name, score
+FROM scores ANTI JOIN owned USING (customer_id, product_id) LEFT JOIN clean_products USING (product_id)
+QUALIFY rank <= 10"""
+
+ATTRIBUTE_ORDERS_SQL = _with(CLEAN_PRODUCTS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION, CLEAN_EVENTS) + """
+, traced AS (
+  SELECT o.order_id, o.order_date, e.session_id, e.event_time
+  FROM clean_orders o JOIN clean_events e ON e.customer_id = o.customer_id
+   AND e.event_time BETWEEN o.order_date - INTERVAL 2592000 SECOND AND o.order_date
+  QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY e.event_time DESC, e.event_seq DESC) = 1
+),
+counted AS (
+  SELECT t.order_id, count(*) AS n,
+         count(DISTINCT s.product_id) AS carted
+  FROM traced t JOIN clean_events e ON e.session_id = t.session_id AND e.event_time <= t.order_date
+  LEFT JOIN (SELECT DISTINCT order_id, product_id FROM sold) s
+    ON s.order_id = t.order_id AND s.product_id = e.product_id AND e.action_type = 'add_to_cart'
+  GROUP BY t.order_id
+)
+SELECT o.order_id, o.customer_id, o.order_date, t.session_id, t.event_time AS last_event_time,
+       coalesce(n, 0) AS session_events, coalesce(carted, 0) AS carted_products
+FROM clean_orders o LEFT JOIN traced t USING (order_id) LEFT JOIN counted USING (order_id)"""
+
+CART_REMINDERS_SQL = _with(CLEAN_PRODUCTS, CLEAN_CUSTOMERS, RESOLVED_CUSTOMERS, CLEAN_ORDERS, CLEAN_ITEMS, ALLOCATION,
+                           CLEAN_EVENTS) + """
+, carts AS (
+  SELECT * FROM (
+    SELECT session_id, arg_min(customer_id, (event_time, event_seq)) AS customer_id, max(event_time) AS last_activity
+    FROM clean_events GROUP BY session_id
+    HAVING bool_or(action_type = 'add_to_cart') AND NOT bool_or(action_type = 'checkout'))
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_activity DESC, session_id) = 1
+),
+stock AS (
+  SELECT p.*, 1000 - coalesce((SELECT sum(quantity) FROM sold s WHERE s.product_id = p.product_id), 0) AS units_left
+  FROM clean_products p
+),
+held AS (
+  SELECT c.customer_id, u.email, c.session_id, c.last_activity, p.product_id, p.name, p.unit_price,
+         least(count(*), any_value(p.units_left))::INT AS quantity
+  FROM carts c JOIN resolved_customers u ON u.customer_id = c.customer_id AND u.opt_in_status
+  JOIN clean_events e ON e.session_id = c.session_id AND e.action_type = 'add_to_cart'
+  JOIN stock p ON p.product_id = e.product_id AND p.units_left > 0
+  WHERE NOT EXISTS (SELECT 1 FROM sold s JOIN clean_orders o USING (order_id)
+                    WHERE o.customer_id = c.customer_id AND s.product_id = p.product_id AND o.order_date > c.last_activity)
+  GROUP BY ALL
+)
+SELECT customer_id, email, session_id, last_activity,
+       list({'product_id': product_id, 'name': name, 'unit_price': unit_price, 'quantity': quantity} ORDER BY product_id) AS items,
+       sum(unit_price * quantity)::DECIMAL(18,2) AS cart_value
+FROM held GROUP BY ALL"""
+
+# Exact counts; the job's estimates are near them.
+FUNNEL_TREND_SQL = _with(CLEAN_EVENTS) + """
+, days AS (SELECT unnest(range(DATE '2025-01-01', DATE '2026-07-01', INTERVAL 1 DAY))::DATE AS day),
+stages AS (SELECT unnest(['page_view', 'add_to_cart', 'checkout', 'purchase']) AS stage),
+seen AS (SELECT DISTINCT (event_time AT TIME ZONE 'UTC')::DATE AS event_day, action_type, session_id, customer_id FROM clean_events)
+SELECT day, stage, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT customer_id) FILTER (customer_id <> 'unknown') AS customers
+FROM days CROSS JOIN stages
+LEFT JOIN seen ON action_type = stage AND event_day BETWEEN day - 29 AND day GROUP BY ALL"""

@@ -115,12 +115,13 @@ def reingest(spark: SparkSession, feeds_dir: str, store_dir: str | None = None,
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
-def feeds_before(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime) -> FeedSet:
-    """The feeds as they were at ``cutoff``: orders dated and clicks received before it."""
+def feeds_before(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime, orders_too: bool = True) -> FeedSet:
+    """The feeds as they were at ``cutoff``: clicks received and, if ``orders_too``, orders dated before it."""
     full = Feeds(spark, feeds_dir)
     frames = {feed: getattr(full, feed) for feed in FEED_SCHEMAS}
-    dated = orders.normalize_orders(full.order_feed).where(F.col("order_date") < utc(cutoff))
-    frames["order_feed"] = full.order_feed.join(dated.select("order_id"), "order_id", "left_semi")
+    if orders_too:
+        dated = orders.normalize_orders(full.order_feed).where(F.col("order_date") < utc(cutoff))
+        frames["order_feed"] = full.order_feed.join(dated.select("order_id"), "order_id", "left_semi")
     frames["click_feed"] = full.click_feed.where(F.col("received_at") < utc(cutoff))
     return FeedSet(frames)
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators import accounts, allocation, catalog, changes, clickstream, customers, fraud, orders
+from shoplens.operators import accounts, allocation, catalog, changes, clickstream, customers, fraud, journeys, orders
 from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.store import PART, STORE_KEYS, UNDATED, Store, period_before, period_of
 
@@ -64,19 +64,20 @@ def summarize_changes(store: Store, arrived: DataFrame) -> None:
 
 
 # Clicks ----------------------------------------------------------------------
-def refresh_sessions(store: Store, parts: Iterable[str], rule: tuple[int, int] | None = None) -> None:
+def refresh_sessions(store: Store, parts: Iterable[str], rule: tuple[int, int] | None = None, load: int = 0) -> None:
     """Work out session buckets and statistics of these periods again from the stored events.
 
     With ``rule`` (threshold, window in seconds) the velocity rule is applied too: each hit has
     one stored alert and flags its session, and a hit that a late event overturns is
-    withdrawn. Flags set for other reasons stay.
+    withdrawn. Flags set for other reasons stay. Events of loads before ``load`` count in the
+    windows but are no hits themselves.
     """
     parts = set(parts)
     before = store.rows("user_sessions", parts).where("flagged").select(*SESSION_KEYS, "load", PART)
     if rule:
         old_hits = store.rows("velocity_hits", parts)
         before = before.join(old_hits.select(*SESSION_KEYS, PART), [*SESSION_KEYS, PART], "left_anti")
-        hits = saved(_hits_of_parts(store, parts, *rule))
+        hits = saved(_hits_of_parts(store, parts, *rule, load))
         before = before.select(*SESSION_KEYS, PART).union(hits.select(*SESSION_KEYS, PART))
     flags = saved(before.select(*SESSION_KEYS, PART).distinct()).withColumn("_flag", F.lit(True))
     events = store.rows("events", parts)
@@ -90,28 +91,31 @@ def refresh_sessions(store: Store, parts: Iterable[str], rule: tuple[int, int] |
         store.replace_parts("velocity_hits", hits, parts)
 
 
-def _hits_of_parts(store: Store, parts: set[str], threshold: int, window_seconds: int) -> DataFrame:
+def _hits_of_parts(store: Store, parts: set[str], threshold: int, window_seconds: int, load: int) -> DataFrame:
     """The velocity hits of these periods, windows that reach into the period before included."""
     reach = range(-(-window_seconds // 86_400) + 1)
     events = store.rows("events", {period_before(store.spark, part, n) for part in parts for n in reach})
     hits = fraud.velocity_hits(events, threshold, window_seconds)
+    if load:
+        hits = hits.join(store.rows("events", parts).where(F.col("load") >= load).select("event_seq"), "event_seq", "left_semi")
     return hits.withColumn(PART, period_of(F.col("event_time"))).where(F.col(PART).isin(list(parts)))
 
 
-def track_events(store: Store, arrived: DataFrame, rule: tuple[int, int] | None = None) -> None:
+def track_events(store: Store, arrived: DataFrame, rule: tuple[int, int] | None = None, load: int = 0) -> None:
     """Store live events and bring their periods' sessions, statistics and alerts up to date.
 
     Events may come late, twice or in any order. Only the periods they fall in are read, and with
-    ``rule`` those that their windows reach.
+    ``rule`` those that their windows reach. Live events on top of loaded ones have a higher ``load``:
+    only they raise alerts.
     """
-    batch = saved(store.placed("events", arrived.distinct().withColumn("load", F.lit(0))))
+    batch = saved(store.placed("events", arrived.distinct().withColumn("load", F.lit(load))))
     parts = set(store.parts_of(batch))
     if parts:
         store.append_new("events", batch)
         if rule:  # an event just before a period's end counts in windows after it
             window_end = F.timestamp_micros(F.unix_micros("event_time") + rule[1] * 1_000_000)
             parts |= set(store.parts_of(batch.select(period_of(window_end).alias(PART))))
-        refresh_sessions(store, parts, rule)
+        refresh_sessions(store, parts, rule, load)
 
 
 def stale_session_parts(store: Store) -> list[str]:
@@ -160,6 +164,14 @@ def expire_stored_sessions(store: Store, as_of: dt.datetime, ttl_seconds: int =
         gone.select(*SESSION_KEYS).distinct(), SESSION_KEYS, "left_anti"), parts)
 
 
+def add_funnel_days(store: Store, new_events: DataFrame) -> None:
+    """Merge new events into the stored daily funnel sketches; only the periods they fall in are written."""
+    new = saved(journeys.funnel_days(new_events).withColumn(PART, period_of(F.col("day").cast("timestamp_ntz").cast("timestamp"))))
+    parts = store.parts_of(new)
+    both = store.rows("funnel_days", parts).unionByName(new)
+    store.replace_parts("funnel_days", journeys.merge_funnel_days(both, PART), parts)
+
+
 def quarantine_clicks(store: Store, clicks: DataFrame) -> None:
     """Store rejected clicks with their reason, once each."""
     store.append_new("quarantine", clickstream.quarantine(clickstream.validate_events(clicks).distinct()))
@@ -312,3 +324,11 @@ def admit_requests(store: Store, arrived: DataFrame, customer_rows: DataFrame) -
                          .join(reasons.withColumnRenamed("reason", "reject_reason"), "order_id", "left"))
     if parts:
         refresh_stock(store, parts)
+
+
+def settle_requests(store: Store, arrived: DataFrame, customer_rows: DataFrame) -> None:
+    """Admit order requests and add the accepted ones to the customers' order totals at once."""
+    admit_requests(store, arrived, customer_rows)
+    # The change events of accepted requests carry the time of the request.
+    parts = store.parts_of(arrived.select(period_of(F.col("received_at")).alias(PART)))
+    summarize_changes(store, store.rows("outbox", parts).where(~F.col("processed")).drop(PART))

@@ -57,6 +57,8 @@ STORE_SCHEMAS: dict[str, str] = {
     "customer_order_summary": "customer_id string, total_orders bigint, total_spent decimal(18,2), "
                               "last_order_date timestamp, last_updated timestamp",
     "funnel_metrics": "stage string, count bigint, conversion_rate double, computed_at timestamp",
+    # Mergeable sketches of who reached each funnel stage on a day.
+    "funnel_days": "day date, action_type string, sessions binary, customers binary",
     "velocity_hits": "event_seq bigint, customer_id string, session_id string, event_time timestamp, "
                      "event_count bigint, window_seconds int, reason string",
     "quarantine": "event_seq bigint, session_id string, action_type string, accepted boolean, "
@@ -89,6 +91,7 @@ STORE_KEYS: dict[str, list[str]] = {
     "events": ["event_seq"],
     "customer_order_summary": ["customer_id"],
     "funnel_metrics": ["stage"],
+    "funnel_days": ["day", "action_type"],
     "velocity_hits": ["event_seq"],
     "quarantine": ["event_seq"],
     "judged_items": ["item_id"],

@@ -9,11 +9,14 @@ through the files is kept in the store's ``_checkpoints`` folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.functions.values import utc
 from shoplens.operators import clickstream
 from shoplens.plans import maintain
 from shoplens.session import ensure_checkpoint_dir
@@ -32,21 +35,31 @@ def _start(rows: DataFrame, name: str, store: Store, apply: Callable[[Store, Dat
             .foreachBatch(sink).trigger(availableNow=True).start())
 
 
-def start_tracking(store: Store, feeds_dir: str, max_files: int | None = None,
-                   rule: Rule | None = None) -> StreamingQuery:
-    """Keep events, session buckets and statistics current; with ``rule`` alerts and flags too."""
+def _clicks(store: Store, feeds_dir: str, max_files: int | None, since: dt.datetime | None) -> DataFrame:
+    clicks = stream_feed(store.spark, feeds_dir, "click_feed", max_files)
+    return clicks if since is None else clicks.where(F.col("received_at") >= utc(since))
+
+
+def start_tracking(store: Store, feeds_dir: str, max_files: int | None = None, rule: Rule | None = None,
+                   since: dt.datetime | None = None) -> StreamingQuery:
+    """Keep events, session buckets and statistics current; with ``rule`` alerts and flags too.
+
+    With ``since`` the store holds the clicks received before then: later ones follow them in their
+    session buckets, and only later ones raise alerts.
+    """
     # The owner lookup aggregates the whole sessions feed: once per start, not per batch.
     ensure_checkpoint_dir(store.spark)
     owners = clickstream.session_owners(read_feed(store.spark, feeds_dir, "session_feed")).checkpoint()
-    events = clickstream.live_events(stream_feed(store.spark, feeds_dir, "click_feed", max_files), None, owners)
+    events = clickstream.live_events(_clicks(store, feeds_dir, max_files, since), None, owners)
     name = "clicks" if rule is None else f"clicks-{rule[0]}-{rule[1]}"
     return _start(events.drop("received_at"), name, store,
-                  lambda target, batch: maintain.track_events(target, batch, rule))
+                  lambda target, batch: maintain.track_events(target, batch, rule, 0 if since is None else 1))
 
 
-def start_quarantine(store: Store, feeds_dir: str, max_files: int | None = None) -> StreamingQuery:
+def start_quarantine(store: Store, feeds_dir: str, max_files: int | None = None,
+                     since: dt.datetime | None = None) -> StreamingQuery:
     """Store rejected clicks with their reason."""
-    return _start(stream_feed(store.spark, feeds_dir, "click_feed", max_files), "quarantine", store,
+    return _start(_clicks(store, feeds_dir, max_files, since), "quarantine", store,
                   maintain.quarantine_clicks)
 
 
@@ -62,10 +75,15 @@ def start_order_updates(store: Store, feeds_dir: str, max_files: int | None = No
                   maintain.upsert_stored_orders)
 
 
-def start_order_requests(store: Store, feeds_dir: str, customer_rows: DataFrame, max_files: int | None = None) -> StreamingQuery:
-    """Admit order requests against the stored stock as they arrive."""
+def start_order_requests(store: Store, feeds_dir: str, customer_rows: DataFrame, max_files: int | None = None,
+                         summarize: bool = False) -> StreamingQuery:
+    """Admit order requests against the stored stock as they arrive.
+
+    With ``summarize`` each batch also brings the customers' order totals up to date.
+    """
+    settle = maintain.settle_requests if summarize else maintain.admit_requests
     return _start(stream_feed(store.spark, feeds_dir, "order_requests", max_files), "order-requests", store,
-                  lambda target, batch: maintain.admit_requests(target, batch, customer_rows))
+                  lambda target, batch: settle(target, batch, customer_rows))
 
 
 def finish(*queries: StreamingQuery) -> None:

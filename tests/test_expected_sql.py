@@ -77,6 +77,9 @@ CASES = {
     "promote_admin": (shop.promote_admin, ref.PROMOTE_ADMIN_SQL),
     "product_performance": (analytics.product_performance, ref.PRODUCT_PERFORMANCE_SQL),
     "customer_profile": (analytics.customer_profile, ref.CUSTOMER_PROFILE_SQL),
+    "recommend_products": (analytics.recommend_products, ref.RECOMMEND_PRODUCTS_SQL),
+    "attribute_orders": (analytics.attribute_orders, ref.ATTRIBUTE_ORDERS_SQL),
+    "cart_reminders": (analytics.cart_reminders, ref.CART_REMINDERS_SQL),
     "order_events": (shop.order_events, ref.ORDER_EVENTS_SQL),
 }
 

@@ -36,7 +36,7 @@ def refusal(items, stock):
 
 
 def replay(requests, products):
-    stock = {p["product_id"]: 1000 for p in products}
+    stock = {p["product_id"]: p["stock"] for p in products}
     price = {p["product_id"]: p["unit_price"] for p in products}
     verdicts = {}
     for r in sorted({r["request_id"]: r for r in requests}.values(), key=lambda r: (r["received_at"], r["request_id"])):
@@ -62,7 +62,7 @@ def test_any_batches_and_a_restart_equal_a_replay(spark, request, feeds):
     got = live.stream_order_admission(spark, dst, store_dir, max_files_per_trigger=1).collect()
 
     requests = spark.read.parquet(os.path.join(src, "order_requests.parquet")).collect()
-    verdicts, stock = replay(requests, shop.normalize_products(spark, src).collect())
+    verdicts, stock = replay(requests, shop.normalize_products(spark, src).withColumnRenamed("stock_quantity", "stock").collect())
     assert {r["request_id"]: (r["customer_id"], r["accepted"], r["reject_reason"], r["total_amount"]) for r in got} == verdicts
     store = Store(spark, store_dir)
     assert {r["product_id"]: r["stock_quantity"] for r in store.read("products").collect()} == stock
