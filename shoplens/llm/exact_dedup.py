@@ -3,7 +3,8 @@
 Each input partition first becomes one run: its distinct texts by SHA-256 digest, each
 with a count and the identifier to retain. Runs then meet in rounds: in each, every
 ``FAN_IN`` neighbouring runs are merged into one, sorted by digest, until a single run
-covers the table. Only digests move, and a text that fills a third of the table is one
+covers the table. A merge streams over its sorted entries and keeps no table of them in
+memory. Only digests move, and a text that fills a third of the table is one
 entry per run from the first level on.
 
 Entries merge only if an independent second hash and the length of the text agree with
@@ -31,6 +32,8 @@ def _keyed(docs: DataFrame, text_col: str) -> dict:
 
 def merge_runs(runs: DataFrame, keep: str = "min") -> DataFrame:
     """One row per text of ``runs`` (run, id and text key): ``keep_id`` and ``group_size``."""
+    # The identifier to retain comes first among the entries of a text.
+    by_id = {"min": F.asc_nulls_last, "max": F.desc_nulls_last}[keep]("keep_id")
     retained = {"min": F.min, "max": F.max}[keep]
     level = runs.groupBy("run", *_TEXT).agg(retained("id").alias("keep_id"),
                                             F.count(F.lit(1)).alias("group_size"))
@@ -38,9 +41,11 @@ def merge_runs(runs: DataFrame, keep: str = "min") -> DataFrame:
     while last > 0:
         last //= FAN_IN
         level = (level.withColumn("run", F.floor(F.col("run") / FAN_IN))
-                 .repartition("run", "digest").sortWithinPartitions("run", "digest")
+                 .repartition("run", "digest").sortWithinPartitions("run", *_TEXT, by_id)
                  .groupBy("run", *_TEXT)
-                 .agg(retained("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+                 # Spark groups by order, not by hashing, when it takes the first of a struct.
+                 .agg(F.first(F.struct("keep_id")).alias("_first"), F.sum("group_size").alias("group_size"))
+                 .select("run", *_TEXT, F.col("_first.keep_id").alias("keep_id"), "group_size"))
     return level.drop("run")
 
 
