@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.ranking import global_rank
 from shoplens.functions.values import MONEY
+from shoplens.session import ensure_checkpoint_dir
+
+# Recommendations: pairs and sold lines in one block, and scores that a task holds at once.
+PAIRS_PER_BLOCK = 4_000_000
+LINES_PER_BLOCK = 4_000_000
+SCORES_AT_ONCE = 2_000_000
 
 
 def pair_counts(sold: DataFrame) -> DataFrame:
@@ -82,22 +93,104 @@ def recommend_products(sold: DataFrame, orders: DataFrame, products: DataFrame,
     """The products most often sold together with those a customer owns, best first.
 
     A product's score adds up its pair counts with every owned product. Products that the customer
-    owns are never suggested. A product sells no more lines than its stock, so its partners, and
-    with them the rows per owned product, stay bounded however many orders there are.
+    owns are never suggested.
+
+    The scores are the product of two sparse matrices: customers by owned products, and products by
+    partners. Both are cut into blocks, of customers and of partners, and each task multiplies two
+    blocks. It gives back the best products of its customers only, so the scores themselves, many
+    times the size of the input, are never shuffled.
     """
     if not 1 <= top_n <= 50:
         raise ValueError("top_n must be between 1 and 50")
-    pairs = pair_counts(sold).select(F.explode(F.array(
-        F.struct(F.col("product_a").alias("owned"), F.col("product_b").alias("product_id"), "pair_count"),
-        F.struct(F.col("product_b").alias("owned"), F.col("product_a").alias("product_id"), "pair_count"))).alias("p")).select("p.*")
-    owned = sold.join(orders.select("order_id", "customer_id"), "order_id").select("customer_id", "product_id").distinct()
-    partners = owned.withColumnRenamed("product_id", "owned").join(pairs, "owned").select("customer_id", "product_id", "pair_count")
-    # An owned product joins its scores as a null, which marks the sum as not to be suggested.
-    scores = (partners.unionByName(owned.withColumn("pair_count", F.lit(None).cast("bigint")))
-              .groupBy("customer_id", "product_id")
-              .agg(F.sum("pair_count").alias("score"), F.bool_or(F.col("pair_count").isNull()).alias("_owned"))
-              .where(~F.col("_owned")))
-    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
+    context = sold.sparkSession.sparkContext
+    ensure_checkpoint_dir(sold.sparkSession)
+    # Numbers in the order of the product ids take their place.
+    known = sold.where(F.col("product_id").isNotNull())
+    codes = global_rank(known.select("product_id").distinct(), [F.col("product_id")], "code").select(
+        "product_id", F.col("code").cast("int").alias("code")).checkpoint()
+    lines = known.join(codes, "product_id").select("order_id", F.col("code").alias("product_id")).checkpoint()
+    pairs = pair_counts(lines).checkpoint()
+    partner_blocks = -(-2 * pairs.count() // PAIRS_PER_BLOCK) or 1
+    n_lines = lines.count()
+    customer_blocks = max(-(-n_lines // LINES_PER_BLOCK), 1,
+                          min(n_lines // 50_000, -(-3 * context.defaultParallelism // partner_blocks)))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(customer_blocks * partner_blocks, "customers", "partners").groupBy("customers", "partners")
+
+    owned = (lines.join(orders.select("order_id", "customer_id"), "order_id")
+             .groupBy("customer_id").agg(F.collect_set("product_id").alias("owned"))
+             .withColumn("customers", F.pmod(F.xxhash64("customer_id"), F.lit(customer_blocks)).cast("int"))
+             .withColumn("partners", every(partner_blocks)))
+    partners = (pairs.select(F.inline(F.array(
+                    F.struct(F.col("product_a").alias("owned"), F.col("product_b").alias("partner"), "pair_count"),
+                    F.struct(F.col("product_b").alias("owned"), F.col("product_a").alias("partner"), "pair_count"))))
+                .groupBy("owned", F.pmod("partner", F.lit(partner_blocks)).alias("partners"))
+                .agg(F.collect_list(F.struct("partner", "pair_count")).alias("pairs"))
+                .withColumn("customers", every(customer_blocks)))
+    scores = dealt(owned).cogroup(dealt(partners)).applyInArrow(
+        best_partners(top_n), "customer_id string, code int, score bigint")
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "code")
     return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n)
-            .join(products.select("product_id", "name"), "product_id", "left")
+            .join(codes, "code").join(products.select("product_id", "name"), "product_id", "left")
             .select("customer_id", "rank", "product_id", "name", "score"))
+
+
+def best_partners(top_n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Multiply a block of customers with a block of partners; keep each customer's ``top_n`` best."""
+    def multiply(customers: pa.Table, partners: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64),) * 3]
+        if customers.num_rows and partners.num_rows:
+            lists, held = _lists(partners["pairs"]), _lists(customers["owned"])
+            by_product = np.argsort(partners["owned"].to_numpy())
+            products = partners["owned"].to_numpy()[by_product]
+            at = np.minimum(np.searchsorted(products, held[1]), len(products) - 1)
+            row = by_product[at]
+            sizes = np.where(products[at] == held[1], np.diff(lists[0])[row], 0)
+            partner, count = (lists[1].field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+            # An owned product joins its scores with a count of 0 and is left out at the end.
+            work = np.concatenate([[0], np.cumsum(sizes + 1)])[held[0]]
+            first = 0
+            while first < customers.num_rows:
+                last = max(first + 1, int(np.searchsorted(work, work[first] + SCORES_AT_ONCE, "right")) - 1)
+                part = slice(held[0][first], held[0][last])
+                customer = np.repeat(np.arange(last - first), np.diff(held[0][first:last + 1]))
+                took = sizes[part]
+                entry = np.arange(took.sum()) + np.repeat(lists[0][row[part]] - np.cumsum(took) + took, took)
+                who, what, score = _top(np.concatenate([np.repeat(customer, took), customer]),
+                                        np.concatenate([partner[entry], held[1][part]]),
+                                        np.concatenate([count[entry], np.zeros(len(customer), np.int64)]), top_n)
+                found.append((who + first, what, score))
+                first = last
+        who, what, score = map(np.concatenate, zip(*found))
+        return pa.table({"customer_id": customers["customer_id"].take(pa.array(who)).cast(pa.string()),
+                         "code": pa.array(what, pa.int32()), "score": pa.array(score, pa.int64())})
+    return multiply
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray | pa.Array]:
+    """Where each list begins and ends, and the entries of all of them."""
+    lists = column.combine_chunks()
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    entries = lists.flatten()
+    return ends, entries if pa.types.is_struct(entries.type) else entries.to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _top(customer: np.ndarray, product: np.ndarray, count: np.ndarray, top_n: int) -> tuple[np.ndarray, ...]:
+    """Add up the counts per customer and product; keep each customer's best, without those that hold a 0."""
+    width = int(product.max()) + 1
+    key = customer * width + product
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    starts = np.flatnonzero(np.diff(key, prepend=-1))
+    key, score = key[starts], np.where(np.minimum.reduceat(count, starts) > 0, np.add.reduceat(count, starts), 0)
+    key, score = key[score > 0], score[score > 0]
+    # Products are in order already, and a stable sort leaves them so.
+    customer, best = key // width, score.max(initial=0)
+    order = np.argsort(customer * (best + 1) + best - score, kind="stable")
+    begins = np.searchsorted(customer, customer)
+    kept = order[np.arange(len(order)) - begins < top_n]
+    return customer[kept], key[kept] % width, score[kept]

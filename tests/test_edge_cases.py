@@ -32,6 +32,27 @@ def test_recency_counts_whole_days(spark):
     assert row["recency_days"] == 0 and row["frequency"] == 1
 
 
+def test_recommendations_are_the_same_in_many_small_blocks(spark, monkeypatch):
+    lines = [(i, f"o{i * 7 % 40}", str(i * i % 23), 1) for i in range(160)]
+    sold = spark.createDataFrame(lines, "item_id long, order_id string, product_id string, quantity int")
+    orders_ = spark.createDataFrame([(f"o{i}", f"c{i % 9}") for i in range(40)], "order_id string, customer_id string")
+    prods = spark.createDataFrame([(str(i), f"P{i}") for i in range(23)], "product_id string, name string")
+    owned, pairs = {}, {}
+    for _, a_order, a, _ in lines:
+        owned.setdefault(f"c{int(a_order[1:]) % 9}", set()).add(a)
+        for _, b_order, b, _ in lines:
+            if a_order == b_order and a != b:
+                pairs[a, b] = pairs.get((a, b), 0) + 1
+    expected = set()
+    for customer, held in owned.items():
+        scores = {q: sum(pairs.get((p, q), 0) for p in held) for q in map(str, range(23)) if q not in held}
+        best = sorted((-score, q) for q, score in scores.items() if score)[:3]
+        expected |= {(customer, rank, q, f"P{q}", -score) for rank, (score, q) in enumerate(best, 1)}
+    for limit in ["PAIRS_PER_BLOCK", "LINES_PER_BLOCK", "SCORES_AT_ONCE"]:
+        monkeypatch.setattr(sales, limit, 50)
+    assert expected and {tuple(r) for r in sales.recommend_products(sold, orders_, prods, 3).collect()} == expected
+
+
 def test_pairs_compare_ids_as_text_and_count_lines(spark):
     sold = spark.createDataFrame([(1, "o", "9", 1), (2, "o", "10", 1), (3, "o", "10", 1)],
                                  "item_id long, order_id string, product_id string, quantity int")
