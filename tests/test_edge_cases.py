@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shoplens.functions import values
+from shoplens.functions.ranking import running_sums
 from shoplens.operators import (allocation, catalog, changes, clickstream, customers, fraud,
                                 orders, sales)
 from shoplens.plans import maintain
@@ -53,6 +54,26 @@ def test_recommendations_are_the_same_in_many_small_blocks(spark, monkeypatch):
     assert expected and {tuple(r) for r in sales.recommend_products(sold, orders_, prods, 3).collect()} == expected
 
 
+def test_admission_sums_up_only_the_days_that_stock_can_reach(spark, monkeypatch):
+    # 30 days of ten orders for one unit each, of which 25 units exist.
+    days = [(f"o{day:02}{n}", "c", T0 + dt.timedelta(days=day)) for day in range(30) for n in range(10)]
+    orders_ = spark.createDataFrame(days, "order_id string, customer_id string, order_date timestamp")
+    items = spark.createDataFrame([(i, row[0], "p", 1) for i, row in enumerate(days)],
+                                  "item_id long, order_id string, product_id string, quantity int")
+    products = spark.createDataFrame([("p", 25, 1.0)], "product_id string, stock_quantity int, unit_price double") \
+        .withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)"))
+    summed = []
+
+    def counting(rows, *args, **kwargs):
+        summed.append(rows.count())
+        return running_sums(rows, *args, **kwargs)
+
+    monkeypatch.setattr(allocation, "running_sums", counting)
+    placed = allocation.place_orders(orders_, items, products)
+    assert {r["order_id"] for r in placed.where("accepted").collect()} == {row[0] for row in days[:25]}
+    assert summed == [30]
+
+
 def test_pairs_compare_ids_as_text_and_count_lines(spark):
     sold = spark.createDataFrame([(1, "o", "9", 1), (2, "o", "10", 1), (3, "o", "10", 1)],
                                  "item_id long, order_id string, product_id string, quantity int")
