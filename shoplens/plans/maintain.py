@@ -14,19 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import accounts, allocation, catalog, changes, clickstream, customers, fraud, journeys, orders
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import saved
 from shoplens.sources.store import PART, STORE_KEYS, UNDATED, Store, period_before, period_of
 
 UPDATE_COLUMNS = ["update_id", "order_id", "status", "total_usd", "updated_at"]
 SESSION_KEYS = ["customer_id", "session_id"]
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once, in the session's checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 # Change events ---------------------------------------------------------------
 def seed_outbox(store: Store, outbox_feed: DataFrame) -> None:
     """Add the feed's change events (one per event id) to the stored outbox."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,3 +81,13 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once, as Parquet in the session's checkpoint folder.
+
+    A checkpoint of the same rows takes several times the space, as it keeps them uncompressed.
+    """
+    path = shared_folder(df.sparkSession, "saved")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

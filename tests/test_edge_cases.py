@@ -74,6 +74,27 @@ def test_admission_sums_up_only_the_days_that_stock_can_reach(spark, monkeypatch
     assert summed == [30]
 
 
+def test_admission_leaves_later_orders_alone_until_earlier_ones_are_settled(spark, monkeypatch):
+    # Each order wants one unit of "p" and one of another product; 40 units of each exist.
+    rows = [(f"o{i:03}", "c", at(i * 3600)) for i in range(200)]
+    orders_ = spark.createDataFrame(rows, "order_id string, customer_id string, order_date timestamp")
+    lines = [(2 * i + k, row[0], product, 1) for i, row in enumerate(rows) for k, product in enumerate(["p", f"q{i % 3}"])]
+    items = spark.createDataFrame(lines, "item_id long, order_id string, product_id string, quantity int")
+    products = spark.createDataFrame([(p, 40, 1.0) for p in ["p", "q0", "q1", "q2"]],
+                                     "product_id string, stock_quantity int, unit_price double") \
+        .withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)"))
+    moved = []
+
+    def counting(pending, *args, **kwargs):
+        moved.append(pending.count())
+        return running_sums(pending, *args, **kwargs)
+
+    monkeypatch.setattr(allocation, "running_sums", counting)
+    placed = allocation.place_orders(orders_, items, products, slice_lines=20)
+    assert {r["order_id"] for r in placed.where("accepted").collect()} == {row[0] for row in rows[:40]}
+    assert len(moved) > 1 and max(moved) <= 100 and sum(moved) <= len(lines)
+
+
 def test_pairs_compare_ids_as_text_and_count_lines(spark):
     sold = spark.createDataFrame([(1, "o", "9", 1), (2, "o", "10", 1), (3, "o", "10", 1)],
                                  "item_id long, order_id string, product_id string, quantity int")

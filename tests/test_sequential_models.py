@@ -8,6 +8,7 @@ are small) and replayed row by row.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import accounts, allocation, catalog, orders
 from shoplens.plans import shop
@@ -59,6 +60,16 @@ def test_place_orders_matches_replay(spark, request, feeds):
     assert min(deducted.values()) >= 0
 
 
+def test_place_orders_in_slices_matches_replay(spark, feeds_small):
+    t = ShopTables(spark, feeds_small)
+    few = t.catalog.withColumn("stock_quantity", F.lit(20))
+    placed = {r["order_id"]: (r["accepted"], r["reject_reason"])
+              for r in allocation.place_orders(t.orders, t.order_items, few, slice_lines=40).collect()}
+    verdicts = {r["order_id"]: r for r in orders.validate_orders(t.orders, t.order_items, few).collect()}
+    stock = {r["product_id"]: 20 for r in few.collect()}
+    assert placed == replay_orders(t.orders.collect(), t.order_items.collect(), verdicts, stock)[0]
+
+
 def replay_accounts(signups, users):
     names = {u["username"] for u in users}
     mails = {u["email"] for u in users}
