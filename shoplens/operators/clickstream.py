@@ -52,15 +52,16 @@ def normalize_events(click_feed: DataFrame, session_feed: DataFrame,
     """
     lowered = F.lower(F.col("event_type"))
     # Rows sharing an event id are identical copies, so ``distinct`` removes
-    # redeliveries with a hash aggregation that filters on any column pass through.
+    # redeliveries with a hash aggregation that filters on any column pass through. It
+    # follows the join, which has brought the copies together: events move once for both.
     events = click_feed.select(
         F.col("event_id").alias("event_seq"), "session_id",
         F.when(lowered.isin(ACTIONS), lowered).otherwise(F.lit("page_view")).alias("action_type"),
         id_text(F.col("product_id")).alias("product_id"),
         F.coalesce(F.col("event_time"), utc(as_of)).alias("event_time"),
-        *(["received_at"] if keep_arrival else [])).distinct()
+        *(["received_at"] if keep_arrival else []))
     cols = ["event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time"]
-    return _with_owner(events, session_feed).select(*cols, *(["received_at"] if keep_arrival else []))
+    return _with_owner(events, session_feed).select(*cols, *(["received_at"] if keep_arrival else [])).distinct()
 
 
 def validate_events(click_feed: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def quarantine(validated: DataFrame) -> DataFrame:
 
 
 def live_events(click_feed: DataFrame, session_feed: DataFrame,
-                owners: DataFrame | None = None) -> DataFrame:
+                owners: DataFrame | None = None, keep_arrival: bool = True) -> DataFrame:
     """Accepted live events with owner, product and time (arrival time when missing).
 
     Works on a batch or a streaming ``click_feed``; the session owners are a static
@@ -101,11 +102,10 @@ def live_events(click_feed: DataFrame, session_feed: DataFrame,
         id_text(F.col("product_id")).alias("product_id"),
         F.coalesce(F.col("event_time"), F.col("received_at")).alias("event_time"),
         "received_at")
-    if not click_feed.isStreaming:
-        accepted = accepted.distinct()
-    return _with_owner(accepted, session_feed, owners).select(
+    owned = _with_owner(accepted, session_feed, owners).select(
         "event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time",
-        "received_at")
+        *(["received_at"] if keep_arrival else []))
+    return owned if click_feed.isStreaming else owned.distinct()
 
 
 def seed_sessions(session_feed: DataFrame) -> DataFrame:
@@ -148,9 +148,12 @@ def bucket_sessions(events: DataFrame, seeded: DataFrame | None = None) -> DataF
     return nested.select(*BUCKET_COLUMNS).unionByName(only_seeded.select(*BUCKET_COLUMNS))
 
 
-def session_parts(events: DataFrame) -> DataFrame:
-    """Session buckets per period and load, over events with ``part`` (their period) and ``load``."""
-    return _nest(events, "part", "load").withColumn("flagged", F.lit(False))
+def session_parts(events: DataFrame, *also: str) -> DataFrame:
+    """Session buckets per period and load, over events with ``part`` (their period) and ``load``.
+
+    ``also`` names columns that follow from the session and are kept.
+    """
+    return _nest(events, "part", "load", *also).withColumn("flagged", F.lit(False))
 
 
 def join_session_parts(rows: DataFrame) -> DataFrame:

@@ -27,9 +27,11 @@ def velocity_hits(events: DataFrame, threshold: int = 10, window_seconds: int =
     """
     w_us = window_seconds * _US
     chunk = _chunk_micros(window_seconds)
-    base = events.select("event_seq", "customer_id", "session_id", "action_type", "event_time",
+    # Only what the windows need is moved; the time is put together again for the hits.
+    base = events.select("event_seq", "customer_id", "session_id", (F.col("action_type") == "add_to_cart").alias("_add"),
+                         (F.col("action_type") == "purchase").cast("int").alias("_purchase"), "event_time",
                          F.unix_micros("event_time").alias("_us")) \
-        .where(F.col("event_time").isNotNull())
+        .where(F.col("event_time").isNotNull()).drop("event_time")
     base = base.withColumn("_chunk", F.floor(F.col("_us") / chunk).cast("bigint"))
     home = base.withColumn("_home", F.lit(True))
     context = (base.where(F.col("_us") >= (F.col("_chunk") + 1) * chunk - w_us)
@@ -40,16 +42,15 @@ def velocity_hits(events: DataFrame, threshold: int = 10, window_seconds: int =
     trailing = Window.partitionBy(*keys).orderBy("_us").rangeBetween(-w_us, 0)
     same_time_later = Window.partitionBy(*keys, "_us").orderBy("event_seq") \
         .rowsBetween(1, Window.unboundedFollowing)
-    is_purchase = (F.col("action_type") == "purchase").cast("int")
     counted = (rows
                .withColumn("_n", F.count(F.lit(1)).over(trailing)
                            - F.coalesce(F.count(F.lit(1)).over(same_time_later), F.lit(0)))
-               .withColumn("_p", F.sum(is_purchase).over(trailing)
-                           - F.coalesce(F.sum(is_purchase).over(same_time_later), F.lit(0))))
-    hits = counted.where(F.col("_home") & (F.col("action_type") == "add_to_cart")
+               .withColumn("_p", F.sum("_purchase").over(trailing)
+                           - F.coalesce(F.sum("_purchase").over(same_time_later), F.lit(0))))
+    hits = counted.where(F.col("_home") & F.col("_add")
                          & (F.col("_n") >= threshold) & (F.col("_p") == 0))
     return hits.select(
-        "event_seq", "customer_id", "session_id", "event_time",
+        "event_seq", "customer_id", "session_id", F.timestamp_micros("_us").alias("event_time"),
         F.col("_n").cast("bigint").alias("event_count"),
         F.lit(window_seconds).cast("int").alias("window_seconds"),
         F.format_string("Rapid cart activity: %d events in %ds with no purchase.",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import accounts, allocation, catalog, changes, clickstream, customers, fraud, journeys, orders
 from shoplens.session import saved
-from shoplens.sources.store import PART, STORE_KEYS, UNDATED, Store, period_before, period_of
+from shoplens.sources.store import PART, STORE_KEYS, UNDATED, Store, gather, period_before, period_of
 
 UPDATE_COLUMNS = ["update_id", "order_id", "status", "total_usd", "updated_at"]
 SESSION_KEYS = ["customer_id", "session_id"]
@@ -75,8 +75,8 @@ def refresh_sessions(store: Store, parts: Iterable[str], rule: tuple[int, int] |
         before = before.select(*SESSION_KEYS, PART).union(hits.select(*SESSION_KEYS, PART))
     flags = saved(before.select(*SESSION_KEYS, PART).distinct()).withColumn("_flag", F.lit(True))
     events = store.rows("events", parts)
-    buckets = clickstream.session_parts(events).join(flags, [*SESSION_KEYS, PART], "left")
-    store.replace_parts("user_sessions", buckets.withColumn("flagged", F.col("_flag").isNotNull()), parts)
+    buckets = clickstream.session_parts(gather(events, "session_id"), "share").join(flags, [*SESSION_KEYS, PART], "left")
+    store.replace_parts("user_sessions", buckets.withColumn("flagged", F.col("_flag").isNotNull()), parts, gathered=True)
     store.replace_parts("session_stats", clickstream.stats_parts(events), parts)
     if rule:
         seen = store.rows("alerts", parts).where("acknowledged").select("event_seq", F.lit(True).alias("_seen"))

@@ -154,6 +154,14 @@ _WHOLE = {
 }
 
 
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with each partition's in at most ``KEY_PARTS`` tasks, split by ``key`` (column ``share``).
+
+    What is grouped by ``part``, ``share`` and other columns can be written without another shuffle.
+    """
+    return rows.withColumn("share", F.pmod(F.xxhash64(key), F.lit(KEY_PARTS))).repartition(PART, "share")
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -197,24 +205,25 @@ class Store:
         """The partitions that some rows fall into: as many as periods or key ranges."""
         return [row[PART] for row in placed.select(PART).distinct().collect()]
 
-    def _write(self, table: str, placed: DataFrame, mode: str) -> None:
+    def _write(self, table: str, placed: DataFrame, mode: str, gathered: bool = False) -> None:
         if table in STORE_SCHEMAS:
             placed = placed.select(*_columns(table), PART)
         # Small partitions are written by one task each, large ones by several.
-        (placed.hint("rebalance", PART).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        rows = placed if gathered else placed.hint("rebalance", PART)
+        (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy(PART).parquet(self._path(table)))
 
-    def replace_parts(self, table: str, df: DataFrame, parts: Iterable[str]) -> None:
+    def replace_parts(self, table: str, df: DataFrame, parts: Iterable[str], gathered: bool = False) -> None:
         """Make ``df`` the whole content of these partitions; others stay as they are.
 
         Spark replaces the partitions that get rows, so one row of nulls goes to each. Readers
-        leave it out.
+        leave it out. ``gathered`` rows are written where they are (see ``gather``).
         """
         placed = self.placed(table, df)
         if table in STORE_SCHEMAS:
             placed = placed.select(*_columns(table), PART)
         blank = self.spark.createDataFrame([(part,) for part in sorted(set(parts))], f"{PART} string")
-        self._write(table, placed.unionByName(blank, allowMissingColumns=True), "overwrite")
+        self._write(table, placed.unionByName(blank, allowMissingColumns=True), "overwrite", gathered)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace the table whole."""

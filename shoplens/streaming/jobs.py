@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.values import utc
 from shoplens.operators import clickstream
 from shoplens.plans import maintain
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import saved
 from shoplens.sources.feeds import read_feed, stream_feed
 from shoplens.sources.store import Store
 
@@ -48,12 +48,15 @@ def start_tracking(store: Store, feeds_dir: str, max_files: int | None = None, r
     session buckets, and only later ones raise alerts.
     """
     # The owner lookup aggregates the whole sessions feed: once per start, not per batch.
-    ensure_checkpoint_dir(store.spark)
-    owners = clickstream.session_owners(read_feed(store.spark, feeds_dir, "session_feed")).checkpoint()
-    events = clickstream.live_events(_clicks(store, feeds_dir, max_files, since), None, owners)
+    owners = saved(clickstream.session_owners(read_feed(store.spark, feeds_dir, "session_feed")))
     name = "clicks" if rule is None else f"clicks-{rule[0]}-{rule[1]}"
-    return _start(events.drop("received_at"), name, store,
-                  lambda target, batch: maintain.track_events(target, batch, rule, 0 if since is None else 1))
+
+    def track(target: Store, batch: DataFrame) -> None:
+        # Within the batch, one shuffle serves the owner lookup and the removal of repeats.
+        events = clickstream.live_events(batch, None, owners, keep_arrival=False)
+        maintain.track_events(target, events, rule, 0 if since is None else 1)
+
+    return _start(_clicks(store, feeds_dir, max_files, since), name, store, track)
 
 
 def start_quarantine(store: Store, feeds_dir: str, max_files: int | None = None,
