@@ -43,3 +43,14 @@ def test_scans_read_only_needed_columns(spark, feeds_small):
         assert "session_id" in schema and "product_id" not in schema and "received_at" not in schema
     pushed = plan_text(clicks.lookup_session_stats(spark, feeds_small))
     assert "EqualTo(session_id,sess-bot-0001)" in pushed
+
+
+@pytest.mark.parametrize("job", [clicks.normalize_events, clicks.live_events], ids=lambda j: j.__name__)
+def test_events_are_shuffled_once_for_owners_and_repeats(spark, feeds_small, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shuffles = [line for line in plan_text(job(spark, feeds_small)).splitlines() if "Exchange hashpartitioning" in line]
+        assert len(shuffles) == 2, shuffles  # the clicks and the session owners
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
