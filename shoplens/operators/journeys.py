@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.ranking import running_sums
 from shoplens.functions.values import MONEY
 from shoplens.operators.clickstream import ACTIONS, UNKNOWN_CUSTOMER, abandoned_carts
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import saved
 
 # Sorts orders after the events of the same moment.
 _LAST = 2**63 - 1
@@ -34,7 +34,8 @@ def attribute_orders(orders: DataFrame, events: DataFrame, sold: DataFrame, look
     before it: no order is paired with all events of its buyer. Timelines are cut into days, so
     that neither a reseller nor a scripted session fills one task.
     """
-    ensure_checkpoint_dir(orders.sparkSession)
+    # Four steps below read the events: they are cleaned and linked once.
+    events = saved(events.select("event_seq", "customer_id", "session_id", "action_type", "product_id", "event_time"))
     dated = orders.where(F.col("order_date").isNotNull())
     seen = events.where(F.col("customer_id") != UNKNOWN_CUSTOMER).select(
         "customer_id", F.col("event_time").alias("_time"), F.col("event_seq").alias("_seq"), F.lit(None).cast("string").alias("order_id"),
@@ -44,10 +45,10 @@ def attribute_orders(orders: DataFrame, events: DataFrame, sold: DataFrame, look
     line = running_sums(seen.union(bought).withColumn("_day", _day("_time")), "customer_id", "_day",
                         [F.col("_time"), F.col("_seq")], ["_event"], how="max")
     last = F.col("_event_through")
-    traced = (line.where(F.col("order_id").isNotNull())
+    traced = saved(line.where(F.col("order_id").isNotNull())
               .where(F.unix_micros(last["event_time"]) >= F.unix_micros("_time") - lookback_seconds * 1_000_000)
               .select("order_id", F.col("_time").alias("_ordered"), last["session_id"].alias("session_id"),
-                      last["event_time"].alias("last_event_time"))).checkpoint()
+                      last["event_time"].alias("last_event_time")))
 
     steps = events.select("session_id", F.col("event_time").alias("_time"), F.lit(0).alias("_seq"), F.lit(None).cast("string").alias("order_id"),
                           F.lit(1).cast("bigint").alias("_n"))

@@ -54,3 +54,7 @@ def test_events_are_shuffled_once_for_owners_and_repeats(spark, feeds_small, job
         assert len(shuffles) == 2, shuffles  # the clicks and the session owners
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_orders_are_traced_over_events_that_are_cleaned_once(spark, feeds_small):
+    assert "click_feed" not in plan_text(analytics.attribute_orders(spark, feeds_small))
