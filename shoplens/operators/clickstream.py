@@ -131,7 +131,7 @@ def _nest(events: DataFrame, *also: str) -> DataFrame:
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"))
     return grouped.select(
-        "customer_id", "session_id", *also,
+        "customer_id", "session_id", *also, F.col("_sorted")[0]["s"].alias("first_event_seq"),
         F.transform("_sorted", lambda e: F.struct(
             e["action_type"].alias("action_type"), e["product_id"].alias("product_id"),
             e["t"].alias("timestamp"))).cast(EVENTS_ARRAY).alias("events"),
@@ -156,6 +156,13 @@ def session_parts(events: DataFrame, *also: str) -> DataFrame:
     return _nest(events, "part", "load", *also).withColumn("flagged", F.lit(False))
 
 
+def flag_parts(flagged: DataFrame) -> DataFrame:
+    """Rows without events that flag these sessions in these periods (``part``)."""
+    return flagged.select(
+        "customer_id", "session_id", "part", F.lit(0).alias("load"), F.array().cast(EVENTS_ARRAY).alias("events"),
+        F.lit(0).cast("bigint").alias("event_count"), F.lit(True).alias("flagged"))
+
+
 def join_session_parts(rows: DataFrame) -> DataFrame:
     """Whole session buckets from those of each period.
 
@@ -230,13 +237,19 @@ def _earliest_customer() -> F.Column:
     return F.min_by("customer_id", F.struct("event_time", "event_seq"))
 
 
-def stats_parts(events: DataFrame) -> DataFrame:
-    """Session statistics per period, over events with ``part`` (their period)."""
-    return _stats(events, "part")
+def stats_parts(buckets: DataFrame) -> DataFrame:
+    """Session statistics of each row of ``session_parts``, without moving any."""
+    def count(action: str) -> F.Column:
+        return F.size(F.filter("events", lambda e: e["action_type"] == action)).cast("bigint").alias(f"_n_{action}")
+
+    per = buckets.where(F.col("event_count") > 0).select(
+        "part", "session_id", "customer_id", F.col("event_count").alias("total_events"),
+        F.col("start_time").alias("first_event_time"), F.col("end_time").alias("last_event_time"), "first_event_seq", *map(count, ACTIONS))
+    return per.select("part", *STATS_COLUMNS[:-1], _counts_map().alias("event_counts"), "first_event_seq")
 
 
 def join_stats_parts(rows: DataFrame) -> DataFrame:
-    """Whole session statistics from those of each period."""
+    """Whole session statistics from those of each period and load."""
     per = rows.groupBy("session_id").agg(
         F.min_by("customer_id", F.struct("first_event_time", "first_event_seq")).alias("customer_id"),
         F.sum("total_events").alias("total_events"),
@@ -247,18 +260,13 @@ def join_stats_parts(rows: DataFrame) -> DataFrame:
 
 def session_stats(events: DataFrame) -> DataFrame:
     """Per session: owner of its earliest event, totals, time range, per-action counts."""
-    return _stats(events).select(*STATS_COLUMNS)
-
-
-def _stats(events: DataFrame, *also: str) -> DataFrame:
-    per = events.groupBy("session_id", *also).agg(
+    per = events.groupBy("session_id").agg(
         _earliest_customer().alias("customer_id"),
         F.count(F.lit(1)).alias("total_events"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
-        F.min_by("event_seq", F.struct("event_time", "event_seq")).alias("first_event_seq"),
         *_action_counts())
-    return per.select(*also, *STATS_COLUMNS[:-1], _counts_map().alias("event_counts"), "first_event_seq")
+    return per.select(*STATS_COLUMNS[:-1], _counts_map().alias("event_counts"))
 
 
 def _rate(count: F.Column, base: F.Column) -> F.Column:

@@ -76,7 +76,8 @@ def load(spark: SparkSession, t: ShopTables, store: Store, number: int = 0) -> D
 
     def track() -> None:
         maintain.seed_stored_sessions(store, t.seeded_sessions)
-        maintain.extend_stored_buckets(store, t.events, number)
+        clicks = maintain.unseen_clicks(store, t.feeds.click_feed)
+        maintain.extend_stored_buckets(store, clickstream.normalize_events(clicks, t.feeds.session_feed, t.as_of), number)
 
     # Independent tables are written by concurrent Spark jobs.
     _in_parallel([
@@ -142,7 +143,8 @@ def ingest_increment(spark: SparkSession, feeds_dir: str, store_dir: str | None
 
     def contents(table: str) -> DataFrame:
         rows, keys = store.read(table), REPORT_KEYS[table]
-        return rows.select(*keys, F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("row"))
+        # Only rows of the same key are compared, so 64 bits tell them apart.
+        return rows.select(*keys, F.xxhash64(F.to_json(F.struct(*rows.columns))).alias("row"))
 
     load(spark, ShopTables(spark, feeds_dir, as_of, feeds=feeds_before(spark, feeds_dir, cutoff)), store)
     before = {table: maintain.saved(contents(table)) for table in LOAD_TABLES}

@@ -73,11 +73,11 @@ def refresh_sessions(store: Store, parts: Iterable[str], rule: tuple[int, int] |
         before = before.join(old_hits.select(*SESSION_KEYS, PART), [*SESSION_KEYS, PART], "left_anti")
         hits = saved(_hits_of_parts(store, parts, *rule, load))
         before = before.select(*SESSION_KEYS, PART).union(hits.select(*SESSION_KEYS, PART))
-    flags = saved(before.select(*SESSION_KEYS, PART).distinct()).withColumn("_flag", F.lit(True))
-    events = store.rows("events", parts)
-    buckets = clickstream.session_parts(gather(events, "session_id"), "share").join(flags, [*SESSION_KEYS, PART], "left")
-    store.replace_parts("user_sessions", buckets.withColumn("flagged", F.col("_flag").isNotNull()), parts, gathered=True)
-    store.replace_parts("session_stats", clickstream.stats_parts(events), parts)
+    # Flags are rows of their own: joined with the buckets, many of them would move all events again.
+    flags = clickstream.flag_parts(saved(before.select(*SESSION_KEYS, PART).distinct()))
+    buckets = clickstream.session_parts(gather(store.rows("events", parts), "session_id"), "share").drop("share")
+    store.replace_parts("user_sessions", buckets.unionByName(flags, allowMissingColumns=True), parts, gathered=True)
+    store.replace_parts("session_stats", clickstream.stats_parts(store.rows("user_sessions", parts)), parts, gathered=True)
     if rule:
         seen = store.rows("alerts", parts).where("acknowledged").select("event_seq", F.lit(True).alias("_seen"))
         alerts = fraud.alert_records(hits).join(saved(seen), "event_seq", "left")
@@ -102,10 +102,15 @@ def track_events(store: Store, arrived: DataFrame, rule: tuple[int, int] | None
     ``rule`` those that their windows reach. Live events on top of loaded ones have a higher ``load``:
     only they raise alerts.
     """
-    batch = saved(store.placed("events", arrived.distinct().withColumn("load", F.lit(load))))
+    batch = store.placed("events", arrived.distinct().withColumn("load", F.lit(load)))
+    begins = store.is_empty("events")
+    if begins:  # what is stored then is the batch
+        store.append_new("events", batch, gathered=True)
+    batch = store.rows("events") if begins else saved(batch)
     parts = set(store.parts_of(batch))
     if parts:
-        store.append_new("events", batch)
+        if not begins:
+            store.append_new("events", batch)
         if rule:  # an event just before a period's end counts in windows after it
             window_end = F.timestamp_micros(F.unix_micros("event_time") + rule[1] * 1_000_000)
             parts |= set(store.parts_of(batch.select(period_of(window_end).alias(PART))))
@@ -121,18 +126,26 @@ def stale_session_parts(store: Store) -> list[str]:
     return [row[PART] for row in stored.collect() if not row["n"] == row["user_sessions"] == row["session_stats"]]
 
 
+def unseen_clicks(store: Store, clicks: DataFrame) -> DataFrame:
+    """The clicks whose events are not stored yet, found by their ids before anything else is moved."""
+    if store.is_empty("events"):
+        return clicks
+    stored = store.rows("events").select(F.col("event_seq").alias("event_id"))
+    return clicks.join(saved(clicks.select("event_id").join(stored, "event_id", "left_anti")), "event_id", "left_semi")
+
+
 def extend_stored_buckets(store: Store, new_events: DataFrame, load: int = 1) -> None:
     """Store new events and merge them into their buckets; events stored before are skipped.
 
     In each bucket the events of this ``load`` follow those of earlier ones.
     """
-    store.append_new("events", new_events.withColumn("load", F.lit(load)))
+    store.append_new("events", new_events.withColumn("load", F.lit(load)), gathered=True)
     refresh_sessions(store, stale_session_parts(store))
 
 
 def seed_stored_sessions(store: Store, seeded: DataFrame) -> None:
     """Store an empty bucket per session; the periods of its events add to it."""
-    store.append_new("user_sessions", seeded.withColumn("load", F.lit(0)))
+    store.append_new("user_sessions", seeded.withColumns({"load": F.lit(0), "first_event_seq": F.lit(None).cast("bigint")}))
 
 
 def record_alerts(store: Store, hits: DataFrame) -> None:

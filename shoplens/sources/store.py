@@ -44,10 +44,12 @@ STORE_SCHEMAS: dict[str, str] = {
     "alerts": "alert_id string, event_seq bigint, customer_id string, message string, "
               "alert_type string, created_at timestamp, acknowledged boolean",
     # One row per session, period and load; ``load`` numbers the loads that brought the events.
+    # A flagged session has a row without events for its flag in each period concerned.
     "user_sessions": "customer_id string, session_id string, load int, "
                      "events array<struct<action_type:string,product_id:string,timestamp:timestamp>>, "
-                     "event_count bigint, start_time timestamp, end_time timestamp, flagged boolean",
-    # One row per session and period.
+                     "event_count bigint, start_time timestamp, end_time timestamp, flagged boolean, "
+                     "first_event_seq bigint",
+    # One row per row of ``user_sessions`` with events.
     "session_stats": "session_id string, customer_id string, total_events bigint, "
                      "first_event_time timestamp, last_event_time timestamp, "
                      "event_counts map<string,bigint>, first_event_seq bigint",
@@ -197,6 +199,9 @@ class Store:
     def count(self, table: str) -> int:
         return self.read(table).count()
 
+    def is_empty(self, table: str) -> bool:
+        return not self.exists(table) or self.rows(table).isEmpty()
+
     def placed(self, table: str, df: DataFrame) -> DataFrame:
         """``df`` with the partition of each row."""
         return df if PART in df.columns else df.withColumn(PART, part_of(table))
@@ -233,14 +238,19 @@ class Store:
     def missing(self, table: str, incoming: DataFrame, keys: list[str] | None = None) -> DataFrame:
         """The incoming rows whose key their partition doesn't hold yet."""
         placed, keys = self.placed(table, incoming), keys or STORE_KEYS[table]
-        if not self.exists(table):
+        if self.is_empty(table):
             return placed
         stored = self.rows(table, self.parts_of(placed))
         return placed.join(stored.select(*keys), keys, "left_anti")
 
-    def append_new(self, table: str, incoming: DataFrame, keys: list[str] | None = None) -> None:
-        """Append only rows whose key is not stored yet; a stored row always wins."""
-        self._write(table, self.missing(table, incoming, keys), "append")
+    def append_new(self, table: str, incoming: DataFrame, keys: list[str] | None = None, gathered: bool = False) -> None:
+        """Append only rows whose key is not stored yet; a stored row always wins.
+
+        ``gathered`` rows that begin a table are written where they are, in as many files a
+        partition as there are tasks. Later, smaller ones are brought together.
+        """
+        begins = gathered and self.is_empty(table)
+        self._write(table, self.missing(table, incoming, keys), "append", begins)
 
     def upsert(self, table: str, df: DataFrame) -> None:
         """Add rows, each in place of the stored row with the same key and partition."""

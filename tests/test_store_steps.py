@@ -276,3 +276,29 @@ def test_a_second_load_with_grown_feeds(spark, feeds_small, scratch_dir):
     assert all(r["stock_quantity"] == 1000 - sold.get(r["product_id"], 0) >= 0 for r in store.read("products").collect())
     again = load.ingest_increment(spark, feeds_small, scratch_dir).collect()
     assert all(r["rows_added"] == r["rows_changed"] == 0 for r in again)
+
+
+def test_first_events_are_stored_and_summed_up_where_they_are(spark, feeds_small, scratch_dir, monkeypatch):
+    t, moved = ShopTables(spark, feeds_small), {}
+    write = Store._write
+
+    def noted(store, table, placed, mode, gathered=False):
+        moved[table] = not gathered
+        write(store, table, placed, mode, gathered)
+
+    monkeypatch.setattr(Store, "_write", noted)
+    store = Store(spark, scratch_dir)
+    maintain.track_events(store, t.events, (3, 21600))
+    assert not (moved["events"] or moved["user_sessions"] or moved["session_stats"])
+    stats = clickstream.stats_parts(store.rows("user_sessions"))
+    assert "Exchange" not in stats._jdf.queryExecution().executedPlan().toString()
+    assert rows_of_spark(store.read("session_stats")) == rows_of_spark(clickstream.session_stats(t.events))
+
+
+def test_a_second_load_cleans_new_clicks_only(spark, feeds_small, scratch_dir):
+    t, store = ShopTables(spark, feeds_small), Store(spark, scratch_dir)
+    clicks = t.feeds.click_feed
+    assert maintain.unseen_clicks(store, clicks).count() == clicks.count()
+    maintain.extend_stored_buckets(store, t.events.where("event_seq % 3 > 0"), 0)
+    unseen = maintain.unseen_clicks(store, clicks)
+    assert rows_of_spark(unseen) == rows_of_spark(clicks.where("event_id % 3 = 0"))
