@@ -81,7 +81,9 @@ def extend_session_buckets(spark: SparkSession, feeds_dir: str,
             maintain.extend_stored_buckets(store, old, load=0)
         maintain.extend_stored_buckets(store, new)
         return store.read("user_sessions")
-    return clickstream.extend_session_buckets(stored, new, applied=old.select("event_seq"))
+    # The ids alone say what is merged already: cleaning and linking those events again would move them all.
+    applied = t.feeds.click_feed.where(early).select(F.col("event_id").alias("event_seq"))
+    return clickstream.extend_session_buckets(stored, new, applied=applied)
 
 
 def expire_sessions(spark: SparkSession, feeds_dir: str, as_of: dt.datetime = AS_OF,

@@ -58,3 +58,9 @@ def test_events_are_shuffled_once_for_owners_and_repeats(spark, feeds_small, job
 
 def test_orders_are_traced_over_events_that_are_cleaned_once(spark, feeds_small):
     assert "click_feed" not in plan_text(analytics.attribute_orders(spark, feeds_small))
+
+
+def test_merged_events_are_not_linked_again_to_be_skipped(spark, feeds_small):
+    text = plan_text(clicks.extend_session_buckets(spark, feeds_small))
+    # Twice for the owners of stored events, once each for those of new ones and for empty buckets.
+    assert sum("FileScan" in line and "session_feed" in line for line in text.splitlines()) == 4
