@@ -115,7 +115,7 @@ def live_store(spark: SparkSession, feeds_dir: str, store_dir: str | None = None
     from the stock that the load left. Returns the totals of the stored tables by name.
     """
     store, t = _store(spark, store_dir), ShopTables(spark, feeds_dir)
-    load.load(spark, ShopTables(spark, feeds_dir, feeds=load.feeds_before(spark, feeds_dir, since, orders_too=False)), store)
+    load.bring_in(ShopTables(spark, feeds_dir, feeds=load.feeds_before(spark, feeds_dir, since, orders_too=False)), store)
     clicks = [jobs.start_quarantine(store, feeds_dir, max_files_per_trigger, since),
               jobs.start_tracking(store, feeds_dir, max_files_per_trigger, RULE, since)]
     # Requests and updates both write the orders table, so one follows the other.

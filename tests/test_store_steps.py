@@ -302,3 +302,19 @@ def test_a_second_load_cleans_new_clicks_only(spark, feeds_small, scratch_dir):
     maintain.extend_stored_buckets(store, t.events.where("event_seq % 3 > 0"), 0)
     unseen = maintain.unseen_clicks(store, clicks)
     assert rows_of_spark(unseen) == rows_of_spark(clicks.where("event_id % 3 = 0"))
+
+
+def test_a_second_load_stores_new_clicks_where_they_are(spark, feeds_small, scratch_dir, monkeypatch):
+    t, moved = ShopTables(spark, feeds_small), []
+    store, write = Store(spark, scratch_dir), Store._write
+    maintain.extend_stored_buckets(store, t.events.where("event_seq % 3 > 0"), 0)
+
+    def noted(store, table, placed, mode, gathered=False):
+        if table == "events":
+            moved.append(not gathered)
+        write(store, table, placed, mode, gathered)
+
+    monkeypatch.setattr(Store, "_write", noted)
+    load.bring_in(t, store, 1)
+    assert moved == [False]
+    assert rows_of_spark(store.read("events").drop("load")) == rows_of_spark(t.events)
